@@ -1,38 +1,45 @@
-"""Which routes are code shares, which inflate rankings by listing one flight under several airlines."""
+"""Which routes are code shares, which inflate rankings by listing one flight under several airlines.
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import FeatureHasher
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+The model is naive Bayes over a route's airline and its two airports. It is fitted by one
+aggregation and stays a table, so it may have any number of airlines and airports.
+"""
+
+import math
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from routetally.functions.routes import is_code_share
+from routetally.operators.joins import materialize_with_spread
 from routetally.schemas import ROUTE_KEY
 
-# Hashing fixes the model's size, however many airlines and airports there are, and needs no vocabulary.
-_FEATURES = 2**18
+# Each code starts out with this many rows at the overall rate. Sharing is mostly an airline's own
+# policy, so an airport needs far more rows before its rate says something that its airlines' don't.
+_PRIOR_ROWS = {"airline": 5, "source_airport": 100, "destination_airport": 100}
 
-# Precision of the prior on each weight: a code that few rows name stays close to the average.
-_PRIOR_STRENGTH = 2.0
+_CLUE = ("feature", "code")
 
 
 def score_routes(known_routes: DataFrame, candidates: DataFrame) -> DataFrame:
-    """Add to ``candidates`` the ``probability`` of being a code share, as learned from ``known_routes``.
+    """Add to distinct ``candidates`` the ``probability`` of being a code share, learned from ``known_routes``.
 
-    The model is a logistic regression on the airline and both airports. A code that it has never
-    seen adds nothing, and without any routes to learn from the odds are even.
+    A code that the known routes lack leaves the odds as they are.
     """
-    examples = known_routes.groupBy(*ROUTE_KEY, is_code_share(F.col("code_share")).cast("double").alias("label"))
-    row_count = known_routes.count()
-    if row_count == 0:
-        return candidates.withColumn("probability", F.lit(0.5))
-    hasher = FeatureHasher(inputCols=list(ROUTE_KEY), outputCol="features", numFeatures=_FEATURES)
-    regression = LogisticRegression(
-        weightCol="count", regParam=_PRIOR_STRENGTH / row_count, standardization=False, tol=1e-4
+    shared = F.count_if(is_code_share(F.col("code_share")))
+    (overall_rate,) = known_routes.agg((shared + 1) / (F.count("*") + 2)).first()
+    overall_log_odds = math.log(overall_rate / (1 - overall_rate))
+
+    rate = (shared + F.col("prior_rows") * overall_rate) / (F.count("*") + F.col("prior_rows"))
+    evidence = (
+        known_routes.select("code_share", _clues())
+        .groupBy(*_CLUE, "prior_rows")
+        .agg((F.log(rate / (1 - rate)) - overall_log_odds).alias("evidence"))
     )
-    model = regression.fit(hasher.transform(examples.count()))
-    scored = model.transform(hasher.transform(candidates))
-    return scored.select(*candidates.columns, (1 - vector_to_array("probability")[0]).alias("probability"))
+
+    clues, spread = materialize_with_spread(candidates.select("*", _clues()).drop("prior_rows"), _CLUE, "clues")
+    log_odds = overall_log_odds + F.coalesce(F.sum("evidence"), F.lit(0.0))
+    weighed = spread.join(clues, evidence, _CLUE, "left")
+    return weighed.groupBy(*candidates.columns).agg((1 / (1 + F.exp(-log_odds))).alias("probability"))
 
 
 def score_new_routes(routes: DataFrame, feed: DataFrame) -> DataFrame:
@@ -44,3 +51,12 @@ def score_new_routes(routes: DataFrame, feed: DataFrame) -> DataFrame:
         .join(routes.select(*ROUTE_KEY).distinct(), list(ROUTE_KEY), "left_anti")
     )
     return score_routes(routes, new_routes)
+
+
+def _clues() -> Column:
+    """One row per feature of a route."""
+    clues = [
+        F.struct(F.lit(name).alias("feature"), F.col(name).alias("code"), F.lit(rows).alias("prior_rows"))
+        for name, rows in _PRIOR_ROWS.items()
+    ]
+    return F.inline(F.array(*clues))

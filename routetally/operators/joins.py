@@ -12,7 +12,7 @@ from routetally.functions.sketches import frequent_items
 from routetally.session import shuffle_partitions
 from routetally.storage import materialize
 
-SALT = "_salt"
+_SALT = "_salt"
 
 # At most this many keys are salted. Each of the others holds under 1% of the rows, and adaptive
 # execution splits whatever partition still comes out too large.
@@ -47,17 +47,23 @@ class KeySpread:
         Rows of a hot key are dealt out over its pieces and its lookup rows are copied to each, so
         neither side has to be small and no task gets a whole hot key.
         """
-        if not self.pieces:
-            return join_on(rows, lookup, keys, how)
-        return join_on(self.deal(rows, keys), self.copy(lookup, keys), [*keys, SALT], how).drop(SALT)
+        return join_on(self.deal(rows, keys), self.copy(lookup, keys), self.salted(keys), how).drop(_SALT)
+
+    def salted(self, keys: Sequence[str]) -> list[str]:
+        """The columns on which dealt and copied rows meet."""
+        return [*keys, _SALT] if self.pieces else list(keys)
 
     def deal(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         """Give each row one piece of its key. Equal rows part as well, if they come from different tasks."""
-        return rows.withColumn(SALT, F.pmod(F.xxhash64(*rows.columns, F.spark_partition_id()), self._pieces_of(keys)))
+        if not self.pieces:
+            return rows
+        return rows.withColumn(_SALT, F.pmod(F.xxhash64(*rows.columns, F.spark_partition_id()), self._pieces_of(keys)))
 
     def copy(self, lookup: DataFrame, keys: Sequence[str]) -> DataFrame:
         """Repeat each row for every piece of its key."""
-        return lookup.withColumn(SALT, F.explode(F.sequence(F.lit(0).cast("long"), self._pieces_of(keys) - 1)))
+        if not self.pieces:
+            return lookup
+        return lookup.withColumn(_SALT, F.explode(F.sequence(F.lit(0).cast("long"), self._pieces_of(keys) - 1)))
 
     def _pieces_of(self, keys: Sequence[str]) -> Column:
         entries = ", ".join(f"{key_hash}L, {pieces}L" for key_hash, pieces in self.pieces.items())

@@ -1,43 +1,76 @@
-"""PageRank with a proven bound on every node's relative error."""
+"""PageRank with a proven bound on every node's relative error.
+
+Scores are proportional to the weights that solve ``w = 1 + M w``, where ``M`` hands a damped, equal
+share of a node's weight along each of its edges. What nodes without edges spread over everyone
+changes only the scale, so no step needs a total over the graph.
+
+Let ``s`` be the weights after ``k`` steps from zero, so that the solution is ``w = s + M**k w``. If
+``k`` more steps move every node by between ``low`` and ``high`` times its ``s``, then, as ``M`` has
+no negative entry, each node ends between ``low`` and ``high`` times its ``w - s`` from the solution.
+"""
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from routetally.operators.joins import KeySpread, materialize_with_spread, with_group_totals
-from routetally.storage import materialize
+from routetally.operators.joins import KeySpread, materialize_with_spread
+from routetally.session import shuffle_partitions
+from routetally.storage import cached, materialize
 
-# Steps between two writes of the scores. An even number lets two-node cycles cancel out.
-_STEPS_PER_BLOCK = 8
+# The k above: steps between two writes of the weights, which cut the lineage and test the error.
+_STEPS = 8
 
 
 def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 0.001) -> DataFrame:
-    """``node`` and ``score`` for both ends of distinct one-way edges ``(src, dst)``."""
-    shares = with_group_totals(edges, ["src"], (damping / F.count("*")).alias("share"))
-    nodes = edges.select(F.explode(F.array("src", "dst")).alias("src")).distinct()
-    loops = nodes.select("src", F.col("src").alias("dst"), F.lit(0.0).alias("share"))
-    shares, spread = materialize_with_spread(shares.unionByName(loops), ["src"], "shares")
-    fading = damping**_STEPS_PER_BLOCK
-    first = shares.groupBy(F.col("dst").alias("src")).agg((1 + F.sum("share")).alias("weight"))
-    yardstick = materialize(_steps(shares, spread, first, _STEPS_PER_BLOCK - 2), "weights")
-    state = yardstick.select("src", F.col("weight").alias("yardstick"), (F.col("weight") / (1 - fading)).alias("weight"))
-    block = 0
-    while True:
-        block += 1
-        after = _steps(shares, spread, state.select("src", "weight"), _STEPS_PER_BLOCK)
-        both = state.withColumnRenamed("weight", "before").join(after, "src")
-        seen = Observation()
-        error = F.max(F.abs(F.col("weight") - F.col("before")) / F.col("yardstick"))
-        state = materialize(both.observe(seen, error.alias("error"), F.sum("weight").alias("total")), "weights")
-        print(block, seen.get)
-        if (seen.get["error"] or 0) <= tolerance / (2 + tolerance):
-            return state.select(F.col("src").alias("node"), (F.col("weight") / seen.get["total"]).alias("score"))
-        if block % 2 == 0:
-            state = state.withColumn("weight", (F.col("weight") - fading * F.col("before")) / (1 - fading))
-        state = state.drop("before")
-
-
-def _steps(shares: DataFrame, spread: KeySpread, weights: DataFrame, steps: int) -> DataFrame:
+    """``node`` and ``score`` for both ends of distinct one-way edges ``(src, dst)``.
+
+    Scores add up to 1, and each lies within the fraction ``tolerance`` of its exact value.
+    """
+    if not (0 <= damping < 1 and tolerance > 0):
+        raise ValueError(f"damping ({damping}) must lie in [0, 1) and tolerance ({tolerance}) above 0")
+    edges, spread = materialize_with_spread(edges, ["src"], "edges")
+    if spread.row_count == 0:
+        return edges.select(F.col("src").alias("node"), F.lit(1.0).alias("score"))
+
+    with cached(_shares(edges, spread, damping)) as shares:
+        ones = shares.select(F.col("dst").alias("src")).distinct().withColumn("weight", F.lit(1.0))
+        start = materialize(_hand_on(shares, spread, ones, _STEPS - 1), "weights")
+        # Most of what is still missing is a common factor.
+        weights = start.withColumns({"s": F.col("weight"), "weight": F.col("weight") / (1 - damping**_STEPS)})
+        while True:
+            weights, error, total = _improve(shares, spread, weights)
+            if error <= tolerance / (1 + tolerance):
+                return weights.select(F.col("src").alias("node"), (F.col("weight") / total).alias("score"))
+
+
+def _shares(edges: DataFrame, spread: KeySpread, damping: float) -> DataFrame:
+    """The entries of ``M``, partitioned once in the way that every step joins them."""
+    shares = spread.join(edges, edges.groupBy("src").agg((damping / F.count("*")).alias("share")), ["src"])
+    # An empty loop at each node keeps the nodes that receive nothing in every step's result.
+    loops = edges.select("src").distinct().select("src", F.col("src").alias("dst"), F.lit(0.0).alias("share"))
+    entries = materialize(spread.deal(shares.unionByName(loops), ["src"]), "shares")
+    return entries.repartition(shuffle_partitions(edges.sparkSession), *spread.salted(["src"]))
+
+
+def _hand_on(shares: DataFrame, spread: KeySpread, weights: DataFrame, steps: int) -> DataFrame:
+    received = (1 + F.sum(F.col("share") * F.col("weight"))).alias("weight")
     for _ in range(steps):
-        received = spread.join(shares, weights, ["src"]).groupBy(F.col("dst").alias("src"))
-        weights = received.agg((1 + F.sum(F.col("share") * F.col("weight"))).alias("weight"))
+        flows = shares.join(spread.copy(weights, ["src"]).hint("shuffle_hash"), spread.salted(["src"]))
+        weights = flows.groupBy(F.col("dst").alias("src")).agg(received)
     return weights
+
+
+def _improve(shares: DataFrame, spread: KeySpread, weights: DataFrame) -> tuple[DataFrame, float, float]:
+    """The weights some steps on, how far their relative errors can lie apart, and their sum."""
+    after = _hand_on(shares, spread, weights.select("src", "weight"), _STEPS)
+    moved = (F.col("weight") - F.col("before")) / F.col("s")
+    seen = Observation()
+    both = after.join(weights.withColumnRenamed("weight", "before"), "src").observe(
+        seen,
+        F.least(F.min(moved), F.lit(0.0)).alias("low"),
+        F.greatest(F.max(moved), F.lit(0.0)).alias("high"),
+        F.min(F.col("s") / F.col("weight")).alias("settled"),
+        F.sum("weight").alias("total"),
+    )
+    improved = materialize(both.drop("before"), "weights")
+    low, high, settled, total = (seen.get[name] for name in ("low", "high", "settled", "total"))
+    return improved, (high - low) * (1 - settled * (1 - high)), total

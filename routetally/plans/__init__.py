@@ -6,3 +6,20 @@ scratch folders in shared storage, and the query returns what they wrote.
 Beside each module, its ``_sql`` twin states the same results in plain DuckDB SQL, which the tests
 compare with the queries.
 """
+
+import inspect
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+from routetally.plans import file_jobs, models, network, routes, streams, traffic
+
+
+def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """Every ready-made query, under the name of its function."""
+    return {
+        name: function
+        for module in (file_jobs, streams, routes, traffic, network, models)
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }

@@ -11,7 +11,7 @@ _SETTINGS_LOCK = threading.RLock()
 
 def build_session(app_name: str) -> SparkSession:
     """The session for a command-line job. Master, memory and partitions come from ``spark-submit``."""
-    return SparkSession.builder.appName(app_name).config("spark.sql.session.timeZone", "UTC").getOrCreate()
+    return SparkSession.builder.appName(app_name).getOrCreate()
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

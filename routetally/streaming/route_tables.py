@@ -49,19 +49,19 @@ class FeedArchive(StreamJob):
 class RouteListUpdates(BatchWritingJob):
     """Keeps the table ``routes`` current: each route's newest record replaces what the list said of it.
 
-    The table starts as a copy of ``starting_routes``. The newest record is the one with the greatest
+    The table starts as a copy of the given ``routes``. The newest record is the one with the greatest
     ``event_ts``, then ``record_id``, whenever it arrives. Records that lack the time or a part of the
     route's key go to the table ``quarantine``.
     """
 
-    def __init__(self, spark: SparkSession, target: str, starting_routes: DataFrame):
+    def __init__(self, spark: SparkSession, target: str, routes: DataFrame):
         super().__init__(spark, target)
         layout = f"{ROUTE_DDL}, record_id long, event_ts timestamp"
         self.routes = UpsertTable(spark, f"{target}/routes", layout, F.pmod(F.xxhash64("airline"), _AIRLINE_SLICES))
         self.quarantine = BatchTable(spark, f"{target}/quarantine", FEED_DDL)
         if not self.routes.exists():
             no_record = {"record_id": F.lit(None), "event_ts": F.lit(None)}
-            self.routes.replace(select_record(starting_routes, ROUTE).withColumns(no_record))
+            self.routes.replace(select_record(routes, ROUTE).withColumns(no_record))
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         incomplete = F.greatest(*(F.isnull(name) for name in ("event_ts", *ROUTE_KEY)))
@@ -73,16 +73,16 @@ class RouteListUpdates(BatchWritingJob):
 
 
 class NewRoutes(BatchWritingJob):
-    """Adds each route that ``known_routes`` lacks to the table ``new_routes``, once, when it first arrives.
+    """Adds each route that ``routes`` lacks to the table ``new_routes``, once, when it first arrives.
 
     The table is its own memory of what was reported, so the stream's state does not grow for ever.
     """
 
     columns = ("record_id", "delivery_no", *ROUTE_KEY)
 
-    def __init__(self, spark: SparkSession, target: str, known_routes: DataFrame):
+    def __init__(self, spark: SparkSession, target: str, routes: DataFrame):
         super().__init__(spark, target)
-        self.known_routes = known_routes
+        self.known_routes = routes
         layout = "airline string, source_airport string, destination_airport string, delivery_no int, record_id long"
         self.new_routes = BatchTable(spark, f"{target}/new_routes", layout)
 
