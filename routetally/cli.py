@@ -23,6 +23,7 @@ from routetally.streaming.rankings import CountryRankings
 from routetally.streaming.resends import CountsWithoutResends
 from routetally.streaming.sent_files import SentFileCounts
 from routetally.streaming.sessions import AirportSessions
+from routetally.validation import OptionError
 
 _LOG = logging.getLogger(__name__)
 
@@ -68,11 +69,15 @@ _PLAIN_JOBS = {
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run the job that the arguments name."""
-    args = build_parser().parse_args(argv)
+    parser = build_parser()
+    args = parser.parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("routetally").setLevel(logging.INFO)
     _LOG.info("%s: from %s to %s", args.job, args.source, args.target)
-    args.run(build_session(f"routetally {args.job}"), args)
+    try:
+        args.run(build_session(f"routetally {args.job}"), args)
+    except OptionError as error:
+        parser.error(str(error))
     _LOG.info("%s: finished", args.job)
 
 

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from routetally.validation import whole_number
+from routetally.validation import OptionError, whole_number
 
 MICROS = 1_000_000
 MINUTE = 60
@@ -54,7 +54,7 @@ class Windows:
         whole_number("window", self.width)
         whole_number("slide", self.slide)
         if self.slide > self.width:
-            raise ValueError(f"slide ({self.slide}) must not exceed window ({self.width})")
+            raise OptionError(f"slide ({self.slide}) must not exceed window ({self.width})")
 
     @classmethod
     def tumbling(cls, width: int) -> "Windows":

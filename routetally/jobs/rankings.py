@@ -8,7 +8,7 @@ from routetally.operators.ranks import top_n_per_group
 from routetally.options import TOP_N
 from routetally.reports.popularity import busiest_first, top_airports
 from routetally.schemas import AIRPORT, AIRPORT_COUNT, ROUTE
-from routetally.sinks.csv import write_ranking
+from routetally.sinks.csv import write_csv, write_ranking
 from routetally.sources.csv import LF_LINES, VERBATIM, read_csv, stream_csv
 from routetally.storage import require_apart, scratch_folder
 from routetally.streaming.csv_reports import ReadClockTop
@@ -29,8 +29,9 @@ def rank_stream_once(spark: SparkSession, source: str, target: str, top_n: int =
     checkpoint and reads them all again.
     """
     require_apart(spark, source, target)
-    job = ReadClockTop(spark, scratch_folder(spark, "stream-once"), top_n, report=target)
-    return job.drain(stream_csv(spark, source, ROUTE, files_per_batch=None, **csv_options))
+    job = ReadClockTop(spark, scratch_folder(spark, "stream-once"), top_n)
+    write_csv(job.drain(stream_csv(spark, source, ROUTE, files_per_batch=None, **csv_options)), target)
+    return read_csv(spark, target, job.report_schema, **VERBATIM)
 
 
 def ingest_and_rank(

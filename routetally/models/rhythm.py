@@ -1,21 +1,16 @@
 """Groups of airports that are busy at the same minutes of the hour."""
 
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from routetally.functions.times import HOUR, MINUTE, period_no
+from routetally.operators.kmeans import fit_kmeans
 from routetally.schemas import AIRPORT
 from routetally.storage import materialize
-from routetally.validation import whole_number
 
 _SLOT_SECONDS = 5 * MINUTE
 _SLOTS = HOUR // _SLOT_SECONDS
 
-# K-means can settle on a poor split, so it starts from several seeds and the tightest fit wins.
-_SEEDS = (1, 2, 3)
-
 
 def hourly_profiles(feed: DataFrame) -> DataFrame:
     """Each airport's timed records, and as ``profile`` their shares in the five-minute slots of the hour."""
@@ -31,13 +26,8 @@ def hourly_profiles(feed: DataFrame) -> DataFrame:
 
 def rhythm_clusters(feed: DataFrame, clusters: int = 4, min_records: int = 30) -> DataFrame:
     """Each airport's ``cluster_no`` by k-means on its profile; null if it has too few records to tell."""
-    whole_number("clusters", clusters, minimum=2)
     profiles = materialize(hourly_profiles(feed), "profiles")
     is_telling = F.col("count_routes") >= min_records
-    telling = profiles.where(is_telling).withColumn("profile", array_to_vector("profile"))
-    unclustered = profiles.where(~is_telling).select(*AIRPORT, "count_routes", F.lit(None).cast("int").alias("cluster_no"))
-    if telling.isEmpty():
-        return unclustered
-    k_means = KMeans(featuresCol="profile", predictionCol="cluster_no", k=clusters)
-    best = min((k_means.setSeed(seed).fit(telling) for seed in _SEEDS), key=lambda model: model.summary.trainingCost)
-    return best.transform(telling).drop("profile").unionByName(unclustered)
+    busiest_slot = F.array_position("profile", F.array_max("profile"))
+    cluster_no = fit_kmeans(profiles.where(is_telling), "profile", _SLOTS, busiest_slot, clusters)
+    return profiles.select(*AIRPORT, "count_routes", F.when(is_telling, cluster_no).alias("cluster_no"))

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from routetally.operators.joins import KeySpread, materialize_with_spread
 from routetally.session import shuffle_partitions
 from routetally.storage import cached, materialize
+from routetally.validation import OptionError
 
 # The k above: steps between two writes of the weights, which cut the lineage and test the error.
 _STEPS = 8
@@ -26,7 +27,7 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 0.001)
     Scores add up to 1, and each lies within the fraction ``tolerance`` of its exact value.
     """
     if not (0 <= damping < 1 and tolerance > 0):
-        raise ValueError(f"damping ({damping}) must lie in [0, 1) and tolerance ({tolerance}) above 0")
+        raise OptionError(f"damping ({damping}) must lie in [0, 1) and tolerance ({tolerance}) above 0")
     edges, spread = materialize_with_spread(edges, ["src"], "edges")
     if spread.row_count == 0:
         return edges.select(F.col("src").alias("node"), F.lit(1.0).alias("score"))

@@ -11,6 +11,7 @@ from routetally.functions.times import Windows
 from routetally.options import TWO_HOURS
 from routetally.reports.traffic import window_counts
 from routetally.schemas import AIRPORT
+from routetally.validation import OptionError
 
 # A quantile is off by at most one position in this many.
 _QUANTILE_ACCURACY = 10_000
@@ -23,7 +24,7 @@ def heavy_airports(feed: DataFrame, share: float = 0.005, slack: float = 0.001)
     half the slack, and the cut lies in its middle.
     """
     if not 0 < slack < share <= 1:
-        raise ValueError(f"slack ({slack}) and share ({share}) must satisfy 0 < slack < share <= 1")
+        raise OptionError(f"slack ({slack}) and share ({share}) must satisfy 0 < slack < share <= 1")
     candidates = math.ceil(1 / (share - slack))
     frequent = frequent_items(pack_key(AIRPORT), candidates, tracked=max(candidates, math.ceil(6 / slack)))
     return (

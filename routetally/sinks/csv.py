@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame
 
 from routetally.sources.csv import DIALECT
-from routetally.validation import whole_number
+from routetally.storage import cached
+from routetally.validation import OptionError, whole_number
 
 SAVE_MODES = ("overwrite", "append", "ignore", "error")
 
@@ -25,7 +26,7 @@ def write_csv(
     is shuffled. ``split_by`` makes a subfolder for each value of that column.
     """
     if mode not in SAVE_MODES:
-        raise ValueError(f"mode must be one of {', '.join(SAVE_MODES)}, not {mode!r}")
+        raise OptionError(f"mode must be one of {', '.join(SAVE_MODES)}, not {mode!r}")
     if file_count is not None:
         rows = rows.repartition(whole_number("file_count", file_count))
     writer = rows.write.mode(mode).options(header=True, **DIALECT, **_UNCHANGED_VALUES)
@@ -34,4 +35,7 @@ def write_csv(
 
 def write_ranking(ranking: DataFrame, folder: str) -> None:
     """Replace a top-N report: one file, whose order of lines stands for the column ``place``."""
-    write_csv(ranking.coalesce(1).sortWithinPartitions("place").drop("place"), folder)
+    with cached(ranking):
+        # Spark clears the folder before it writes, so the old report would be lost if the ranking failed.
+        ranking.count()
+        write_csv(ranking.coalesce(1).sortWithinPartitions("place").drop("place"), folder)

@@ -8,6 +8,8 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from routetally.validation import OptionError
+
 
 class Location:
     """A file or folder, handled through the Hadoop file system that Spark itself uses for it."""
@@ -87,7 +89,7 @@ class OwnFolder(Location):
 def require_apart(spark: SparkSession, source: str, target: str) -> None:
     """Refuse a target whose replacement would destroy the source."""
     if Location(spark, target).holds(Location(spark, source)):
-        raise ValueError(f"the target {target} holds the source {source}")
+        raise OptionError(f"the target {target} holds the source {source}")
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -97,7 +99,7 @@ def shared_folder(spark: SparkSession) -> str:
     if folder:
         return folder
     if not re.fullmatch(r"local(-cluster)?(\[.*\])?", context.master):
-        raise ValueError("set spark.checkpoint.dir to a folder that every executor can reach")
+        raise OptionError("set spark.checkpoint.dir to a folder that every executor can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="routetally-"))
     return context.getCheckpointDir()
 

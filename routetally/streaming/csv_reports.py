@@ -30,10 +30,10 @@ class AllTimeTop(BatchWritingJob):
     output_mode = "complete"
     report_schema = AIRPORT_COUNT
 
-    def __init__(self, spark: SparkSession, target: str, top_n: int = TOP_N, report: str | None = None):
+    def __init__(self, spark: SparkSession, target: str, top_n: int = TOP_N):
         super().__init__(spark, target)
         self.top_n = whole_number("top_n", top_n)
-        self.report = report or f"{target}/report"
+        self.report = f"{target}/report"
 
     def order(self) -> list[Column]:
         """The order of the report's lines."""

@@ -1,12 +1,16 @@
 """Checks on what callers pass in and on what jobs have written."""
 
 
+class OptionError(ValueError):
+    """A job was given an option or a path with which it cannot run."""
+
+
 class ReconciliationError(RuntimeError):
     """A job's output does not account for its input."""
 
 
 def whole_number(name: str, value: object, minimum: int = 1) -> int:
-    """Return ``value`` if it is an integer of at least ``minimum``, else raise ``ValueError``."""
+    """Return ``value`` if it is an integer of at least ``minimum``, else refuse it."""
     if isinstance(value, bool) or not isinstance(value, int) or value < minimum:
-        raise ValueError(f"{name} must be a whole number of at least {minimum}, not {value!r}")
+        raise OptionError(f"{name} must be a whole number of at least {minimum}, not {value!r}")
     return value
