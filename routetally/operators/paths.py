@@ -1,36 +1,91 @@
-"""Shortest paths by breadth-first search."""
+"""Shortest paths by a breadth-first search whose steps grow on long chains.
 
+A step joins the newest nodes to a table of walks that all have the same length, at first the edges.
+With walks of length ``k``, the last ``k`` levels lead to the next ``k`` in one step.
+"""
+
+from dataclasses import dataclass
 from itertools import count
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from routetally.operators.joins import measure_spread
+from routetally.operators.joins import KeySpread, materialize_with_spread, measure_spread
 from routetally.storage import scratch_folder
 
+# After this many single hops the dense core of a network lies behind, and mostly chains remain.
+_SINGLE_HOPS = 10
+
+# Walks are doubled only if a count shows that few run through any one node, and few in all.
+_MAX_WALKS_PER_NODE = 10_000
+_MAX_WALKS_PER_EDGE = 4
+_WALKS_ALWAYS_AFFORDABLE = 5_000_000
+
+
+@dataclass(frozen=True)
+class _Walks:
+    """Walks of ``length`` hops from ``src`` to ``dst``, each with the least ``previous`` node before its end."""
+
+    table: DataFrame
+    spread: KeySpread
+    length: int
+
 
 def shortest_paths(edges: DataFrame, origins: DataFrame) -> DataFrame:
     """``node``, ``previous`` and ``hops`` for all that one-way edges ``(src, dst)`` reach from ``origins``.
 
     ``previous`` is the least node that lies one hop nearer and has an edge here. The search goes on
-    until a level brings nothing new. It scans ``edges`` once per level, so they should be a stored
-    table, and it adds each level to one scratch table, so plans do not grow with the depth.
+    until a level is empty. Its first steps each scan ``edges``, so they should be a stored table.
+    Every step adds to one scratch table, so plans do not grow with the depth.
     """
     spark = edges.sparkSession
-    spread = measure_spread(edges, ["src"])
     folder = scratch_folder(spark, "paths")
-    level = origins.select("node", F.lit(None).cast(edges.schema["src"].dataType).alias("previous"))
-    schema = level.withColumn("hops", F.lit(0)).schema
-    for hops in count():
-        size = Observation()
-        level.observe(size, F.count("*").alias("nodes")).write.parquet(f"{folder}/hops={hops}")
-        reached = spark.read.schema(schema).parquet(folder)
-        if size.get["nodes"] == 0:
-            return reached
-        frontier = reached.where(F.col("hops") == hops).select(F.col("node").alias("src"))
-        level = (
-            spread.join(edges, frontier, ["src"], "left_semi")
-            .groupBy(F.col("dst").alias("node"))
-            .agg(F.min("src").alias("previous"))
-            .join(reached, "node", "left_anti")
-        )
+    walks = _Walks(edges.withColumn("previous", F.col("src")), measure_spread(edges, ["src"]), 1)
+    most_walks = max(_WALKS_ALWAYS_AFFORDABLE, _MAX_WALKS_PER_EDGE * walks.spread.row_count)
+    no_node = F.lit(None).cast(edges.schema["src"].dataType)
+    found = origins.select("node", no_node.alias("previous"), F.lit(0).alias("hops"))
+    layout = found.withColumn("step", F.lit(0)).schema
+
+    depth, next_doubling = 0, _SINGLE_HOPS
+    for step in count():
+        seen = Observation()
+        found.observe(seen, F.max("hops").alias("deepest")).write.parquet(f"{folder}/step={step}")
+        reached = spark.read.schema(layout).parquet(folder)
+        if seen.get["deepest"] != depth:
+            return reached.drop("step")
+        if step == next_doubling:
+            longer = _doubled(walks, reached.where(F.col("hops") <= depth - walks.length), most_walks)
+            walks, next_doubling = (longer, step + 2) if longer else (walks, step * 2)
+        frontier = reached.where((F.col("step") >= step - 1) & (F.col("hops") > depth - walks.length))
+        found = _ends_of(walks, frontier).join(reached, "node", "left_anti")
+        depth += walks.length
+
+
+def _ends_of(walks: _Walks, starts: DataFrame) -> DataFrame:
+    """Where the walks from ``starts`` lead, each node by its shortest way."""
+    way = F.struct((F.col("hops") + walks.length).alias("hops"), "previous")
+    return (
+        walks.spread.join(walks.table, starts.select(F.col("node").alias("src"), "hops"), ["src"])
+        .groupBy(F.col("dst").alias("node"))
+        .agg(F.min(way).alias("way"))
+        .select("node", "way.previous", "way.hops")
+    )
+
+
+def _doubled(walks: _Walks, passed: DataFrame, most_walks: int) -> _Walks | None:
+    """Walks of twice the length that avoid the ``passed`` nodes, or ``None`` if there would be too many."""
+    behind = passed.select(F.col("node").alias("dst"))
+    ahead = measure_spread(walks.table, ["dst"]).join(walks.table, behind, ["dst"], "left_anti")
+    ahead, spread = materialize_with_spread(ahead, ["dst"], "walks")
+
+    end = F.col("end")
+    through = (F.count_if(end == "src") * F.count_if(end == "dst").cast("double")).alias("walks")
+    per_node = ahead.unpivot([], ["src", "dst"], "end", "node").groupBy("node").agg(through)
+    busiest, total = per_node.agg(F.max("walks"), F.sum("walks")).fillna(0).first()
+    if busiest > _MAX_WALKS_PER_NODE or total > most_walks:
+        return None
+
+    first_halves = ahead.select("src", F.col("dst").alias("via"))
+    joined = spread.join(first_halves, ahead.withColumnRenamed("src", "via"), ["via"])
+    longer = joined.where(F.col("src") != F.col("dst")).groupBy("src", "dst").agg(F.min("previous").alias("previous"))
+    return _Walks(*materialize_with_spread(longer, ["src"], "walks"), 2 * walks.length)

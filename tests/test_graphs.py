@@ -71,15 +71,42 @@ def test_components(spark, edges):
     assert set(map(frozenset, groups.values())) == groups_by_hand(edges)
 
 
-def test_shortest_paths(spark):
-    edges = mixed_graph()
-    expected, frontier = {"s0": (None, 0)}, {"s0"}
+def paths_by_hand(edges, origin):
+    paths, frontier = {origin: (None, 0)}, {origin}
     while frontier:
-        steps = [(src, dst) for src, dst in reversed(edges) if src in frontier and dst not in expected]
-        expected.update({dst: (src, expected[src][1] + 1) for src, dst in steps})
+        steps = [(src, dst) for src, dst in sorted(edges, reverse=True) if src in frontier and dst not in paths]
+        paths.update({dst: (src, paths[src][1] + 1) for src, dst in steps})
         frontier = {dst for _, dst in steps}
-    paths = shortest_paths(edges_of(spark, edges), spark.createDataFrame([("s0",)], "node string"))
-    assert sorted(tuples(paths)) == sorted((node, *path) for node, path in expected.items())
+    return sorted((node, *path) for node, path in paths.items())
+
+
+def paths_from(spark, edges, origin):
+    return shortest_paths(edges_of(spark, edges), spark.createDataFrame([(origin,)], "node string"))
+
+
+def test_shortest_paths(spark):
+    assert sorted(tuples(paths_from(spark, mixed_graph(), "s0"))) == paths_by_hand(mixed_graph(), "s0")
+
+
+def test_a_long_chain_takes_few_steps(spark):
+    draw = random.Random(5)
+    edges = chain("n", 400)
+    edges += [(dst, src) for src, dst in draw.sample(edges, 300)]
+    # Ways round of the same, a smaller and a greater length give ties and choices.
+    for number in range(0, 390, 9):
+        detour = f"{draw.choice('az')}{number}"
+        edges += [(f"n{number:04}", detour), (detour, f"n{number + draw.randint(1, 3):04}")]
+    found = paths_from(spark, edges, "n0000")
+    assert sorted(tuples(found)) == paths_by_hand(edges, "n0000")
+    assert len({path.split("/")[-2] for path in found.inputFiles()}) < 30
+
+
+def test_steps_stay_single_while_a_hub_lies_ahead(spark):
+    spokes = [f"s{number}" for number in range(200)]
+    edges = [*chain("n", 12), ("n0011", "hub"), *(pair for s in spokes for pair in (("hub", s), (s, "hub")))]
+    found = paths_from(spark, edges, "n0000")
+    assert sorted(tuples(found)) == paths_by_hand(edges, "n0000")
+    assert any("/step=13/" in path for path in found.inputFiles())
 
 
 def test_pagerank_is_within_its_tolerance_at_every_node(spark):
