@@ -1,186 +1,75 @@
 """The command line: ``routetally <job> <source> <target> [options]``."""
 
 import argparse
-import inspect
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
-
-from routetally.jobs import exports, ingest, rankings
-from routetally.jobs.backfill import repair_counts
-from routetally.options import DELAY_SECONDS, INTERVAL_SECONDS, SLIDING, TOP_N, SlidingOptions
+from routetally.commands import COMMANDS
+from routetally.functions.times import MINUTE
+from routetally.jobs.ingest import FILE_COUNT
+from routetally.options import DELAY_SECONDS, INTERVAL_SECONDS, SLIDING, TOP_N
 from routetally.plans import named_queries
-from routetally.schemas import FEED, ROUTE
 from routetally.session import build_session
 from routetally.sinks.csv import SAVE_MODES
-from routetally.sources.csv import read_csv
-from routetally.sources.text import read_lines, read_small_files
-from routetally.storage import require_apart
-from routetally.streaming import csv_reports, estimates, monitoring, route_tables, sliding
-from routetally.streaming.job import StreamJob
-from routetally.streaming.rankings import CountryRankings
-from routetally.streaming.resends import CountsWithoutResends
-from routetally.streaming.sent_files import SentFileCounts
-from routetally.streaming.sessions import AirportSessions
 from routetally.validation import OptionError
 
 _LOG = logging.getLogger(__name__)
 
-_OPTIONS = {
-    "top-n": {"type": int, "default": TOP_N, "help": "how many places to keep"},
-    "file-count": {"type": int, "default": ingest.FILE_COUNT, "help": "how many route files to write"},
-    "mode": {"choices": SAVE_MODES, "default": "overwrite", "help": "what to do with existing output"},
-    "window": {"type": int, "default": SLIDING.width, "help": "seconds that a window lasts"},
-    "slide": {"type": int, "default": SLIDING.slide, "help": "seconds from one window's start to the next"},
-    "delay": {"type": int, "default": DELAY_SECONDS, "help": "seconds that a window waits for late records"},
-    "interval": {"type": int, "default": INTERVAL_SECONDS, "help": "seconds between looks for new files"},
-    "files-per-batch": {"type": int, "default": 1, "help": "files in one delivery; 0 takes all new files at once"},
-    "drain": {"action": "store_true", "help": "stop when the files that are there have been read"},
-    "routes": {"required": True, "help": "folder of route CSV files"},
-    "airports": {"required": True, "help": "Parquet table of airports"},
-    "name": {"required": True, "choices": sorted(named_queries()), "metavar": "NAME", "help": "one of: %(choices)s"},
-}
 
-_SLIDING_JOBS = {
-    "sliding-log": sliding.SlidingLog,
-    "sliding-log-read-clock": sliding.ReadClockLog,
-    "sliding-final": sliding.ClosedWindowRankings,
-    "closed-counts": sliding.ClosedWindowCounts,
-    "current-counts": sliding.CurrentWindowCounts,
-    "late-rows": monitoring.LateRows,
-    "delivery-report": monitoring.DeliveryReport,
-}
+def _limit(text: str) -> int | None:
+    """A whole number, where 0 stands for no limit."""
+    return int(text) or None
 
-_TOP_N_JOBS = {
-    "all-time-top": csv_reports.AllTimeTop,
-    "earliest-windows-top": csv_reports.EarliestWindowsTop,
-    "approximate-top": estimates.ApproximateWindowTop,
-}
 
-_PLAIN_JOBS = {
-    "archive": route_tables.FeedArchive,
-    "counts-without-resends": CountsWithoutResends,
-    "sessions": AirportSessions,
-    "active-airports": estimates.ActiveAirports,
-    "sent-file-counts": SentFileCounts,
+_OPTIONS = {
+    "top-n": dict(type=int, default=TOP_N, help="how many places to keep"),
+    "file-count": dict(type=_limit, default=FILE_COUNT, help="files to write; 0 writes one per task, unshuffled"),
+    "mode": dict(choices=SAVE_MODES, default="overwrite", help="what to do with existing output"),
+    "window": dict(dest="window_seconds", type=int, default=SLIDING.width, help="how long a window lasts"),
+    "slide": dict(dest="slide_seconds", type=int, default=SLIDING.slide, help="how often a window starts"),
+    "delay": dict(dest="delay_seconds", type=int, default=DELAY_SECONDS, help="how long to wait for late records"),
+    "forget-after": dict(dest="delay_seconds", type=int, help="close windows so long after their end"),
+    "gap": dict(dest="gap_seconds", type=int, default=MINUTE, help="the longest silence within a session"),
+    "interval": dict(type=int, default=INTERVAL_SECONDS, help="seconds between looks for new files"),
+    "files-per-batch": dict(type=_limit, default=1, help="files in one delivery; 0 takes all new files at once"),
+    "drain": dict(action="store_true", help="stop when the files that are there have been read"),
+    "parquet": dict(action="store_true", help="the source holds Parquet files instead of CSV"),
+    "camel-case": dict(action="store_true", help="the source's headers are spelled like sourceAirportId"),
+    "routes": dict(required=True, help="folder of route CSV files"),
+    "airports": dict(required=True, help="Parquet table of airports"),
+    "name": dict(required=True, choices=sorted(named_queries()), metavar="NAME", help="one of: %(choices)s"),
 }
 
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run the job that the arguments name."""
     parser = build_parser()
-    args = parser.parse_args(argv)
+    values = vars(parser.parse_args(argv))
+    job = values.pop("job")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("routetally").setLevel(logging.INFO)
-    _LOG.info("%s: from %s to %s", args.job, args.source, args.target)
+    _LOG.info("%s: starting with %s", job, values)
     try:
-        args.run(build_session(f"routetally {args.job}"), args)
+        COMMANDS[job].run(build_session(f"routetally {job}"), **values)
     except OptionError as error:
         parser.error(str(error))
-    _LOG.info("%s: finished", args.job)
+    _LOG.info("%s: finished", job)
 
 
 def build_parser() -> argparse.ArgumentParser:
+    """A parser with one subcommand per job, which takes that job's options and no others."""
     parser = argparse.ArgumentParser(prog="routetally", description="Airport popularity from airline routes.")
-    commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-
-    def add(name: str, described: object, options: Sequence[str], run: Callable) -> None:
-        summary = inspect.getdoc(described).splitlines()[0].replace("``", "")
-        command = commands.add_parser(
+    jobs = parser.add_subparsers(dest="job", required=True, metavar="JOB")
+    for name, command in COMMANDS.items():
+        job = jobs.add_parser(
             name,
-            help=summary,
-            description=summary,
+            help=command.summary,
+            description=command.summary,
             allow_abbrev=False,
             formatter_class=argparse.ArgumentDefaultsHelpFormatter,
         )
-        command.add_argument("source", help="path or URI of the input")
-        command.add_argument("target", help="path or URI of the output folder")
-        for option in options:
-            command.add_argument(f"--{option}", **_OPTIONS[option])
-        command.set_defaults(run=run)
-
-    _add_file_jobs(add)
-    _add_stream_jobs(add)
+        job.add_argument("source", help="path or URI of the input")
+        job.add_argument("target", help="path or URI of the output folder")
+        for option in command.options:
+            job.add_argument(f"--{option}", **_OPTIONS[option])
     return parser
-
-
-def _add_file_jobs(add: Callable) -> None:
-    def add_path_job(name, job, *options):
-        def run(spark, args):
-            job(spark, args.source, args.target, **_values(args, options))
-
-        add(name, job, options, run)
-
-    def add_table_job(name, job, read, *options):
-        def run(spark, args):
-            require_apart(spark, args.source, args.target)
-            job(read(spark, args.source), args.target, **_values(args, options))
-
-        add(name, job, options, run)
-
-    add_path_job("ingest", ingest.ingest, "file-count")
-    add_path_job("top-airports", rankings.rank_batch, "top-n")
-    add_path_job("top-airports-once", rankings.rank_stream_once, "top-n")
-    add_path_job("ingest-and-rank", rankings.ingest_and_rank, "top-n", "file-count")
-    add_table_job("ingest-validated", ingest.ingest_validated, read_lines, "file-count")
-    add_table_job("compact", ingest.compact_files, read_small_files, "file-count")
-    add_table_job("store-typed", exports.store_typed, _read_routes)
-    add_table_job("export", exports.export_sorted_columns, lambda spark, path: spark.read.parquet(path), "mode")
-    add("repair-counts", repair_counts, ["window", "slide"], _repair_counts)
-    add("query", _run_query, ["name"], _run_query)
-
-
-def _add_stream_jobs(add: Callable) -> None:
-    def add_stream_job(name, job_class, options, arguments):
-        def run(spark, args):
-            _run_stream(job_class(spark, args.target, **arguments(spark, args)), args)
-
-        add(name, job_class, [*options, "interval", "files-per-batch", "drain"], run)
-
-    def sliding_options(spark, args):
-        return {"options": SlidingOptions(args.top_n, args.window, args.slide, args.delay)}
-
-    def with_routes(spark, args):
-        return {"routes": _read_routes(spark, args.routes)}
-
-    def with_airports(spark, args):
-        return {"airports": spark.read.parquet(args.airports), "top_n": args.top_n}
-
-    for name, job_class in _SLIDING_JOBS.items():
-        add_stream_job(name, job_class, ["top-n", "window", "slide", "delay"], sliding_options)
-    for name, job_class in _TOP_N_JOBS.items():
-        add_stream_job(name, job_class, ["top-n"], lambda spark, args: {"top_n": args.top_n})
-    for name, job_class in _PLAIN_JOBS.items():
-        add_stream_job(name, job_class, [], lambda spark, args: {})
-    add_stream_job("update-routes", route_tables.RouteListUpdates, ["routes"], with_routes)
-    add_stream_job("new-routes", route_tables.NewRoutes, ["routes"], with_routes)
-    add_stream_job("top-countries", CountryRankings, ["airports", "top-n"], with_airports)
-
-
-def _values(args: argparse.Namespace, options: Sequence[str]) -> dict:
-    names = (option.replace("-", "_") for option in options)
-    return {name: getattr(args, name) for name in names}
-
-
-def _read_routes(spark: SparkSession, folder: str) -> DataFrame:
-    return read_csv(spark, folder, ROUTE)
-
-
-def _run_stream(job: StreamJob, args: argparse.Namespace) -> None:
-    files = job.read(args.source, args.files_per_batch or None)
-    if args.drain:
-        job.drain(files)
-    else:
-        job.start(files, args.interval).awaitTermination()
-
-
-def _repair_counts(spark: SparkSession, args: argparse.Namespace) -> None:
-    options = SlidingOptions(window_seconds=args.window, slide_seconds=args.slide)
-    feed = read_csv(spark, args.source, FEED, recursiveFileLookup=True)
-    repair_counts(sliding.CurrentWindowCounts(spark, args.target, options), feed)
-
-
-def _run_query(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Run a ready-made query on a folder of Parquet tables and store its result as a new Parquet table."""
-    named_queries()[args.name](spark, args.source).write.parquet(args.target)

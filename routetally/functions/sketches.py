@@ -30,6 +30,11 @@ def distinct_estimate(summaries: str) -> Column:
     return F.hll_sketch_estimate(F.hll_union_agg(summaries))
 
 
+def key_hash(keys: Sequence[str]) -> Column:
+    """A 64-bit hash of several columns. Spark's own skips nulls, so it is also told where they are."""
+    return F.xxhash64(*keys, *map(F.isnull, keys))
+
+
 def pack_key(keys: Sequence[str]) -> Column:
     """Several text columns as one value, for sketches that take only one. Nulls stay apart from text."""
     return F.to_json(F.array(*keys))

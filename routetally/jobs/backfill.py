@@ -3,12 +3,16 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from routetally.reports.traffic import window_counts
+from routetally.functions.sketches import key_hash
+from routetally.functions.times import Windows
+from routetally.operators.counts import in_windows
 from routetally.schemas import AIRPORT, WINDOW
 from routetally.storage import materialize
-from routetally.streaming.sliding import CurrentWindowCounts, raise_counts
+from routetally.streaming.sliding import CurrentWindowCounts
 from routetally.validation import ReconciliationError
 
+_KEY = (*AIRPORT, *WINDOW)
+
 
 def repair_counts(job: CurrentWindowCounts, feed: DataFrame) -> DataFrame:
     """Raise the counts that a stopped job has stored to a full recount of ``feed``.
@@ -16,20 +20,29 @@ def repair_counts(job: CurrentWindowCounts, feed: DataFrame) -> DataFrame:
     ``feed`` must hold the deliveries that the job has read. Returns the corrections, with
     ``streamed_count`` and ``full_count``; a second repair finds none.
     """
-    recount = window_counts(feed, job.options.windows)
-    corrections = materialize(_differences(job.counts.read(), recount), "corrections")
-    job.counts.merge(corrections.select(*AIRPORT, *WINDOW, F.col("full_count").alias("count_routes")), raise_counts)
-    if not _differences(job.counts.read(), recount).isEmpty():
+    windows = job.options.windows
+    corrections = materialize(_shortfalls(_side_by_side(job.counts.read(), feed, windows)), "corrections")
+    job.counts.upsert(corrections.drop("streamed_count").withColumnRenamed("full_count", "count_routes"), _KEY)
+    if not _sides_agree(_side_by_side(job.counts.read(), feed, windows)):
         raise ReconciliationError(f"{job.counts.path} counts records that the feed does not hold")
-    return corrections
-
-
-def _differences(stored: DataFrame, recount: DataFrame) -> DataFrame:
-    key, count, zero = [*AIRPORT, *WINDOW], F.col("count_routes"), F.lit(0)
-    return (
-        stored.select(*key, count.alias("streamed_count"), zero.alias("full_count"))
-        .unionByName(recount.select(*key, zero.alias("streamed_count"), count.alias("full_count")))
-        .groupBy(*key)
-        .agg(F.sum("streamed_count").alias("streamed_count"), F.sum("full_count").alias("full_count"))
-        .where(F.col("streamed_count") != F.col("full_count"))
-    )
+    return corrections.select(*_KEY, "streamed_count", "full_count")
+
+
+def _side_by_side(stored: DataFrame, feed: DataFrame, windows: Windows) -> DataFrame:
+    """Rows that add up, per airport and window, to its ``streamed_count`` and its ``full_count``."""
+    records = in_windows(feed, AIRPORT, "event_ts", windows).withColumn("full_count", F.lit(1))
+    both = stored.withColumnRenamed("count_routes", "streamed_count").unionByName(records, allowMissingColumns=True)
+    return both.fillna(0, ["streamed_count", "full_count", "count_updates"])
+
+
+def _shortfalls(sides: DataFrame) -> DataFrame:
+    sums = (F.sum(name).alias(name) for name in ("streamed_count", "full_count", "count_updates"))
+    compared = sides.groupBy(*_KEY).agg(*sums, F.max("last_delivery_no").alias("last_delivery_no"))
+    return compared.where(F.col("streamed_count") < F.col("full_count"))
+
+
+def _sides_agree(sides: DataFrame) -> bool:
+    """Compare by a checksum, which needs no shuffle: every count weighs as much as the hash of its key."""
+    weight = key_hash(_KEY).cast("decimal(19)")
+    (checksum,) = sides.agg(F.sum(weight * (F.col("full_count") - F.col("streamed_count")))).first()
+    return not checksum

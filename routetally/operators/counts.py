@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from routetally.functions.times import Windows
 from routetally.operators.records import with_instant
+from routetally.validation import whole_number
 
 
 def count_by(rows: DataFrame, keys: Sequence[str], name: str, counted: str | None = None) -> DataFrame:
@@ -26,6 +27,11 @@ def sum_by(rows: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
     return rows.groupBy(*keys).agg(F.sum(name).alias(name))
 
 
+def in_windows(rows: DataFrame, keys: Sequence[str], time: str, windows: Windows) -> DataFrame:
+    """The keys, ``window_start`` and ``window_end`` of each row, once for every window that holds it."""
+    return with_instant(rows, time).select(*keys, windows.assign(time)).select(*keys, *_window_bounds())
+
+
 def windowed_aggregate(
     rows: DataFrame,
     keys: Sequence[str],
@@ -42,19 +48,16 @@ def windowed_aggregate(
     """
     timed = with_instant(rows, time).where(F.col(time).isNotNull())
     if delay_seconds is not None:
-        timed = timed.withWatermark(time, f"{delay_seconds} seconds")
+        timed = timed.withWatermark(time, f"{whole_number('delay', delay_seconds, minimum=0)} seconds")
     groups = timed.groupBy(*keys, windows.assign(time)).agg(*aggregates)
-    return groups.select(
-        *keys,
-        F.col("window.start").alias("window_start"),
-        F.col("window.end").alias("window_end"),
-        *groups.columns[-len(aggregates) :],
-    )
+    return groups.select(*keys, *_window_bounds(), *groups.columns[-len(aggregates) :])
 
 
-def windowed_count(rows: DataFrame, keys: Sequence[str], time: str, windows: Windows, name: str) -> DataFrame:
-    """Count each key's rows per window, on a table or a stream, however late they are."""
-    return windowed_aggregate(rows, keys, time, windows, [F.count("*").alias(name)])
+def windowed_count(
+    rows: DataFrame, keys: Sequence[str], time: str, windows: Windows, name: str, delay_seconds: int | None = None
+) -> DataFrame:
+    """Count each key's rows per window, as in :func:`windowed_aggregate`."""
+    return windowed_aggregate(rows, keys, time, windows, [F.count("*").alias(name)], delay_seconds)
 
 
 def windowed_count_runs(rows: DataFrame, keys: Sequence[str], time: str, windows: Windows, name: str) -> DataFrame:
@@ -84,3 +87,7 @@ def windowed_count_runs(rows: DataFrame, keys: Sequence[str], time: str, windows
         F.sum("change").over(in_time.rowsBetween(Window.unboundedPreceding, 0)).alias(name),
     )
     return runs.where((F.col("last_window") >= F.col("first_window")) & (F.col(name) > 0))
+
+
+def _window_bounds() -> list[Column]:
+    return [F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end")]

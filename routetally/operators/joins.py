@@ -24,7 +24,7 @@ _MIN_PIECE_ROWS = 1_000
 
 
 def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Inner or left join on equally named keys, with null matching null. The left keys are kept."""
+    """An inner, left, semi or anti join on equally named keys, with null matching null. The left keys are kept."""
     renamed = {key: f"_right_{key}" for key in keys}
     matches = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
     return left.join(right.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())

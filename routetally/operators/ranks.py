@@ -10,6 +10,7 @@ from routetally.storage import materialize
 from routetally.validation import whole_number
 
 _RANGE = "_range"
+_POSITION = "_position"
 
 
 def largest_first(by: str, ties: Sequence[str]) -> list[Column]:
@@ -60,32 +61,50 @@ def top_n_with_ties(rows: DataFrame, n: int, groups: Sequence[str], count: str)
     return spread.join(table, places, level)
 
 
-def rank_all(
-    rows: DataFrame, order: Sequence[Column], groups: Sequence[str] = (), summed: str | None = None
-) -> DataFrame:
+def rank_all(rows: DataFrame, order: Sequence[Column], groups: Sequence[str] = ()) -> DataFrame:
     """Number all rows of each group, or of the table, without sorting them in one task.
 
-    Rows are split into ranges of the order and numbered within each; a range then adds the sizes of
-    the ranges before it. Given ``summed``, that column's ``running_sum`` down to each place and its
-    ``total`` over the group are added in the same way.
+    Each task sorts and numbers one range of the order; a range then adds the sizes of those before it.
     """
+    ranges = _sorted_ranges(rows, [*groups, *order])
+    sizes = ranges.groupBy(*groups, _RANGE).agg(F.count("*").alias("_rows"), F.min(_POSITION).alias("_first"))
+    offset = _in_earlier_ranges("_rows", groups) + 1 - F.col("_first")
+    # Once stored, the offsets have a known size, and Spark shuffles the rows again only if that is large.
+    offsets = materialize(sizes.select(*groups, _RANGE, offset.alias("_offset")), "offsets")
+    place = F.col(_POSITION) + F.col("_offset")
+    return join_on(ranges, offsets, [*groups, _RANGE]).select(*rows.columns, place.alias("place"))
+
+
+def rank_all_with_share(rows: DataFrame, order: Sequence[Column], amount: str) -> DataFrame:
+    """Number all rows range by range, and add the ``running_share`` of ``amount`` down to each place.
+
+    The share is null if the amounts add up to 0.
+    """
+    ranges = _sorted_ranges(rows, order)
+    sizes = ranges.groupBy(_RANGE).agg(F.count("*").alias("_rows"), F.sum(amount).alias("_sum"))
+    offsets = sizes.select(
+        _RANGE,
+        _in_earlier_ranges("_rows").alias("_rows_before"),
+        _in_earlier_ranges("_sum").alias("_sum_before"),
+        F.sum("_sum").over(Window.partitionBy()).alias("_total"),
+    )
+    within = Window.partitionBy(_RANGE).orderBy(_POSITION).rowsBetween(Window.unboundedPreceding, 0)
+    return ranges.join(offsets, _RANGE).select(
+        *rows.columns,
+        (F.col("_rows_before") + F.row_number().over(within)).alias("place"),
+        F.try_divide(F.col("_sum_before") + F.sum(amount).over(within), "_total").alias("running_share"),
+    )
+
+
+def _sorted_ranges(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+    """The rows, each with the number of its range and a position that rises by one within it."""
+    ranges = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    numbered = ranges.withColumns({_RANGE: F.spark_partition_id(), _POSITION: F.monotonically_increasing_id()})
     # Range borders come from a sample, so they are fixed in a table before they are used twice.
-    ranged = materialize(rows.repartitionByRange(*groups, *order).withColumn(_RANGE, F.spark_partition_id()), "ranges")
-    amount = F.col(summed) if summed else F.lit(0)
+    return materialize(numbered, "ranges")
+
+
+def _in_earlier_ranges(size: str, groups: Sequence[str] = ()) -> Column:
+    """The sum of ``size`` over a group's earlier ranges. This window sees one row per range."""
     earlier = Window.partitionBy(*groups).orderBy(_RANGE).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = (
-        ranged.groupBy(*groups, _RANGE)
-        .agg(F.count("*").alias("_rows"), F.sum(amount).alias("_sum"))
-        .select(
-            *groups,
-            _RANGE,
-            F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_rows_before"),
-            F.coalesce(F.sum("_sum").over(earlier), F.lit(0)).alias("_sum_before"),
-            F.sum("_sum").over(Window.partitionBy(*groups)).alias("total"),
-        )
-    )
-    within = Window.partitionBy(*groups, _RANGE).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    added = [(F.col("_rows_before") + F.row_number().over(within)).alias("place")]
-    if summed:
-        added += [(F.col("_sum_before") + F.sum(amount).over(within)).alias("running_sum"), "total"]
-    return join_on(ranged, offsets, [*groups, _RANGE]).select(*rows.columns, *added)
+    return F.coalesce(F.sum(size).over(earlier), F.lit(0))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType, TimestampNTZType, TimestampType
 
 from routetally.functions.times import utc_instant, utc_text
+from routetally.operators.ranks import top_n_per_group
 
 
 def select_record(rows: DataFrame, schema: StructType, names_descending: bool = False) -> DataFrame:
@@ -36,10 +37,5 @@ def times_as_text(rows: DataFrame) -> DataFrame:
 
 
 def latest_per_key(rows: DataFrame, keys: Sequence[str], by: Sequence[str]) -> DataFrame:
-    """For each key, the row that is greatest in the columns ``by``.
-
-    As an aggregate, this narrows a frequent key down to one row per task before the shuffle.
-    """
-    others = [name for name in rows.columns if name not in (*keys, *by)]
-    latest = rows.groupBy(*keys).agg(F.max(F.struct(*by, *others)).alias("latest"))
-    return latest.select(*keys, "latest.*").select(*rows.columns)
+    """For each key, the row that is greatest in the columns ``by``. Each task hands on one row per key."""
+    return top_n_per_group(rows, 1, keys, [F.desc(name) for name in by]).drop("place")

@@ -35,6 +35,11 @@ def top_airports_per_airline(spark: SparkSession, data_dir: str) -> DataFrame:
     return popularity.top_per_airline(read_table(spark, data_dir, "routes"))
 
 
+def airport_airline_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each airport's popularity rests on a single airline."""
+    return popularity.airline_concentration(read_table(spark, data_dir, "routes"))
+
+
 def top_airports_per_equipment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each aircraft type's ten most used airports."""
     return popularity.top_per_equipment(read_table(spark, data_dir, "routes"))
@@ -89,6 +94,11 @@ def distinct_routes(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.route_copies(read_table(spark, data_dir, "routes"))
 
 
+def routes_without_return(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The routes for which their airline lists no way back."""
+    return quality.missing_returns(read_table(spark, data_dir, "routes"))
+
+
 def airport_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Codes listed under several ids, and ids listed under several codes."""
     return quality.key_conflicts(read_table(spark, data_dir, "routes"))

@@ -50,6 +50,16 @@ FROM (SELECT airline, airline_id, {AIRPORT}, count(destination_airport) AS count
 QUALIFY place <= 10
 """
 
+AIRPORT_AIRLINE_CONCENTRATION = f"""
+WITH counts AS (
+    SELECT {AIRPORT}, airline, airline_id, count(*) AS flown
+    FROM routes WHERE destination_airport IS NOT NULL GROUP BY ALL)
+SELECT {AIRPORT}, (sum(flown) OVER here)::BIGINT AS count_routes, airline AS top_airline, airline_id AS top_airline_id,
+       flown / count_routes AS top_share, sum(flown * flown) OVER here / (count_routes * count_routes) AS concentration
+FROM counts WINDOW here AS (PARTITION BY {AIRPORT})
+QUALIFY row_number() OVER (PARTITION BY {AIRPORT} ORDER BY flown DESC, airline NULLS FIRST, airline_id NULLS FIRST) = 1
+"""
+
 TOP_AIRPORTS_PER_EQUIPMENT = rf"""
 WITH typed AS (SELECT *, unnest(list_distinct(regexp_split_to_array(equipment, '[ ,]'))) AS equipment_type FROM routes),
 counts AS (
@@ -121,6 +131,14 @@ ROUTE_COLUMN_PROFILE = " UNION ALL ".join(
 
 DISTINCT_ROUTES = f"SELECT {ROUTE}, count(*) AS copies FROM routes GROUP BY ALL"
 
+ROUTES_WITHOUT_RETURN = r"""
+SELECT airline, airline_id, source_airport, destination_airport, count(*) AS count_routes
+FROM routes there ANTI JOIN routes back
+    ON back.source_airport = there.destination_airport AND back.destination_airport = there.source_airport
+    AND back.airline IS NOT DISTINCT FROM there.airline AND back.airline_id IS NOT DISTINCT FROM there.airline_id
+WHERE source_airport <> '\N' AND destination_airport <> '\N' GROUP BY ALL
+"""
+
 AIRPORT_KEY_CONFLICTS = rf"""
 SELECT *, count(*) OVER (PARTITION BY airport) AS ids_of_code, count(*) OVER (PARTITION BY airport_id) AS codes_of_id
 FROM (SELECT airport, airport_id, count(*) AS mentions FROM {_MENTIONS}

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from routetally.jobs.exports import store_destination_summaries
 from routetally.operators.records import times_as_text
 from routetally.options import SLIDING, TWO_HOURS
-from routetally.reports import estimates, traffic
+from routetally.reports import estimates, feed_health, traffic
 from routetally.sources.tables import read_table
 from routetally.storage import scratch_folder
 
@@ -57,7 +57,22 @@ def airport_surges(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def watermark_delay_losses(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many records the sliding jobs would drop under each of four delays."""
-    return traffic.delay_losses(_feed(spark, data_dir))
+    return feed_health.delay_losses(_feed(spark, data_dir))
+
+
+def watermark_delay_needed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The least delays with which the sliding jobs would keep 95%, 99%, 99.9% and all of the records."""
+    return feed_health.delays_needed(_feed(spark, data_dir))
+
+
+def feed_resends_per_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each delivery's rows are new, were delivered before, or repeat within it."""
+    return feed_health.resends(_feed(spark, data_dir))
+
+
+def feed_silences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stretches without any record that are longer than a sliding window, which point to outages."""
+    return times_as_text(feed_health.silences(_feed(spark, data_dir)))
 
 
 def approx_heavy_airports(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,6 +5,7 @@ from routetally.plans.shared_sql import (
     AIRPORT_ORDER,
     BUSIEST_FIRST,
     CLOCKED_FEED,
+    ROUTE,
     bounds,
     in_windows,
     is_missed,
@@ -90,3 +91,33 @@ WATERMARK_DELAY_LOSSES = " UNION ALL ".join(
           FROM {in_windows(CLOCKED_FEED, 10, 5)} GROUP BY record_id)"""
     for delay in (1, 15, 60, 600)
 )
+
+WATERMARK_DELAY_NEEDED = f"""
+WITH needs AS (
+    SELECT greatest(0, max({period_start("clock", 1)} - (start + 10) + 1)) AS delay_seconds
+    FROM {in_windows(CLOCKED_FEED, 10, 5)} GROUP BY record_id),
+shares AS (SELECT DISTINCT delay_seconds, cume_dist() OVER (ORDER BY delay_seconds) AS kept_share FROM needs)
+SELECT target_share, min(delay_seconds) AS delay_seconds, min(kept_share) AS kept_share
+FROM (SELECT *, unnest([0.95, 0.99, 0.999, 1.0]::DOUBLE[]) AS target_share FROM shares)
+WHERE kept_share >= target_share GROUP BY target_share
+"""
+
+FEED_RESENDS_PER_DELIVERY = f"""
+WITH numbered AS (
+    SELECT delivery_no,
+           row_number() OVER (PARTITION BY event_ts, {ROUTE} ORDER BY delivery_no, record_id) AS overall,
+           row_number() OVER (PARTITION BY event_ts, {ROUTE}, delivery_no ORDER BY record_id) AS in_delivery
+    FROM route_feed)
+SELECT delivery_no, count(*) AS count_rows, count(*) FILTER (overall = 1) AS new_records,
+       count(*) FILTER (overall > 1 AND in_delivery = 1) AS resent_records,
+       count(*) FILTER (in_delivery > 1) AS repeated_rows
+FROM numbered GROUP BY delivery_no
+"""
+
+FEED_SILENCES = f"""
+WITH steps AS (
+    SELECT lag(epoch_us(event_ts)) OVER (ORDER BY event_ts) AS earlier, epoch_us(event_ts) AS later FROM route_feed)
+SELECT {utc_text(period_start("earlier", 1))} AS silent_from, {utc_text(period_start("later", 1))} AS silent_until,
+       later - earlier AS silent_micros
+FROM steps WHERE later - earlier > 10 * 1000000
+"""

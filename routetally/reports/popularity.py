@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from routetally.functions.routes import equipment_types, is_code_share, is_known
 from routetally.operators.counts import count_by
 from routetally.operators.joins import join_on, materialize_with_spread
-from routetally.operators.ranks import largest_first, rank_all, top_n, top_n_per_group, top_n_with_ties
+from routetally.operators.ranks import largest_first, rank_all_with_share, top_n, top_n_per_group, top_n_with_ties
 from routetally.options import TOP_N
 from routetally.schemas import AIRPORT, UNKNOWN
 
@@ -46,8 +46,7 @@ def airport_statistics(routes: DataFrame) -> DataFrame:
 
 def full_ranking(routes: DataFrame) -> DataFrame:
     """Every source airport's place, and the share of all routes that the places down to it cover."""
-    ranked = rank_all(airport_counts(routes), busiest_first(), summed="count_routes")
-    return ranked.select(*AIRPORT, "count_routes", "place", F.try_divide("running_sum", "total").alias("running_share"))
+    return rank_all_with_share(airport_counts(routes), busiest_first(), "count_routes")
 
 
 def top_by_destinations(routes: DataFrame, n: int = TOP_N) -> DataFrame:
@@ -80,6 +79,26 @@ def top_per_airline(routes: DataFrame, n: int = TOP_N) -> DataFrame:
     return best.select(*AIRLINE, "place", *AIRPORT, "count_routes", share)
 
 
+def airline_concentration(routes: DataFrame) -> DataFrame:
+    """How far each source airport's routes rest on one airline. Airports without routes are absent.
+
+    ``top_airline`` has the most routes there, and ``top_share`` is its part. ``concentration`` is the sum
+    of all airlines' squared shares: 1 for a single airline, and ``1 / k`` for ``k`` of equal size.
+    """
+    count = F.col("count_routes")
+    total = F.sum(count)
+    return (
+        airport_counts(routes.where(F.col("destination_airport").isNotNull()), within=AIRLINE)
+        .groupBy(*AIRPORT)
+        .agg(
+            total.alias("count_routes"),
+            *(F.min(F.struct(-count, *AIRLINE))[name].alias(f"top_{name}") for name in AIRLINE),
+            (F.max(count) / total).alias("top_share"),
+            (F.sum(count**2) / total**2).alias("concentration"),
+        )
+    )
+
+
 def top_per_equipment(routes: DataFrame, n: int = TOP_N) -> DataFrame:
     """For each aircraft type, the ``n`` source airports with the most routes that name it."""
     types = F.array_except(equipment_types(F.col("equipment")), F.array(F.lit(UNKNOWN)))
@@ -101,12 +120,13 @@ def between_known_airports(routes: DataFrame) -> DataFrame:
     return routes.where(is_known(source) & is_known(destination) & (source != destination))
 
 
-def pair_counts(routes: DataFrame) -> DataFrame:
+def pair_counts(routes: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """The routes in each direction between two airport codes, of which ``airport_a`` is the lesser."""
     source, destination = F.col("source_airport"), F.col("destination_airport")
+    pair = F.least(source, destination).alias("airport_a"), F.greatest(source, destination).alias("airport_b")
     return (
         between_known_airports(routes)
-        .groupBy(F.least(source, destination).alias("airport_a"), F.greatest(source, destination).alias("airport_b"))
+        .groupBy(*within, *pair)
         .agg(
             F.count_if(source < destination).alias("count_a_to_b"),
             F.count_if(source > destination).alias("count_b_to_a"),

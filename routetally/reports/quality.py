@@ -9,7 +9,7 @@ from routetally.operators.components import connected_components
 from routetally.operators.counts import count_by
 from routetally.operators.joins import materialize_with_spread, with_group_totals
 from routetally.operators.records import select_record
-from routetally.reports.popularity import airport_counts, airport_mentions
+from routetally.reports.popularity import AIRLINE, airport_counts, airport_mentions, pair_counts
 from routetally.schemas import AIRPORT, ROUTE, ROUTE_COLUMNS, UNKNOWN
 
 
@@ -46,6 +46,22 @@ def route_copies(routes: DataFrame) -> DataFrame:
     return count_by(routes, ROUTE_COLUMNS, "copies")
 
 
+def missing_returns(routes: DataFrame) -> DataFrame:
+    """The airport pairs that an airline lists in one direction only, which often means that a row was lost.
+
+    Both directions of a pair are counted in one group, so the list is not joined to itself.
+    """
+    forward, backward = F.col("count_a_to_b") > 0, F.col("count_b_to_a") > 0
+    lesser, greater = F.col("airport_a"), F.col("airport_b")
+    one_way = pair_counts(routes, within=AIRLINE).where(forward != backward)
+    return one_way.select(
+        *AIRLINE,
+        F.when(forward, lesser).otherwise(greater).alias("source_airport"),
+        F.when(forward, greater).otherwise(lesser).alias("destination_airport"),
+        "count_routes",
+    )
+
+
 def key_conflicts(routes: DataFrame) -> DataFrame:
     """The pairs of code and id, at either end of a route, whose code has other ids or whose id other codes."""
     known = airport_mentions(routes).where(is_known(F.col("airport")) & is_known(F.col("airport_id")))

@@ -5,21 +5,19 @@ destination. Records are first reduced to counts per airport and window, so a hu
 than there are windows by the time anything is sorted per airport.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from routetally.functions.times import HOUR, MINUTE, Windows, floor_div, period_no, shifted
+from routetally.functions.times import HOUR, MINUTE, Windows, period_no, shifted
 from routetally.operators.counts import count_by, sum_by, windowed_count, windowed_count_runs
 from routetally.operators.joins import join_on
 from routetally.operators.ranks import rank_all, top_n, top_n_per_group
 from routetally.options import SLIDING, TOP_N
 from routetally.reports.popularity import busiest_first
 from routetally.schemas import AIRPORT, WINDOW
+from routetally.storage import materialize
 
 TRAILING_HOUR = Windows(width=HOUR, slide=MINUTE)
-CANDIDATE_DELAYS = (1, 15, 60, 600)
 
 
 def window_counts(feed: DataFrame, windows: Windows = SLIDING) -> DataFrame:
@@ -40,7 +38,7 @@ def trailing_top(feed: DataFrame, windows: Windows = TRAILING_HOUR, n: int = TOP
     # Among runs over the very same windows only the best n can place in any, so only those are unfolded.
     contenders = top_n_per_group(runs, n, ["first_window", "last_window"], busiest_first())
     best = top_n_per_group(contenders.select(each_window, *AIRPORT, "count_routes"), n, ["window_no"], busiest_first())
-    arrivals = count_by(_with_window_range(feed, windows), ["first_window", "last_window"], "window_rows")
+    arrivals = count_by(with_window_range(feed, windows), ["first_window", "last_window"], "window_rows")
     totals = sum_by(arrivals.select(each_window, "window_rows"), ["window_no"], "window_rows")
     share = (F.col("count_routes") / F.col("window_rows")).alias("window_share")
     return best.join(totals, "window_no").select(
@@ -58,8 +56,11 @@ def rank_moves(feed: DataFrame, windows: Windows = SLIDING, n: int = TOP_N) -> D
         F.col("place").alias("previous_place"),
         F.col("count_routes").alias("previous_count"),
     )
-    moves = join_on(ranked.where(F.col("place") <= n), previous, ["window_start", *AIRPORT], "left")
-    return moves.fillna({"previous_count": 0})
+    key = ["window_start", *AIRPORT]
+    best = materialize(ranked.where(F.col("place") <= n), "best")
+    # A left join would shuffle all places. Sifting them first does not, as long as the best are few.
+    wanted = join_on(previous, best.select(*key), key, "left_semi")
+    return join_on(best, wanted, key, "left").fillna({"previous_count": 0})
 
 
 def top_streaks(feed: DataFrame, windows: Windows = SLIDING, n: int = TOP_N) -> DataFrame:
@@ -84,12 +85,13 @@ def top_series(feed: DataFrame, n: int = TOP_N) -> DataFrame:
 
     The series covers every hour in which the feed has a record.
     """
+    leaders = top_n(count_by(_timed(feed), AIRPORT, "count_routes"), n, busiest_first()).drop("count_routes")
+    leaders = materialize(leaders, "leaders")
+    counts = _minute_counts(join_on(feed, leaders, AIRPORT, "left_semi"))
     minutes_per_hour = HOUR // MINUTE
-    counts = _minute_counts(feed)
-    leaders = top_n(sum_by(counts, AIRPORT, "count_routes"), n, busiest_first()).drop("count_routes")
-    hour_start = floor_div(F.col("minute"), minutes_per_hour) * minutes_per_hour
     slots = (
-        counts.select(hour_start.alias("minute"))
+        _timed(feed)
+        .select((period_no(F.col("event_ts"), HOUR) * minutes_per_hour).alias("minute"))
         .distinct()
         .select(F.explode(F.sequence("minute", F.col("minute") + minutes_per_hour - 1)).alias("minute"))
         .withColumn("place", F.explode(F.sequence(F.lit(1), F.lit(n))))
@@ -106,8 +108,12 @@ def top_series(feed: DataFrame, n: int = TOP_N) -> DataFrame:
 def peak_windows(feed: DataFrame, windows: Windows = SLIDING) -> DataFrame:
     """Every airport's busiest window, the earliest among equals, and in how many windows it is active."""
     busiest = F.min(F.struct(-F.col("count_routes"), *WINDOW, "count_routes"))
-    peaks = window_counts(feed, windows).groupBy(*AIRPORT).agg(busiest.alias("peak"), F.count("*").alias("active_windows"))
-    return peaks.select(*AIRPORT, "peak.window_start", "peak.window_end", "peak.count_routes", "active_windows")
+    return (
+        window_counts(feed, windows)
+        .groupBy(*AIRPORT)
+        .agg(busiest.alias("peak"), F.count("*").alias("active_windows"))
+        .select(*AIRPORT, "peak.window_start", "peak.window_end", "peak.count_routes", "active_windows")
+    )
 
 
 def surges(feed: DataFrame, prior_minutes: int = 10, factor: int = 3, min_count: int = 5) -> DataFrame:
@@ -122,35 +128,12 @@ def surges(feed: DataFrame, prior_minutes: int = 10, factor: int = 3, min_count:
     )
 
 
-def delay_losses(feed: DataFrame, delays: Sequence[int] = CANDIDATE_DELAYS, windows: Windows = SLIDING) -> DataFrame:
-    """For each candidate delay, how many timed records a sliding job would keep, partly lose and lose.
-
-    A record misses the windows that end the delay or more before the newest time of all earlier
-    deliveries. Records of a delivery that share their windows fare alike and are judged together.
-    """
-    alike = (
-        _with_window_range(feed, windows)
-        .groupBy("delivery_no", "first_window", "last_window")
-        .agg(F.count("*").alias("count_rows"), F.max("event_ts").alias("event_ts"))
-    )
-    # One row per delivery enters this running maximum.
-    earlier = Window.orderBy("delivery_no").rowsBetween(Window.unboundedPreceding, -1)
-    clocks = alike.groupBy("delivery_no").agg(F.max(F.max("event_ts")).over(earlier).alias("newest_before"))
+def with_window_range(feed: DataFrame, windows: Windows) -> DataFrame:
+    """The timed records with the numbers of the ``first_window`` and the ``last_window`` that hold them."""
     time = F.col("event_ts")
-
-    def rows_where(condition):
-        return F.coalesce(F.sum(F.when(condition, F.col("count_rows"))), F.lit(0))
-
-    def losses(delay):
-        missed = windows.count_closed(time, shifted(F.col("newest_before"), -delay))
-        return F.struct(
-            F.lit(delay).alias("delay_seconds"),
-            rows_where(missed == 0).alias("kept_rows"),
-            rows_where(missed.between(1, windows.count_holding(time) - 1)).alias("partly_lost_rows"),
-            rows_where(missed == windows.count_holding(time)).alias("lost_rows"),
-        )
-
-    return alike.join(clocks, "delivery_no").agg(F.array(*map(losses, delays)).alias("losses")).select(F.inline("losses"))
+    return _timed(feed).withColumns(
+        {"first_window": windows.first_holding(time), "last_window": windows.last_holding(time)}
+    )
 
 
 def _timed(feed: DataFrame) -> DataFrame:
@@ -160,10 +143,3 @@ def _timed(feed: DataFrame) -> DataFrame:
 def _minute_counts(feed: DataFrame) -> DataFrame:
     minutes = _timed(feed).withColumn("minute", period_no(F.col("event_ts"), MINUTE))
     return count_by(minutes, [*AIRPORT, "minute"], "count_routes")
-
-
-def _with_window_range(feed: DataFrame, windows: Windows) -> DataFrame:
-    time = F.col("event_ts")
-    return _timed(feed).withColumns(
-        {"first_window": windows.first_holding(time), "last_window": windows.last_holding(time)}
-    )

@@ -4,13 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from routetally.sources.tables import read_if_written
+from routetally.storage import Location, OwnFolder, compute_and_discard
 
 
 class BatchTable:
-    """A table with one subfolder per micro-batch.
+    """A table with one subfolder per micro-batch. ``schema`` is in DDL form.
 
-    A batch that Spark runs again after a failure writes the same subfolder again, so no row is
-    stored twice. ``schema`` is in DDL form.
+    A subfolder is written out of sight and then renamed, so it appears whole and never changes. A
+    batch that Spark runs again after a failure finds its subfolder there and adds nothing.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: str, file_format: str = "parquet", **options):
@@ -22,8 +23,14 @@ class BatchTable:
 
     def append(self, rows: DataFrame, batch_id: int, split_by: tuple[str, ...] = ()) -> None:
         """Store the rows of one batch, in a further subfolder for each value of ``split_by``."""
-        writer = rows.write.format(self._format).options(**self._options).partitionBy(*split_by)
-        writer.mode("overwrite").save(f"{self.path}/batch_id={batch_id}")
+        folder = Location(self.spark, f"{self.path}/batch_id={batch_id}")
+        if folder.exists():
+            compute_and_discard(rows)
+            return
+        with OwnFolder(self.spark, self.path, "_draft").removed_on_failure() as draft:
+            writer = rows.write.format(self._format).options(**self._options).partitionBy(*split_by)
+            writer.mode("append").save(draft.path)
+            draft.move_to(folder)
 
     def read_with_batch_id(self) -> DataFrame:
         return read_if_written(self.spark, self.path, self._schema, self._format, **self._options)
@@ -32,5 +39,5 @@ class BatchTable:
         return self.read_with_batch_id().drop("batch_id")
 
     def read_before(self, batch_id: int) -> DataFrame:
-        """The rows of earlier batches, without what a failed attempt at this one left behind."""
+        """The rows of earlier batches, also when this one has been stored before."""
         return self.read_with_batch_id().where(F.col("batch_id") < batch_id).drop("batch_id")

@@ -1,13 +1,17 @@
 """A Parquet table that takes upserts, for clusters without a transactional table format."""
 
 import json
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from routetally.operators.counts import sum_by
+from routetally.operators.joins import join_on
 from routetally.sources.tables import no_rows
-from routetally.storage import Location, OwnFolder, cached
+from routetally.storage import Location, OwnFile, OwnFolder, OwnLocation, cached, compute_and_discard
 
 # Superseded files stay for this many versions, so that a query that is reading them can finish.
 _VERSIONS_KEPT = 10
@@ -33,11 +37,11 @@ class UpsertTable:
 
     def __init__(self, spark: SparkSession, path: str, schema: str, slice_by: Column):
         self.spark = spark
-        self.path = path
-        self._schema = schema
+        self.path = path.rstrip("/")
+        self._schema = StructType.fromDDL(schema)
         self._slice_by = slice_by
         self._versions = Location(spark, f"{path}/_versions")
-        self._last_used: dict[OwnFolder, int] = {}
+        self._last_used: dict[OwnLocation, int] = {}
 
     def exists(self) -> bool:
         return self._current().number > 0
@@ -54,7 +58,19 @@ class UpsertTable:
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the table's whole content."""
         version = self._current()
-        self._commit(version, rows, set(version.folders), version.batch_id)
+        self._commit(version, rows, set(version.folders))
+
+    def upsert(self, rows: DataFrame, keys: Sequence[str], batch_id: int | None = None) -> None:
+        """Add ``rows`` in place of the stored rows that have the same ``keys``. The keys must settle the slice."""
+
+        def replace_matches(stored: DataFrame, changes: DataFrame) -> DataFrame:
+            return join_on(stored, changes.select(*keys), keys, "left_anti").unionByName(changes)
+
+        self.merge(rows, replace_matches, batch_id)
+
+    def add(self, counts: DataFrame, keys: Sequence[str], name: str, batch_id: int) -> None:
+        """Add the numbers in the column ``name`` to those that are stored under the same ``keys``."""
+        self.merge(counts, lambda stored, changes: sum_by(stored.unionByName(changes), keys, name), batch_id)
 
     def merge(
         self,
@@ -69,16 +85,22 @@ class UpsertTable:
         slices name the earliest slice within their reach in ``slices_from``; all from there on take part.
         """
         version = self._current()
-        with cached(changes):
-            # This also runs a repeated batch to its end, which a stream needs to save its state.
-            touched = _slice_names(changes, self._slice_by if slices_from is None else slices_from)
-            if not touched or (batch_id is not None and batch_id <= version.batch_id):
-                return
-            if slices_from is not None:
-                earliest = min(map(int, touched))
-                touched |= {name for name in version.folders if int(name) > earliest}
-            merged = combine(self._read(version, touched), changes)
-            self._commit(version, merged, touched, version.batch_id if batch_id is None else batch_id)
+        if batch_id is not None and batch_id <= version.batch_id:
+            compute_and_discard(changes)
+        elif not version.folders:
+            self._commit(version, combine(self._read(version, ()), changes), set(), batch_id)
+        else:
+            with cached(changes):
+                if touched := self._touched(version, changes, slices_from):
+                    self._commit(version, combine(self._read(version, touched), changes), touched, batch_id)
+
+    def _touched(self, version: _Version, changes: DataFrame, slices_from: Column | None) -> set[str]:
+        if slices_from is None:
+            return _slice_names(changes, self._slice_by)
+        (earliest,) = changes.agg(F.min(slices_from)).first()
+        if earliest is None:
+            return set()
+        return {str(earliest), *(name for name in version.folders if int(name) > earliest)}
 
     def _current(self) -> _Version:
         names = [name for name in self._versions.names() if name.endswith(".json")]
@@ -88,28 +110,28 @@ class UpsertTable:
         paths = [f"{self.path}/{version.folders[name]}/slice={name}" for name in slices if name in version.folders]
         return self.spark.read.schema(self._schema).parquet(*paths) if paths else no_rows(self.spark, self._schema)
 
-    def _commit(self, old: _Version, rows: DataFrame, replaced: set[str], batch_id: int) -> None:
-        folder = OwnFolder(self.spark, self.path, f"v{old.number + 1}")
-        typed = rows.to(no_rows(self.spark, self._schema).schema)
-        typed.withColumn("slice", self._slice_by).write.mode("append").partitionBy("slice").parquet(folder.path)
+    def _commit(self, old: _Version, rows: DataFrame, replaced: set[str], batch_id: int | None = None) -> None:
         kept = {name: holder for name, holder in old.folders.items() if name not in replaced}
-        written = {name.removeprefix("slice="): folder.name for name in folder.names() if name.startswith("slice=")}
-        if kept.keys() & written.keys():
-            raise ValueError("a merge moved rows into slices that it had not read")
-        new = _Version(old.number + 1, batch_id, kept | written)
-        self._versions.publish_text(f"{new.number:012d}.json", json.dumps(asdict(new)))
-        self._last_used[folder] = new.number
+        with OwnFolder(self.spark, self.path, f"v{old.number + 1}").removed_on_failure() as folder:
+            sliced = rows.to(self._schema).withColumn("slice", self._slice_by)
+            sliced.write.mode("append").partitionBy("slice").parquet(folder.path)
+            written = {name.removeprefix("slice="): folder.name for name in folder.names() if name.startswith("slice=")}
+            if kept.keys() & written.keys():
+                raise ValueError("a merge moved rows into slices that it had not read")
+        new = _Version(old.number + 1, old.batch_id if batch_id is None else batch_id, kept | written)
+        version_file = OwnFile(self._versions, f"{new.number:012d}.json", json.dumps(asdict(new)))
+        self._last_used |= {version_file: new.number, folder: new.number}
         self._remove_superseded(new)
 
     def _remove_superseded(self, version: _Version) -> None:
-        """Remove folders that this writer made and that no recent version uses."""
-        in_use = set(version.folders.values())
-        for folder, last_used in list(self._last_used.items()):
-            if folder.name in in_use:
-                self._last_used[folder] = version.number
+        """Remove what this writer has made and no recent version uses."""
+        in_use = {f"{self.path}/{name}" for name in version.folders.values()}
+        for made, last_used in list(self._last_used.items()):
+            if made.path in in_use:
+                self._last_used[made] = version.number
             elif version.number - last_used >= _VERSIONS_KEPT:
-                folder.remove()
-                del self._last_used[folder]
+                made.remove()
+                del self._last_used[made]
 
 
 def _slice_names(rows: DataFrame, slice_no: Column) -> set[str]:

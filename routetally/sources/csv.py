@@ -1,8 +1,10 @@
 """CSV files read with a declared schema. Types are never inferred."""
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from routetally.functions.text import trimmed_or_null
 from routetally.sources.tables import arrival_options
@@ -22,17 +24,27 @@ VERBATIM = {**QUOTED_LINE_BREAKS, "nullValue": "\uffff\ufffe"}
 _HEADERED = {**DIALECT, "header": True, "enforceSchema": False, "columnPruning": False, "pathGlobFilter": "*.csv"}
 
 
-def read_csv(spark: SparkSession, folder: str, schema: StructType | str, **options) -> DataFrame:
-    """The ``*.csv`` files of a folder. A header that differs from the schema fails the read."""
-    return spark.read.schema(schema).options(**{**_HEADERED, **options}).csv(folder)
+def read_csv(spark: SparkSession, folder: str, schema: StructType, camel_case: bool = False, **options) -> DataFrame:
+    """The ``*.csv`` files of a folder. A header that differs from the schema fails the read.
+
+    With ``camel_case``, headers spell the schema's ``source_airport_id`` as ``sourceAirportId``.
+    """
+    reader = spark.read.schema(_as_in_header(schema, camel_case)).options(**{**_HEADERED, **options})
+    return reader.csv(folder).toDF(*schema.names)
 
 
 def stream_csv(
-    spark: SparkSession, folder: str, schema: StructType, files_per_batch: int | None = 1, **options
+    spark: SparkSession,
+    folder: str,
+    schema: StructType,
+    files_per_batch: int | None = 1,
+    camel_case: bool = False,
+    **options,
 ) -> DataFrame:
     """Follow the ``*.csv`` files that arrive in a folder or below it, checked as in :func:`read_csv`."""
     options = {**_HEADERED, **arrival_options(files_per_batch), **options}
-    return spark.readStream.schema(schema).options(**options).csv(folder)
+    reader = spark.readStream.schema(_as_in_header(schema, camel_case)).options(**options)
+    return reader.csv(folder).toDF(*schema.names)
 
 
 def read_headerless_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -45,3 +57,10 @@ def read_headerless_csv(spark: SparkSession, path: str, schema: StructType) -> D
     rows = spark.read.schema(schema).options(**DIALECT, **LF_LINES, **trimming).csv(path)
     # The reader trims outside quotes only.
     return rows.select(*(trimmed_or_null(F.col(name)).alias(name) for name in schema.names))
+
+
+def _as_in_header(schema: StructType, camel_case: bool) -> StructType:
+    if not camel_case:
+        return schema
+    names = (re.sub("_(.)", lambda match: match[1].upper(), name) for name in schema.names)
+    return StructType([StructField(name, field.dataType) for name, field in zip(names, schema, strict=True)])

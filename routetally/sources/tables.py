@@ -4,9 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from routetally.session import shuffle_partitions
 from routetally.storage import Location
 from routetally.validation import whole_number
 
+# A stored table is streamed in batches of this size per shuffle partition, so that a stop loses little work.
+_BATCH_BYTES_PER_PARTITION = 256 * 1024 * 1024
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table stored as ``<name>.parquet``, a file or a folder, in ``data_dir``."""
@@ -20,7 +24,8 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, schema: StructTy
     if Location(spark, path).is_file():
         # A stream reads a folder or a pattern, so a single file is named by a pattern.
         path = f"{data_dir}/{{{name}.parquet}}"
-    return spark.readStream.schema(schema).parquet(path)
+    batch_bytes = _BATCH_BYTES_PER_PARTITION * shuffle_partitions(spark)
+    return spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes).parquet(path)
 
 
 def stream_parquet(spark: SparkSession, folder: str, schema: StructType, files_per_batch: int | None = 1) -> DataFrame:

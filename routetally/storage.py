@@ -1,6 +1,5 @@
 """Folders on any file system that Spark can reach, and scratch space shared by the whole cluster."""
 
-import re
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -8,6 +7,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from routetally.session import is_single_machine
 from routetally.validation import OptionError
 
 
@@ -57,34 +57,51 @@ class Location:
         finally:
             stream.close()
 
-    def publish_text(self, name: str, text: str) -> None:
-        """Add a small bookkeeping file to this folder. It appears whole or not at all."""
-        draft = self / f".{name}.{uuid.uuid4().hex}"
+    def _qualified(self) -> str:
+        return self._fs.makeQualified(self._path).toString().rstrip("/") + "/"
+
+
+class OwnLocation(Location):
+    """Something that this run has made. Only these can be removed, so nothing of the caller's ever is."""
+
+    def remove(self) -> None:
+        self._fs.delete(self._path, True)
+
+
+class OwnFile(OwnLocation):
+    """A new, small bookkeeping file, which appears whole or not at all. Its name must still be free."""
+
+    def __init__(self, folder: Location, name: str, text: str):
+        super().__init__(folder.spark, f"{folder.path}/{name}")
+        draft = folder / f".{name}.{uuid.uuid4().hex}"
         stream = self._fs.create(draft._path, False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        draft.move_to(self / name)
-
-    def _qualified(self) -> str:
-        return self._fs.makeQualified(self._path).toString().rstrip("/") + "/"
+        draft.move_to(self)
 
 
-class OwnFolder(Location):
-    """A new, uniquely named folder. Only these can be removed, so nothing of the caller's ever is."""
+class OwnFolder(OwnLocation):
+    """A new, uniquely named folder."""
 
     def __init__(self, spark: SparkSession, parent: str, label: str):
         self.name = f"{label}-{uuid.uuid4().hex}"
         super().__init__(spark, f"{parent.rstrip('/')}/{self.name}")
         self.make_folder()
 
-    def remove(self) -> None:
-        self._fs.delete(self._path, True)
-
     def remove_at_exit(self) -> None:
         self._fs.deleteOnExit(self._path)
 
+    @contextmanager
+    def removed_on_failure(self) -> Iterator["OwnFolder"]:
+        """Leave no half-written folder behind if the ``with`` block fails."""
+        try:
+            yield self
+        except Exception:
+            self.remove()
+            raise
+
 
 def require_apart(spark: SparkSession, source: str, target: str) -> None:
     """Refuse a target whose replacement would destroy the source."""
@@ -98,7 +115,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder
-    if not re.fullmatch(r"local(-cluster)?(\[.*\])?", context.master):
+    if not is_single_machine(spark):
         raise OptionError("set spark.checkpoint.dir to a folder that every executor can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="routetally-"))
     return context.getCheckpointDir()
@@ -123,6 +140,11 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def compute_and_discard(rows: DataFrame) -> None:
+    """Run a micro-batch whose rows are stored already. A stream saves its state only when they are computed."""
+    rows.write.format("noop").mode("append").save()
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows on the executors for the length of a ``with`` block. Lost parts are computed again."""

@@ -6,8 +6,8 @@ count stays in the stream's state, and every batch ranks all counts anew.
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from routetally.functions.times import Windows
 from routetally.operators.counts import count_by
 from routetally.operators.ranks import top_n
 from routetally.operators.records import times_as_text
@@ -23,12 +23,11 @@ from routetally.streaming.job import BatchWritingJob
 from routetally.validation import whole_number
 
 
-class AllTimeTop(BatchWritingJob):
-    """The airports with the most records so far. Counts carry over between runs, which read only new files."""
+class CsvReportJob(BatchWritingJob):
+    """Writes the first ``top_n`` of all counts so far as a report laid out as ``report_schema``."""
 
-    columns = AIRPORT
     output_mode = "complete"
-    report_schema = AIRPORT_COUNT
+    report_schema: StructType
 
     def __init__(self, spark: SparkSession, target: str, top_n: int = TOP_N):
         super().__init__(spark, target)
@@ -39,9 +38,6 @@ class AllTimeTop(BatchWritingJob):
         """The order of the report's lines."""
         return busiest_first()
 
-    def transform(self, records: DataFrame) -> DataFrame:
-        return count_by(records, AIRPORT, "count_routes")
-
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         write_ranking(times_as_text(top_n(batch, self.top_n, self.order())), self.report)
 
@@ -51,18 +47,27 @@ class AllTimeTop(BatchWritingJob):
         return read_csv(self.spark, self.report, self.report_schema, **VERBATIM)
 
 
-class EarliestWindowsTop(AllTimeTop):
+class AllTimeTop(CsvReportJob):
+    """The airports with the most records so far. Counts carry over between runs, which read only new files."""
+
+    columns = AIRPORT
+    report_schema = AIRPORT_COUNT
+
+    def transform(self, records: DataFrame) -> DataFrame:
+        return count_by(records, AIRPORT, "count_routes")
+
+
+class EarliestWindowsTop(CsvReportJob):
     """Two-hour counts on ``event_ts``, oldest window first, cut to ``top_n`` lines over all windows."""
 
     columns = ("event_ts", *AIRPORT)
     report_schema = AIRPORT_WINDOW_COUNT
-    windows: Windows = TWO_HOURS
 
     def order(self) -> list[Column]:
         return [F.asc("window_start"), *busiest_first()]
 
     def transform(self, records: DataFrame) -> DataFrame:
-        return window_counts(records, self.windows)
+        return window_counts(records, TWO_HOURS)
 
 
 class ReadClockTop(EarliestWindowsTop):

@@ -1,53 +1,63 @@
-"""Stream jobs whose state per window is one sketch of fixed size, however many airports there are.
+"""Stream jobs whose state per window has a fixed size, however many airports there are.
 
-No record is too late for them.
+No record is too late for them, unless ``delay_seconds`` is given to close and forget old windows.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from routetally.functions.sketches import distinct_summary, frequent_items, pack_key, unpack_key
+from routetally.functions.sketches import distinct_summary, frequent_items, key_hash, pack_key, unpack_key
 from routetally.functions.times import Windows
 from routetally.operators.counts import windowed_aggregate
-from routetally.operators.ranks import largest_first, top_n_per_group
 from routetally.options import SLIDING, TEN_MINUTES, TOP_N
-from routetally.schemas import AIRPORT, AIRPORT_DDL, WINDOW
+from routetally.schemas import AIRPORT, WINDOW
 from routetally.streaming.job import BatchWritingJob
-from routetally.streaming.rankings import window_table
-from routetally.validation import whole_number
+from routetally.streaming.rankings import WindowRankings, window_table
 
-# With room for this many airports, a count is off by less than 0.1% of its window's records.
-_TRACKED_AIRPORTS = 5_000
+# A window's airports are split by hash among this many sketches, each with room for so many of them.
+_SKETCHES_PER_WINDOW = 16
+_AIRPORTS_PER_SKETCH = 750
 
+# Beyond 128 sketches in a task, Spark would sort the task's records. These sketches are small enough for more.
+_MANY_SKETCHES = {"spark.sql.objectHashAggregate.sortBased.fallbackThreshold": 2500}
 
-class ApproximateWindowTop(BatchWritingJob):
-    """Keeps each window's busiest airports, with estimated counts, in the table ``rankings``."""
 
-    columns = ("event_ts", *AIRPORT)
-    output_mode = "update"
+class ApproximateWindowTop(WindowRankings):
+    """Keeps each window's busiest airports, with estimated counts, in the table ``rankings``.
 
-    def __init__(self, spark: SparkSession, target: str, windows: Windows = TEN_MINUTES, top_n: int = TOP_N):
-        super().__init__(spark, target)
-        self.windows = windows
-        self.top_n = whole_number("top_n", top_n)
-        layout = f"place int, {AIRPORT_DDL}, count_estimate long"
-        self.rankings = window_table(spark, f"{target}/rankings", layout, windows)
+    An estimate is off by well under 0.1% of its window's records.
+    """
 
-    def transform(self, records: DataFrame) -> DataFrame:
-        # The sketch hands over all it holds, so that ties at the cut are settled by airport.
-        tracked = max(_TRACKED_AIRPORTS, self.top_n)
-        frequent = frequent_items(pack_key(AIRPORT), tracked, tracked).alias("frequent")
-        return windowed_aggregate(records, [], "event_ts", self.windows, [frequent])
+    query_settings = _MANY_SKETCHES
 
-    def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        estimates = batch.select(*WINDOW, F.inline("frequent")).select(
-            *WINDOW, *unpack_key(F.col("item"), AIRPORT), F.col("count").alias("count_estimate")
+    def __init__(
+        self,
+        spark: SparkSession,
+        target: str,
+        windows: Windows = TEN_MINUTES,
+        top_n: int = TOP_N,
+        delay_seconds: int | None = None,
+    ):
+        super().__init__(spark, target, windows, top_n, count="count_estimate", delay_seconds=delay_seconds)
+
+    def transform(self, records: DataFrame) -> DataFrame:
+        sketch_no = F.pmod(key_hash(AIRPORT), max(_SKETCHES_PER_WINDOW, self.top_n))
+        dealt = records.withColumns({"airport": pack_key(AIRPORT), "sketch_no": sketch_no})
+        measures = [
+            # A sketch hands over all it holds, so that ties at the cut are settled by airport.
+            frequent_items(F.col("airport"), _AIRPORTS_PER_SKETCH, _AIRPORTS_PER_SKETCH).alias("frequent"),
+            F.min("airport").alias("any_airport"),
+        ]
+        sketches = windowed_aggregate(dealt, ["sketch_no"], self.time, self.windows, measures, self.delay_seconds)
+        # Where no airport stands out, a sketch names none. Any is then as good as the rest and fills a place.
+        stand_in = F.array(F.struct(F.col("any_airport").alias("item"), F.lit(1).cast("long").alias("count")))
+        candidates = F.when(F.size("frequent") > 0, F.col("frequent")).otherwise(stand_in)
+        return sketches.select(*WINDOW, F.inline(candidates)).select(
+            *unpack_key(F.col("item"), AIRPORT), *WINDOW, F.col("count").alias(self.count)
         )
-        best = top_n_per_group(estimates, self.top_n, ["window_start"], largest_first("count_estimate", AIRPORT))
-        self.rankings.merge(best, _replace_windows, batch_id)
 
     def result(self) -> DataFrame:
-        return self.rankings.read().drop("window_end")
+        return super().result().drop("window_end")
 
 
 class ActiveAirports(BatchWritingJob):
@@ -55,10 +65,12 @@ class ActiveAirports(BatchWritingJob):
 
     columns = ("event_ts", *AIRPORT)
     output_mode = "update"
+    query_settings = _MANY_SKETCHES
 
-    def __init__(self, spark: SparkSession, target: str, windows: Windows = SLIDING):
+    def __init__(self, spark: SparkSession, target: str, windows: Windows = SLIDING, delay_seconds: int | None = None):
         super().__init__(spark, target)
         self.windows = windows
+        self.delay_seconds = delay_seconds
         self.activity = window_table(spark, f"{target}/activity", "count_rows long, airports_estimate long", windows)
 
     def transform(self, records: DataFrame) -> DataFrame:
@@ -66,14 +78,11 @@ class ActiveAirports(BatchWritingJob):
             F.count("*").alias("count_rows"),
             F.hll_sketch_estimate(distinct_summary(F.col("airport"))).alias("airports_estimate"),
         ]
-        return windowed_aggregate(records.withColumn("airport", pack_key(AIRPORT)), [], "event_ts", self.windows, measures)
+        airports = records.withColumn("airport", key_hash(AIRPORT))
+        return windowed_aggregate(airports, [], "event_ts", self.windows, measures, self.delay_seconds)
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        self.activity.merge(batch, _replace_windows, batch_id)
+        self.activity.upsert(batch, ["window_start"], batch_id)
 
     def result(self) -> DataFrame:
         return self.activity.read()
-
-
-def _replace_windows(stored: DataFrame, changed: DataFrame) -> DataFrame:
-    return stored.join(changed.select("window_start"), "window_start", "left_anti").unionByName(changed)

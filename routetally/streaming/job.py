@@ -1,6 +1,9 @@
 """What all stream jobs share: how they start, where they keep their progress, and how they end."""
 
+import logging
+import time
 from abc import ABC, abstractmethod
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -8,10 +11,12 @@ from pyspark.sql.types import StructType
 
 from routetally.options import INTERVAL_SECONDS
 from routetally.schemas import FEED
-from routetally.session import settings
+from routetally.session import settings, state_store_defaults
 from routetally.sources.csv import stream_csv
 from routetally.validation import whole_number
 
+_LOG = logging.getLogger(__name__)
+
 
 class StreamJob(ABC):
     """A streaming query together with the tables it keeps.
@@ -26,15 +31,16 @@ class StreamJob(ABC):
     source_schema: StructType = FEED
     columns: tuple[str, ...] = tuple(FEED.names)
     output_mode = "append"
+    query_settings: Mapping[str, str | int | bool] = {}
 
     def __init__(self, spark: SparkSession, target: str):
         self.spark = spark
         self.target = target
         self.checkpoint = f"{target}/_checkpoint"
 
-    def read(self, folder: str, files_per_batch: int | None = 1) -> DataFrame:
+    def read(self, folder: str, files_per_batch: int | None = 1, **csv_options) -> DataFrame:
         """The stream of a folder's files, oldest first; ``None`` puts all new files into one batch."""
-        return stream_csv(self.spark, folder, self.source_schema, files_per_batch)
+        return stream_csv(self.spark, folder, self.source_schema, files_per_batch, **csv_options)
 
     def transform(self, records: DataFrame) -> DataFrame:
         """The part of the work that Spark runs incrementally."""
@@ -49,17 +55,21 @@ class StreamJob(ABC):
         """What the job has stored so far."""
 
     def start(self, source: str | DataFrame, interval_seconds: int = INTERVAL_SECONDS) -> StreamingQuery:
-        """Look for new input at every interval until the returned query is stopped."""
+        """Look for new input at every interval until the returned query is given to :meth:`stop`."""
         whole_number("interval", interval_seconds, minimum=0)
         return self._start(source, processingTime=f"{interval_seconds} seconds")
 
+    def stop(self, query: StreamingQuery) -> None:
+        """End the job's query and free what the job holds on the executors."""
+        query.stop()
+
     def drain(self, source: str | DataFrame) -> DataFrame:
         """Work off the input that is there now, stop, and return the result."""
         query = self._start(source, availableNow=True)
         try:
             query.awaitTermination()
         finally:
-            query.stop()
+            self.stop(query)
         return self.result()
 
     def _start(self, source: str | DataFrame, **trigger) -> StreamingQuery:
@@ -68,11 +78,13 @@ class StreamJob(ABC):
         writer = writer.outputMode(self.output_mode).trigger(**trigger).option("checkpointLocation", self.checkpoint)
         # A query keeps the settings with which it was started.
         query_settings = {
+            **state_store_defaults(records.sparkSession),
             # To allow chains of stateful operators, Spark judges lateness by a watermark that is one
             # batch behind. These jobs have one such operator, and all earlier batches must count.
             "spark.sql.streaming.statefulOperator.allowMultiple": False,
             # A batch without input is only of use where it publishes windows that have just closed.
             "spark.sql.streaming.noDataMicroBatches.enabled": self.output_mode == "append",
+            **self.query_settings,
         }
         with settings(records.sparkSession, query_settings):
             return self.sink(writer).start()
@@ -82,8 +94,13 @@ class BatchWritingJob(StreamJob):
     """A job that finishes each micro-batch as a table, since streams can neither rank nor upsert."""
 
     def sink(self, writer: DataStreamWriter) -> DataStreamWriter:
-        return writer.foreachBatch(self.write_batch)
+        return writer.foreachBatch(self._write_and_log)
 
     @abstractmethod
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         """Store one micro-batch. Spark may hand over a batch twice, which must change nothing."""
+
+    def _write_and_log(self, batch: DataFrame, batch_id: int) -> None:
+        started = time.monotonic()
+        self.write_batch(batch, batch_id)
+        _LOG.info("stored batch %d below %s in %.1f s", batch_id, self.target, time.monotonic() - started)

@@ -5,100 +5,119 @@ newest ``event_ts`` of all earlier batches, and apply the same rule to each row.
 """
 
 import json
-from functools import cached_property
+from collections.abc import Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from routetally.functions.times import shifted
 from routetally.options import SlidingOptions
 from routetally.schemas import FEED_DDL
 from routetally.sinks.batch_table import BatchTable
-from routetally.storage import Location
+from routetally.storage import Location, OwnFile
 from routetally.streaming.job import BatchWritingJob
 
 
-class LatenessJob(BatchWritingJob):
-    """Follows the clock of a sliding job with the same ``options``."""
+class EventClock:
+    """The newest ``event_ts`` up to each batch, saved so that a batch that is run again is judged as before."""
 
-    def __init__(self, spark: SparkSession, target: str, options: SlidingOptions = SlidingOptions()):
-        super().__init__(spark, target)
-        self.options = options
-        self._clock = Location(spark, f"{target}/_clock")
+    def __init__(self, spark: SparkSession, path: str):
+        self._folder = Location(spark, path)
+
+    def before(self, batch_id: int) -> Column:
+        """The newest time of all earlier batches; null if they held none."""
+        micros = json.loads((self._folder / str(batch_id - 1)).read_text()) if batch_id else None
+        return F.timestamp_micros(F.lit(micros).cast("long"))
 
-    def advance_clock(self, batch: DataFrame, batch_id: int) -> Column:
-        """Save the newest time up to this batch, and return the newest time before it."""
-        before = json.loads((self._clock / str(batch_id - 1)).read_text()) if batch_id else None
-        newest_before = F.timestamp_micros(F.lit(before).cast("long"))
-        if not (self._clock / str(batch_id)).exists():
-            (newest,) = batch.agg(F.unix_micros(F.greatest(F.max("event_ts"), newest_before))).first()
-            self._clock.publish_text(str(batch_id), json.dumps(newest))
-        return newest_before
+    @contextmanager
+    def watching(self, rows: DataFrame, batch_id: int) -> Iterator[DataFrame]:
+        """Advance by the times of the rows while a ``with`` block writes them, which spares a second scan."""
+        seen = Observation()
+        yield rows.observe(seen, F.unix_micros(F.greatest(F.max("event_ts"), self.before(batch_id))).alias("newest"))
+        if not (self._folder / str(batch_id)).exists():
+            OwnFile(self._folder, str(batch_id), json.dumps(seen.get["newest"]))
 
 
-class LateRows(LatenessJob):
+class LateRows(BatchWritingJob):
     """Keeps the records that miss a window, or have no time, in the table ``quarantine``."""
 
-    @cached_property
-    def quarantine(self) -> BatchTable:
+    def __init__(self, spark: SparkSession, target: str, options: SlidingOptions = SlidingOptions()):
+        super().__init__(spark, target)
+        self.options = options
+        self.clock = EventClock(spark, f"{target}/_clock")
         layout = f"{FEED_DDL}, reason string, windows_missed int, behind_micros long"
-        return BatchTable(self.spark, f"{self.target}/quarantine", layout)
+        self.quarantine = BatchTable(spark, f"{target}/quarantine", layout)
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        newest = self.advance_clock(batch, batch_id)
-        windows, time = self.options.windows, F.col("event_ts")
-        missed = windows.count_closed(time, shifted(newest, -self.options.delay_seconds))
-        judged = batch.withColumns(
-            {
-                "reason": F.when(time.isNull(), "no_time").otherwise("late"),
-                "windows_missed": F.when(time.isNull(), windows.most_holding).otherwise(missed).cast("int"),
-                "behind_micros": F.unix_micros(newest) - F.unix_micros(time),
-            }
-        )
-        self.quarantine.append(judged.where(F.col("windows_missed") > 0), batch_id)
+        with self.clock.watching(batch, batch_id) as records:
+            self.quarantine.append(dropped_records(records, self.clock.before(batch_id), self.options), batch_id)
 
     def result(self) -> DataFrame:
         return self.quarantine.read()
 
 
-class DeliveryReport(LatenessJob):
+class DeliveryReport(BatchWritingJob):
     """Adds a row to the table ``deliveries`` for each delivery: its rows, its cutoff and what that drops."""
 
     columns = ("delivery_no", "event_ts")
 
-    @cached_property
-    def deliveries(self) -> BatchTable:
+    def __init__(self, spark: SparkSession, target: str, options: SlidingOptions = SlidingOptions()):
+        super().__init__(spark, target)
+        self.options = options
+        self.clock = EventClock(spark, f"{target}/_clock")
         layout = (
             "delivery_no int, count_rows long, untimed_rows long, "
             "cutoff_time timestamp, late_rows long, changed_windows long"
         )
-        return BatchTable(self.spark, f"{self.target}/deliveries", layout)
+        self.deliveries = BatchTable(spark, f"{target}/deliveries", layout)
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        cutoff = shifted(self.advance_clock(batch, batch_id), -self.options.delay_seconds)
-        windows, time = self.options.windows, F.col("event_ts")
-        first, last, first_open = F.col("first_window"), F.col("last_window"), windows.first_holding(cutoff)
-        # Rows that share their windows are counted together, then listed once for each open window.
-        alike = batch.groupBy(
-            "delivery_no",
-            windows.first_holding(time).alias("first_window"),
-            windows.last_holding(time).alias("last_window"),
-        ).count()
-        first_changed = F.greatest(first, first_open)
-        changed = F.when(first_changed <= last, F.sequence(first_changed, last))
-        listed = alike.select("*", F.posexplode_outer(changed).alias("listing", "window_no"))
-
-        def rows_where(condition):
-            return F.sum(F.when(condition & (F.coalesce("listing", F.lit(0)) == 0), F.col("count")).otherwise(0))
-
-        report = listed.groupBy("delivery_no").agg(
-            rows_where(F.lit(True)).alias("count_rows"),
-            rows_where(first.isNull()).alias("untimed_rows"),
-            cutoff.alias("cutoff_time"),
-            rows_where(first < first_open).alias("late_rows"),
-            F.count_distinct("window_no").alias("changed_windows"),
-        )
-        self.deliveries.append(report, batch_id)
+        figures = delivery_figures(batch, self.clock.before(batch_id), self.options)
+        with self.clock.watching(figures, batch_id) as report:
+            self.deliveries.append(report.drop("event_ts"), batch_id)
 
     def result(self) -> DataFrame:
         return self.deliveries.read()
+
+
+def dropped_records(records: DataFrame, newest_before: Column, options: SlidingOptions) -> DataFrame:
+    """The records that a sliding job leaves out of some window once it has seen the time ``newest_before``."""
+    windows, time = options.windows, F.col("event_ts")
+    missed = windows.count_closed(time, shifted(newest_before, -options.delay_seconds))
+    judged = records.withColumns(
+        {
+            "reason": F.when(time.isNull(), "no_time").otherwise("late"),
+            "windows_missed": F.when(time.isNull(), windows.most_holding).otherwise(missed).cast("int"),
+            "behind_micros": F.unix_micros(newest_before) - F.unix_micros(time),
+        }
+    )
+    return judged.where(F.col("windows_missed") > 0)
+
+
+def delivery_figures(records: DataFrame, newest_before: Column, options: SlidingOptions) -> DataFrame:
+    """What each delivery does to a sliding job that has seen ``newest_before``, and its own newest ``event_ts``."""
+    windows, time = options.windows, F.col("event_ts")
+    cutoff = shifted(newest_before, -options.delay_seconds)
+    first, last, first_open = F.col("first_window"), F.col("last_window"), windows.first_holding(cutoff)
+    # Rows that share their windows are counted together, then listed once for each open window.
+    alike = records.groupBy(
+        "delivery_no",
+        windows.first_holding(time).alias("first_window"),
+        windows.last_holding(time).alias("last_window"),
+    ).agg(F.count("*").alias("count_rows"), F.max(time).alias("event_ts"))
+    first_changed = F.greatest(first, first_open)
+    changed = F.when(first_changed <= last, F.sequence(first_changed, last))
+    listed = alike.select("*", F.posexplode_outer(changed).alias("listing", "window_no"))
+
+    def rows_where(condition):
+        return F.sum(F.when(condition & (F.coalesce("listing", F.lit(0)) == 0), F.col("count_rows")).otherwise(0))
+
+    return listed.groupBy("delivery_no").agg(
+        rows_where(F.lit(True)).alias("count_rows"),
+        rows_where(first.isNull()).alias("untimed_rows"),
+        cutoff.alias("cutoff_time"),
+        rows_where(first < first_open).alias("late_rows"),
+        F.count_distinct("window_no").alias("changed_windows"),
+        F.max(time).alias("event_ts"),
+    )

@@ -30,7 +30,11 @@ def window_table(spark: SparkSession, path: str, layout: str, windows: Windows)
 
 
 class WindowRankings(BatchWritingJob):
-    """The ``top_n`` most frequent values of the text columns ``keys`` in each window of any stream."""
+    """The ``top_n`` most frequent values of the text columns ``keys`` in each window of any stream.
+
+    Every count stays in the stream's state. A job that runs for months should give ``delay_seconds``,
+    which closes and forgets old windows at the price of dropping records later than that.
+    """
 
     output_mode = "update"
 
@@ -43,9 +47,11 @@ class WindowRankings(BatchWritingJob):
         keys: Sequence[str] = AIRPORT,
         time: str = "event_ts",
         count: str = "count_routes",
+        delay_seconds: int | None = None,
     ):
         super().__init__(spark, target)
         self.windows = windows
+        self.delay_seconds = delay_seconds
         self.top_n = whole_number("top_n", top_n)
         self.keys, self.time, self.count = keys, time, count
         self.columns = (time, *keys)
@@ -53,7 +59,7 @@ class WindowRankings(BatchWritingJob):
         self.rankings = window_table(spark, f"{target}/rankings", layout, windows)
 
     def transform(self, records: DataFrame) -> DataFrame:
-        return windowed_count(records, self.keys, self.time, self.windows, self.count)
+        return windowed_count(records, self.keys, self.time, self.windows, self.count, self.delay_seconds)
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         self.rankings.merge(self._best(batch), self._best_of_both, batch_id)
@@ -114,11 +120,8 @@ class CountryRankings(WindowRankings):
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         by_id = windowed_count(batch, ["source_airport_id"], "event_ts", self.windows, "count_routes")
-        arrivals = self._totals(by_id.join(self.countries, "source_airport_id", "left"))
+        keys = [*WINDOW, "country"]
+        arrivals = sum_by(by_id.join(self.countries, "source_airport_id", "left"), keys, "count_routes")
         with cached(arrivals):
-            self.counts.merge(arrivals, lambda stored, new: self._totals(stored.unionByName(new)), batch_id)
+            self.counts.add(arrivals, keys, "count_routes", batch_id)
             super().write_batch(self.counts.read_slices_of(arrivals), batch_id)
-
-    @staticmethod
-    def _totals(counts: DataFrame) -> DataFrame:
-        return sum_by(counts, [*WINDOW, "country"], "count_routes")

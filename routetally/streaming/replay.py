@@ -53,7 +53,7 @@ class Replay:
                 self.deliver(delivery_no)
                 query.processAllAvailable()
         finally:
-            query.stop()
+            job.stop(query)
         return job.result()
 
 

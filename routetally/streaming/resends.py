@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from routetally.functions.times import MINUTE, Windows, period_no
-from routetally.operators.counts import sum_by
 from routetally.options import TWO_HOURS
 from routetally.reports.traffic import window_counts
 from routetally.schemas import AIRPORT, AIRPORT_DDL, ROUTE_COLUMNS, WINDOW, WINDOW_DDL
@@ -47,11 +46,7 @@ class CountsWithoutResends(BatchWritingJob):
         )
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        self.counts.merge(window_counts(batch, self.windows), _add_counts, batch_id)
+        self.counts.add(window_counts(batch, self.windows), [*AIRPORT, *WINDOW], "count_routes", batch_id)
 
     def result(self) -> DataFrame:
         return self.counts.read()
-
-
-def _add_counts(stored: DataFrame, arrivals: DataFrame) -> DataFrame:
-    return sum_by(stored.unionByName(arrivals), [*AIRPORT, *WINDOW], "count_routes")

@@ -1,19 +1,17 @@
 """Stream jobs that store records rather than counts: the archive, the route list and new routes."""
 
-from functools import cached_property
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from routetally.functions.times import HOUR, period_no, utc_text
 from routetally.operators.joins import measure_spread
+from routetally.operators.ranks import top_n_per_group
 from routetally.operators.records import latest_per_key, select_record
 from routetally.schemas import FEED_DDL, ROUTE, ROUTE_COLUMNS, ROUTE_DDL, ROUTE_KEY
 from routetally.sinks.batch_table import BatchTable
 from routetally.sinks.upsert_table import UpsertTable
 from routetally.sources.tables import read_if_written
-from routetally.storage import materialize
 from routetally.streaming.job import BatchWritingJob, StreamJob
 
 # The route list is sliced by airline, so a batch from a few airlines rewrites only a part of it.
@@ -76,29 +74,29 @@ class NewRoutes(BatchWritingJob):
     """Adds each route that ``routes`` lacks to the table ``new_routes``, once, when it first arrives.
 
     The table is its own memory of what was reported, so the stream's state does not grow for ever.
+    The keys of ``routes`` are partitioned and sorted once per run, and no batch shuffles them again.
     """
 
     columns = ("record_id", "delivery_no", *ROUTE_KEY)
 
     def __init__(self, spark: SparkSession, target: str, routes: DataFrame):
         super().__init__(spark, target)
-        self.known_routes = routes
+        self._known = routes.select(*ROUTE_KEY).dropna().distinct().sortWithinPartitions(*ROUTE_KEY)
         layout = "airline string, source_airport string, destination_airport string, delivery_no int, record_id long"
         self.new_routes = BatchTable(spark, f"{target}/new_routes", layout)
 
-    @cached_property
-    def _known_keys(self) -> DataFrame:
-        return materialize(self.known_routes.select(*ROUTE_KEY).dropna().distinct(), "known-routes")
-
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        arrivals = (
-            batch.dropna(subset=list(ROUTE_KEY))
-            .groupBy(*ROUTE_KEY)
-            .agg(F.min(F.struct("delivery_no", "record_id")).alias("first"))
-            .select(*ROUTE_KEY, "first.*")
-        )
-        seen = self._known_keys.unionByName(self.new_routes.read_before(batch_id).select(*ROUTE_KEY))
-        self.new_routes.append(arrivals.join(seen, list(ROUTE_KEY), "left_anti"), batch_id)
+        if not self._known.is_cached:
+            self._known.persist()
+        key = list(ROUTE_KEY)
+        arrivals = top_n_per_group(batch.dropna(subset=key), 1, key, [F.asc("delivery_no"), F.asc("record_id")])
+        unlisted = arrivals.join(self._known, key, "left_anti")
+        unreported = unlisted.join(self.new_routes.read_before(batch_id), key, "left_anti")
+        self.new_routes.append(unreported.select(*key, "delivery_no", "record_id"), batch_id)
+
+    def stop(self, query: StreamingQuery) -> None:
+        super().stop(query)
+        self._known.unpersist()
 
     def result(self) -> DataFrame:
         return self.new_routes.read()

@@ -5,7 +5,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from routetally.operators.counts import count_by, sum_by
+from routetally.operators.counts import count_by
 from routetally.reports.sent_files import STANDARD, refused_files, routes_by_header
 from routetally.schemas import AIRPORT, AIRPORT_DDL
 from routetally.sinks.batch_table import BatchTable
@@ -35,9 +35,10 @@ class SentFileCounts(BatchWritingJob):
         return stream_small_files(self.spark, folder, files_per_batch)
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        self.refused.append(refused_files(batch, [STANDARD]).withColumn("file_id", F.col("file_id").cast("string")), batch_id)
+        refused = refused_files(batch, [STANDARD])
+        self.refused.append(refused.withColumn("file_id", F.col("file_id").cast("string")), batch_id)
         arrivals = count_by(routes_by_header(batch, [STANDARD]), AIRPORT, "count_routes")
-        self.counts.merge(arrivals, lambda stored, new: sum_by(stored.unionByName(new), AIRPORT, "count_routes"), batch_id)
+        self.counts.add(arrivals, AIRPORT, "count_routes", batch_id)
 
     def result(self) -> DataFrame:
         return self.counts.read()

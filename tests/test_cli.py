@@ -14,7 +14,8 @@ def inputs(spark, small_tables, tmp_path_factory):
     main(["ingest", str(folder / "download"), str(folder / "routes"), "--file-count", "1"])
     feed = feed_of(spark, [(1, "A"), (1, "A"), (2, "B"), (99, "B"), (None, "B")])
     write_csv(feed, str(folder / "feed"), file_count=1)
-    return {"tables": small_tables, **{name: folder / name for name in ("download", "routes", "feed")}}
+    feed.coalesce(1).write.parquet(str(folder / "columnar"))
+    return {"tables": small_tables, **{path.name: path for path in folder.iterdir()}}
 
 
 def run(command, inputs, target):
@@ -30,6 +31,9 @@ def run(command, inputs, target):
         ("ingest-validated {download}", "routes"),
         ("compact {routes}", "routes"),
         ("store-typed {routes}", "."),
+        ("ingest {download} --file-count 0", "."),
+        ("summarize-destinations {feed}", "delivery_no=1"),
+        ("sliding-log {columnar} --parquet --drain", "log"),
         ("export {tables}/route_feed.parquet --mode error", "."),
         ("query {tables} --name top_airport_pairs", "."),
         ("sliding-log-read-clock {routes} --drain", "log"),
@@ -42,8 +46,8 @@ def run(command, inputs, target):
         ("approximate-top {feed} --drain", "rankings"),
         ("archive {feed} --drain", "archive"),
         ("counts-without-resends {feed} --drain", "counts"),
-        ("sessions {feed} --drain", "sessions"),
-        ("active-airports {feed} --drain", "activity"),
+        ("sessions {feed} --gap 30 --drain", "sessions"),
+        ("active-airports {feed} --forget-after 3600 --drain", "activity"),
         ("sent-file-counts {routes} --drain", "counts"),
         ("update-routes {feed} --routes {routes} --drain", "routes"),
         ("new-routes {feed} --routes {routes} --drain", "new_routes"),
@@ -60,6 +64,15 @@ def test_top_n_reaches_the_batch_job(inputs, tmp_path):
     assert csv_lines(tmp_path) == [["source_airport,source_airport_id,count_routes", "A,7,2"]]
 
 
+@pytest.mark.parametrize("job", ["top-airports {}", "top-airports-once {}", "sliding-log-read-clock {} --drain"])
+def test_headers_may_be_in_camel_case(spark, tmp_path, job):
+    header = "airline,airlineId,sourceAirport,sourceAirportId,destinationAirport,destinationAirportId,codeShare"
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in" / "a.csv").write_text(f"{header},stops,equipment\nXA,1,QQQ,7,B,8,,0,738\n")
+    run(f"{job.format(tmp_path / 'in')} --camel-case", {}, tmp_path / "out")
+    assert any("QQQ" in path.read_text() for path in (tmp_path / "out").rglob("part-*"))
+
+
 def test_window_options_reach_the_sliding_job(inputs, tmp_path):
     run("sliding-log {feed} --top-n 1 --window 120 --slide 120 --delay 0 --drain", inputs, tmp_path)
     log = "".join(path.read_text() for path in (tmp_path / "log").rglob("*.txt"))

@@ -9,7 +9,14 @@ from pyspark.sql import functions as F
 
 from routetally.functions.times import Windows
 from routetally.operators.counts import count_by, windowed_count, windowed_count_runs
-from routetally.operators.ranks import largest_first, rank_all, top_n, top_n_per_group, top_n_with_ties
+from routetally.operators.ranks import (
+    largest_first,
+    rank_all,
+    rank_all_with_share,
+    top_n,
+    top_n_per_group,
+    top_n_with_ties,
+)
 from routetally.operators.records import latest_per_key, select_record, times_as_text
 from routetally.operators.spans import merge_spans, short_spans
 from routetally.reports.popularity import top_airports
@@ -83,9 +90,11 @@ def test_rank_all_carries_places_and_sums_across_ranges(spark, scores, scored, o
     ordered = ranked_by_hand(scored)
     sums = list(accumulate(row[2] for row in ordered))
     with settings(spark, SPLIT_UP):
-        whole = bag(rank_all(scores, order, summed="n"))
+        whole = bag(rank_all(scores, order))
+        shares = bag(rank_all_with_share(scores, order, "n"))
         grouped = bag(rank_all(scores, order, groups=["team"]))
-    assert whole == bag([(*row, index + 1, sums[index], sums[-1]) for index, row in enumerate(ordered)])
+    assert whole == bag([(*row, index + 1) for index, row in enumerate(ordered)])
+    assert shares == bag([(*row, index + 1, sums[index] / sums[-1]) for index, row in enumerate(ordered)])
     assert grouped == bag(places_by_hand(scored, len(scored)))
 
 

@@ -10,7 +10,7 @@ from routetally.jobs.exports import store_destination_summaries
 from routetally.plans import network, streams, traffic
 from routetally.plans.shared_sql import AIRPORT, LINKS, in_windows, utc_text, window_counts
 from routetally.reports.estimates import destinations_from_summaries, heavy_airports
-from tests.support import bag, run_sql, tuples
+from tests.support import bag, feed_rows, run_sql, tuples, write_tables
 
 
 @pytest.fixture(params=["odd_tables", "large_tables"])
@@ -92,6 +92,15 @@ def test_heavy_airports_among_far_more_than_the_sketch_holds(spark):
 
 
 def test_window_top(spark, data_dir):
+    assert_window_top_within_bounds(spark, data_dir)
+
+
+def test_window_top_is_full_when_no_airport_stands_out(spark, tmp_path):
+    records = [(1, f"A{number}") for number in range(40_000)] + [(2, "hub")] * 20_000
+    assert_window_top_within_bounds(spark, write_tables(tmp_path, route_feed=feed_rows(records)))
+
+
+def assert_window_top_within_bounds(spark, data_dir):
     listed = defaultdict(list)
     for start, *row in sorted(tuples(streams.stream_approx_window_top(spark, data_dir)), key=lambda row: row[:2]):
         listed[start].append(row)

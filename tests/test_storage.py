@@ -1,4 +1,4 @@
-"""The upsert table, scratch space and scoped settings."""
+"""The tables that streams keep, scratch space and scoped settings."""
 
 from types import SimpleNamespace
 
@@ -6,11 +6,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from routetally.operators.counts import sum_by
-from routetally.session import settings
+from routetally.session import STATE_ON_DISK, settings, state_store_defaults
 from routetally.sinks import upsert_table
+from routetally.sinks.batch_table import BatchTable
 from routetally.sinks.upsert_table import UpsertTable
 from routetally.storage import Location, materialize, shared_folder
-from tests.support import tuples
+from tests.support import bag, tuples
 
 LAYOUT = "key long, n long"
 
@@ -63,9 +64,29 @@ def test_a_writer_removes_only_its_own_superseded_folders(open_table, tmp_path,
     for keys in ([50], [1], [1], [1]):
         add(table, keys)
     assert sorted(path.name.split("-")[0] for path in tmp_path.glob("v*")) == ["v1", "v2", "v4", "v5"]
+    assert sorted(int(path.stem) for path in tmp_path.glob("_versions/*.json")) == [1, 4, 5]
     assert dict(tuples(table.read())) == {1: 4, 50: 1}
 
 
+def test_an_upsert_replaces_rows_by_key_and_null_is_a_key(spark, tmp_path):
+    table = UpsertTable(spark, str(tmp_path), LAYOUT, F.lit(0))
+    for rows in ([(None, 1), (1, 1), (2, 1)], [(None, 5), (2, 5), (3, 5)], []):
+        table.upsert(spark.createDataFrame(rows, LAYOUT), ["key"])
+    assert bag(table.read()) == bag([(None, 5), (1, 1), (2, 5), (3, 5)])
+
+
+def test_a_batch_appears_whole_and_never_changes(spark, tmp_path):
+    table = BatchTable(spark, str(tmp_path), "id long")
+    with pytest.raises(Exception, match="power cut"):
+        table.append(spark.range(8).where(F.assert_true(F.col("id") < 7, "power cut").isNull()), 0)
+    assert tuples(table.read()) == []
+    table.append(spark.range(2), 0)
+    files = table.read().inputFiles()
+    table.append(spark.range(5), 0)
+    assert table.read().inputFiles() == files
+    assert sorted(tuples(table.read())) == [(0,), (1,)]
+
+
 def test_scratch_tables_lie_in_the_shared_folder(spark):
     shared = Location(spark, shared_folder(spark))
     files = materialize(spark.range(3), "test").inputFiles()
@@ -80,6 +101,15 @@ def test_a_cluster_must_name_its_shared_folder():
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
 
 
+def test_a_cluster_keeps_stream_state_on_disk_unless_the_session_has_chosen(spark):
+    cluster = SimpleNamespace(sparkContext=SimpleNamespace(master="yarn"), conf=spark.conf)
+    provider = "spark.sql.streaming.stateStore.providerClass"
+    assert state_store_defaults(spark) == {}
+    assert state_store_defaults(cluster) == STATE_ON_DISK
+    with settings(spark, {provider: spark.conf.get(provider)}):
+        assert provider not in state_store_defaults(cluster)
+
+
 def test_settings_are_given_back(spark):
     before, changed = spark.conf.getAll, {"spark.sql.shuffle.partitions": 77, "spark.sql.cbo.enabled": True}
     with pytest.raises(RuntimeError), settings(spark, changed):

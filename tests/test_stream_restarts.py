@@ -5,6 +5,7 @@ from pyspark.errors import StreamingQueryException
 
 from routetally.operators.records import times_as_text
 from routetally.plans import streams, streams_sql
+from routetally.session import STATE_ON_DISK, settings
 from routetally.sources.tables import read_table
 from routetally.streaming.csv_reports import EarliestWindowsTop
 from routetally.streaming.estimates import ActiveAirports, ApproximateWindowTop
@@ -80,6 +81,22 @@ def test_sketches_survive_a_restart(spark, odd_tables, feed, tmp_path, job_class
     assert bag(times_as_text(result)) == bag(single_run(spark, odd_tables))
 
 
+@pytest.mark.parametrize(
+    ("job_class", "sql"),
+    [
+        (ClosedWindowRankings, streams_sql.TOP_AIRPORTS_SLIDING_FINAL),
+        (CountsWithoutResends, streams_sql.STREAM_COUNTS_WITHOUT_RESENDS),
+        (EarliestWindowsTop, streams_sql.TOP_AIRPORTS_STREAM_ONCE_EVENT_TIME),
+    ],
+    ids=["append", "update", "complete"],
+)
+def test_state_on_disk_survives_a_restart(spark, odd_tables, feed, tmp_path, job_class, sql):
+    with settings(spark, STATE_ON_DISK):
+        result = play_with_failure(feed, lambda: job_class(spark, str(tmp_path)))
+    assert list(tmp_path.rglob("*.changelog"))
+    assert_matches_sql(times_as_text(result), odd_tables, sql)
+
+
 def test_closed_counts_survive_a_restart(spark, odd_tables, feed, tmp_path):
     early = bag(feed.play(ClosedWindowCounts(spark, str(tmp_path)), feed.waiting()[:2]))
     result = feed.play(ClosedWindowCounts(spark, str(tmp_path)))

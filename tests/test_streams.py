@@ -9,8 +9,10 @@ from routetally.jobs.backfill import repair_counts
 from routetally.options import SlidingOptions
 from routetally.reports.traffic import window_counts
 from routetally.sinks.csv import write_csv
+from routetally.sources import tables
 from routetally.streaming.csv_reports import AllTimeTop
-from routetally.streaming.monitoring import LateRows
+from routetally.streaming.estimates import ActiveAirports, ApproximateWindowTop
+from routetally.streaming.monitoring import DeliveryReport, LateRows
 from routetally.streaming.rankings import LiveLeaderboard
 from routetally.streaming.replay import Replay, replay
 from routetally.streaming.resends import CountsWithoutResends
@@ -115,6 +117,22 @@ def test_state_does_not_grow_with_time(spark, tmp_path, job_class, rows_per_reco
     assert max(state_rows_after_each_delivery(job_class(spark, str(tmp_path)), feed)) == 2 * rows_per_record
 
 
+@pytest.mark.parametrize(("job_class", "rows_per_record"), [(ActiveAirports, 2), (ApproximateWindowTop, 1)])
+def test_open_ended_jobs_forget_old_windows_on_request(spark, tmp_path, job_class, rows_per_record):
+    feed = feed_of(spark, *([(hour * 3600, "A")] for hour in range(3)))
+    job = job_class(spark, str(tmp_path), delay_seconds=60)
+    assert max(state_rows_after_each_delivery(job, feed)) == 2 * rows_per_record
+    assert job.result().count() == 3 * rows_per_record
+
+
+def test_a_large_table_is_streamed_in_several_batches(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "_BATCH_BYTES_PER_PARTITION", 1)
+    feed_of(spark, [(0, "A")] * 6).coalesce(1).write.option("maxRecordsPerFile", 2).parquet(f"{tmp_path}/feed.parquet")
+    report = AllTimeTop(spark, str(tmp_path / "out")).drain(tables.stream_table(spark, str(tmp_path), "feed"))
+    assert tuples(report) == [("A", "1", 6)]
+    assert (tmp_path / "out" / "_checkpoint" / "commits" / "2").exists()
+
+
 def test_late_rows_are_the_ones_that_the_sliding_job_misses(spark, tmp_path):
     options = SlidingOptions(window_seconds=25, slide_seconds=7, delay_seconds=1)
     feed = feed_of(spark, [(100, "A")], [(second, "B") for second in range(60, 105)])
@@ -129,6 +147,16 @@ def test_late_rows_are_the_ones_that_the_sliding_job_misses(spark, tmp_path):
     assert bag(late.select(*feed.columns)) <= bag(feed)
 
 
+@pytest.mark.parametrize(("job_class", "column"), [(LateRows, "windows_missed"), (DeliveryReport, "late_rows")])
+def test_a_delivery_without_rows_leaves_the_clock_as_it_was(spark, tmp_path, job_class, column):
+    feed = feed_of(spark, [(100, "A")], [], [(1, "A")])
+    for number in (1, 2, 3):
+        write_csv(feed.where(f"delivery_no = {number}"), str(tmp_path / "inbox"), mode="append", file_count=1)
+    result = job_class(spark, str(tmp_path / "out")).drain(str(tmp_path / "inbox"))
+    assert (tmp_path / "out" / "_checkpoint" / "commits" / "2").exists()
+    assert tuples(result.where(f"{column} > 0").select("delivery_no")) == [(3,)]
+
+
 def test_scheduled_runs_carry_counts_over_and_leave_the_report_alone_without_input(spark, tmp_path):
     feed = Replay(feed_of(spark, [(0, "A"), (0, "A"), (0, "B")], [(None, "B"), (-9999, "B")]))
     for delivery_no in feed.waiting():
@@ -174,6 +202,13 @@ def test_repair_restores_the_full_counts_once(spark, tmp_path):
     replay(job, feed)
     assert bag(repair_counts(job, feed)) == bag([("A", "1", at(0), at(10), 1, 2), (None, "1", at(0), at(10), 0, 1)])
     repaired = bag(job.result())
+    assert repaired == bag(
+        [
+            ("A", "1", at(0), at(10), 2, 1, 1),
+            (None, "1", at(0), at(10), 1, 0, None),
+            ("B", "1", at(9000), at(9010), 1, 1, 1),
+        ]
+    )
     assert tuples(repair_counts(job, feed)) == []
     assert bag(job.result()) == repaired
     with pytest.raises(ReconciliationError):
