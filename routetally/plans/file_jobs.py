@@ -4,33 +4,34 @@ from pyspark.sql import DataFrame, SparkSession
 
 from routetally.jobs import exports, ingest, rankings
 from routetally.reports import sent_files
-from routetally.schemas import ROUTE_COLUMNS
-from routetally.sinks.csv import write_csv
 from routetally.sources.csv import QUOTED_LINE_BREAKS
+from routetally.sources.staging import as_download, as_route_files
 from routetally.sources.tables import read_table
 from routetally.storage import scratch_folder
 
 
 def ingest_routes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn the headerless download into six headered CSV files, and return their rows."""
-    return ingest.ingest(spark, _download_files(spark, data_dir), scratch_folder(spark, "routes"))
+    with as_download(read_table(spark, data_dir, "route_lines")) as source:
+        return ingest.ingest(spark, source, scratch_folder(spark, "routes"))
 
 
 def top_airports_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report the ten source airports with the most routes in a folder of route files."""
-    source, target = _route_files(spark, data_dir), scratch_folder(spark, "report")
-    return rankings.rank_batch(spark, source, target, **QUOTED_LINE_BREAKS)
+    with as_route_files(read_table(spark, data_dir, "routes")) as source:
+        return rankings.rank_batch(spark, source, scratch_folder(spark, "report"), **QUOTED_LINE_BREAKS)
 
 
 def top_airports_stream_once(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the route files once and report the ten busiest airports in the window of the run."""
-    source, target = _route_files(spark, data_dir), scratch_folder(spark, "report")
-    return rankings.rank_stream_once(spark, source, target, **QUOTED_LINE_BREAKS)
+    with as_route_files(read_table(spark, data_dir, "routes")) as source:
+        return rankings.rank_stream_once(spark, source, scratch_folder(spark, "report"), **QUOTED_LINE_BREAKS)
 
 
 def download_to_rankings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest the download, then rank it both as a batch and as a stream."""
-    return rankings.ingest_and_rank(spark, _download_files(spark, data_dir), scratch_folder(spark, "rankings"))
+    with as_download(read_table(spark, data_dir, "route_lines")) as source:
+        return rankings.ingest_and_rank(spark, source, scratch_folder(spark, "rankings"))
 
 
 def read_route_files_by_header(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,15 +57,3 @@ def routes_to_typed_table(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_routes_sorted_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the feed's route columns as CSV, sorted by name from last to first."""
     return exports.export_sorted_columns(read_table(spark, data_dir, "route_feed"), scratch_folder(spark, "export"))
-
-
-def _download_files(spark: SparkSession, data_dir: str) -> str:
-    folder = f"{scratch_folder(spark, 'download')}/lines"
-    read_table(spark, data_dir, "route_lines").select("raw_line").write.text(folder)
-    return folder
-
-
-def _route_files(spark: SparkSession, data_dir: str) -> str:
-    folder = scratch_folder(spark, "route-files")
-    write_csv(read_table(spark, data_dir, "routes").select(*ROUTE_COLUMNS), folder)
-    return folder

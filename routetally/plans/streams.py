@@ -14,10 +14,10 @@ from routetally.jobs.backfill import repair_counts
 from routetally.operators.ranks import top_n
 from routetally.operators.records import select_record, times_as_text
 from routetally.options import SlidingOptions
-from routetally.schemas import AIRPORT, AIRPORT_DDL, FEED, ROUTE
+from routetally.schemas import AIRPORT, AIRPORT_DDL, FEED
 from routetally.sinks.batch_table import BatchTable
-from routetally.sinks.csv import write_csv
-from routetally.sources.csv import QUOTED_LINE_BREAKS, stream_csv
+from routetally.sources.csv import QUOTED_LINE_BREAKS
+from routetally.sources.staging import as_route_files
 from routetally.sources.tables import read_table, stream_table
 from routetally.storage import scratch_folder
 from routetally.streaming.csv_reports import AllTimeTop, EarliestWindowsTop
@@ -45,16 +45,16 @@ def top_airports_stream_once_event_time(spark: SparkSession, data_dir: str) -> D
 
 def top_airports_sliding_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log of every changed sliding window's top ten after each delivery of CSV files."""
-    return Replay(_feed(spark, data_dir), as_csv=True).play(SlidingLog(spark, _target(spark)))
+    return replay(SlidingLog(spark, _target(spark)), _feed(spark, data_dir), as_csv=True)
 
 
 def top_airports_sliding_log_resumed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sliding log with other options, stopped after half of the deliveries and started again."""
-    options = SlidingOptions(top_n=2, window_seconds=25, slide_seconds=7, delay_seconds=1)
-    feed, target = Replay(_feed(spark, data_dir), as_csv=True), _target(spark)
-    deliveries = feed.waiting()
-    feed.play(SlidingLog(spark, target, options), deliveries[: len(deliveries) // 2])
-    return feed.play(SlidingLog(spark, target, options))
+    options, target = SlidingOptions(top_n=2, window_seconds=25, slide_seconds=7, delay_seconds=1), _target(spark)
+    with Replay(_feed(spark, data_dir).select(*SlidingLog.columns), as_csv=True) as feed:
+        deliveries = feed.waiting()
+        feed.play(SlidingLog(spark, target, options), deliveries[: len(deliveries) // 2])
+        return feed.play(SlidingLog(spark, target, options))
 
 
 def top_airports_sliding_final(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,22 +64,24 @@ def top_airports_sliding_final(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_airports_sliding_read_clock(spark: SparkSession, data_dir: str, batches: int = 6) -> DataFrame:
     """The sliding log of route files without a time, read in six batches and timed by the clock."""
-    routes, folder = select_record(read_table(spark, data_dir, "routes"), ROUTE), scratch_folder(spark, "route-files")
+    routes = read_table(spark, data_dir, "routes")
+    # A batch has more files, and so more tasks, the larger the table is.
     files_per_batch = max(1, math.ceil(routes.rdd.getNumPartitions() / batches))
-    write_csv(routes, folder, file_count=batches * files_per_batch)
-    files = stream_csv(spark, folder, ROUTE, files_per_batch, **QUOTED_LINE_BREAKS)
-    return ReadClockLog(spark, _target(spark)).drain(files)
+    with as_route_files(routes, file_count=batches * files_per_batch) as source:
+        job = ReadClockLog(spark, _target(spark))
+        return job.drain(job.read(source, files_per_batch, **QUOTED_LINE_BREAKS))
 
 
 def top_airports_scheduled_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The all-time top ten as it stood after each run, with one run per delivery."""
-    feed, target = Replay(_feed(spark, data_dir).select("delivery_no", *AIRPORT)), _target(spark)
+    target = _target(spark)
     history = BatchTable(spark, f"{target}/history", f"delivery_no int, place int, {AIRPORT_DDL}, count_routes long")
-    for run, delivery_no in enumerate(feed.waiting()):
-        feed.deliver(delivery_no)
-        job = AllTimeTop(spark, target)
-        report = top_n(job.drain(feed.stream), job.top_n, job.order())
-        history.append(report.withColumn("delivery_no", F.lit(delivery_no)), run)
+    with Replay(_feed(spark, data_dir).select("delivery_no", *AIRPORT)) as feed:
+        for run, delivery_no in enumerate(feed.waiting()):
+            feed.deliver(delivery_no)
+            job = AllTimeTop(spark, target)
+            report = top_n(job.drain(feed.stream), job.top_n, job.order())
+            history.append(report.withColumn("delivery_no", F.lit(delivery_no)), run)
     return history.read()
 
 

@@ -79,7 +79,7 @@ def counts_by_clean_code(routes: DataFrame) -> DataFrame:
     raw_keys = routes.groupBy(*AIRPORT).agg(
         F.count("*").alias("count_rows"), F.count("destination_airport").alias("count_routes")
     )
-    code, airport_id = (ascii_upper(known_value(F.col(name))) for name in AIRPORT)
+    code, airport_id = (known_value(ascii_upper(F.col(name))) for name in AIRPORT)
     clean_keys = raw_keys.groupBy(code.alias("airport"), airport_id.alias("airport_id")).agg(
         F.sum("count_rows").alias("count_rows"),
         F.sum("count_routes").alias("count_routes"),

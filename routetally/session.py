@@ -9,14 +9,6 @@ from pyspark.sql import SparkSession
 
 _SETTINGS_LOCK = threading.RLock()
 
-# Stream state on the executors' disks instead of their heaps, of which each batch saves only its changes.
-STATE_ON_DISK = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
-
 
 def build_session(app_name: str) -> SparkSession:
     """The session for a command-line job. Master, memory and partitions come from ``spark-submit``."""
@@ -28,13 +20,6 @@ def is_single_machine(spark: SparkSession) -> bool:
     return re.fullmatch(r"local(-cluster)?(\[.*\])?", spark.sparkContext.master) is not None
 
 
-def state_store_defaults(spark: SparkSession) -> dict[str, str]:
-    """Settings that let a stream's state outgrow the heap on a cluster, where the session has not chosen."""
-    if is_single_machine(spark):
-        return {}
-    return {key: value for key, value in STATE_ON_DISK.items() if spark.conf.get(key, None) is None}
-
-
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks among which the session spreads a shuffle."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -3,7 +3,7 @@
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -29,6 +29,10 @@ class Location:
     def is_file(self) -> bool:
         return self._fs.isFile(self._path)
 
+    def is_mounted(self) -> bool:
+        """Whether this lies on a disk or share that the operating system has mounted, unlike HDFS or a bucket."""
+        return self._fs.getUri().getScheme() == "file"
+
     def names(self) -> list[str]:
         """The names of a folder's entries; none if the folder is not there."""
         if not self.exists():
@@ -90,9 +94,6 @@ class OwnFolder(OwnLocation):
         super().__init__(spark, f"{parent.rstrip('/')}/{self.name}")
         self.make_folder()
 
-    def remove_at_exit(self) -> None:
-        self._fs.deleteOnExit(self._path)
-
     @contextmanager
     def removed_on_failure(self) -> Iterator["OwnFolder"]:
         """Leave no half-written folder behind if the ``with`` block fails."""
@@ -103,6 +104,17 @@ class OwnFolder(OwnLocation):
             raise
 
 
+class ScratchFolder(OwnFolder, AbstractContextManager):
+    """A new folder in shared storage. It lasts until the application ends, or else its ``with`` block."""
+
+    def __init__(self, spark: SparkSession, label: str):
+        super().__init__(spark, shared_folder(spark), f"routetally-{label}")
+        self._fs.deleteOnExit(self._path)
+
+    def __exit__(self, *failure) -> None:
+        self.remove()
+
+
 def require_apart(spark: SparkSession, source: str, target: str) -> None:
     """Refuse a target whose replacement would destroy the source."""
     if Location(spark, target).holds(Location(spark, source)):
@@ -122,10 +134,8 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
-    """A new folder in shared storage that lasts until the application ends."""
-    folder = OwnFolder(spark, shared_folder(spark), f"routetally-{label}")
-    folder.remove_at_exit()
-    return folder.path
+    """The path of a new folder in shared storage that lasts until the application ends."""
+    return ScratchFolder(spark, label).path
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:

@@ -11,8 +11,9 @@ from pyspark.sql.types import StructType
 
 from routetally.options import INTERVAL_SECONDS
 from routetally.schemas import FEED
-from routetally.session import settings, state_store_defaults
+from routetally.session import settings
 from routetally.sources.csv import stream_csv
+from routetally.streaming.state import state_defaults
 from routetally.validation import whole_number
 
 _LOG = logging.getLogger(__name__)
@@ -78,7 +79,7 @@ class StreamJob(ABC):
         writer = writer.outputMode(self.output_mode).trigger(**trigger).option("checkpointLocation", self.checkpoint)
         # A query keeps the settings with which it was started.
         query_settings = {
-            **state_store_defaults(records.sparkSession),
+            **state_defaults(records.sparkSession, self.checkpoint),
             # To allow chains of stateful operators, Spark judges lateness by a watermark that is one
             # batch behind. These jobs have one such operator, and all earlier batches must count.
             "spark.sql.streaming.statefulOperator.allowMultiple": False,

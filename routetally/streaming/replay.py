@@ -1,6 +1,7 @@
 """Replay of a stored feed through stream jobs, to rebuild their tables or to try other options."""
 
 from collections.abc import Sequence
+from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,22 +9,23 @@ from pyspark.sql import functions as F
 from routetally.sinks.csv import write_csv
 from routetally.sources.csv import QUOTED_LINE_BREAKS, stream_csv
 from routetally.sources.tables import stream_parquet
-from routetally.storage import Location, scratch_folder
+from routetally.storage import ScratchFolder
 from routetally.streaming.job import StreamJob
 
 
-class Replay:
+class Replay(AbstractContextManager):
     """A stream on which the deliveries of a stored feed arrive again, in the order of ``delivery_no``.
 
     One pass without a shuffle writes every delivery to a scratch folder of its own, in as many files
     as it takes. A delivery arrives when its folder is renamed into the one that ``stream`` follows.
-    Shared storage must therefore rename folders atomically, as stream checkpoints also need.
+    Shared storage must therefore rename folders atomically, as stream checkpoints also need. A
+    ``with`` block frees the copy at its end.
     """
 
     def __init__(self, feed: DataFrame, as_csv: bool = False):
         spark = feed.sparkSession
-        folder = Location(spark, scratch_folder(spark, "replay"))
-        self._waiting, self._arrived = folder / "waiting", folder / "arrived"
+        self._copy = ScratchFolder(spark, "replay")
+        self._waiting, self._arrived = self._copy / "waiting", self._copy / "arrived"
         self._arrived.make_folder()
         by_delivery = feed.withColumn("delivery", F.col("delivery_no"))
         if as_csv:
@@ -33,6 +35,9 @@ class Replay:
             by_delivery.write.partitionBy("delivery").parquet(self._waiting.path)
             self.stream = stream_parquet(spark, self._arrived.path, feed.schema, files_per_batch=None)
 
+    def __exit__(self, *failure) -> None:
+        self._copy.remove()
+
     def waiting(self) -> list[int]:
         """The numbers of the deliveries that have yet to arrive."""
         names = self._waiting.names()
@@ -57,6 +62,7 @@ class Replay:
         return job.result()
 
 
-def replay(job: StreamJob, feed: DataFrame) -> DataFrame:
+def replay(job: StreamJob, feed: DataFrame, as_csv: bool = False) -> DataFrame:
     """Play a whole stored feed through a job and return its result. Only the job's columns are copied."""
-    return Replay(feed.select(*dict.fromkeys(("delivery_no", *job.columns)))).play(job)
+    with Replay(feed.select(*dict.fromkeys(("delivery_no", *job.columns))), as_csv) as deliveries:
+        return deliveries.play(job)

@@ -55,7 +55,8 @@ def _routes(draw):
     chain = [("XA", "1", f"K{n}", f"k{n // 2}", f"K{n + 1}", "27", None, "0", "738") for n in range(5)]
     bridge = ("XA", "1", "D", "5", "K2", "27", None, "0", "738")
     island = ("XA", "1", "Y", "y", "Z", "z", None, "0", "738")
-    return [*routes, *draw.choices(routes, k=30), *chain, bridge, island, (None,) * 9, ROUTE_COLUMNS]
+    lower_case_marks = [("XA", "1", *key, "D", "5", None, "0", "738") for key in [("\\n", "5"), ("L", "\\n")]]
+    return [*routes, *draw.choices(routes, k=30), *chain, bridge, island, *lower_case_marks, (None,) * 9, ROUTE_COLUMNS]
 
 
 def _line(draw):

@@ -6,11 +6,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from routetally.operators.counts import sum_by
-from routetally.session import STATE_ON_DISK, settings, state_store_defaults
+from routetally.session import settings
 from routetally.sinks import upsert_table
 from routetally.sinks.batch_table import BatchTable
 from routetally.sinks.upsert_table import UpsertTable
-from routetally.storage import Location, materialize, shared_folder
+from routetally.storage import Location, ScratchFolder, materialize, shared_folder
+from routetally.streaming import state
 from tests.support import bag, tuples
 
 LAYOUT = "key long, n long"
@@ -93,6 +94,12 @@ def test_scratch_tables_lie_in_the_shared_folder(spark):
     assert files and all(shared.holds(Location(spark, path)) for path in files)
 
 
+def test_a_scratch_folder_ends_with_its_block(spark):
+    with ScratchFolder(spark, "test") as folder:
+        spark.range(3).write.parquet(f"{folder.path}/rows")
+    assert not folder.exists()
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     named = SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": "hdfs:///scratch"})
@@ -101,13 +108,13 @@ def test_a_cluster_must_name_its_shared_folder():
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
 
 
-def test_a_cluster_keeps_stream_state_on_disk_unless_the_session_has_chosen(spark):
-    cluster = SimpleNamespace(sparkContext=SimpleNamespace(master="yarn"), conf=spark.conf)
+def test_a_cluster_keeps_stream_state_on_disk_unless_the_session_has_chosen(spark, tmp_path, monkeypatch):
     provider = "spark.sql.streaming.stateStore.providerClass"
-    assert state_store_defaults(spark) == {}
-    assert state_store_defaults(cluster) == STATE_ON_DISK
+    assert state.state_defaults(spark, str(tmp_path)) == state.PLAIN_RENAMES
+    monkeypatch.setattr(state, "is_single_machine", lambda spark: False)
+    assert state.state_defaults(spark, str(tmp_path)) == state.STATE_ON_DISK | state.PLAIN_RENAMES
     with settings(spark, {provider: spark.conf.get(provider)}):
-        assert provider not in state_store_defaults(cluster)
+        assert provider not in state.state_defaults(spark, str(tmp_path))
 
 
 def test_settings_are_given_back(spark):

@@ -5,7 +5,7 @@ from pyspark.errors import StreamingQueryException
 
 from routetally.operators.records import times_as_text
 from routetally.plans import streams, streams_sql
-from routetally.session import STATE_ON_DISK, settings
+from routetally.session import settings
 from routetally.sources.tables import read_table
 from routetally.streaming.csv_reports import EarliestWindowsTop
 from routetally.streaming.estimates import ActiveAirports, ApproximateWindowTop
@@ -17,6 +17,7 @@ from routetally.streaming.route_tables import FeedArchive, NewRoutes, RouteListU
 from routetally.streaming.sent_files import SentFileCounts
 from routetally.streaming.sessions import AirportSessions
 from routetally.streaming.sliding import ClosedWindowCounts, ClosedWindowRankings, CurrentWindowCounts, SlidingLog
+from routetally.streaming.state import STATE_ON_DISK
 from tests.support import HEADER, assert_matches_sql, bag, run_sql, tuples
 
 # Each job with the table that it looks things up in, if any, and its expected result.
