@@ -87,7 +87,8 @@ def top_series(feed: DataFrame, n: int = TOP_N) -> DataFrame:
     """
     leaders = top_n(count_by(_timed(feed), AIRPORT, "count_routes"), n, busiest_first()).drop("count_routes")
     leaders = materialize(leaders, "leaders")
-    counts = _minute_counts(join_on(feed, leaders, AIRPORT, "left_semi"))
+    # There are at most n leaders, and theirs are just the records that a shuffle would pile up.
+    counts = _minute_counts(join_on(feed, F.broadcast(leaders), AIRPORT, "left_semi"))
     minutes_per_hour = HOUR // MINUTE
     slots = (
         _timed(feed)

@@ -8,7 +8,8 @@ from routetally.sources.tables import arrival_options
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """``line_id`` and ``raw_line`` of every line. Ids are unique and have gaps."""
-    return spark.read.text(path).select(F.monotonically_increasing_id().alias("line_id"), F.col("value").alias("raw_line"))
+    lines = spark.read.text(path)
+    return lines.select(F.monotonically_increasing_id().alias("line_id"), F.col("value").alias("raw_line"))
 
 
 def read_small_files(spark: SparkSession, folder: str) -> DataFrame:

@@ -107,7 +107,8 @@ def _newest(records: DataFrame) -> DataFrame:
 
 
 def _apply_records(stored: DataFrame, records: DataFrame) -> DataFrame:
-    # The starting list may repeat a key any number of times, while records are one per key.
     listed, recorded = stored.where(F.col("record_id").isNull()), stored.where(F.col("record_id").isNotNull())
-    untouched = measure_spread(listed, ROUTE_KEY).join(listed, records.select(*ROUTE_KEY), ROUTE_KEY, "left_anti")
-    return untouched.unionByName(_newest(recorded.unionByName(records)))
+    # The starting list may repeat a row any number of times. Their positions in the files let the join part them.
+    numbered = listed.withColumn("position", F.monotonically_increasing_id())
+    untouched = measure_spread(listed, ROUTE_KEY).join(numbered, records.select(*ROUTE_KEY), ROUTE_KEY, "left_anti")
+    return untouched.drop("position").unionByName(_newest(recorded.unionByName(records)))

@@ -27,7 +27,7 @@ from routetally.streaming.job import BatchWritingJob, StreamJob
 _COUNT_DDL = f"{AIRPORT_DDL}, {WINDOW_DDL}, count_routes long"
 
 # A batch rewrites the slices in which it changes a count, so a slice should not span many batches.
-_WINDOWS_PER_SLICE = 360
+_WINDOWS_PER_SLICE = 120
 
 
 class SlidingJob(StreamJob):

@@ -9,6 +9,7 @@ from tests.support import HEADER, at
 CODES = [None, "", " ", "\\N", "null", "AAA", "aaa", " AAA", "AAA ", "\tAAA", "AAA\xa0", "A,B", "#C", "ßx"]
 CODES += ["D", "E", "F", "G", "\N{FULLWIDTH LATIN CAPITAL LETTER Q}", "\N{AIRPLANE DEPARTURE}"]
 IDS = [None, "", "\\N", "null", "101", "00101", " 101", "27", "7a", "7A", "AAA"]
+COUNTRIES = {"101": "Ur", "27": "Ur", "7a": "ur", "": None, "null": "", "5": "Oz"}
 AIRLINES = [None, "", "\\N", "XA", "xa", "#X"]
 CODE_SHARES = [None, None, "Y", "y", " Y", "N", ""]
 STOPS = [None, "0", "0", "0", "00", " 0", "1", "-1", "+1", "none", "99999999999", "\N{ARABIC-INDIC DIGIT ONE}"]
@@ -32,7 +33,7 @@ def all_tables(seed=7):
         "route_feed": _feed(draw, routes),
         "airports": [
             (airport_id, "X", draw.choice([None, 'A "B", C']), draw.choice([None, "Ax"]), country)
-            for airport_id, country in [("101", "Ur"), ("27", "Ur"), ("7a", "ur"), ("", None), ("null", ""), ("5", "Oz")]
+            for airport_id, country in COUNTRIES.items()
         ],
         "events": [
             (number // 2, time and time.replace(tzinfo=None), draw.choice(CODES[:7]))
@@ -66,7 +67,8 @@ def _line(draw):
 
 
 def _lines(draw, count):
-    broken = ["", "   ", "\t\x01", ",,,,,,,,", "a;b;c", HEADER, HEADER.replace(",", " , "), "\xa0", "x,1,A\rB,1,C,2,,0,7"]
+    broken = ["", "   ", "\t\x01", ",,,,,,,,", "a;b;c", HEADER, HEADER.replace(",", " , ")]
+    broken += ["\xa0", "x,1,A\rB,1,C,2,,0,7"]
     lines = [_line(draw) for _ in range(count)]
     return draw.sample(lines + lines[:3] + broken, k=count + min(3, count) + len(broken))
 
