@@ -1,10 +1,19 @@
-"""Destinations that an airport does not serve yet but is well placed to."""
+"""Destinations that an airport does not serve yet but is well placed to.
+
+A connection's ``score`` is the routes to the airport of change, times the share of that airport's
+routes that go on to the destination, times the square root of the destination's incoming links. So
+a neighbour of a close neighbour beats one of a hub's thousands, unless it is popular itself.
+
+Connections are not all listed. An airport with ``d`` links can rule out at most ``d + 1`` of a
+neighbour's destinations, so only the neighbour's best ``n + d + 1`` can be among its ``n`` best. The
+result is exactly that of trying all.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from routetally.operators.counts import count_by
-from routetally.operators.joins import materialize_with_spread, measure_spread, with_group_totals
+from routetally.operators.joins import KeySpread, materialize_with_spread, with_group_totals
 from routetally.operators.ranks import largest_first, rank_all, top_n_per_group
 from routetally.options import TOP_N
 from routetally.reports.popularity import between_known_airports
@@ -12,55 +21,59 @@ from routetally.validation import whole_number
 
 # An airport's onward links are looked up in pages of this many, best first.
 _PAGE_SIZE = 16
+_PAGE = ("via", "page")
 
 
 def suggest_routes(routes: DataFrame, n: int = TOP_N) -> DataFrame:
-    """Each airport code's ``n`` best unserved destinations among those it reaches with one change.
-
-    A connection's ``score`` is the routes to the airport of change, times the share of that airport's
-    routes that go on to the destination, times the square root of the destination's incoming links.
-    So a neighbour of a close neighbour beats one of a hub's thousands, unless it is popular itself.
-    A destination is as good as its best connection, which leads through ``via_airport``.
+    """The ``n`` best unserved destinations of each airport code that has an outgoing link.
 
-    Connections are not all listed. An airport with ``d`` links can rule out at most ``d + 1`` of a
-    neighbour's destinations, so only the neighbour's best ``n + d + 1`` can place. The result is
-    exactly that of trying all.
+    A destination is as good as its best connection with one change, which leads through
+    ``via_airport``. Places that are left go to the destinations with the most incoming links, with a
+    ``score`` of 0 and no ``via_airport``.
     """
     whole_number("n", n)
     ends = between_known_airports(routes).select("source_airport", "destination_airport").toDF("src", "dst")
     links = count_by(ends, ["src", "dst"], "routes")
     links = with_group_totals(links, ["src"], F.count("*").alias("links_out"), F.sum("routes").alias("routes_out"))
-    links, spread = materialize_with_spread(links, ["dst"], "links")
-    links_in = count_by(links, ["dst"], "links_in")
-    pages = _onward_pages(spread.join(links, links_in, ["dst"]))
+    links, destinations = materialize_with_spread(links, ["dst"], "links")
 
-    onward_counts = count_by(links, ["src"], "links_onward").withColumnRenamed("src", "dst")
-    needed = F.least(F.col("links_out") + n + 1, "links_onward")
-    requests = spread.join(links, onward_counts, ["dst"]).select(
-        "src", "dst", "routes", F.explode(F.sequence(F.lit(1), F.ceil(needed / _PAGE_SIZE))).alias("page")
-    )
+    wanted, pages = materialize_with_spread(_pages_wanted(links, destinations, n), _PAGE, "pages-wanted")
     connections = (
-        measure_spread(requests, ["dst", "page"])
-        .join(requests, pages, ["dst", "page"])
-        .select("src", F.col("dst").alias("via"), "routes", F.inline("onward"))
+        pages.join(wanted, _onward_pages(links, destinations), _PAGE)
+        .select("src", "via", "routes", F.inline("onward"))
         .select("src", "dst", "via", (F.col("routes") * F.col("appeal")).alias("score"))
+        .where(F.col("src") != F.col("dst"))
     )
-    best = F.min(F.struct((-F.col("score")).alias("rank"), "via", "score"))
-    unserved = (
-        connections.where(F.col("src") != F.col("dst"))
-        .groupBy("src", "dst")
-        .agg(best.alias("best"))
-        .join(links, ["src", "dst"], "left_anti")
-        .select("src", "dst", "best.via", "best.score")
-        .toDF("source_airport", "destination_airport", "via_airport", "score")
+    best = top_n_per_group(connections, 1, ["src", "dst"], largest_first("score", ["via"])).drop("place")
+    unserved = best.join(links, ["src", "dst"], "left_anti")
+    return top_n_per_group(unserved, n, ["src"], largest_first("score", ["dst"])).select(
+        F.col("src").alias("source_airport"),
+        "place",
+        F.col("dst").alias("destination_airport"),
+        F.col("via").alias("via_airport"),
+        F.greatest("score", F.lit(0.0)).alias("score"),
     )
-    ranked = top_n_per_group(unserved, n, ["source_airport"], largest_first("score", ["destination_airport"]))
-    return ranked.select("source_airport", "place", "destination_airport", "via_airport", "score")
 
 
-def _onward_pages(links: DataFrame) -> DataFrame:
-    """Each airport's destinations by ``appeal``, in pages; the airport is in ``dst``, where links arrive."""
-    appeal = F.col("routes") / F.col("routes_out") * F.sqrt("links_in")
-    ranked = rank_all(links.select("src", "dst", appeal.alias("appeal")), largest_first("appeal", ["dst"]), ["src"])
-    pages = ranked.groupBy("src", F.ceil(F.col("place") / _PAGE_SIZE).alias("page"))
-    return pages.agg(F.collect_list(F.struct("dst", "appeal")).alias("onward")).withColumnRenamed("src", "dst")
+def _onward_pages(links: DataFrame, destinations: KeySpread) -> DataFrame:
+    """The destinations beyond each ``via`` by ``appeal``, in pages. Beyond a null ``via`` lie all of them."""
+    links_in = count_by(links, ["dst"], "links_in")
+    appeal = (F.col("routes") / F.col("routes_out") * F.sqrt("links_in")).alias("appeal")
+    onward = destinations.join(links, links_in, ["dst"]).select(F.col("src").alias("via"), "dst", appeal)
+    # This appeal rises with popularity but stays below that of any connection.
+    anywhere = links_in.select("dst", (-1 / F.col("links_in")).alias("appeal"))
+    ranked = rank_all(onward.unionByName(anywhere, allowMissingColumns=True), largest_first("appeal", ["dst"]), ["via"])
+    pages = ranked.groupBy("via", F.ceil(F.col("place") / _PAGE_SIZE).alias("page"))
+    return pages.agg(F.collect_list(F.struct("dst", "appeal")).alias("onward"))
+
+
+def _pages_wanted(links: DataFrame, destinations: KeySpread, n: int) -> DataFrame:
+    """The pages that each ``src`` must look at, with its ``routes`` to their ``via``."""
+    enough = F.col("links_out") + n + 1
+    links_onward = count_by(links, ["src"], "links_onward").withColumnRenamed("src", "dst")
+    neighbours = destinations.join(links, links_onward, ["dst"]).select(
+        "src", F.col("dst").alias("via"), "routes", F.least(enough, "links_onward").alias("depth")
+    )
+    anywhere = count_by(links, ["src"], "links_out").select("src", F.lit(1).alias("routes"), enough.alias("depth"))
+    page = F.explode(F.sequence(F.lit(1), F.ceil(F.col("depth") / _PAGE_SIZE))).alias("page")
+    return neighbours.unionByName(anywhere, allowMissingColumns=True).select("src", "via", "routes", page)

@@ -57,8 +57,9 @@ def routes_by_header(files: DataFrame, accepted: Sequence[str] = (STANDARD, MAPP
 
 def refused_files(files: DataFrame, accepted: Sequence[str] = (STANDARD, MAPPABLE)) -> DataFrame:
     """The ``.csv`` files that are not accepted, with their status."""
-    statuses = _inspect(files).select("file_id", "file_name", "status")
-    return statuses.where(~F.col("status").isin(IGNORED, *accepted))
+    # A filter would be pushed below the parsing, and then split the file again for each use of its header.
+    status_if_refused = F.when(~F.col("status").isin(IGNORED, *accepted), F.array("status"))
+    return _inspect(files).select("file_id", "file_name", F.explode(status_if_refused).alias("status"))
 
 
 def _inspect(files: DataFrame) -> DataFrame:

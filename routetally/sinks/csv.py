@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from routetally.sources.csv import DIALECT
-from routetally.storage import cached
+from routetally.storage import cached, compute_and_discard
 from routetally.validation import OptionError, whole_number
 
 SAVE_MODES = ("overwrite", "append", "ignore", "error")
@@ -37,5 +37,5 @@ def write_ranking(ranking: DataFrame, folder: str) -> None:
     """Replace a top-N report: one file, whose order of lines stands for the column ``place``."""
     with cached(ranking):
         # Spark clears the folder before it writes, so the old report would be lost if the ranking failed.
-        ranking.count()
+        compute_and_discard(ranking)
         write_csv(ranking.coalesce(1).sortWithinPartitions("place").drop("place"), folder)

@@ -29,8 +29,7 @@ class Location:
     def is_file(self) -> bool:
         return self._fs.isFile(self._path)
 
-    def is_mounted(self) -> bool:
-        """Whether this lies on a disk or share that the operating system has mounted, unlike HDFS or a bucket."""
+    def is_local(self) -> bool:
         return self._fs.getUri().getScheme() == "file"
 
     def names(self) -> list[str]:

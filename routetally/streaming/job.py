@@ -43,6 +43,9 @@ class StreamJob(ABC):
         """The stream of a folder's files, oldest first; ``None`` puts all new files into one batch."""
         return stream_csv(self.spark, folder, self.source_schema, files_per_batch, **csv_options)
 
+    def prepare(self) -> None:
+        """Do what must be done at every start, before the first batch."""
+
     def transform(self, records: DataFrame) -> DataFrame:
         """The part of the work that Spark runs incrementally."""
         return records
@@ -77,6 +80,7 @@ class StreamJob(ABC):
         records = self.read(source) if isinstance(source, str) else source
         writer = self.transform(records.select(*self.columns)).writeStream
         writer = writer.outputMode(self.output_mode).trigger(**trigger).option("checkpointLocation", self.checkpoint)
+        self.prepare()
         # A query keeps the settings with which it was started.
         query_settings = {
             **state_defaults(records.sparkSession, self.checkpoint),

@@ -57,9 +57,11 @@ class RouteListUpdates(BatchWritingJob):
         layout = f"{ROUTE_DDL}, record_id long, event_ts timestamp"
         self.routes = UpsertTable(spark, f"{target}/routes", layout, F.pmod(F.xxhash64("airline"), _AIRLINE_SLICES))
         self.quarantine = BatchTable(spark, f"{target}/quarantine", FEED_DDL)
+        self._starting_list = select_record(routes, ROUTE)
+
+    def prepare(self) -> None:
         if not self.routes.exists():
-            no_record = {"record_id": F.lit(None), "event_ts": F.lit(None)}
-            self.routes.replace(select_record(routes, ROUTE).withColumns(no_record))
+            self.routes.replace(self._starting_list.withColumns({"record_id": F.lit(None), "event_ts": F.lit(None)}))
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         incomplete = F.greatest(*(F.isnull(name) for name in ("event_ts", *ROUTE_KEY)))
@@ -85,9 +87,10 @@ class NewRoutes(BatchWritingJob):
         layout = "airline string, source_airport string, destination_airport string, delivery_no int, record_id long"
         self.new_routes = BatchTable(spark, f"{target}/new_routes", layout)
 
+    def prepare(self) -> None:
+        self._known.persist()
+
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        if not self._known.is_cached:
-            self._known.persist()
         key = list(ROUTE_KEY)
         arrivals = top_n_per_group(batch.dropna(subset=key), 1, key, [F.asc("delivery_no"), F.asc("record_id")])
         unlisted = arrivals.join(self._known, key, "left_anti")

@@ -13,15 +13,21 @@ STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
-# On a mounted file system, Spark's usual way to rename starts several processes for every checkpoint file.
+# On a local disk, Spark's usual way to rename starts several processes for every checkpoint file. The plain
+# way keeps a file that an earlier attempt wrote, which a checksum file of a later attempt would not match.
+# So Spark's checksum files go too; the local file system writes and checks its own.
 PLAIN_RENAMES = {
-    "spark.sql.streaming.checkpointFileManagerClass": f"{_STREAMING}.checkpointing.FileSystemBasedCheckpointFileManager"
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        f"{_STREAMING}.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
 }
 
 
 def state_defaults(spark: SparkSession, checkpoint: str) -> dict[str, str]:
-    """The settings that suit a stream with this checkpoint folder and that the session has left open."""
-    suited = {} if is_single_machine(spark) else STATE_ON_DISK
-    if Location(spark, checkpoint).is_mounted():
-        suited = suited | PLAIN_RENAMES
-    return {key: value for key, value in suited.items() if spark.conf.get(key, None) is None}
+    """The settings that suit a stream with this checkpoint folder; none if the session contradicts any."""
+    if not is_single_machine(spark):
+        suited = STATE_ON_DISK
+    else:
+        suited = PLAIN_RENAMES if Location(spark, checkpoint).is_local() else {}
+    return suited if all(spark.conf.get(key, value) == value for key, value in suited.items()) else {}

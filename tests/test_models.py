@@ -128,6 +128,8 @@ def suggestions_by_hand(routes, n):
         best = {}
         for score, dst, via in connections:
             best.setdefault(dst, (via, -score))
+        for dst in sorted(arrivals.keys() - {src, *served}, key=lambda dst: (-arrivals[dst], dst)):
+            best.setdefault(dst, (None, 0.0))
         yield from ((src, place, dst, *best[dst]) for place, dst in enumerate(list(best)[:n], start=1))
 
 
@@ -137,7 +139,7 @@ def test_suggestions_equal_trying_every_connection(spark):
     # The twin serves all but a few of the hub's destinations, so it must look far down the hub's list.
     pairs = [("hub", code) for code in codes + codes[:80]] + [("twin", code) for code in ["hub", *codes[:85]]]
     pairs += [(code, "hub") for code in codes[::3]] + [(draw.choice(codes), draw.choice(codes)) for _ in range(200)]
-    routes = [route(*pair) for pair in pairs]
+    routes = [route(*pair) for pair in [*pairs, ("island", "rock")]]
     assert bag(suggest_routes(routes_of(spark, routes), 5)) == bag(list(suggestions_by_hand(routes, 5)))
 
 

@@ -110,11 +110,16 @@ def test_a_cluster_must_name_its_shared_folder():
 
 def test_a_cluster_keeps_stream_state_on_disk_unless_the_session_has_chosen(spark, tmp_path, monkeypatch):
     provider = "spark.sql.streaming.stateStore.providerClass"
-    assert state.state_defaults(spark, str(tmp_path)) == state.PLAIN_RENAMES
     monkeypatch.setattr(state, "is_single_machine", lambda spark: False)
-    assert state.state_defaults(spark, str(tmp_path)) == state.STATE_ON_DISK | state.PLAIN_RENAMES
+    assert state.state_defaults(spark, str(tmp_path)) == state.STATE_ON_DISK
     with settings(spark, {provider: spark.conf.get(provider)}):
-        assert provider not in state.state_defaults(spark, str(tmp_path))
+        assert state.state_defaults(spark, str(tmp_path)) == {}
+
+
+def test_plain_renames_never_go_with_checksum_files(spark, tmp_path):
+    assert state.state_defaults(spark, str(tmp_path)) == state.PLAIN_RENAMES
+    with settings(spark, {"spark.sql.streaming.checkpoint.fileChecksum.enabled": True}):
+        assert state.state_defaults(spark, str(tmp_path)) == {}
 
 
 def test_settings_are_given_back(spark):

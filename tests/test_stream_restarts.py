@@ -1,5 +1,7 @@
 """Every stream job, fed in several batches and broken off half way, ends with the result of a single run."""
 
+import shutil
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -98,6 +100,18 @@ def test_state_on_disk_survives_a_restart(spark, odd_tables, feed, tmp_path, job
     assert_matches_sql(times_as_text(result), odd_tables, sql)
 
 
+def test_a_damaged_state_file_stops_the_job(spark, feed, tmp_path):
+    feed.play(EarliestWindowsTop(spark, str(tmp_path / "first")), feed.waiting()[:2])
+    shutil.copytree(tmp_path / "first", tmp_path / "copy")
+    # The flipped bit is made up for the test.
+    state_file = max((tmp_path / "copy").rglob("*.delta"), key=lambda path: path.stat().st_size)
+    content = bytearray(state_file.read_bytes())
+    content[len(content) // 2] ^= 1
+    state_file.write_bytes(content)
+    with pytest.raises(StreamingQueryException, match="ChecksumException"):
+        feed.play(EarliestWindowsTop(spark, str(tmp_path / "copy")))
+
+
 def test_closed_counts_survive_a_restart(spark, odd_tables, feed, tmp_path):
     early = bag(feed.play(ClosedWindowCounts(spark, str(tmp_path)), feed.waiting()[:2]))
     result = feed.play(ClosedWindowCounts(spark, str(tmp_path)))
