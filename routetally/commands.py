@@ -14,13 +14,14 @@ from routetally.schemas import FEED, ROUTE
 from routetally.sources.csv import read_csv
 from routetally.sources.tables import stream_parquet
 from routetally.sources.text import read_lines, read_small_files
-from routetally.storage import require_apart
+from routetally.storage import Location, require_apart
 from routetally.streaming import csv_reports, estimates, monitoring, route_tables, sliding
 from routetally.streaming.job import StreamJob
 from routetally.streaming.rankings import CountryRankings
 from routetally.streaming.resends import CountsWithoutResends
 from routetally.streaming.sent_files import SentFileCounts
 from routetally.streaming.sessions import AirportSessions
+from routetally.validation import OptionError
 
 _WINDOWING = ("window", "slide", "delay")
 
@@ -57,6 +58,8 @@ def _stream_job(job_class: type[StreamJob], *options: str) -> Command:
     """A job that follows its source folder until it is stopped or, with ``drain``, has read it."""
 
     def run(spark, source, target, interval, files_per_batch, drain, parquet=False, **values):
+        if Location(spark, source).holds(Location(spark, target)):
+            raise OptionError(f"the source {source} holds the target {target}, so the job would read its own output")
         csv_options = {"camel_case": True} if values.pop("camel_case", False) else {}
         job = job_class(spark, target, **_job_arguments(spark, values))
         if parquet:

@@ -17,14 +17,16 @@ _KEY = (*AIRPORT, *WINDOW)
 def repair_counts(job: CurrentWindowCounts, feed: DataFrame) -> DataFrame:
     """Raise the counts that a stopped job has stored to a full recount of ``feed``.
 
-    ``feed`` must hold the deliveries that the job has read. Returns the corrections, with
-    ``streamed_count`` and ``full_count``; a second repair finds none.
+    ``feed`` must hold the deliveries that the job has read, or nothing is changed. Returns the
+    corrections, with ``streamed_count`` and ``full_count``; a second repair finds none.
     """
-    windows = job.options.windows
-    corrections = materialize(_shortfalls(_side_by_side(job.counts.read(), feed, windows)), "corrections")
-    job.counts.upsert(corrections.drop("streamed_count").withColumnRenamed("full_count", "count_routes"), _KEY)
-    if not _sides_agree(_side_by_side(job.counts.read(), feed, windows)):
+    job.claim_target()
+    corrections = materialize(_differences(_side_by_side(job.counts.read(), feed, job.windows)), "corrections")
+    if not corrections.where(F.col("streamed_count") > F.col("full_count")).isEmpty():
         raise ReconciliationError(f"{job.counts.path} counts records that the feed does not hold")
+    job.counts.upsert(corrections.drop("streamed_count").withColumnRenamed("full_count", "count_routes"), _KEY)
+    if not _sides_agree(_side_by_side(job.counts.read(), feed, job.windows)):
+        raise ReconciliationError(f"{job.counts.path} still differs from the recount after its repair")
     return corrections.select(*_KEY, "streamed_count", "full_count")
 
 
@@ -35,10 +37,10 @@ def _side_by_side(stored: DataFrame, feed: DataFrame, windows: Windows) -> DataF
     return both.fillna(0, ["streamed_count", "full_count", "count_updates"])
 
 
-def _shortfalls(sides: DataFrame) -> DataFrame:
+def _differences(sides: DataFrame) -> DataFrame:
     sums = (F.sum(name).alias(name) for name in ("streamed_count", "full_count", "count_updates"))
     compared = sides.groupBy(*_KEY).agg(*sums, F.max("last_delivery_no").alias("last_delivery_no"))
-    return compared.where(F.col("streamed_count") < F.col("full_count"))
+    return compared.where(F.col("streamed_count") != F.col("full_count"))
 
 
 def _sides_agree(sides: DataFrame) -> bool:

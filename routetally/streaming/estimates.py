@@ -66,6 +66,7 @@ class ActiveAirports(BatchWritingJob):
     columns = ("event_ts", *AIRPORT)
     output_mode = "update"
     query_settings = _MANY_SKETCHES
+    fixed = ("windows",)
 
     def __init__(self, spark: SparkSession, target: str, windows: Windows = SLIDING, delay_seconds: int | None = None):
         super().__init__(spark, target)

@@ -1,5 +1,6 @@
 """What all stream jobs share: how they start, where they keep their progress, and how they end."""
 
+import json
 import logging
 import time
 from abc import ABC, abstractmethod
@@ -13,17 +14,21 @@ from routetally.options import INTERVAL_SECONDS
 from routetally.schemas import FEED
 from routetally.session import settings
 from routetally.sources.csv import stream_csv
+from routetally.storage import Location, OwnFile
 from routetally.streaming.state import state_defaults
-from routetally.validation import whole_number
+from routetally.validation import OptionError, whole_number
 
 _LOG = logging.getLogger(__name__)
 
+_JOB_NOTE = "_job.json"
+
 
 class StreamJob(ABC):
     """A streaming query together with the tables it keeps.
 
     All output lies below ``target``, beside the checkpoint, so the two cannot get out of step. A job
-    started again on the same target goes on where it stopped.
+    started again on the same target goes on where it stopped, provided that it is the same job and that
+    the attributes named in ``fixed``, which shape its state and tables, have the same values.
 
     A source is the path of a folder of headered CSV files laid out as ``source_schema``, read one
     file per batch, or any streaming DataFrame with the job's ``columns``.
@@ -33,6 +38,7 @@ class StreamJob(ABC):
     columns: tuple[str, ...] = tuple(FEED.names)
     output_mode = "append"
     query_settings: Mapping[str, str | int | bool] = {}
+    fixed: tuple[str, ...] = ()
 
     def __init__(self, spark: SparkSession, target: str):
         self.spark = spark
@@ -43,6 +49,15 @@ class StreamJob(ABC):
         """The stream of a folder's files, oldest first; ``None`` puts all new files into one batch."""
         return stream_csv(self.spark, folder, self.source_schema, files_per_batch, **csv_options)
 
+    def claim_target(self) -> None:
+        """Note in the target which job fills it, or refuse a target that was filled in another way."""
+        this_job = json.dumps({"job": type(self).__name__, **{name: str(getattr(self, name)) for name in self.fixed}})
+        folder = Location(self.spark, self.target)
+        if not (folder / _JOB_NOTE).exists():
+            OwnFile(folder, _JOB_NOTE, this_job)
+        elif (first_job := (folder / _JOB_NOTE).read_text()) != this_job:
+            raise OptionError(f"{self.target} was filled by {first_job} and cannot be continued by {this_job}")
+
     def prepare(self) -> None:
         """Do what must be done at every start, before the first batch."""
 
@@ -80,6 +95,7 @@ class StreamJob(ABC):
         records = self.read(source) if isinstance(source, str) else source
         writer = self.transform(records.select(*self.columns)).writeStream
         writer = writer.outputMode(self.output_mode).trigger(**trigger).option("checkpointLocation", self.checkpoint)
+        self.claim_target()
         self.prepare()
         # A query keeps the settings with which it was started.
         query_settings = {

@@ -37,6 +37,7 @@ class WindowRankings(BatchWritingJob):
     """
 
     output_mode = "update"
+    fixed = ("windows", "top_n", "columns")
 
     def __init__(
         self,

@@ -22,6 +22,7 @@ class CountsWithoutResends(BatchWritingJob):
 
     columns = ("event_ts", *ROUTE_COLUMNS)
     output_mode = "update"
+    fixed = ("windows",)
 
     def __init__(
         self, spark: SparkSession, target: str, windows: Windows = TWO_HOURS, delay_seconds: int = 10 * MINUTE

@@ -20,6 +20,7 @@ class AirportSessions(BatchWritingJob):
     """
 
     columns = ("event_ts", *AIRPORT)
+    fixed = ("gap_seconds",)
 
     def __init__(self, spark: SparkSession, target: str, gap_seconds: int = MINUTE):
         super().__init__(spark, target)

@@ -38,15 +38,16 @@ class SlidingJob(StreamJob):
 
     columns = ("event_ts", *AIRPORT)
     labels: tuple[str, ...] = ()
+    fixed = ("windows",)
 
     def __init__(self, spark: SparkSession, target: str, options: SlidingOptions = SlidingOptions()):
         super().__init__(spark, target)
         self.options = options
+        self.windows = options.windows
 
     def transform(self, records: DataFrame) -> DataFrame:
         measures = [F.count("*").alias("count_routes"), *(F.max(name).alias(name) for name in self.labels)]
-        windows, delay = self.options.windows, self.options.delay_seconds
-        return windowed_aggregate(records, AIRPORT, "event_ts", windows, measures, delay)
+        return windowed_aggregate(records, AIRPORT, "event_ts", self.windows, measures, self.options.delay_seconds)
 
 
 class SlidingLog(SlidingJob, BatchWritingJob):
@@ -134,7 +135,7 @@ class CurrentWindowCounts(SlidingJob, BatchWritingJob):
     @cached_property
     def counts(self) -> UpsertTable:
         layout = f"{_COUNT_DDL}, count_updates int, last_delivery_no int"
-        slice_no = period_no(F.col("window_start"), _WINDOWS_PER_SLICE * self.options.slide_seconds)
+        slice_no = period_no(F.col("window_start"), _WINDOWS_PER_SLICE * self.windows.slide)
         return UpsertTable(self.spark, f"{self.target}/counts", layout, slice_no)
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:

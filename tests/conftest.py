@@ -20,6 +20,8 @@ def spark():
         .config("spark.sql.shuffle.partitions", "3")
         # A zone with an odd offset and summer time shows up anything that is not worked out in UTC.
         .config("spark.sql.session.timeZone", "America/St_Johns")
+        # Any join that would pair all rows fails.
+        .config("spark.sql.crossJoin.enabled", "false")
         # The remaining settings only cut the fixed cost of many tiny queries.
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.sql.codegen.cache.maxEntries", "2000")

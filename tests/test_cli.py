@@ -91,3 +91,9 @@ def test_bad_options_end_with_a_usage_error(inputs, tmp_path, options):
         run(f"sliding-log {{feed}} --drain {options}", inputs, tmp_path / "out")
     assert stop.value.code == 2
     assert not (tmp_path / "out").exists()
+
+
+def test_a_stream_never_follows_its_own_output(inputs):
+    with pytest.raises(SystemExit):
+        run("all-time-top {feed} --drain", inputs, inputs["feed"] / "out")
+    assert not (inputs["feed"] / "out").exists()

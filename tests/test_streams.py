@@ -4,6 +4,7 @@ import time
 from datetime import UTC, datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from routetally.jobs.backfill import repair_counts
 from routetally.options import SlidingOptions
@@ -213,3 +214,28 @@ def test_repair_restores_the_full_counts_once(spark, tmp_path):
     assert bag(job.result()) == repaired
     with pytest.raises(ReconciliationError):
         repair_counts(job, feed.where("delivery_no = 2"))
+    with pytest.raises(ReconciliationError, match="does not hold"):
+        repair_counts(job, feed_of(spark, [(1, "C")]))
+    assert bag(job.result()) == repaired
+
+
+def test_a_repair_that_misplaces_a_count_is_noticed(spark, tmp_path, monkeypatch):
+    feed, job = feed_of(spark, [(1, None)]), CurrentWindowCounts(spark, str(tmp_path))
+    swapped = {"source_airport": F.col("source_airport_id"), "source_airport_id": F.col("source_airport")}
+    upsert = job.counts.upsert
+    monkeypatch.setattr(job.counts, "upsert", lambda rows, keys: upsert(rows.withColumns(swapped), keys))
+    with pytest.raises(ReconciliationError, match="still differs"):
+        repair_counts(job, feed)
+
+
+def test_a_target_is_continued_only_by_the_same_job_with_the_same_windows(spark, tmp_path):
+    records, target = feed_of(spark, [(1, "A")]), str(tmp_path)
+    feed = Replay(records)
+    counts = bag(feed.play(CurrentWindowCounts(spark, target)))
+    assert bag(feed.play(CurrentWindowCounts(spark, target, SlidingOptions(delay_seconds=60)))) == counts
+    other_windows = CurrentWindowCounts(spark, target, SlidingOptions(window_seconds=20))
+    for job in (other_windows, SlidingLog(spark, target)):
+        with pytest.raises(ValueError, match="cannot be continued"):
+            feed.play(job)
+    with pytest.raises(ValueError, match="cannot be continued"):
+        repair_counts(other_windows, records)
