@@ -4,7 +4,7 @@ import argparse
 import logging
 from collections.abc import Sequence
 
-from routetally.commands import COMMANDS
+from routetally.commands import COMMANDS, query_list
 from routetally.functions.times import MINUTE
 from routetally.jobs.ingest import FILE_COUNT
 from routetally.options import DELAY_SECONDS, INTERVAL_SECONDS, SLIDING, TOP_N
@@ -16,6 +16,10 @@ from routetally.validation import OptionError
 _LOG = logging.getLogger(__name__)
 
 
+class _HelpFormatter(argparse.ArgumentDefaultsHelpFormatter, argparse.RawDescriptionHelpFormatter):
+    """Shows the options' defaults and keeps the lines of descriptions."""
+
+
 def _limit(text: str) -> int | None:
     """A whole number, where 0 stands for no limit."""
     return int(text) or None
@@ -37,7 +41,7 @@ _OPTIONS = {
     "camel-case": dict(action="store_true", help="the source's headers are spelled like sourceAirportId"),
     "routes": dict(required=True, help="folder of route CSV files"),
     "airports": dict(required=True, help="Parquet table of airports"),
-    "name": dict(required=True, choices=sorted(named_queries()), metavar="NAME", help="one of: %(choices)s"),
+    "name": dict(required=True, choices=sorted(named_queries()), metavar="NAME", help="one of the queries below"),
 }
 
 
@@ -63,10 +67,11 @@ def build_parser() -> argparse.ArgumentParser:
     for name, command in COMMANDS.items():
         job = jobs.add_parser(
             name,
-            help=command.summary,
-            description=command.summary,
+            help=command.description.splitlines()[0],
+            description=command.description,
+            epilog=query_list() if "name" in command.options else None,
             allow_abbrev=False,
-            formatter_class=argparse.ArgumentDefaultsHelpFormatter,
+            formatter_class=_HelpFormatter,
         )
         job.add_argument("source", help="path or URI of the input")
         job.add_argument("target", help="path or URI of the output folder")

@@ -1,6 +1,7 @@
 """The jobs that the command line offers, each as a function of a session, two paths and its options."""
 
 import inspect
+import re
 from collections.abc import Callable
 from dataclasses import dataclass, fields
 
@@ -30,18 +31,24 @@ _WINDOWING = ("window", "slide", "delay")
 class Command:
     """``run(spark, source, target, **values)`` takes one keyword for each of the ``options``."""
 
-    summary: str
+    description: str
     options: tuple[str, ...]
     run: Callable[..., object]
 
 
-def _summary(job: object) -> str:
-    return inspect.getdoc(job).splitlines()[0].replace("``", "")
+def query_list() -> str:
+    """The names of the ready-made queries, each with what it returns."""
+    return "\n".join(f"{name}\n    {_described(query)}" for name, query in sorted(named_queries().items()))
+
+
+def _described(job: object) -> str:
+    """A job's docstring as plain text."""
+    return re.sub(r":\w+:|`", "", inspect.getdoc(job))
 
 
 def _path_job(job: Callable, *options: str) -> Command:
     """A job that reads its source itself."""
-    return Command(_summary(job), options, job)
+    return Command(_described(job), options, job)
 
 
 def _table_job(job: Callable, read: Callable[[SparkSession, str], DataFrame], *options: str) -> Command:
@@ -51,7 +58,7 @@ def _table_job(job: Callable, read: Callable[[SparkSession, str], DataFrame], *o
         require_apart(spark, source, target)
         job(read(spark, source), target, **values)
 
-    return Command(_summary(job), options, run)
+    return Command(_described(job), options, run)
 
 
 def _stream_job(job_class: type[StreamJob], *options: str) -> Command:
@@ -71,7 +78,7 @@ def _stream_job(job_class: type[StreamJob], *options: str) -> Command:
         else:
             job.start(files, interval).awaitTermination()
 
-    return Command(_summary(job_class), (*options, "interval", "files-per-batch", "drain"), run)
+    return Command(_described(job_class), (*options, "interval", "files-per-batch", "drain"), run)
 
 
 def _job_arguments(spark: SparkSession, values: dict) -> dict:

@@ -3,6 +3,7 @@
 import pytest
 
 from routetally.cli import main
+from routetally.plans import named_queries
 from routetally.sinks.csv import write_csv
 from tests.support import csv_lines, feed_of
 
@@ -97,3 +98,10 @@ def test_a_stream_never_follows_its_own_output(inputs):
     with pytest.raises(SystemExit):
         run("all-time-top {feed} --drain", inputs, inputs["feed"] / "out")
     assert not (inputs["feed"] / "out").exists()
+
+
+def test_help_says_what_each_query_returns(capsys):
+    with pytest.raises(SystemExit):
+        main(["query", "--help"])
+    shown = capsys.readouterr().out
+    assert all(name in shown and query.__doc__ in shown for name, query in named_queries().items())
