@@ -20,6 +20,7 @@ from routetally.streaming import csv_reports, estimates, monitoring, route_table
 from routetally.streaming.job import StreamJob
 from routetally.streaming.rankings import CountryRankings
 from routetally.streaming.resends import CountsWithoutResends
+from routetally.streaming.route_updates import RouteListUpdates
 from routetally.streaming.sent_files import SentFileCounts
 from routetally.streaming.sessions import AirportSessions
 from routetally.validation import OptionError
@@ -143,7 +144,7 @@ COMMANDS = {
     "counts-without-resends": _stream_job(CountsWithoutResends, "parquet"),
     "sessions": _stream_job(AirportSessions, "gap", "parquet"),
     "archive": _stream_job(route_tables.FeedArchive, "parquet"),
-    "update-routes": _stream_job(route_tables.RouteListUpdates, "routes", "parquet"),
+    "update-routes": _stream_job(RouteListUpdates, "routes", "parquet"),
     "new-routes": _stream_job(route_tables.NewRoutes, "routes", "parquet"),
     "sent-file-counts": _stream_job(SentFileCounts),
     "query": _path_job(_store_query, "name"),

@@ -38,9 +38,10 @@ def suggest_routes(routes: DataFrame, n: int = TOP_N) -> DataFrame:
     links, destinations = materialize_with_spread(links, ["dst"], "links")
 
     wanted, pages = materialize_with_spread(_pages_wanted(links, destinations, n), _PAGE, "pages-wanted")
+    rest_of_depth = F.least(F.col("depth") - (F.col("page") - 1) * _PAGE_SIZE, F.lit(_PAGE_SIZE)).cast("int")
     connections = (
         pages.join(wanted, _onward_pages(links, destinations), _PAGE)
-        .select("src", "via", "routes", F.inline("onward"))
+        .select("src", "via", "routes", F.inline(F.slice("onward", 1, rest_of_depth)))
         .select("src", "dst", "via", (F.col("routes") * F.col("appeal")).alias("score"))
         .where(F.col("src") != F.col("dst"))
     )
@@ -68,7 +69,7 @@ def _onward_pages(links: DataFrame, destinations: KeySpread) -> DataFrame:
 
 
 def _pages_wanted(links: DataFrame, destinations: KeySpread, n: int) -> DataFrame:
-    """The pages that each ``src`` must look at, with its ``routes`` to their ``via``."""
+    """The pages that each ``src`` must look at to see a ``via``'s best ``depth``, and its ``routes`` there."""
     enough = F.col("links_out") + n + 1
     links_onward = count_by(links, ["src"], "links_onward").withColumnRenamed("src", "dst")
     neighbours = destinations.join(links, links_onward, ["dst"]).select(
@@ -76,4 +77,4 @@ def _pages_wanted(links: DataFrame, destinations: KeySpread, n: int) -> DataFram
     )
     anywhere = count_by(links, ["src"], "links_out").select("src", F.lit(1).alias("routes"), enough.alias("depth"))
     page = F.explode(F.sequence(F.lit(1), F.ceil(F.col("depth") / _PAGE_SIZE))).alias("page")
-    return neighbours.unionByName(anywhere, allowMissingColumns=True).select("src", "via", "routes", page)
+    return neighbours.unionByName(anywhere, allowMissingColumns=True).select("*", page)

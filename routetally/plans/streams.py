@@ -26,7 +26,8 @@ from routetally.streaming.monitoring import DeliveryReport, LateRows
 from routetally.streaming.rankings import CountryRankings, LiveLeaderboard, WindowRankings
 from routetally.streaming.replay import Replay, replay
 from routetally.streaming.resends import CountsWithoutResends
-from routetally.streaming.route_tables import FeedArchive, NewRoutes, RouteListUpdates
+from routetally.streaming.route_tables import FeedArchive, NewRoutes
+from routetally.streaming.route_updates import RouteListUpdates
 from routetally.streaming.sent_files import SentFileCounts
 from routetally.streaming.sessions import AirportSessions
 from routetally.streaming.sliding import (

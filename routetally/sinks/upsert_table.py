@@ -13,9 +13,6 @@ from routetally.operators.joins import join_on
 from routetally.sources.tables import no_rows
 from routetally.storage import Location, OwnFile, OwnFolder, OwnLocation, cached, compute_and_discard
 
-# Superseded files stay for this many versions, so that a query that is reading them can finish.
-_VERSIONS_KEPT = 10
-
 
 @dataclass(frozen=True)
 class _Version:
@@ -29,23 +26,33 @@ class _Version:
 class UpsertTable:
     """A table cut into slices, of which a change rewrites only those it touches.
 
-    ``slice_by`` gives a row's slice as a whole number, such as its hour. New slices are written
-    beside the old ones and take effect together when a small version file appears. Readers thus
-    see complete versions only, and a job that stops half way leaves the table as it was. The table
-    takes one writer at a time. ``schema`` is in DDL form.
+    ``slice_by`` gives a row's slice as a whole number, such as its hour; without it the table is one
+    slice. New slices are written beside the old ones and take effect together when a small version
+    file appears. Readers thus see complete versions only, and a job that stops half way leaves the
+    table as it was. The newest ``versions_kept`` stay, so that queries that are reading them can
+    finish. The table takes one writer at a time. ``schema`` is in DDL form.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, slice_by: Column):
+    def __init__(
+        self, spark: SparkSession, path: str, schema: str, slice_by: Column | None = None, versions_kept: int = 10
+    ):
         self.spark = spark
         self.path = path.rstrip("/")
         self._schema = StructType.fromDDL(schema)
-        self._slice_by = slice_by
+        self._is_sliced = slice_by is not None
+        self._slice_by = slice_by if self._is_sliced else F.lit(0)
         self._versions = Location(spark, f"{path}/_versions")
+        self._versions_kept = versions_kept
         self._last_used: dict[OwnLocation, int] = {}
 
     def exists(self) -> bool:
         return self._current().number > 0
 
+    def size(self) -> int:
+        """The bytes that the newest version takes."""
+        version = self._current()
+        return sum(Location(self.spark, path).size() for path in self._paths(version, version.folders))
+
     def read(self) -> DataFrame:
         """The rows of the newest version."""
         version = self._current()
@@ -60,6 +67,10 @@ class UpsertTable:
         version = self._current()
         self._commit(version, rows, set(version.folders))
 
+    def clear(self) -> None:
+        """Make the table empty. It still knows which batches it has seen."""
+        self.replace(no_rows(self.spark, self._schema))
+
     def upsert(self, rows: DataFrame, keys: Sequence[str], batch_id: int | None = None) -> None:
         """Add ``rows`` in place of the stored rows that have the same ``keys``. The keys must settle the slice."""
 
@@ -85,14 +96,18 @@ class UpsertTable:
         slices name the earliest slice within their reach in ``slices_from``; all from there on take part.
         """
         version = self._current()
+
+        def rewrite(slices: set[str]) -> None:
+            self._commit(version, combine(self._read(version, slices), changes), slices, batch_id)
+
         if batch_id is not None and batch_id <= version.batch_id:
             compute_and_discard(changes)
-        elif not version.folders:
-            self._commit(version, combine(self._read(version, ()), changes), set(), batch_id)
-        else:
+        elif self._is_sliced and version.folders:
             with cached(changes):
                 if touched := self._touched(version, changes, slices_from):
-                    self._commit(version, combine(self._read(version, touched), changes), touched, batch_id)
+                    rewrite(touched)
+        else:
+            rewrite(set(version.folders))
 
     def _touched(self, version: _Version, changes: DataFrame, slices_from: Column | None) -> set[str]:
         if slices_from is None:
@@ -106,8 +121,11 @@ class UpsertTable:
         names = [name for name in self._versions.names() if name.endswith(".json")]
         return _Version(**json.loads((self._versions / max(names)).read_text())) if names else _Version()
 
+    def _paths(self, version: _Version, slices: Iterable[str]) -> list[str]:
+        return [f"{self.path}/{version.folders[name]}/slice={name}" for name in slices if name in version.folders]
+
     def _read(self, version: _Version, slices: Iterable[str]) -> DataFrame:
-        paths = [f"{self.path}/{version.folders[name]}/slice={name}" for name in slices if name in version.folders]
+        paths = self._paths(version, slices)
         return self.spark.read.schema(self._schema).parquet(*paths) if paths else no_rows(self.spark, self._schema)
 
     def _commit(self, old: _Version, rows: DataFrame, replaced: set[str], batch_id: int | None = None) -> None:
@@ -129,7 +147,7 @@ class UpsertTable:
         for made, last_used in list(self._last_used.items()):
             if made.path in in_use:
                 self._last_used[made] = version.number
-            elif version.number - last_used >= _VERSIONS_KEPT:
+            elif version.number - last_used >= self._versions_kept:
                 made.remove()
                 del self._last_used[made]
 

@@ -38,6 +38,10 @@ class Location:
             return []
         return [status.getPath().getName() for status in self._fs.listStatus(self._path)]
 
+    def size(self) -> int:
+        """The bytes in a file, or in all files below a folder."""
+        return self._fs.getContentSummary(self._path).getLength()
+
     def holds(self, other: "Location") -> bool:
         """Whether ``other`` is this location or lies below it."""
         return other._qualified().startswith(self._qualified())
@@ -150,7 +154,7 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
 
 
 def compute_and_discard(rows: DataFrame) -> None:
-    """Run a micro-batch whose rows are stored already. A stream saves its state only when they are computed."""
+    """Compute all rows for what happens on the way: a cache is filled, or a stream's state is saved."""
     rows.write.format("noop").mode("append").save()
 
 

@@ -1,22 +1,16 @@
-"""Stream jobs that store records rather than counts: the archive, the route list and new routes."""
+"""Stream jobs that store records rather than counts: the archive and the list of new routes."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from routetally.functions.times import HOUR, period_no, utc_text
-from routetally.operators.joins import measure_spread
 from routetally.operators.ranks import top_n_per_group
-from routetally.operators.records import latest_per_key, select_record
-from routetally.schemas import FEED_DDL, ROUTE, ROUTE_COLUMNS, ROUTE_DDL, ROUTE_KEY
+from routetally.schemas import FEED_DDL, ROUTE_KEY
 from routetally.sinks.batch_table import BatchTable
-from routetally.sinks.upsert_table import UpsertTable
 from routetally.sources.tables import read_if_written
 from routetally.streaming.job import BatchWritingJob, StreamJob
 
-# The route list is sliced by airline, so a batch from a few airlines rewrites only a part of it.
-_AIRLINE_SLICES = 16
-
 
 class FeedArchive(StreamJob):
     """Stores every record exactly once in the table ``archive``, partitioned by its UTC ``event_hour``."""
@@ -44,34 +38,6 @@ class FeedArchive(StreamJob):
         )
 
 
-class RouteListUpdates(BatchWritingJob):
-    """Keeps the table ``routes`` current: each route's newest record replaces what the list said of it.
-
-    The table starts as a copy of the given ``routes``. The newest record is the one with the greatest
-    ``event_ts``, then ``record_id``, whenever it arrives. Records that lack the time or a part of the
-    route's key go to the table ``quarantine``.
-    """
-
-    def __init__(self, spark: SparkSession, target: str, routes: DataFrame):
-        super().__init__(spark, target)
-        layout = f"{ROUTE_DDL}, record_id long, event_ts timestamp"
-        self.routes = UpsertTable(spark, f"{target}/routes", layout, F.pmod(F.xxhash64("airline"), _AIRLINE_SLICES))
-        self.quarantine = BatchTable(spark, f"{target}/quarantine", FEED_DDL)
-        self._starting_list = select_record(routes, ROUTE)
-
-    def prepare(self) -> None:
-        if not self.routes.exists():
-            self.routes.replace(self._starting_list.withColumns({"record_id": F.lit(None), "event_ts": F.lit(None)}))
-
-    def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        incomplete = F.greatest(*(F.isnull(name) for name in ("event_ts", *ROUTE_KEY)))
-        self.quarantine.append(batch.where(incomplete), batch_id)
-        self.routes.merge(_newest(batch.where(~incomplete).drop("delivery_no")), _apply_records, batch_id)
-
-    def result(self) -> DataFrame:
-        return self.routes.read().select(*ROUTE_COLUMNS, "record_id")
-
-
 class NewRoutes(BatchWritingJob):
     """Adds each route that ``routes`` lacks to the table ``new_routes``, once, when it first arrives.
 
@@ -103,15 +69,3 @@ class NewRoutes(BatchWritingJob):
 
     def result(self) -> DataFrame:
         return self.new_routes.read()
-
-
-def _newest(records: DataFrame) -> DataFrame:
-    return latest_per_key(records, ROUTE_KEY, by=["event_ts", "record_id"])
-
-
-def _apply_records(stored: DataFrame, records: DataFrame) -> DataFrame:
-    listed, recorded = stored.where(F.col("record_id").isNull()), stored.where(F.col("record_id").isNotNull())
-    # The starting list may repeat a row any number of times. Their positions in the files let the join part them.
-    numbered = listed.withColumn("position", F.monotonically_increasing_id())
-    untouched = measure_spread(listed, ROUTE_KEY).join(numbered, records.select(*ROUTE_KEY), ROUTE_KEY, "left_anti")
-    return untouched.drop("position").unionByName(_newest(recorded.unionByName(records)))

@@ -25,7 +25,7 @@ class SentFileCounts(BatchWritingJob):
 
     @cached_property
     def counts(self) -> UpsertTable:
-        return UpsertTable(self.spark, f"{self.target}/counts", f"{AIRPORT_DDL}, count_routes long", F.lit(0))
+        return UpsertTable(self.spark, f"{self.target}/counts", f"{AIRPORT_DDL}, count_routes long")
 
     @cached_property
     def refused(self) -> BatchTable:

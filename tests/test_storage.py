@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from routetally.operators.counts import sum_by
 from routetally.session import settings
-from routetally.sinks import upsert_table
 from routetally.sinks.batch_table import BatchTable
 from routetally.sinks.upsert_table import UpsertTable
 from routetally.storage import Location, ScratchFolder, materialize, shared_folder
@@ -19,7 +18,7 @@ LAYOUT = "key long, n long"
 
 @pytest.fixture
 def open_table(spark, tmp_path):
-    return lambda: UpsertTable(spark, str(tmp_path), LAYOUT, F.floor(F.col("key") / 10))
+    return lambda **options: UpsertTable(spark, str(tmp_path), LAYOUT, F.floor(F.col("key") / 10), **options)
 
 
 def add(table, keys, batch_id=None):
@@ -58,10 +57,9 @@ def test_a_stop_in_mid_merge_leaves_the_last_version(open_table, monkeypatch):
     assert dict(tuples(open_table().read())) == {1: 2, 25: 1}
 
 
-def test_a_writer_removes_only_its_own_superseded_folders(open_table, tmp_path, monkeypatch):
-    monkeypatch.setattr(upsert_table, "_VERSIONS_KEPT", 2)
+def test_a_writer_removes_only_its_own_superseded_folders(open_table, tmp_path):
     add(open_table(), [1])
-    table = open_table()
+    table = open_table(versions_kept=2)
     for keys in ([50], [1], [1], [1]):
         add(table, keys)
     assert sorted(path.name.split("-")[0] for path in tmp_path.glob("v*")) == ["v1", "v2", "v4", "v5"]

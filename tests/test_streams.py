@@ -4,6 +4,7 @@ import time
 from datetime import UTC, datetime
 
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from routetally.jobs.backfill import repair_counts
@@ -17,7 +18,7 @@ from routetally.streaming.monitoring import DeliveryReport, LateRows
 from routetally.streaming.rankings import LiveLeaderboard
 from routetally.streaming.replay import Replay, replay
 from routetally.streaming.resends import CountsWithoutResends
-from routetally.streaming.route_tables import RouteListUpdates
+from routetally.streaming.route_updates import RouteListUpdates
 from routetally.streaming.sessions import AirportSessions
 from routetally.streaming.sliding import ClosedWindowRankings, CurrentWindowCounts, ReadClockLog, SlidingLog
 from routetally.validation import ReconciliationError
@@ -188,13 +189,29 @@ def test_a_late_record_joins_sessions_across_an_hour(spark, tmp_path):
     assert bag(sessions) == bag([("A", "1", at(100), at(100), 1), ("A", "1", at(3590), at(3710), 3)])
 
 
-def test_newest_record_wins_and_incomplete_ones_are_set_aside(spark, tmp_path):
+@pytest.mark.parametrize(("fold_share", "list_versions"), [(0, 3), (100, 1)], ids=["folded", "overlaid"])
+def test_newest_record_wins_and_incomplete_ones_are_set_aside(spark, tmp_path, fold_share, list_versions):
     stored = routes_of(spark, [route("A"), route("A"), route("B"), route("B"), route(None)])
-    job = RouteListUpdates(spark, str(tmp_path), stored)
+    job = RouteListUpdates(spark, str(tmp_path), stored, fold_share)
     routes = replay(job, feed_of(spark, [(5, "A"), (5, "A"), (None, "B")], [(4, "A"), (4, None), (4, "C")]))
     expected = [("A", 1), ("B", None), ("B", None), (None, None), ("C", 5)]
     assert bag(routes.select("source_airport", "record_id")) == bag(expected)
     assert sorted(tuples(job.quarantine.read().select("record_id"))) == [(2,), (4,)]
+    assert len(list(tmp_path.glob("routes/v*"))) == list_versions
+
+
+def test_a_stop_in_the_middle_of_a_fold_loses_and_doubles_nothing(spark, tmp_path, monkeypatch):
+    def power_cut():
+        raise RuntimeError("power cut")
+
+    stored, feed = routes_of(spark, [route("A"), route("B")]), Replay(feed_of(spark, [(5, "A")], [(4, "A"), (4, "C")]))
+    job = RouteListUpdates(spark, str(tmp_path), stored)
+    monkeypatch.setattr(job.recent, "clear", power_cut)
+    with pytest.raises(StreamingQueryException, match="power cut"):
+        feed.play(job)
+    assert bag(job.result().select("source_airport", "record_id")) == bag([("A", 0), ("B", None)])
+    routes = feed.play(RouteListUpdates(spark, str(tmp_path), stored))
+    assert bag(routes.select("source_airport", "record_id")) == bag([("A", 0), ("B", None), ("C", 2)])
 
 
 def test_repair_restores_the_full_counts_once(spark, tmp_path):
