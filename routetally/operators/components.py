@@ -41,7 +41,7 @@ def _draw_leaders(graph: DataFrame, seed: int) -> DataFrame:
         return F.struct(F.xxhash64(end, F.lit(seed)).alias("lot"), F.col(end).alias("node"))
 
     winner = F.min(F.least(ticket("src"), ticket("dst")))["node"]
-    if seed % 2 == 0:
+    if seed % 2 == 1:
         # Following an only neighbour folds a star at once. A lone pair would just swap, so not in every pass.
         winner = F.when(F.count("*") == 1, F.min("dst")).otherwise(winner)
     return graph.groupBy(F.col("src").alias("node")).agg(winner.alias("leader"))

@@ -66,7 +66,7 @@ def watermark_delay_needed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feed_resends_per_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many of each delivery's rows are new, were delivered before, or repeat within it."""
+    """How many of each delivery's rows are new records, and how many are resends that inflate the counts."""
     return feed_health.resends(_feed(spark, data_dir))
 
 

@@ -104,13 +104,10 @@ WHERE kept_share >= target_share GROUP BY target_share
 
 FEED_RESENDS_PER_DELIVERY = f"""
 WITH numbered AS (
-    SELECT delivery_no,
-           row_number() OVER (PARTITION BY event_ts, {ROUTE} ORDER BY delivery_no, record_id) AS overall,
-           row_number() OVER (PARTITION BY event_ts, {ROUTE}, delivery_no ORDER BY record_id) AS in_delivery
+    SELECT delivery_no, row_number() OVER (PARTITION BY event_ts, {ROUTE} ORDER BY delivery_no, record_id) AS arrival
     FROM route_feed)
-SELECT delivery_no, count(*) AS count_rows, count(*) FILTER (overall = 1) AS new_records,
-       count(*) FILTER (overall > 1 AND in_delivery = 1) AS resent_records,
-       count(*) FILTER (in_delivery > 1) AS repeated_rows
+SELECT delivery_no, count(*) AS count_rows, count(*) FILTER (arrival = 1) AS new_records,
+       count(*) FILTER (arrival > 1) AS resent_rows
 FROM numbered GROUP BY delivery_no
 """
 

@@ -56,23 +56,16 @@ def delays_needed(feed: DataFrame, shares: Sequence[float] = TARGET_SHARES, wind
 
 
 def resends(feed: DataFrame) -> DataFrame:
-    """Each delivery's rows, split into new records, records of earlier deliveries, and repeats within it.
+    """Each delivery's rows, split into new records and resends of a record from it or an earlier one.
 
     Rows are one record if they agree in ``event_ts`` and all route columns, null being equal to null.
     """
-    record = ("event_ts", *ROUTE_COLUMNS)
-    # A record has one row per delivery here, however many copies of it there are.
-    is_new = F.col("delivery_no") == F.min("delivery_no").over(Window.partitionBy(*record))
+    first_arrivals = feed.groupBy("event_ts", *ROUTE_COLUMNS).agg(F.min("delivery_no").alias("delivery_no"))
     return (
-        count_by(feed, [*record, "delivery_no"], "copies")
-        .withColumn("is_new", is_new)
-        .groupBy("delivery_no")
-        .agg(
-            F.sum("copies").alias("count_rows"),
-            F.count_if("is_new").alias("new_records"),
-            F.count_if(~F.col("is_new")).alias("resent_records"),
-            F.sum(F.col("copies") - 1).alias("repeated_rows"),
-        )
+        count_by(feed, ["delivery_no"], "count_rows")
+        .join(count_by(first_arrivals, ["delivery_no"], "new_records"), "delivery_no", "left")
+        .fillna({"new_records": 0})
+        .withColumn("resent_rows", F.col("count_rows") - F.col("new_records"))
     )
 
 
