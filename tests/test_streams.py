@@ -189,15 +189,15 @@ def test_a_late_record_joins_sessions_across_an_hour(spark, tmp_path):
     assert bag(sessions) == bag([("A", "1", at(100), at(100), 1), ("A", "1", at(3590), at(3710), 3)])
 
 
-@pytest.mark.parametrize(("fold_share", "list_versions"), [(0, 3), (100, 1)], ids=["folded", "overlaid"])
-def test_newest_record_wins_and_incomplete_ones_are_set_aside(spark, tmp_path, fold_share, list_versions):
+@pytest.mark.parametrize(("fold_share", "versions"), [(0, ["v2", "v3"]), (100, ["v1"])], ids=["folded", "overlaid"])
+def test_newest_record_wins_and_incomplete_ones_are_set_aside(spark, tmp_path, fold_share, versions):
     stored = routes_of(spark, [route("A"), route("A"), route("B"), route("B"), route(None)])
     job = RouteListUpdates(spark, str(tmp_path), stored, fold_share)
     routes = replay(job, feed_of(spark, [(5, "A"), (5, "A"), (None, "B")], [(4, "A"), (4, None), (4, "C")]))
     expected = [("A", 1), ("B", None), ("B", None), (None, None), ("C", 5)]
     assert bag(routes.select("source_airport", "record_id")) == bag(expected)
     assert sorted(tuples(job.quarantine.read().select("record_id"))) == [(2,), (4,)]
-    assert len(list(tmp_path.glob("routes/v*"))) == list_versions
+    assert sorted(path.name.split("-")[0] for path in tmp_path.glob("routes/v*")) == versions
 
 
 def test_a_stop_in_the_middle_of_a_fold_loses_and_doubles_nothing(spark, tmp_path, monkeypatch):
