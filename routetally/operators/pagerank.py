@@ -20,6 +20,9 @@ from routetally.validation import OptionError
 # The k above: steps between two writes of the weights, which cut the lineage and test the error.
 _STEPS = 8
 
+# Every step runs a task for each partition of the edges, and adaptive execution cannot merge cached ones.
+_MIN_PARTITION_EDGES = 50_000
+
 
 def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 0.001) -> DataFrame:
     """``node`` and ``score`` for both ends of distinct one-way edges ``(src, dst)``.
@@ -49,7 +52,9 @@ def _shares(edges: DataFrame, spread: KeySpread, damping: float) -> DataFrame:
     # An empty loop at each node keeps the nodes that receive nothing in every step's result.
     loops = edges.select("src").distinct().select("src", F.col("src").alias("dst"), F.lit(0.0).alias("share"))
     entries = materialize(spread.deal(shares.unionByName(loops), ["src"]), "shares")
-    return entries.repartition(shuffle_partitions(edges.sparkSession), *spread.salted(["src"]))
+    spark = edges.sparkSession
+    worthwhile = max(spark.sparkContext.defaultParallelism, spread.row_count // _MIN_PARTITION_EDGES)
+    return entries.repartition(min(shuffle_partitions(spark), worthwhile), *spread.salted(["src"]))
 
 
 def _hand_on(shares: DataFrame, spread: KeySpread, weights: DataFrame, steps: int) -> DataFrame:

@@ -1,14 +1,11 @@
 """Spark sessions and their settings."""
 
 import re
-import threading
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
-_SETTINGS_LOCK = threading.RLock()
-
 
 def build_session(app_name: str) -> SparkSession:
     """The session for a command-line job. Master, memory and partitions come from ``spark-submit``."""
@@ -28,15 +25,14 @@ def shuffle_partitions(spark: SparkSession) -> int:
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, str | int | bool]) -> Iterator[None]:
     """Apply SQL settings inside a ``with`` block and give the caller's own back afterwards."""
-    with _SETTINGS_LOCK:
-        before = {key: spark.conf.get(key, None) for key in values}
-        try:
-            for key, value in values.items():
+    before = {key: spark.conf.get(key, None) for key in values}
+    try:
+        for key, value in values.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
                 spark.conf.set(key, value)
-            yield
-        finally:
-            for key, value in before.items():
-                if value is None:
-                    spark.conf.unset(key)
-                else:
-                    spark.conf.set(key, value)

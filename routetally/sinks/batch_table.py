@@ -3,9 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from routetally.session import settings
 from routetally.sources.tables import read_if_written
 from routetally.storage import Location, OwnFolder, compute_and_discard
 
+_ADAPTIVE = "spark.sql.adaptive.enabled"
+
 
 class BatchTable:
     """A table with one subfolder per micro-batch. ``schema`` is in DDL form.
@@ -29,7 +32,9 @@ class BatchTable:
             return
         with OwnFolder(self.spark, self.path, "_draft").removed_on_failure() as draft:
             writer = rows.write.format(self._format).options(**self._options).partitionBy(*split_by)
-            writer.mode("append").save(draft.path)
+            # A stateful stream switches this off, and would then write a few rows as many tiny files.
+            with settings(rows.sparkSession, {_ADAPTIVE: self.spark.conf.get(_ADAPTIVE)}):
+                writer.mode("append").save(draft.path)
             draft.move_to(folder)
 
     def read_with_batch_id(self) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import json
 import logging
+import threading
 import time
 from abc import ABC, abstractmethod
 from collections.abc import Mapping
@@ -22,6 +23,9 @@ _LOG = logging.getLogger(__name__)
 
 _JOB_NOTE = "_job.json"
 
+# Starting a job changes the session's settings for a moment, so jobs start one at a time.
+_STARTING = threading.Lock()
+
 
 class StreamJob(ABC):
     """A streaming query together with the tables it keeps.
@@ -107,7 +111,7 @@ class StreamJob(ABC):
             "spark.sql.streaming.noDataMicroBatches.enabled": self.output_mode == "append",
             **self.query_settings,
         }
-        with settings(records.sparkSession, query_settings):
+        with _STARTING, settings(records.sparkSession, query_settings):
             return self.sink(writer).start()
 
 

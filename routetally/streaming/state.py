@@ -25,9 +25,15 @@ PLAIN_RENAMES = {
 
 
 def state_defaults(spark: SparkSession, checkpoint: str) -> dict[str, str]:
-    """The settings that suit a stream with this checkpoint folder; none if the session contradicts any."""
+    """The settings that suit a stream with this checkpoint folder."""
     if not is_single_machine(spark):
-        suited = STATE_ON_DISK
-    else:
-        suited = PLAIN_RENAMES if Location(spark, checkpoint).is_local() else {}
-    return suited if all(spark.conf.get(key, value) == value for key, value in suited.items()) else {}
+        return _unless_contradicted(spark, STATE_ON_DISK)
+    # Every partition saves its state in every batch, and one machine gains nothing from more than its cores.
+    one_per_core = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+    renames = PLAIN_RENAMES if Location(spark, checkpoint).is_local() else {}
+    return _unless_contradicted(spark, one_per_core) | _unless_contradicted(spark, renames)
+
+
+def _unless_contradicted(spark: SparkSession, together: dict[str, str]) -> dict[str, str]:
+    """All of these settings, or none if the session has set one of them otherwise."""
+    return together if all(spark.conf.get(key, value) == value for key, value in together.items()) else {}

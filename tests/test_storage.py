@@ -120,6 +120,13 @@ def test_plain_renames_never_go_with_checksum_files(spark, tmp_path):
         assert state.state_defaults(spark, str(tmp_path)) == {}
 
 
+def test_one_machine_keeps_a_state_partition_per_core_unless_the_session_has_chosen(spark, tmp_path):
+    partitions, untuned = "spark.sql.shuffle.partitions", spark.newSession()
+    untuned.conf.unset(partitions)
+    assert state.state_defaults(untuned, str(tmp_path))[partitions] == "4"
+    assert partitions not in state.state_defaults(spark, str(tmp_path))
+
+
 def test_settings_are_given_back(spark):
     before, changed = spark.conf.getAll, {"spark.sql.shuffle.partitions": 77, "spark.sql.cbo.enabled": True}
     with pytest.raises(RuntimeError), settings(spark, changed):

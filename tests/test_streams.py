@@ -84,6 +84,13 @@ def test_log_ranks_only_raised_counts_and_drops_rows_late_against_the_last_deliv
     assert logged(1) == ["2025-03-09 00:00:05,2025-03-09 00:00:15,1,null,2"]
 
 
+def test_a_small_batch_of_many_windows_is_logged_as_one_file_in_order(spark, tmp_path):
+    replay(SlidingLog(spark, str(tmp_path)), feed_of(spark, [(second, "A") for second in range(0, 100, 5)]))
+    (log,) = (tmp_path / "log").rglob("*.txt")
+    lines = log.read_text().splitlines()
+    assert len(lines) == 21 and lines == sorted(lines)
+
+
 def test_airports_that_print_alike_give_one_log_line(spark, tmp_path):
     job = SlidingLog(spark, str(tmp_path), SlidingOptions(slide_seconds=10))
     log = replay(job, feed_of(spark, [(1, None), (1, "null")]))
