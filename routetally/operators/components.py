@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from routetally.operators.joins import KeySpread, materialize_with_spread
+from routetally.storage import release
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -20,7 +21,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     for seed in count():
         leaders, followers = materialize_with_spread(_draw_leaders(graph, seed), ["leader"], "leaders")
         passes.append((leaders, followers))
-        graph, spread = materialize_with_spread(_contract(graph, spread, leaders), ["src"], "edges")
+        contracted, spread = materialize_with_spread(_contract(graph, spread, leaders), ["src"], "edges")
+        release(graph)
+        graph = contracted
         if spread.row_count == 0:
             break
 

@@ -1,6 +1,5 @@
 """Joins in which null matches null, and joins that stay balanced when one key holds many rows."""
 
-import json
 import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
@@ -8,20 +7,19 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from routetally.functions.sketches import frequent_items
+from routetally.functions.literals import constant
 from routetally.session import shuffle_partitions
 from routetally.storage import materialize
 
 _SALT = "_salt"
 
-# At most this many keys are salted. Each of the others holds under 1% of the rows, and adaptive
-# execution splits whatever partition still comes out too large.
-_MAX_HOT_KEYS = 100
-
 # A hot key is cut into pieces of this fraction of an average partition, but not into crumbs.
 _PIECE_SIZE = 0.5
 _MIN_PIECE_ROWS = 1_000
 
+# Hot keys are found in a sample with this many rows per piece, which tells their sizes to about a tenth.
+_SAMPLED_PER_PIECE = 100
+
 
 def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """An inner, left, semi or anti join on equally named keys, with null matching null. The left keys are kept."""
@@ -66,20 +64,25 @@ class KeySpread:
         return lookup.withColumn(_SALT, F.explode(F.sequence(F.lit(0).cast("long"), self._pieces_of(keys) - 1)))
 
     def _pieces_of(self, keys: Sequence[str]) -> Column:
-        entries = ", ".join(f"{key_hash}L, {pieces}L" for key_hash, pieces in self.pieces.items())
-        return F.coalesce(F.try_element_at(F.expr(f"map({entries})"), F.xxhash64(*keys)), F.lit(1))
+        # Spark searches a map entry by entry, so the keys are dealt over as many maps as there are keys.
+        maps = [{} for _ in self.pieces]
+        for key_hash, pieces in self.pieces.items():
+            maps[key_hash % len(maps)][key_hash] = pieces
+        table = constant(maps, "array<map<string, long>>").cast("array<map<long, long>>")
+        key = F.xxhash64(*keys)
+        return F.coalesce(F.try_element_at(table[F.pmod(key, F.lit(len(maps))).cast("int")], key), F.lit(1))
 
 
 def measure_spread(rows: DataFrame, keys: Sequence[str]) -> KeySpread:
-    """Find the hot keys in one scan, with a sketch of fixed size."""
-    return _spread(rows, rows.agg(*_spread_metrics(keys)).first())
+    """Find the hot keys of a stored or cached table."""
+    return _spread(rows, keys, rows.count())
 
 
 def materialize_with_spread(rows: DataFrame, keys: Sequence[str], label: str) -> tuple[DataFrame, KeySpread]:
-    """Write rows to a scratch table and find their hot keys on the way, without a second scan."""
+    """Write rows to a scratch table, counting them on the way, and find its hot keys."""
     seen = Observation()
-    table = materialize(rows.observe(seen, *_spread_metrics(keys)), label)
-    return table, _spread(rows, seen.get)
+    table = materialize(rows.observe(seen, F.count("*").alias("row_count")), label)
+    return table, _spread(table, keys, seen.get["row_count"])
 
 
 def with_group_totals(rows: DataFrame, keys: Sequence[str], *totals: Column) -> DataFrame:
@@ -88,14 +91,11 @@ def with_group_totals(rows: DataFrame, keys: Sequence[str], *totals: Column) ->
     return spread.join(table, table.groupBy(*keys).agg(*totals), keys)
 
 
-def _spread_metrics(keys: Sequence[str]) -> list[Column]:
-    frequent = frequent_items(F.xxhash64(*keys), _MAX_HOT_KEYS, tracked=20 * _MAX_HOT_KEYS)
-    return [F.count("*").alias("row_count"), F.to_json(frequent).alias("frequent")]
-
-
-def _spread(rows: DataFrame, metrics: Mapping) -> KeySpread:
-    row_count = metrics["row_count"]
+def _spread(rows: DataFrame, keys: Sequence[str], row_count: int) -> KeySpread:
+    """Every key with more rows than a piece is hot, so there are about two per shuffle partition at most."""
     piece_rows = max(_MIN_PIECE_ROWS, _PIECE_SIZE * row_count / shuffle_partitions(rows.sparkSession))
-    frequent = json.loads(metrics["frequent"] or "[]")
-    pieces = {key["item"]: math.ceil(key["count"] / piece_rows) for key in frequent if key["count"] > piece_rows}
-    return KeySpread(row_count, pieces)
+    if row_count <= piece_rows:
+        return KeySpread(row_count, {})
+    sample = rows.select(*keys).sample(_SAMPLED_PER_PIECE / piece_rows, seed=0)
+    hot = sample.groupBy(F.xxhash64(*keys)).count().where(F.col("count") > _SAMPLED_PER_PIECE)
+    return KeySpread(row_count, {key: math.ceil(sampled / _SAMPLED_PER_PIECE) for key, sampled in hot.collect()})

@@ -4,12 +4,18 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import AbstractContextManager, contextmanager
+from contextvars import ContextVar
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
 from routetally.session import is_single_machine
 from routetally.validation import OptionError
 
+# The folder behind each scratch table, and the folders made inside the current ``passing_scratch`` block.
+_TABLE_FOLDERS: WeakKeyDictionary[DataFrame, "ScratchFolder"] = WeakKeyDictionary()
+_PASSING: ContextVar[list["ScratchFolder"]] = ContextVar("passing")
+
 
 class Location:
     """A file or folder, handled through the Hadoop file system that Spark itself uses for it."""
@@ -113,6 +119,11 @@ class ScratchFolder(OwnFolder, AbstractContextManager):
     def __init__(self, spark: SparkSession, label: str):
         super().__init__(spark, shared_folder(spark), f"routetally-{label}")
         self._fs.deleteOnExit(self._path)
+        _PASSING.get([]).append(self)
+
+    def remove(self) -> None:
+        super().remove()
+        self._fs.cancelDeleteOnExit(self._path)
 
     def __exit__(self, *failure) -> None:
         self.remove()
@@ -148,9 +159,31 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     optimizer the true size of the rows when it chooses how to join them.
     """
     spark = rows.sparkSession
-    path = f"{scratch_folder(spark, label)}/rows"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    with ScratchFolder(spark, label).removed_on_failure() as folder:
+        path = (folder / "rows").path
+        rows.write.parquet(path)
+    table = spark.read.schema(rows.schema).parquet(path)
+    _TABLE_FOLDERS[table] = folder
+    return table
+
+
+def release(*tables: DataFrame) -> None:
+    """Free the space of tables that :func:`materialize` returned and that nothing will read again."""
+    for table in tables:
+        _TABLE_FOLDERS.pop(table).remove()
+
+
+@contextmanager
+def passing_scratch() -> Iterator[None]:
+    """Free all scratch space that is taken inside a ``with`` block when the block ends."""
+    folders = []
+    outer = _PASSING.set(folders)
+    try:
+        yield
+    finally:
+        _PASSING.reset(outer)
+        for folder in folders:
+            folder.remove()
 
 
 def compute_and_discard(rows: DataFrame) -> None:

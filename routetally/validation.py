@@ -14,3 +14,10 @@ def whole_number(name: str, value: object, minimum: int = 1) -> int:
     if isinstance(value, bool) or not isinstance(value, int) or value < minimum:
         raise OptionError(f"{name} must be a whole number of at least {minimum}, not {value!r}")
     return value
+
+
+def proportion(name: str, value: float) -> float:
+    """Return ``value`` if it lies above 0 and not above 1, else refuse it."""
+    if not 0 < value <= 1:
+        raise OptionError(f"{name} must lie above 0 and not above 1, not {value!r}")
+    return value
