@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from routetally.llm.arrays import list_array, reduce_lists
+from routetally.llm.arrays import reduce_lists
 from routetally.llm.tables import sample_by_id, stored, texts_of, with_text_columns
 from routetally.llm.texts import Characters, Words, as_strings, lower_cased, text_blocks
 from routetally.storage import passing_scratch
@@ -61,17 +61,21 @@ class LanguageIdentifier:
 
     def decode(self, margins: np.ndarray) -> np.ndarray:
         """Each language's probability from each row of the bits' margins, by its codeword's weighted logistic loss."""
-        losses = sum(np.logaddexp(0, -sign * margins) @ (self.reliability * (self.codewords == sign)).T for sign in (1, -1))
+        losses = sum(
+            np.logaddexp(0, -sign * margins) @ (self.reliability * (self.codewords == sign)).T for sign in (1, -1)
+        )
         # Two codewords differ in about half their bits, so twice the mean loss is on the scale of one classifier's.
         odds = np.exp(2 * (losses.min(axis=1, keepdims=True, initial=np.inf) - losses))
         return odds / odds.sum(axis=1, keepdims=True)
 
-    def _identify_block(self, min_lead: float, texts: pa.Array) -> list:
+    def _identify_block(self, min_lead: float, texts: pa.Array) -> dict:
         margins, has_letters = _mean_weights(self.weights, texts)
-        chances = np.column_stack([np.zeros((len(texts), 2)), self.decode(margins + self.biases) * has_letters[:, None]])
-        runner_up, best = np.sort(chances)[:, -2:].T
+        # Two stand-ins without any chance come first, so that there is always a winner and a runner-up.
         names = pa.array([UNDETERMINED, UNDETERMINED, *self.languages])
-        return [names.take(chances.argmax(axis=1)), best, (best - runner_up < min_lead) | (best == runner_up)]
+        chances = np.pad(self.decode(margins + self.biases) * has_letters[:, None], [(0, 0), (2, 0)])
+        runner_up, best = np.sort(chances)[:, -2:].T
+        ambiguous = (best - runner_up < min_lead) | (best == runner_up)
+        return {"lang_pred": names.take(chances.argmax(axis=1)), "score": best, "ambiguous": ambiguous}
 
 
 def fit_languages(docs: DataFrame, max_examples: int = 20_000) -> LanguageIdentifier:
@@ -173,9 +177,9 @@ def _sample_evidence(
 ) -> tuple[np.ndarray, np.ndarray]:
     """The mean profiles of the sampled texts that have letters, and the numbers of their languages."""
 
-    def measure(texts: pa.Array) -> list:
+    def measure(texts: pa.Array) -> dict:
         means, has_letters = _mean_weights(profiles, texts)
-        return [list_array(means.ravel(), np.arange(len(texts) + 1) * len(languages)), has_letters]
+        return {"evidence": means.tolist(), "usable": has_letters}
 
     drawn = stored(sample_by_id(labelled.select("doc_id", "lang"), max_examples).distinct(), "drawn")
     measured = with_text_columns(texts_of(labelled, drawn), measure, {"evidence": "array<double>", "usable": "boolean"})

@@ -5,6 +5,8 @@ from collections.abc import Callable, Sequence
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from routetally.llm.texts import text_slices
 from routetally.operators.joins import join_on, measure_spread
@@ -48,15 +50,14 @@ def texts_of(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     return join_on(texts, F.broadcast(wanted) if wanted.count() <= MAX_BROADCAST_IDS else wanted, ["doc_id"])
 
 
-def with_text_columns(docs: DataFrame, describe: Callable[[pa.Array], list], fields: dict[str, str]) -> DataFrame:
-    """Add the columns that ``describe`` makes of a block of texts. They replace any of the same names."""
-    names = list(fields)
+def with_text_columns(docs: DataFrame, describe: Callable[[pa.Array], dict], fields: dict[str, str]) -> DataFrame:
+    """Add the ``fields`` among the columns that ``describe`` makes of a block of texts. They replace their namesakes."""
+    schema = StructType.fromDDL(", ".join(f"{name} {data_type}" for name, data_type in fields.items()))
+    layout = to_arrow_schema(schema)
 
     def describe_all(texts: pa.Array) -> pa.Array:
-        blocks = text_slices(texts) or [slice(0)]
-        return pa.concat_arrays([pa.StructArray.from_arrays(describe(texts[rows]), names) for rows in blocks])
+        blocks = [pa.record_batch(describe(texts[rows]), schema=layout) for rows in text_slices(texts) or [slice(0)]]
+        return pa.concat_batches(blocks).to_struct_array()
 
-    schema = ", ".join(f"{name} {data_type}" for name, data_type in fields.items())
     # As a generator's input, the function runs once per text, however many later filters use its columns.
-    described = F.inline(F.array(F.arrow_udf(describe_all, schema)("text")))
-    return docs.drop(*names).select("*", described)
+    return docs.drop(*fields).select("*", F.inline(F.array(F.arrow_udf(describe_all, schema)("text"))))

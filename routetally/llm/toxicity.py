@@ -1,8 +1,9 @@
 """Score texts for toxicity after undoing their disguises.
 
-The restored text is scored by a noisy OR over its words and word stems: each term, with its own learned probability,
-is enough to make the text toxic. So one insult counts as much in a book as in a sentence, and terms that merely stand
-near insults are explained away and get no weight.
+The restored text is scored by a noisy OR over its terms: each, with its own learned probability, is enough to make the
+text toxic. So one insult counts as much in a book as in a sentence, and words that merely stand near insults are
+explained away and get no weight. Terms are words and word stems, and each has a second weight for texts that dwell on
+it, which tells abuse from the occasional harmless use of a word.
 """
 
 from collections.abc import Iterable, Iterator
@@ -15,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from routetally.llm.arrays import distinct, list_array, offsets_of, owners
+from routetally.llm.arrays import list_array, offsets_of, owners
 from routetally.llm.deobfuscation import CharacterCounts, Restorer, count_characters
 from routetally.llm.tables import sample_by_id, stored, texts_of, with_text_columns
 from routetally.llm.texts import Words, as_strings, text_blocks
@@ -25,9 +26,15 @@ from routetally.validation import whole_number
 # A word also counts as its first so many letters followed by a star, which covers its inflections.
 _STEM_LETTERS = (5, 7)
 
-# A term's weight is fitted as if it had also been seen in this many harmless texts.
-_PRIOR_HARMLESS = 1.0
-_FITTING_STEPS = 300
+# A text dwells on a term that it has more than once and in this share of its words. A plus sign marks that.
+_DWELLING_SHARE, _DWELLING = 0.005, "+"
+
+# A term whose log odds against chance are this high is fitted as if one more harmless text had it; weaker ones, more.
+_FAIR_EVIDENCE = 8.0
+
+# No term is taken as certain, so that insults which so far came only beside others still earn a weight.
+_MAX_WEIGHT = 2.0
+_SWEEPS, _NEWTON_STEPS = 12, 30
 
 _RESTORED = {"restored": "string"}
 
@@ -43,32 +50,34 @@ class ToxicityModel:
     def score(self, docs: DataFrame, with_restored: bool = False) -> DataFrame:
         """Add ``score`` (0 to 1), ``predicted`` (1 from 0.5 on) and, if asked for, the ``restored`` lower-case text.
 
-        Only the text counts, all of it. Null and empty texts get the score of a text without telling terms. Every row
-        keeps its columns, but for those that the new ones replace. No rows give no rows.
+        Only the text counts, all of it. Null and empty texts get the score of a text without telling terms. Every row,
+        repeated or not, keeps its columns, but for those that the new ones replace. No rows give no rows.
         """
         fields = {"score": "double", "predicted": "int"} | (_RESTORED if with_restored else {})
-        return with_text_columns(docs, partial(_Scorer(self).score, with_restored), fields)
+        return with_text_columns(docs, _Scorer(self).score, fields)
 
 
-def fit_toxicity(
-    docs: DataFrame, labels: DataFrame, max_examples: int = 30_000, max_terms: int = 4_096
-) -> ToxicityModel:
+def fit_toxicity(docs: DataFrame, labels: DataFrame, max_examples: int = 30_000, max_terms: int = 8_192) -> ToxicityModel:
     """Count characters over all ``docs``, and learn terms from a sample of the ``labels`` (``doc_id``, ``toxic``).
 
-    At most ``max_examples`` labelled documents are drawn, and the ``max_terms`` terms that are most clearly tied
-    to the toxic ones are candidates for a weight. Null labels and labels without a document are ignored, an id
-    with conflicting labels is toxic, and equal examples count once. Without toxic examples nothing is toxic.
+    At most ``max_examples`` labelled documents are drawn, and the ``max_terms`` terms that are most clearly tied to
+    the toxic ones are candidates for a weight. Null labels and labels without a document are ignored, an id with
+    conflicting labels is toxic, and equal examples count once. Without examples of both kinds nothing is toxic.
     """
-    characters = count_characters(docs)
+    untrained = ToxicityModel(count_characters(docs), {}, 0.0)
     verdicts = labels.where(F.isnotnull("toxic")).groupBy("doc_id").agg(F.max("toxic").cast("boolean").alias("toxic"))
     with passing_scratch():
         drawn = stored(sample_by_id(verdicts.join(docs.select("doc_id"), "doc_id", "semi"), max_examples), "drawn")
-        restored = with_text_columns(texts_of(docs, drawn), _Scorer(ToxicityModel(characters, {}, 0)).restore, _RESTORED)
+        restored = with_text_columns(texts_of(docs, drawn), _Scorer(untrained).restore, _RESTORED)
         examples = stored(restored.select(F.col("restored").alias("text"), "toxic").distinct(), "examples")
-        terms = _candidates(examples, whole_number("max_terms", max_terms))
-        holdings = examples.mapInArrow(partial(_holdings, terms), "terms array<int>, toxic boolean")
-        weights, leak = _fit_noisy_or(holdings.groupBy("terms", "toxic").count().toArrow(), len(terms))
-    return ToxicityModel(characters, {term: weight for term, weight in zip(terms, weights, strict=True) if weight}, leak)
+        (base_rate,) = examples.agg(F.avg(F.col("toxic").cast("int"))).first()
+        if base_rate in (None, 0, 1):
+            return untrained
+        evidence = _candidates(examples, base_rate, whole_number("max_terms", max_terms))
+        holdings = examples.mapInArrow(partial(_holdings, list(evidence)), "terms array<int>, toxic boolean")
+        weights, leak = _fit_noisy_or(holdings.groupBy("terms", "toxic").count().toArrow(), list(evidence.values()))
+    telling = {term: weight for term, weight in zip(evidence, weights, strict=True) if weight}
+    return ToxicityModel(untrained.characters, telling, leak)
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -86,15 +95,15 @@ class _Scorer:
     def _restorer(self) -> Restorer:
         return Restorer(self._model.characters)
 
-    def restore(self, texts: pa.Array) -> list[pa.Array]:
-        return [pa.array(self._restorer(texts), pa.string())]
+    def restore(self, texts: pa.Array) -> dict:
+        return {"restored": self._restorer(texts)}
 
-    def score(self, with_restored: bool, texts: pa.Array) -> list:
+    def score(self, texts: pa.Array) -> dict:
         restored = self._restorer(texts)
         rows, terms = _listed_terms(restored, list(self._model.weights))
         weights = np.array(list(self._model.weights.values()))
-        scores = -np.expm1(-self._model.leak - np.bincount(rows, weights[terms], len(texts)))
-        return [scores, (scores >= 0.5).astype(np.int32), *([pa.array(restored, pa.string())] if with_restored else [])]
+        scores = 1 - np.exp(-self._model.leak - np.bincount(rows, weights[terms], len(texts)))
+        return {"score": scores, "predicted": (scores >= 0.5).astype(np.int32), "restored": restored}
 
 
 def _terms_of(vocabulary: pa.Array) -> pa.Array:
@@ -107,40 +116,48 @@ def _terms_of(vocabulary: pa.Array) -> pa.Array:
     return pa.concat_arrays([vocabulary, *stems])
 
 
-def _pairs(words: Words, numbers: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The different pairs of text and term number, given a number or null for everything in :func:`_terms_of`."""
+def _occurrences(words: Words, numbers: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Text, term number and whether the text dwells on it, given a number or null for all of :func:`_terms_of`."""
     by_word = numbers.fill_null(-1).to_numpy().reshape(1 + len(_STEM_LETTERS), -1)
     telling = np.flatnonzero((by_word >= 0).any(axis=0).take(words.numbers))
     terms = by_word.take(words.numbers.take(telling), axis=1)
-    pairs = distinct((owners(words.offsets).take(telling) << 32 | terms)[terms >= 0])
-    return pairs >> 32, pairs & (1 << 32) - 1
+    pairs, times = np.unique((owners(words.offsets).take(telling) << 32 | terms)[terms >= 0], return_counts=True)
+    rows = pairs >> 32
+    return rows, pairs & (1 << 32) - 1, (times > 1) & (times >= _DWELLING_SHARE * np.diff(words.offsets)[rows])
 
 
 def _listed_terms(texts: list[str], listed: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    words = Words.of_letters(texts)
-    return _pairs(words, pc.index_in(_terms_of(words.vocabulary), pa.array(listed, pa.string())))
+    """Each text's number, in order, with the number of each listed term that it has."""
+    words, places = Words.of_letters(texts), {term: place for place, term in enumerate(listed)}
+    bare = sorted({term.removesuffix(_DWELLING) for term in listed})
+    rows, terms, dwelling = _occurrences(words, pc.index_in(_terms_of(words.vocabulary), pa.array(bare, pa.string())))
+    numbers = np.array([places.get(term + mark, -1) for term in bare for mark in ("", _DWELLING)], int).reshape(-1, 2)
+    found = np.column_stack([numbers[terms, 0], np.where(dwelling, numbers[terms, 1], -1)]).ravel()
+    return np.repeat(rows, 2)[found >= 0], found[found >= 0]
 
 
 def _count_terms(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for block in text_blocks(batches):
         words = Words.of_letters(as_strings(block["text"]))
         encoded = _terms_of(words.vocabulary).dictionary_encode()
-        rows, terms = _pairs(words, encoded.indices)
-        toxic = np.bincount(terms, block["toxic"].to_numpy(zero_copy_only=False)[rows]).astype(np.int64)
-        yield pa.record_batch({"term": encoded.dictionary, "texts": np.bincount(terms), "toxic": toxic})
-
-
-def _candidates(examples: DataFrame, max_terms: int) -> list[str]:
-    """Terms of several toxic examples, and mostly of those, ranked by how unlikely that is by chance."""
-    base_rate = examples.agg(F.avg(F.col("toxic").cast("int"))).first()[0]
-    if not base_rate:
-        return []
+        rows, terms, dwelling = _occurrences(words, encoded.indices)
+        toxic = block["toxic"].to_numpy(zero_copy_only=False)[rows]
+        for mark, chosen in (("", slice(None)), (_DWELLING, dwelling)):
+            texts = np.bincount(terms[chosen])
+            seen = np.flatnonzero(texts)
+            names = pc.binary_join_element_wise(encoded.dictionary.take(seen), mark, "")
+            in_toxic = np.bincount(terms[chosen], toxic[chosen]).astype(np.int64)
+            yield pa.record_batch({"term": names, "texts": texts[seen], "toxic": in_toxic[seen]})
+
+
+def _candidates(examples: DataFrame, base_rate: float, max_terms: int) -> dict[str, float]:
+    """Terms of several toxic examples, and mostly of those, with the log odds against that being chance; best first."""
     counts = examples.mapInArrow(_count_terms, "term string, texts long, toxic long")
     totals = counts.groupBy("term").agg(F.sum("texts").alias("texts"), F.sum("toxic").alias("toxic"))
     rate = F.col("toxic") / F.col("texts")
-    surprise = F.col("toxic") * F.log(rate / base_rate)
-    best = totals.where((F.col("toxic") > 1) & (rate > 0.5)).orderBy(surprise.desc(), "term").limit(max_terms)
-    return [row.term for row in best.collect()]
+    telling = totals.where((F.col("toxic") > 1) & (rate > max(0.5, base_rate)))
+    weighed = telling.select("term", (F.col("toxic") * F.log(rate / base_rate)).alias("evidence"))
+    return dict(weighed.orderBy(F.desc("evidence"), "term").limit(max_terms).collect())
 
 
 def _holdings(listed: list[str], batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -150,16 +167,35 @@ def _holdings(listed: list[str], batches: Iterable[pa.RecordBatch]) -> Iterator[
         yield pa.record_batch({"terms": list_array(terms.astype(np.int32), offsets), "toxic": block["toxic"]})
 
 
-def _fit_noisy_or(holdings: pa.Table, term_count: int) -> tuple[list[float], float]:
-    """Expectation maximisation: each toxic example shares its blame among its terms, in proportion to their weights."""
+def _fit_noisy_or(holdings: pa.Table, evidence: list[float]) -> tuple[list[float], float]:
+    """The likeliest weights and leak, by coordinate ascent. The likelihood is concave, and most weights stay at 0."""
     terms = pc.list_flatten(holdings["terms"]).to_numpy()
     rows = owners(offsets_of(pc.list_value_length(holdings["terms"]).to_numpy()))
-    examples = holdings["count"].to_numpy()
-    toxic = examples * holdings["toxic"].to_numpy()
-    exposure = np.bincount(terms, examples[rows], term_count) + _PRIOR_HARMLESS
-    weights, leak = np.ones(term_count), 0.1
-    for _ in range(_FITTING_STEPS):
-        blame = toxic / -np.expm1(-leak - np.bincount(rows, weights[terms], len(toxic)))
-        weights = weights * np.bincount(terms, blame[rows], term_count) / exposure
-        leak = (leak * blame.sum() + 0.1) / (examples.sum() + 1)
-    return weights.round(6).tolist(), round(float(leak), 9)
+    holders = np.split(rows[np.argsort(terms)], offsets_of(np.bincount(terms, minlength=len(evidence)))[1:])
+    # The leak is the weight of a last term, which every text has.
+    holders[-1] = np.arange(len(holdings))
+    examples, toxic = holdings["count"].to_numpy(), holdings["toxic"].to_numpy()
+    doubts = np.append((_FAIR_EVIDENCE / np.array(evidence)) ** 2, 0)
+    harmless = [examples[own][~toxic[own]].sum() for own in holders] + doubts
+    holders = [own[toxic[own]] for own in holders]
+
+    weights, totals = np.zeros(len(holders)), np.full(len(holdings), 1e-6)
+    for _ in range(_SWEEPS):
+        for term, own in enumerate(holders):
+            others = totals[own] - weights[term]
+            weights[term] = _best_weight(others, examples[own], harmless[term])
+            totals[own] = others + weights[term]
+    *by_term, leak = weights.round(6).tolist()
+    return by_term, leak
+
+
+def _best_weight(others: np.ndarray, toxic: np.ndarray, harmless: float) -> float:
+    """Where the gain on a term's ``toxic`` examples, given the ``others``' weights, meets the loss on harmless ones."""
+    weight = 0.0
+    for _ in range(_NEWTON_STEPS):
+        odds = np.exp(-others - weight) / -np.expm1(-others - weight)
+        excess = toxic @ odds - harmless
+        if excess <= 1e-9 * harmless or weight >= _MAX_WEIGHT:
+            break
+        weight += excess / (toxic @ (odds * (1 + odds)))
+    return min(weight, _MAX_WEIGHT)
