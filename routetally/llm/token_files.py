@@ -37,7 +37,7 @@ def count_tokens(
 ) -> DataFrame:
     """Find the documents in the token files at ``path``, whose ids have the numpy type ``id_type``.
 
-    Returns ``file``, ``ordinal`` (from 0 in the file), ``start`` (the ids before it there), ``n_tokens`` (without the
+    Returns ``file`` (a URI), ``ordinal`` (from 0 in it), ``start`` (the ids before it there), ``n_tokens`` (without the
     end id) and ``terminated``. Files of any size are searched in blocks of ``block_tokens``, all at once, and a prefix
     scan over the blocks tells each where its first document began.
 
@@ -47,7 +47,7 @@ def count_tokens(
     width = _as_id(end_id, id_type).itemsize
     whole_number("block_tokens", block_tokens)
     listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
-    files = listing.select(F.col("path").alias("file"), F.expr(f"length div {width}").alias("tokens"))
+    files = listing.selectExpr("_metadata.file_path AS file", f"length div {width} AS tokens")
     numbers = F.sequence(F.lit(0), F.expr(f"(tokens - 1) div {block_tokens}"))
     blocks = files.where("tokens > 0").select("*", F.explode(numbers).alias("block"))
     blocks = blocks.repartition(shuffle_partitions(spark), "file", "block")
