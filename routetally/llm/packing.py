@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from routetally.llm import bm25
 from routetally.llm.arrays import binary_array, from_binary, offsets_of, owners, ranges, reduce_lists
 from routetally.llm.tables import stored
-from routetally.llm.texts import string_hashes, text_blocks
+from routetally.llm.texts import BLOCK_BYTES, string_hashes, text_blocks
 from routetally.llm.tokenizing import Encoder, word_ends
 from routetally.session import shuffle_partitions
 from routetally.validation import whole_number
@@ -76,7 +76,7 @@ def _cut(
 ) -> Iterator[pa.RecordBatch]:
     """Each document's ids in chunks of one window; the last may be shorter."""
     encode = Encoder(tokenizer)
-    for block in text_blocks(batches):
+    for block in text_blocks(batches, 2 * BLOCK_BYTES):
         ids, doc_offsets = encode(block["text"], end_id)
         doc_tokens = np.diff(doc_offsets)
         first_chunks = offsets_of(-(-doc_tokens // window))

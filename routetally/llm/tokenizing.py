@@ -2,22 +2,26 @@
 
 import json
 import os
-from itertools import chain
+from collections.abc import Iterable, Iterator
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from routetally.llm.arrays import offsets_of, ranges
 from routetally.llm.texts import Words, as_strings
 
-# An encoder remembers the ids of this many words, in about 40 MB, and tokenises new ones this many at a time.
-_REMEMBERED_WORDS = 400_000
-_WORDS_PER_CALL = 1_000
+# An encoder remembers the ids of this many pieces of words, in about 10 MB.
+_REMEMBERED_PIECES = 250_000
 
-# White space of every kind, beside letters, digits and signs.
-_PROBE = " It's\tone 12 3,\r\n (a)  b.\x0b\x0c- c "
+# Most words are some of these letters followed by some of these signs.
+_LETTERS = "".join(filter(str.isalpha, map(chr, [*range(0x80), *range(0xC0, 0x100)])))
+_SIGNS = '.,;:!?)"#$%&*'
+
+# A text that tries all of them, and white space of every kind beside letters, digits and signs.
+_PROBE = f" It's\tOne 12 3,\r\n (a)  b.\x0b\x0c- {_LETTERS}{_SIGNS} "
 
 
 def read_tokenizer(name: str, folder: str | None = None) -> str:
@@ -31,8 +35,9 @@ def read_tokenizer(name: str, folder: str | None = None) -> str:
 class Encoder:
     """Tokenises blocks of texts, adding no special tokens.
 
-    A tokenizer with word ends that drops white space gives a word the same ids wherever it stands. With such a one,
-    each different word is tokenised once, which is several times faster and gives the same ids.
+    Some tokenizers mark word ends, drop white space and case, and part letters from signs. They give a piece of a word
+    the same ids wherever it stands. If a probe shows that, each different piece is tokenised once, and plain letters go
+    straight to the tokenizer's model. That is many times faster and gives the same ids.
     """
 
     def __init__(self, definition: str, specials_as_text: bool = False):
@@ -40,10 +45,9 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._tokenizer.encode_special_tokens = specials_as_text
-        self._words = pa.array([], pa.string())
+        self._pieces = pa.array([], pa.string())
         self._ids, self._lengths = np.zeros(0, "<u4"), np.zeros(0, np.int64)
-        has_word_ends = bool(json.loads(definition)["model"].get("end_of_word_suffix"))
-        self._by_word = has_word_ends and self._encode_words(_PROBE.split())[0].tolist() == self._encode(_PROBE).ids
+        self._by_word = self._passes_probe()
 
     def __call__(self, texts: pa.Array, end_id: int | None = None) -> tuple[np.ndarray, np.ndarray]:
         """All ids as little-endian 32-bit integers, and each text's offset. ``end_id``, if given, ends each text."""
@@ -52,34 +56,45 @@ class Encoder:
             return ids, offsets
         return np.insert(ids, offsets[1:], end_id), offsets + np.arange(len(offsets))
 
+    def _passes_probe(self) -> bool:
+        if not (getattr(self._tokenizer.model, "end_of_word_suffix", None) and self._tokenizer.pre_tokenizer):
+            return False
+        split = self._tokenizer.pre_tokenizer.pre_tokenize_str
+        self._model_letters = {ord(letter): "".join(part for part, _ in split(letter)) for letter in _LETTERS}
+        return self._by_words(Words.between_spaces(pa.array([_PROBE])))[0].tolist() == self._encode(_PROBE)
+
     def _by_texts(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        lists = [self._encode(text).ids for text in as_strings(texts)]
-        return np.fromiter(chain.from_iterable(lists), "<u4"), offsets_of([len(ids) for ids in lists])
+        ids, lengths = _flattened(map(self._encode, as_strings(texts)))
+        return ids, offsets_of(lengths)
 
     def _by_words(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
-        known = len(self._words)
-        merged = pa.concat_arrays([self._words, words.vocabulary]).dictionary_encode()
-        new_ids, new_lengths = self._encode_words(as_strings(merged.dictionary[known:]))
+        piece_ids, piece_offsets = self._of_pieces(_pieces(words.vocabulary))
+        word_offsets = piece_offsets[::2]
+        counts = np.diff(word_offsets).take(words.numbers)
+        return piece_ids.take(ranges(word_offsets.take(words.numbers), counts)), offsets_of(counts)[words.offsets]
+
+    def _of_pieces(self, pieces: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        known = len(self._pieces)
+        merged = pa.concat_arrays([self._pieces, pieces]).dictionary_encode()
+        new_ids, new_lengths = _flattened(self._encode_pieces(as_strings(merged.dictionary[known:])))
         ids, lengths = np.concatenate([self._ids, new_ids]), np.concatenate([self._lengths, new_lengths])
         starts = offsets_of(lengths)
-        self._words, self._lengths = merged.dictionary[:_REMEMBERED_WORDS], lengths[:_REMEMBERED_WORDS]
-        self._ids = ids[: starts[len(self._words)]]
-
-        entries = merged.indices.to_numpy()[known:].take(words.numbers)
+        self._pieces, self._lengths = merged.dictionary[:_REMEMBERED_PIECES], lengths[:_REMEMBERED_PIECES]
+        self._ids = ids[: starts[len(self._pieces)]]
+        entries = merged.indices.to_numpy()[known:]
         counts = lengths.take(entries)
-        return ids.take(ranges(starts.take(entries), counts)), offsets_of(counts)[words.offsets]
+        return ids.take(ranges(starts.take(entries), counts)), offsets_of(counts)
 
-    def _encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        ids, lengths = [], np.zeros(len(words), np.int64)
-        for start in range(0, len(words), _WORDS_PER_CALL):
-            some = words[start : start + _WORDS_PER_CALL]
-            encoded = self._encode(some, is_pretokenized=True)
-            ids += encoded.ids
-            lengths[start : start + len(some)] = np.bincount(np.array(encoded.word_ids, int), minlength=len(some))
-        return np.array(ids, "<u4"), lengths
+    def _encode_pieces(self, pieces: list[str]) -> Iterator[list[int]]:
+        tokenize, is_plain = self._tokenizer.model.tokenize, set(_LETTERS.lower()).issuperset
+        for piece in pieces:
+            if is_plain(piece):
+                yield [token.id for token in tokenize(piece.translate(self._model_letters))]
+            else:
+                yield self._encode(piece)
 
-    def _encode(self, text: str | list[str], **options):
-        return self._tokenizer.encode(text, add_special_tokens=False, **options)
+    def _encode(self, text: str) -> list[int]:
+        return self._tokenizer.encode(text, add_special_tokens=False).ids
 
 
 def word_ends(definition: str) -> np.ndarray:
@@ -89,3 +104,19 @@ def word_ends(definition: str) -> np.ndarray:
     ends = np.ones(max(vocabulary.values()) + 1, bool)
     ends[[number for token, number in vocabulary.items() if not token.endswith(suffix)]] = False
     return ends
+
+
+def _pieces(words: pa.Array) -> pa.Array:
+    """Two for each word: its letters in lower case and its signs if it is that simple, else itself and nothing."""
+    letters, signs = pc.ascii_rtrim(words, _SIGNS), pc.utf8_ltrim(words, _LETTERS)
+    simple = pc.equal(pc.add(pc.binary_length(letters), pc.binary_length(signs)), pc.binary_length(words))
+    halves = pa.concat_arrays([pc.if_else(simple, pc.utf8_lower(letters), words), pc.if_else(simple, signs, "")])
+    return halves.take(np.arange(len(halves)).reshape(2, -1).T.ravel())
+
+
+def _flattened(lists: Iterable[list[int]]) -> tuple[np.ndarray, np.ndarray]:
+    ids, lengths = [], []
+    for some in lists:
+        ids += some
+        lengths.append(len(some))
+    return np.array(ids, "<u4"), np.array(lengths, np.int64)
