@@ -42,11 +42,12 @@ def fingerprint(
     docs: DataFrame,
     lexicon: DataFrame,
     keys: Sequence[str] = ("doc_id",),
+    carried: Sequence[str] = (),
     halvings: int = 8,
     subsets_per_size: int = 4,
     seed: int = 0,
 ) -> DataFrame:
-    """The columns ``keys`` and a ``fingerprint`` for every row. Other columns are ignored.
+    """The columns ``keys`` and ``carried``, and a ``fingerprint``, for every row. Other columns are ignored.
 
     A fingerprint is a list of hexadecimal signatures joined by hyphens. The first is over the whole lexicon, and
     ``subsets_per_size`` follow for a half of it, a quarter, and so on. A signature is empty where the text has no term
@@ -54,28 +55,36 @@ def fingerprint(
     Null counts as the empty text. Keys may be null or repeated; each row gets its own result. No rows give no rows.
 
     Terms are gathered again by ``keys``, which takes no shuffle if the rows are already partitioned by one of them.
+    The ``carried`` columns must follow from the keys; unlike those, they are not copied to every term.
     """
     row = [*(F.col(key).alias(f"key_{position}") for position, key in enumerate(keys))]
     text = F.coalesce("text", F.lit(""))
     # A null term stands for the row itself, so that rows without any term of the lexicon survive the join.
     terms = F.concat(F.array(F.lit(None).cast("long")), _terms(text))
-    rows = docs.select(*row, F.xxhash64(text).alias("verbatim"), terms.alias("terms"))
-    identity = rows.columns[:-1]
-    occurrences = rows.select(*identity, F.explode_outer("terms").alias("term"))
+    rows = docs.select(*row, F.xxhash64(text).alias("verbatim"), F.struct(*carried).alias("own"), terms.alias("terms"))
+    identity = rows.columns[:-2]
+    occurrences = rows.select(*identity, "own", F.explode_outer("terms").alias("term"))
 
     listed = lexicon.select("term", F.lit(True).alias("listed"))
     if lexicon.count() <= _MAX_BROADCAST_TERMS:
         listed = F.broadcast(listed)
     kept = occurrences.join(listed, "term", "left").where(F.col("listed") | F.isnull("term"))
-    texts = kept.groupBy(*identity).agg(
-        F.sort_array(F.collect_set("term")).alias("terms"), F.count_if(F.isnull("term")).cast("int").alias("copies")
+    texts = (
+        kept.withColumn("own", F.when(F.isnull("term"), F.col("own")))
+        .groupBy(*identity)
+        .agg(
+            F.sort_array(F.collect_set("term")).alias("terms"),
+            F.first("own", ignorenulls=True).alias("own"),
+            F.count_if(F.isnull("term")).cast("int").alias("copies"),
+        )
     )
 
     whole = F.hex(F.when(F.size("terms") > 0, F.xxhash64("terms")).otherwise(F.col("verbatim")))
     subsets = [_subset(F.col("terms"), *pattern) for pattern in _patterns(halvings, subsets_per_size, seed)]
     signatures = F.transform(F.array(*subsets), lambda terms: F.when(F.size(terms) > 0, F.hex(F.xxhash64(terms))))
     joined = F.array_join(F.concat(F.array(whole), signatures), _SEPARATOR, "")
-    return texts.select(*identity[:-1], F.explode(F.array_repeat(joined, "copies"))).toDF(*keys, "fingerprint")
+    each_copy = F.explode(F.array_repeat(joined, "copies"))
+    return texts.select(*identity[:-1], "own.*", each_copy).toDF(*keys, *carried, "fingerprint")
 
 
 def likeness(first: Column | str, second: Column | str) -> Column:
