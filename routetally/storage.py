@@ -2,7 +2,7 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import AbstractContextManager, contextmanager
 from contextvars import ContextVar
 from weakref import WeakKeyDictionary
@@ -103,6 +103,10 @@ class OwnFolder(OwnLocation):
         super().__init__(spark, f"{parent.rstrip('/')}/{self.name}")
         self.make_folder()
 
+    def own(self, name: str) -> OwnLocation:
+        """An entry of this folder, which this run has thus made too."""
+        return OwnLocation(self.spark, f"{self.path}/{name}")
+
     @contextmanager
     def removed_on_failure(self) -> Iterator["OwnFolder"]:
         """Leave no half-written folder behind if the ``with`` block fails."""
@@ -174,12 +178,18 @@ def release(*tables: DataFrame) -> None:
 
 
 @contextmanager
-def passing_scratch() -> Iterator[None]:
-    """Free all scratch space that is taken inside a ``with`` block when the block ends."""
-    folders = []
+def passing_scratch() -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """At the end of a ``with`` block, free the scratch space taken in it, but for tables given to what it yields."""
+    folders, enclosing = [], _PASSING.get([])
+
+    def keep(table: DataFrame) -> DataFrame:
+        folders.remove(_TABLE_FOLDERS[table])
+        enclosing.append(_TABLE_FOLDERS[table])
+        return table
+
     outer = _PASSING.set(folders)
     try:
-        yield
+        yield keep
     finally:
         _PASSING.reset(outer)
         for folder in folders:
