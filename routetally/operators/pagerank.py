@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from routetally.operators.joins import KeySpread, materialize_with_spread
 from routetally.session import shuffle_partitions
-from routetally.storage import cached, materialize
+from routetally.storage import cached, materialize, release
 from routetally.validation import OptionError
 
 # The k above: steps between two writes of the weights, which cut the lineage and test the error.
@@ -37,30 +37,33 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 0.001)
 
     with cached(_shares(edges, spread, damping)) as shares:
         ones = shares.select(F.col("dst").alias("src")).distinct().withColumn("weight", F.lit(1.0))
-        start = materialize(_hand_on(shares, spread, ones, _STEPS - 1), "weights")
+        stored = materialize(_hand_on(shares, spread, ones, _STEPS - 1), "weights")
         # Most of what is still missing is a common factor.
-        weights = start.withColumns({"s": F.col("weight"), "weight": F.col("weight") / (1 - damping**_STEPS)})
+        weights = stored.withColumns({"s": F.col("weight"), "weight": F.col("weight") / (1 - damping**_STEPS)})
         while True:
             weights, error, total = _improve(shares, spread, weights)
+            release(stored)
+            stored = weights
             if error <= tolerance / (1 + tolerance):
                 return weights.select(F.col("src").alias("node"), (F.col("weight") / total).alias("score"))
 
 
 def _shares(edges: DataFrame, spread: KeySpread, damping: float) -> DataFrame:
-    """The entries of ``M``, partitioned once in the way that every step joins them."""
+    """The entries of ``M``, partitioned and sorted once in the way that every step joins them."""
     shares = spread.join(edges, edges.groupBy("src").agg((damping / F.count("*")).alias("share")), ["src"])
     # An empty loop at each node keeps the nodes that receive nothing in every step's result.
     loops = edges.select("src").distinct().select("src", F.col("src").alias("dst"), F.lit(0.0).alias("share"))
     entries = materialize(spread.deal(shares.unionByName(loops), ["src"]), "shares")
     spark = edges.sparkSession
     worthwhile = max(spark.sparkContext.defaultParallelism, spread.row_count // _MIN_PARTITION_EDGES)
-    return entries.repartition(min(shuffle_partitions(spark), worthwhile), *spread.salted(["src"]))
+    keys = spread.salted(["src"])
+    return entries.repartition(min(shuffle_partitions(spark), worthwhile), *keys).sortWithinPartitions(*keys)
 
 
 def _hand_on(shares: DataFrame, spread: KeySpread, weights: DataFrame, steps: int) -> DataFrame:
     received = (1 + F.sum(F.col("share") * F.col("weight"))).alias("weight")
     for _ in range(steps):
-        flows = shares.join(spread.copy(weights, ["src"]).hint("shuffle_hash"), spread.salted(["src"]))
+        flows = shares.join(spread.copy(weights, ["src"]), spread.salted(["src"]))
         weights = flows.groupBy(F.col("dst").alias("src")).agg(received)
     return weights
 

@@ -10,12 +10,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from routetally.functions.times import Windows, shifted
-from routetally.operators.counts import count_by, sum_by
+from routetally.operators.counts import sum_by
 from routetally.operators.ranks import rank_all, rank_all_with_share
 from routetally.operators.spans import short_spans
 from routetally.options import SLIDING
 from routetally.reports.traffic import with_window_range
 from routetally.schemas import ROUTE_COLUMNS
+from routetally.storage import materialize
 from routetally.validation import whole_number
 
 CANDIDATE_DELAYS = (1, 15, 60, 600)
@@ -60,11 +61,13 @@ def resends(feed: DataFrame) -> DataFrame:
 
     Rows are one record if they agree in ``event_ts`` and all route columns, null being equal to null.
     """
-    first_arrivals = feed.groupBy("event_ts", *ROUTE_COLUMNS).agg(F.min("delivery_no").alias("delivery_no"))
+    record = ["event_ts", *ROUTE_COLUMNS]
+    # One scan yields a row for each record, with its first delivery, and one for each delivery.
+    groups = feed.withColumn("delivery", F.col("delivery_no")).groupingSets([record, ["delivery"]], *record, "delivery")
     return (
-        count_by(feed, ["delivery_no"], "count_rows")
-        .join(count_by(first_arrivals, ["delivery_no"], "new_records"), "delivery_no", "left")
-        .fillna({"new_records": 0})
+        groups.agg(F.min("delivery_no").alias("delivery_no"), F.count("*").alias("n"), F.grouping("delivery").alias("new"))
+        .groupBy("delivery_no")
+        .agg(F.sum(F.col("n") * (1 - F.col("new"))).alias("count_rows"), F.sum("new").alias("new_records"))
         .withColumn("resent_rows", F.col("count_rows") - F.col("new_records"))
     )
 
@@ -89,11 +92,8 @@ def _arrivals(feed: DataFrame, windows: Windows) -> DataFrame:
 
     Records of a delivery that share their windows fare alike, so one row with ``count_rows`` stands for them.
     """
-    alike = (
-        with_window_range(feed, windows)
-        .groupBy("delivery_no", "first_window", "last_window")
-        .agg(F.count("*").alias("count_rows"), F.max("event_ts").alias("event_ts"))
-    )
+    groups = with_window_range(feed, windows).groupBy("delivery_no", "first_window", "last_window")
+    alike = materialize(groups.agg(F.count("*").alias("count_rows"), F.max("event_ts").alias("event_ts")), "arrivals")
     # One row per delivery enters this running maximum.
     earlier = Window.orderBy("delivery_no").rowsBetween(Window.unboundedPreceding, -1)
     clocks = alike.groupBy("delivery_no").agg(F.max(F.max("event_ts")).over(earlier).alias("newest_before"))

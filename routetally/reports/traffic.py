@@ -8,14 +8,14 @@ than there are windows by the time anything is sorted per airport.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from routetally.functions.times import HOUR, MINUTE, Windows, period_no, shifted
+from routetally.functions.times import HOUR, MINUTE, Windows, floor_div, period_no, shifted
 from routetally.operators.counts import count_by, sum_by, windowed_count, windowed_count_runs
-from routetally.operators.joins import join_on
-from routetally.operators.ranks import rank_all, top_n, top_n_per_group
+from routetally.operators.joins import join_on, measure_spread
+from routetally.operators.ranks import top_n, top_n_per_group
 from routetally.options import SLIDING, TOP_N
 from routetally.reports.popularity import busiest_first
 from routetally.schemas import AIRPORT, WINDOW
-from routetally.storage import materialize
+from routetally.storage import cached, materialize
 
 TRAILING_HOUR = Windows(width=HOUR, slide=MINUTE)
 
@@ -38,8 +38,8 @@ def trailing_top(feed: DataFrame, windows: Windows = TRAILING_HOUR, n: int = TOP
     # Among runs over the very same windows only the best n can place in any, so only those are unfolded.
     contenders = top_n_per_group(runs, n, ["first_window", "last_window"], busiest_first())
     best = top_n_per_group(contenders.select(each_window, *AIRPORT, "count_routes"), n, ["window_no"], busiest_first())
-    arrivals = count_by(with_window_range(feed, windows), ["first_window", "last_window"], "window_rows")
-    totals = sum_by(arrivals.select(each_window, "window_rows"), ["window_no"], "window_rows")
+    alike = runs.groupBy("first_window", "last_window").agg(F.sum("count_routes").alias("window_rows"))
+    totals = sum_by(alike.select(each_window, "window_rows"), ["window_no"], "window_rows")
     share = (F.col("count_routes") / F.col("window_rows")).alias("window_share")
     return best.join(totals, "window_no").select(
         *windows.bounds(F.col("window_no")), "place", *AIRPORT, "count_routes", share
@@ -47,20 +47,28 @@ def trailing_top(feed: DataFrame, windows: Windows = TRAILING_HOUR, n: int = TOP
 
 
 def rank_moves(feed: DataFrame, windows: Windows = SLIDING, n: int = TOP_N) -> DataFrame:
-    """Each window's ``n`` busiest airports with their place, however low, and count one window earlier."""
-    ranked = rank_all(window_counts(feed, windows).drop("window_end"), busiest_first(), groups=["window_start"])
-    ranked = ranked.select("window_start", F.col("place").cast("int"), *AIRPORT, "count_routes")
-    previous = ranked.select(
-        shifted(F.col("window_start"), windows.slide).alias("window_start"),
+    """Each window's ``n`` busiest airports with their place, however low, and count one window earlier.
+
+    An earlier place is one more than the number of airports that beat it, so no window is sorted in full.
+    """
+    key = ["window_start", *AIRPORT]
+    with cached(window_counts(feed, windows).drop("window_end")) as counts:
+        best = materialize(top_n_per_group(counts, n, ["window_start"], busiest_first()), "best")
+        standing = F.struct((-F.col("count_routes")).alias("behind"), *AIRPORT).alias("standing")
+        earlier = counts.select(shifted(F.col("window_start"), windows.slide).alias("window_start"), *AIRPORT, standing)
+        held = join_on(earlier, best.select(*key), key, "left_semi")
+        held = materialize(held.groupBy("window_start").agg(F.collect_list("standing").alias("held")), "held")
+        duels = measure_spread(earlier, ["window_start"]).join(earlier, held, ["window_start"])
+        not_beaten = duels.select("window_start", "standing", F.explode("held").alias("own")).where("standing <= own")
+        previous = materialize(count_by(not_beaten, ["window_start", "own"], "previous_place"), "previous")
+    return join_on(best, previous.select("window_start", "own.*", "previous_place"), key, "left").select(
+        "window_start",
+        "place",
         *AIRPORT,
-        F.col("place").alias("previous_place"),
-        F.col("count_routes").alias("previous_count"),
+        "count_routes",
+        F.col("previous_place").cast("int"),
+        F.coalesce(-F.col("behind"), F.lit(0)).alias("previous_count"),
     )
-    key = ["window_start", *AIRPORT]
-    best = materialize(ranked.where(F.col("place") <= n), "best")
-    # A left join would shuffle all places. Sifting them first does not, as long as the best are few.
-    wanted = join_on(previous, best.select(*key), key, "left_semi")
-    return join_on(best, wanted, key, "left").fillna({"previous_count": 0})
 
 
 def top_streaks(feed: DataFrame, windows: Windows = SLIDING, n: int = TOP_N) -> DataFrame:
@@ -85,19 +93,19 @@ def top_series(feed: DataFrame, n: int = TOP_N) -> DataFrame:
 
     The series covers every hour in which the feed has a record.
     """
-    leaders = top_n(count_by(_timed(feed), AIRPORT, "count_routes"), n, busiest_first()).drop("count_routes")
+    counts = materialize(_minute_counts(feed), "minutes")
+    leaders = top_n(sum_by(counts, AIRPORT, "count_routes"), n, busiest_first()).drop("count_routes")
     leaders = materialize(leaders, "leaders")
-    # There are at most n leaders, and theirs are just the records that a shuffle would pile up.
-    counts = _minute_counts(join_on(feed, F.broadcast(leaders), AIRPORT, "left_semi"))
     minutes_per_hour = HOUR // MINUTE
     slots = (
-        _timed(feed)
-        .select((period_no(F.col("event_ts"), HOUR) * minutes_per_hour).alias("minute"))
+        counts.select((floor_div(F.col("minute"), minutes_per_hour) * minutes_per_hour).alias("minute"))
         .distinct()
         .select(F.explode(F.sequence("minute", F.col("minute") + minutes_per_hour - 1)).alias("minute"))
         .withColumn("place", F.explode(F.sequence(F.lit(1), F.lit(n))))
     )
-    series = join_on(slots.join(leaders, "place"), counts, [*AIRPORT, "minute"], "left").fillna({"count_routes": 0})
+    # There are at most n leaders.
+    theirs = join_on(counts, F.broadcast(leaders), AIRPORT, "left_semi")
+    series = join_on(slots.join(leaders, "place"), theirs, [*AIRPORT, "minute"], "left").fillna({"count_routes": 0})
     return series.select(
         *AIRPORT,
         F.timestamp_seconds(F.col("minute") * MINUTE).alias("minute_start"),

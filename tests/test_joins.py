@@ -54,6 +54,14 @@ def test_no_task_gets_a_whole_hot_key(lopsided, lookup):
     assert largest_share(spread.join(table, lookup, ["key"], "left")) < 1 / 6
 
 
+def test_hundreds_of_hot_keys_are_all_cut_into_pieces(spark):
+    rows = spark.range(1_500_000).withColumn("key", F.col("id") % 300)
+    with settings(spark, {"spark.sql.shuffle.partitions": 1000, "spark.sql.adaptive.enabled": True}):
+        spread = measure_spread(rows, ["key"])
+    pieces = spread.deal(rows, ["key"]).groupBy(*spread.salted(["key"])).count()
+    assert len(spread.pieces) == 300 and pieces.agg(F.max("count")).first()[0] <= 1_500
+
+
 def test_group_totals_reach_every_row(lopsided):
     sizes = dict(tuples(lopsided.groupBy("key").count()))
     totals = with_group_totals(lopsided, ["key"], F.count("*").alias("size"))
