@@ -6,11 +6,13 @@ from collections.abc import Sequence
 
 from routetally.commands import COMMANDS, query_list
 from routetally.functions.times import MINUTE
+from routetally.jobs.compaction import FILE_BYTES
 from routetally.jobs.ingest import FILE_COUNT
 from routetally.options import DELAY_SECONDS, INTERVAL_SECONDS, SLIDING, TOP_N
 from routetally.plans import named_queries
 from routetally.session import build_session
 from routetally.sinks.csv import SAVE_MODES
+from routetally.sinks.upsert_table import BUCKETS
 from routetally.validation import OptionError
 
 _LOG = logging.getLogger(__name__)
@@ -25,6 +27,8 @@ def _limit(text: str) -> int | None:
     return int(text) or None
 
 
+_PATHS = {"source": "path or URI of the input", "target": "path or URI of the output folder"}
+
 _OPTIONS = {
     "top-n": dict(type=int, default=TOP_N, help="how many places to keep"),
     "file-count": dict(type=_limit, default=FILE_COUNT, help="files to write; 0 writes one per task, unshuffled"),
@@ -35,10 +39,16 @@ _OPTIONS = {
     "forget-after": dict(dest="delay_seconds", type=int, help="close windows so long after their end"),
     "gap": dict(dest="gap_seconds", type=int, default=MINUTE, help="the longest silence within a session"),
     "interval": dict(type=int, default=INTERVAL_SECONDS, help="seconds between looks for new files"),
-    "files-per-batch": dict(type=_limit, default=1, help="files in one delivery; 0 takes all new files at once"),
+    "files-per-batch": dict(type=int, help="limit each batch to so many files"),
+    "batch-bytes": dict(type=int, help="limit each batch to so many bytes"),
+    "buckets": dict(type=int, default=BUCKETS, help="into how many buckets the job's tables are cut by key"),
+    "file-bytes": dict(type=int, default=FILE_BYTES, help="how large a file may get"),
+    "versions-kept": dict(type=int, default=2, help="how many of the newest versions are to stay readable"),
     "drain": dict(action="store_true", help="stop when the files that are there have been read"),
     "parquet": dict(action="store_true", help="the source holds Parquet files instead of CSV"),
     "camel-case": dict(action="store_true", help="the source's headers are spelled like sourceAirportId"),
+    "camel-case-output": dict(action="store_true", help="spell the written headers like sourceAirportId"),
+    "by-header": dict(action="store_true", help="read each file by its own header, and list those that lack a column"),
     "routes": dict(required=True, help="folder of route CSV files"),
     "airports": dict(required=True, help="Parquet table of airports"),
     "name": dict(required=True, choices=sorted(named_queries()), metavar="NAME", help="one of the queries below"),
@@ -73,8 +83,8 @@ def build_parser() -> argparse.ArgumentParser:
             allow_abbrev=False,
             formatter_class=_HelpFormatter,
         )
-        job.add_argument("source", help="path or URI of the input")
-        job.add_argument("target", help="path or URI of the output folder")
+        for path in command.paths:
+            job.add_argument(path, help=_PATHS[path])
         for option in command.options:
             job.add_argument(f"--{option}", **_OPTIONS[option])
     return parser

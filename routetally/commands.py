@@ -1,26 +1,30 @@
-"""The jobs that the command line offers, each as a function of a session, two paths and its options."""
+"""The jobs that the command line offers, each as a function of a session, its paths and its options."""
 
 import inspect
 import re
 from collections.abc import Callable
-from dataclasses import dataclass, fields
+from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from routetally.jobs import exports, ingest, rankings
 from routetally.jobs.backfill import repair_counts
+from routetally.jobs.compaction import compact_archive
+from routetally.jobs.streams import follow
 from routetally.options import SlidingOptions
 from routetally.plans import named_queries
 from routetally.schemas import FEED, ROUTE
+from routetally.sinks.upsert_table import superseded
 from routetally.sources.csv import read_csv
-from routetally.sources.tables import stream_parquet
 from routetally.sources.text import read_lines, read_small_files
-from routetally.storage import Location, require_apart
+from routetally.storage import require_apart
 from routetally.streaming import csv_reports, estimates, monitoring, route_tables, sliding
 from routetally.streaming.job import StreamJob
 from routetally.streaming.rankings import CountryRankings
 from routetally.streaming.resends import CountsWithoutResends
-from routetally.streaming.route_updates import RouteListUpdates
+from routetally.streaming.route_history import RouteHistory
+from routetally.streaming.route_updates import CurrentListRanking, RouteListUpdates
 from routetally.streaming.sent_files import SentFileCounts
 from routetally.streaming.sessions import AirportSessions
 from routetally.validation import OptionError
@@ -30,11 +34,12 @@ _WINDOWING = ("window", "slide", "delay")
 
 @dataclass(frozen=True)
 class Command:
-    """``run(spark, source, target, **values)`` takes one keyword for each of the ``options``."""
+    """``run(spark, **values)`` takes one keyword for each of the ``paths`` and ``options``."""
 
     description: str
     options: tuple[str, ...]
     run: Callable[..., object]
+    paths: tuple[str, ...] = ("source", "target")
 
 
 def query_list() -> str:
@@ -52,6 +57,11 @@ def _path_job(job: Callable, *options: str) -> Command:
     return Command(_described(job), options, job)
 
 
+def _upkeep_job(job: Callable, *options: str) -> Command:
+    """A job that works on another job's output."""
+    return Command(_described(job), options, job, paths=("target",))
+
+
 def _table_job(job: Callable, read: Callable[[SparkSession, str], DataFrame], *options: str) -> Command:
     """A job that is given its source as a DataFrame."""
 
@@ -64,35 +74,8 @@ def _table_job(job: Callable, read: Callable[[SparkSession, str], DataFrame], *o
 
 def _stream_job(job_class: type[StreamJob], *options: str) -> Command:
     """A job that follows its source folder until it is stopped or, with ``drain``, has read it."""
-
-    def run(spark, source, target, interval, files_per_batch, drain, parquet=False, **values):
-        if Location(spark, source).holds(Location(spark, target)):
-            raise OptionError(f"the source {source} holds the target {target}, so the job would read its own output")
-        csv_options = {"camel_case": True} if values.pop("camel_case", False) else {}
-        job = job_class(spark, target, **_job_arguments(spark, values))
-        if parquet:
-            files = stream_parquet(spark, source, job.source_schema, files_per_batch)
-        else:
-            files = job.read(source, files_per_batch, **csv_options)
-        if drain:
-            job.drain(files)
-        else:
-            job.start(files, interval).awaitTermination()
-
-    return Command(_described(job_class), (*options, "interval", "files-per-batch", "drain"), run)
-
-
-def _job_arguments(spark: SparkSession, values: dict) -> dict:
-    """Option values as a stream job takes them: window options together, and tables in place of paths."""
-    arguments = dict(values)
-    if "window_seconds" in values:
-        names = [option.name for option in fields(SlidingOptions) if option.name in values]
-        arguments["options"] = SlidingOptions(**{name: arguments.pop(name) for name in names})
-    if "routes" in values:
-        arguments["routes"] = _read_routes(spark, values["routes"])
-    if "airports" in values:
-        arguments["airports"] = _read_parquet(spark, values["airports"])
-    return arguments
+    reading = ("interval", "files-per-batch", "batch-bytes", "drain")
+    return Command(_described(job_class), (*options, *reading), partial(follow, job_class))
 
 
 def _read_routes(spark: SparkSession, folder: str) -> DataFrame:
@@ -113,17 +96,23 @@ def _repair_counts(spark: SparkSession, source: str, target: str, parquet: bool,
     repair_counts(sliding.CurrentWindowCounts(spark, target, SlidingOptions(**windows)), feed)
 
 
+def _list_superseded(spark: SparkSession, target: str, versions_kept: int) -> None:
+    """Print the paths in a stream job's table that its newest versions do not need, and that may be deleted."""
+    for path in superseded(spark, target, versions_kept):
+        print(path)
+
+
 def _store_query(spark: SparkSession, source: str, target: str, name: str) -> None:
     """Run a ready-made query on a folder of Parquet tables and store its result as a new Parquet table."""
     named_queries()[name](spark, source).write.parquet(target)
 
 
 COMMANDS = {
-    "ingest": _path_job(ingest.ingest, "file-count"),
-    "top-airports": _path_job(rankings.rank_batch, "top-n", "camel-case"),
-    "top-airports-once": _path_job(rankings.rank_stream_once, "top-n", "camel-case"),
+    "ingest": _path_job(ingest.ingest, "file-count", "camel-case-output"),
+    "top-airports": _path_job(rankings.rank_batch, "top-n", "camel-case", "camel-case-output", "by-header"),
+    "top-airports-once": _path_job(rankings.rank_stream_once, "top-n", "camel-case", "camel-case-output"),
     "sliding-log-read-clock": _stream_job(sliding.ReadClockLog, "top-n", *_WINDOWING, "camel-case"),
-    "ingest-and-rank": _path_job(rankings.ingest_and_rank, "top-n", "file-count"),
+    "ingest-and-rank": _path_job(rankings.ingest_and_rank, "top-n", "file-count", "camel-case-output"),
     "ingest-validated": _table_job(ingest.ingest_validated, read_lines, "file-count"),
     "compact": _table_job(ingest.compact_files, read_small_files, "file-count"),
     "store-typed": _table_job(exports.store_typed, _read_routes),
@@ -133,19 +122,23 @@ COMMANDS = {
     "sliding-final": _stream_job(sliding.ClosedWindowRankings, "top-n", *_WINDOWING, "parquet"),
     "closed-counts": _stream_job(sliding.ClosedWindowCounts, *_WINDOWING, "parquet"),
     "current-counts": _stream_job(sliding.CurrentWindowCounts, *_WINDOWING, "parquet"),
-    "repair-counts": _path_job(_repair_counts, "window", "slide", "parquet"),
+    "repair-counts": _path_job(_repair_counts, *_WINDOWING, "parquet"),
     "late-rows": _stream_job(monitoring.LateRows, *_WINDOWING, "parquet"),
     "delivery-report": _stream_job(monitoring.DeliveryReport, *_WINDOWING, "parquet"),
     "all-time-top": _stream_job(csv_reports.AllTimeTop, "top-n", "parquet"),
     "earliest-windows-top": _stream_job(csv_reports.EarliestWindowsTop, "top-n", "parquet"),
     "top-countries": _stream_job(CountryRankings, "airports", "top-n", "parquet"),
-    "approximate-top": _stream_job(estimates.ApproximateWindowTop, "top-n", "forget-after", "parquet"),
+    "approximate-top": _stream_job(estimates.ApproximateWindowTop, "top-n", "parquet"),
     "active-airports": _stream_job(estimates.ActiveAirports, "forget-after", "parquet"),
     "counts-without-resends": _stream_job(CountsWithoutResends, "parquet"),
     "sessions": _stream_job(AirportSessions, "gap", "parquet"),
     "archive": _stream_job(route_tables.FeedArchive, "parquet"),
-    "update-routes": _stream_job(RouteListUpdates, "routes", "parquet"),
-    "new-routes": _stream_job(route_tables.NewRoutes, "routes", "parquet"),
-    "sent-file-counts": _stream_job(SentFileCounts),
+    "compact-archive": _upkeep_job(compact_archive, "file-bytes"),
+    "update-routes": _stream_job(RouteListUpdates, "routes", "buckets", "parquet"),
+    "current-top": _stream_job(CurrentListRanking, "routes", "top-n", "buckets", "parquet"),
+    "route-history": _stream_job(RouteHistory, "buckets", "parquet"),
+    "new-routes": _stream_job(route_tables.NewRoutes, "routes", "buckets", "parquet"),
+    "sent-file-counts": _stream_job(SentFileCounts, "buckets"),
+    "list-superseded": _upkeep_job(_list_superseded, "versions-kept"),
     "query": _path_job(_store_query, "name"),
 }

@@ -1,10 +1,32 @@
-"""What the text in a route's fields means."""
+"""Where a route's fields stand in a line, and what their text means."""
+
+from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from routetally.functions.text import null_if_empty
-from routetally.schemas import UNKNOWN
+from routetally.schemas import ROUTE_COLUMNS, UNKNOWN
+
+
+def names_every_route_column(header: Column, names: Sequence[str] = ROUTE_COLUMNS) -> Column:
+    """Whether the fields of a header hold each of the route columns' ``names`` exactly once."""
+    return reduce(and_, (F.size(F.array_remove(header, name)) == F.size(header) - 1 for name in names))
+
+
+def route_positions(header: Column, names: Sequence[str] = ROUTE_COLUMNS) -> Column:
+    """Where each route column stands among the fields of a header."""
+    return F.array(*(F.array_position(header, name).cast("int") for name in names))
+
+
+def route_values(fields: str, positions: str) -> list[Column]:
+    """The route columns among a line's fields. Empty and missing ones are null."""
+    return [
+        null_if_empty(F.try_element_at(fields, F.col(positions)[index])).alias(name)
+        for index, name in enumerate(ROUTE_COLUMNS)
+    ]
 
 
 def is_known(value: Column) -> Column:

@@ -10,13 +10,18 @@ from pyspark.sql import functions as F
 _DISTINCT_PRECISION = 13
 
 
-def frequent_items(item: Column, n: int, tracked: int) -> Column:
-    """Aggregate to the ``n`` most frequent items, as an array of ``(item, count)``.
+def frequency_sketch(item: Column, tracked: int) -> Column:
+    """Aggregate to a sketch with room for at least ``tracked`` items, which can be merged with others."""
+    return F.call_function("approx_top_k_accumulate", item, F.lit(tracked))
 
-    The sketch has room for at least ``tracked`` items, and a count is off by less than
-    ``3 / tracked`` of all rows, in whatever order they come.
+
+def frequent_items(sketches: str, n: int, tracked: int) -> Column:
+    """Aggregate sketches to the ``n`` most frequent items in all of them, as an array of ``(item, count)``.
+
+    A count is off by less than ``3 / tracked`` of all rows, in whatever order they came.
     """
-    return F.call_function("approx_top_k", item, F.lit(n), F.lit(tracked))
+    merged = F.call_function("approx_top_k_combine", F.col(sketches), F.lit(tracked))
+    return F.call_function("approx_top_k_estimate", merged, F.lit(n))
 
 
 def distinct_summary(value: Column) -> Column:

@@ -1,13 +1,13 @@
 """Repair of streamed window counts, which lack the records that came too late."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from routetally.functions.sketches import key_hash
 from routetally.functions.times import Windows
 from routetally.operators.counts import in_windows
 from routetally.schemas import AIRPORT, WINDOW
-from routetally.storage import materialize
+from routetally.storage import cached, materialize
 from routetally.streaming.sliding import CurrentWindowCounts
 from routetally.validation import ReconciliationError
 
@@ -21,30 +21,33 @@ def repair_counts(job: CurrentWindowCounts, feed: DataFrame) -> DataFrame:
     corrections, with ``streamed_count`` and ``full_count``; a second repair finds none.
     """
     job.claim_target()
-    corrections = materialize(_differences(_side_by_side(job.counts.read(), feed, job.windows)), "corrections")
-    if not corrections.where(F.col("streamed_count") > F.col("full_count")).isEmpty():
-        raise ReconciliationError(f"{job.counts.path} counts records that the feed does not hold")
-    job.counts.upsert(corrections.drop("streamed_count").withColumnRenamed("full_count", "count_routes"), _KEY)
-    if not _sides_agree(_side_by_side(job.counts.read(), feed, job.windows)):
-        raise ReconciliationError(f"{job.counts.path} still differs from the recount after its repair")
-    return corrections.select(*_KEY, "streamed_count", "full_count")
+    table = job.counts
+    with cached(_side_by_side(table.read(), feed, job.windows)) as recount:
+        differing = recount.where(F.col("streamed_count") != F.col("full_count"))
+        corrections = materialize(differing.select(*_KEY, "streamed_count", "full_count"), "corrections")
+        too_high, wrong_slices, checksum = recount.agg(
+            F.bool_or(F.col("streamed_count") > F.col("full_count")),
+            F.collect_set(F.when(F.col("streamed_count") != F.col("full_count"), table.slice_by)),
+            _checksum("full_count"),
+        ).first()
+        if too_high:
+            raise ReconciliationError(f"{table.path} counts records that the feed does not hold")
+        if wrong_slices:
+            repaired = recount.where(table.slice_by.isin(wrong_slices)).withColumnRenamed("full_count", "count_routes")
+            table.rewrite(table.parts(set(wrong_slices)), repaired)
+    if table.read().agg(_checksum("count_routes")).first()[0] != checksum:
+        raise ReconciliationError(f"{table.path} still differs from the recount after its repair")
+    return corrections
 
 
 def _side_by_side(stored: DataFrame, feed: DataFrame, windows: Windows) -> DataFrame:
-    """Rows that add up, per airport and window, to its ``streamed_count`` and its ``full_count``."""
+    """Every airport and window with its ``streamed_count``, its ``full_count`` and what else is stored of it."""
     records = in_windows(feed, AIRPORT, "event_ts", windows).withColumn("full_count", F.lit(1))
     both = stored.withColumnRenamed("count_routes", "streamed_count").unionByName(records, allowMissingColumns=True)
-    return both.fillna(0, ["streamed_count", "full_count", "count_updates"])
+    sums = (F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in ("streamed_count", "full_count", "count_updates"))
+    return both.groupBy(*_KEY).agg(*sums, F.max("last_delivery_no").alias("last_delivery_no"))
 
 
-def _differences(sides: DataFrame) -> DataFrame:
-    sums = (F.sum(name).alias(name) for name in ("streamed_count", "full_count", "count_updates"))
-    compared = sides.groupBy(*_KEY).agg(*sums, F.max("last_delivery_no").alias("last_delivery_no"))
-    return compared.where(F.col("streamed_count") != F.col("full_count"))
-
-
-def _sides_agree(sides: DataFrame) -> bool:
-    """Compare by a checksum, which needs no shuffle: every count weighs as much as the hash of its key."""
-    weight = key_hash(_KEY).cast("decimal(19)")
-    (checksum,) = sides.agg(F.sum(weight * (F.col("full_count") - F.col("streamed_count")))).first()
-    return not checksum
+def _checksum(count: str) -> Column:
+    """Compares tables of counts without a shuffle: every count weighs as much as the hash of its key."""
+    return F.sum(key_hash(_KEY).cast("decimal(19)") * F.col(count))

@@ -8,34 +8,30 @@ from routetally.reports import sent_files
 from routetally.reports.downloads import ACCEPTED, BLANK, judge_lines
 from routetally.schemas import ROUTE, ROUTE_COLUMNS
 from routetally.sinks.csv import write_csv
-from routetally.sources.csv import LF_LINES, read_csv, read_headerless_csv
+from routetally.sources.csv import read_csv, read_headerless_csv
 from routetally.storage import materialize, require_apart
 from routetally.validation import ReconciliationError
 
-# A stream that takes one file per batch works off an ingested folder in this many batches.
 FILE_COUNT = 6
 
 
-def ingest(spark: SparkSession, source: str, target: str, file_count: int | None = FILE_COUNT) -> DataFrame:
+def ingest(
+    spark: SparkSession, source: str, target: str, file_count: int | None = FILE_COUNT, camel_case_output: bool = False
+) -> DataFrame:
     """Replace ``target`` by the headerless download at ``source``, as headered files of about equal size.
 
     Each file is written by one task, so raise ``file_count`` with the download, or pass ``None`` for a
     file per input split and no shuffle. Returns the rows as stored.
     """
     require_apart(spark, source, target)
-    write_csv(read_headerless_csv(spark, source, ROUTE), target, file_count=file_count)
-    return read_ingested(spark, target)
+    write_csv(read_headerless_csv(spark, source, ROUTE), target, file_count=file_count, camel_case=camel_case_output)
+    return read_csv(spark, target, ROUTE, camel_case_output)
 
 
-def read_ingested(spark: SparkSession, folder: str) -> DataFrame:
-    """The routes in a folder that one of the ingest jobs wrote."""
-    return read_csv(spark, folder, ROUTE, **LF_LINES)
-
-
-def check_ingested(spark: SparkSession, source: str, target: str) -> None:
+def check_ingested(spark: SparkSession, source: str, target: str, camel_case: bool = False) -> None:
     """Raise unless ``target`` holds one row for every line of ``source`` that is not blank."""
     lines = spark.read.text(source, lineSep="\n").where(~is_blank(F.col("value"))).count()
-    rows = read_ingested(spark, target).count()
+    rows = read_csv(spark, target, ROUTE, camel_case).count()
     if rows != lines:
         raise ReconciliationError(f"{source} has {lines} lines, but {target} has {rows} rows")
 
@@ -58,7 +54,7 @@ def ingest_validated(lines: DataFrame, target: str, file_count: int | None = Non
     write_csv(judged.where(outcome == ACCEPTED).select(*ROUTE_COLUMNS), routes, file_count=file_count)
     judged.where(rejected).select("line_id", "outcome", "raw_line").write.parquet(quarantine, mode="overwrite")
 
-    stored = read_ingested(spark, routes).count() + spark.read.parquet(quarantine).count()
+    stored = read_csv(spark, routes, ROUTE).count() + spark.read.parquet(quarantine).count()
     if stored + seen.get["blank"] != seen.get["lines"]:
         raise ReconciliationError(f"{stored} lines were stored, but the input had {seen.get}")
     return judged.select("line_id", "field_count", "outcome")

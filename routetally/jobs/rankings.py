@@ -9,33 +9,66 @@ from routetally.options import TOP_N
 from routetally.reports.popularity import busiest_first, top_airports
 from routetally.schemas import AIRPORT, AIRPORT_COUNT, ROUTE
 from routetally.sinks.csv import write_csv, write_ranking
-from routetally.sources.csv import LF_LINES, VERBATIM, read_csv, stream_csv
-from routetally.storage import require_apart, scratch_folder
+from routetally.sources.by_header import FilesByHeader
+from routetally.sources.csv import VERBATIM, read_csv, stream_csv
+from routetally.storage import ScratchFolder, passing_scratch, require_apart
 from routetally.streaming.csv_reports import ReadClockTop
 from routetally.validation import whole_number
 
 
-def rank_batch(spark: SparkSession, source: str, target: str, top_n: int = TOP_N, **csv_options) -> DataFrame:
-    """Replace the report in ``target`` by the airports with the most routes that name a destination."""
+def rank_batch(
+    spark: SparkSession,
+    source: str,
+    target: str,
+    top_n: int = TOP_N,
+    camel_case: bool = False,
+    camel_case_output: bool = False,
+    by_header: bool = False,
+) -> DataFrame:
+    """Replace the report in ``target`` by the airports with the most routes that name a destination.
+
+    A file whose header is not the route columns in order fails the job. With ``by_header``, files may
+    reorder and add columns, and those that lack one are skipped and listed in ``_refused`` below the target.
+    """
+    whole_number("top_n", top_n)
     require_apart(spark, source, target)
-    write_ranking(top_airports(read_csv(spark, source, ROUTE, **csv_options), top_n), target)
-    return read_csv(spark, target, AIRPORT_COUNT, **VERBATIM)
+    if by_header:
+        with passing_scratch():
+            files = FilesByHeader(spark, source, camel_case)
+            write_ranking(top_airports(files.routes(), top_n), target, camel_case_output)
+            files.refused().write.text(f"{target}/_refused")
+    else:
+        write_ranking(top_airports(read_csv(spark, source, ROUTE, camel_case), top_n), target, camel_case_output)
+    return read_csv(spark, target, AIRPORT_COUNT, camel_case_output, **VERBATIM)
 
 
-def rank_stream_once(spark: SparkSession, source: str, target: str, top_n: int = TOP_N, **csv_options) -> DataFrame:
+def rank_stream_once(
+    spark: SparkSession,
+    source: str,
+    target: str,
+    top_n: int = TOP_N,
+    camel_case: bool = False,
+    camel_case_output: bool = False,
+) -> DataFrame:
     """Replace the report in ``target`` by the airports with the most rows, stamped with the run's window.
 
     All files that are present form one batch and so share one instant. Every run starts from a new
     checkpoint and reads them all again.
     """
     require_apart(spark, source, target)
-    job = ReadClockTop(spark, scratch_folder(spark, "stream-once"), top_n)
-    write_csv(job.drain(stream_csv(spark, source, ROUTE, files_per_batch=None, **csv_options)), target)
-    return read_csv(spark, target, job.report_schema, **VERBATIM)
+    with ScratchFolder(spark, "stream-once") as progress:
+        job = ReadClockTop(spark, progress.path, top_n)
+        write_csv(job.drain(stream_csv(spark, source, ROUTE, camel_case)), target, camel_case=camel_case_output)
+    return read_csv(spark, target, job.report_schema, camel_case_output, **VERBATIM)
 
 
 def ingest_and_rank(
-    spark: SparkSession, source: str, target: str, top_n: int = TOP_N, file_count: int | None = FILE_COUNT
+    spark: SparkSession,
+    source: str,
+    target: str,
+    top_n: int = TOP_N,
+    file_count: int | None = FILE_COUNT,
+    camel_case_output: bool = False,
 ) -> DataFrame:
     """Ingest a download and, only if that accounts for every line, rank it as a batch and as a stream.
 
@@ -44,10 +77,11 @@ def ingest_and_rank(
     whole_number("top_n", top_n)
     require_apart(spark, source, target)
     routes = f"{target}/routes"
-    ingest(spark, source, routes, file_count)
-    check_ingested(spark, source, routes)
+    ingest(spark, source, routes, file_count, camel_case_output)
+    check_ingested(spark, source, routes, camel_case_output)
+    spelling = {"camel_case": camel_case_output, "camel_case_output": camel_case_output}
     batch, stream = (
-        rank(spark, routes, f"{target}/{job}", top_n, **LF_LINES).select(F.lit(job).alias("job"), *AIRPORT_COUNT.names)
+        rank(spark, routes, f"{target}/{job}", top_n, **spelling).select(F.lit(job).alias("job"), *AIRPORT_COUNT.names)
         for job, rank in (("batch", rank_batch), ("stream", rank_stream_once))
     )
     places = top_n_per_group(batch.unionByName(stream), top_n, ["job"], busiest_first())

@@ -9,10 +9,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from routetally.functions.times import Windows
+from routetally.functions.times import Windows, shifted
 from routetally.operators.records import with_instant
 from routetally.validation import whole_number
 
+# Spark's watermark starts at 1970 and would drop all earlier times, so they are counted this many seconds later.
+_TWO_MILLENNIA = 2000 * 366 * 24 * 3600
+
 
 def count_by(rows: DataFrame, keys: Sequence[str], name: str, counted: str | None = None) -> DataFrame:
     """Count each key's rows or, given ``counted``, its rows in which that column is not null.
@@ -46,11 +49,13 @@ def windowed_aggregate(
     ``delay_seconds`` closes and forgets a window once the newest time seen lies that far past its
     end; without a delay every window stays open.
     """
-    timed = with_instant(rows, time).where(F.col(time).isNotNull())
+    timed, shift = with_instant(rows, time).where(F.col(time).isNotNull()), 0
     if delay_seconds is not None:
+        shift = _TWO_MILLENNIA // windows.slide * windows.slide
+        timed = timed.withColumn(time, shifted(F.col(time), shift))
         timed = timed.withWatermark(time, f"{whole_number('delay', delay_seconds, minimum=0)} seconds")
     groups = timed.groupBy(*keys, windows.assign(time)).agg(*aggregates)
-    return groups.select(*keys, *_window_bounds(), *groups.columns[-len(aggregates) :])
+    return groups.select(*keys, *_window_bounds(-shift), *groups.columns[-len(aggregates) :])
 
 
 def windowed_count(
@@ -89,5 +94,6 @@ def windowed_count_runs(rows: DataFrame, keys: Sequence[str], time: str, windows
     return runs.where((F.col("last_window") >= F.col("first_window")) & (F.col(name) > 0))
 
 
-def _window_bounds() -> list[Column]:
-    return [F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end")]
+def _window_bounds(shift: int = 0) -> list[Column]:
+    bounds = {f"window_{bound}": F.col("window")[bound] for bound in ("start", "end")}
+    return [(shifted(time, shift) if shift else time).alias(name) for name, time in bounds.items()]

@@ -1,10 +1,13 @@
 """The file jobs, run on stored tables. A job that reads files is given the table's rows as such files."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from routetally.jobs import exports, ingest, rankings
-from routetally.reports import sent_files
-from routetally.sources.csv import QUOTED_LINE_BREAKS
+from routetally.reports import quality, sent_files
+from routetally.sources.csv import read_text_columns
 from routetally.sources.staging import as_download, as_route_files
 from routetally.sources.tables import read_table
 from routetally.storage import scratch_folder
@@ -19,13 +22,13 @@ def ingest_routes(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_airports_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report the ten source airports with the most routes in a folder of route files."""
     with as_route_files(read_table(spark, data_dir, "routes")) as source:
-        return rankings.rank_batch(spark, source, scratch_folder(spark, "report"), **QUOTED_LINE_BREAKS)
+        return rankings.rank_batch(spark, source, scratch_folder(spark, "report"))
 
 
 def top_airports_stream_once(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the route files once and report the ten busiest airports in the window of the run."""
     with as_route_files(read_table(spark, data_dir, "routes")) as source:
-        return rankings.rank_stream_once(spark, source, scratch_folder(spark, "report"), **QUOTED_LINE_BREAKS)
+        return rankings.rank_stream_once(spark, source, scratch_folder(spark, "report"))
 
 
 def download_to_rankings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,6 +37,18 @@ def download_to_rankings(spark: SparkSession, data_dir: str) -> DataFrame:
         return rankings.ingest_and_rank(spark, source, scratch_folder(spark, "rankings"))
 
 
+def camel_case_job_outputs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ingest and rank the download under camel-case headers, and account for every column of the written files."""
+    target = scratch_folder(spark, "rankings")
+    with as_download(read_table(spark, data_dir, "route_lines")) as source:
+        rankings.ingest_and_rank(spark, source, target, camel_case_output=True)
+    accounts = (
+        quality.column_accounts(read_text_columns(spark, f"{target}/{name}")).select(F.lit(name).alias("folder"), "*")
+        for name in ("routes", "batch", "stream")
+    )
+    return reduce(DataFrame.unionByName, accounts)
+
+
 def read_route_files_by_header(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compact senders' small files, whatever their column order, into six standard ones."""
     return ingest.compact_files(read_table(spark, data_dir, "route_files"), scratch_folder(spark, "compacted"))

@@ -11,7 +11,7 @@ from routetally.plans.shared_sql import (
     is_filled,
     trimmed,
 )
-from routetally.schemas import ROUTE_COLUMNS
+from routetally.schemas import ROUTE_COLUMNS, camel_cased
 
 INGEST_ROUTES = f"SELECT * FROM {DOWNLOAD}"
 
@@ -30,6 +30,28 @@ SELECT job, row_number() OVER (PARTITION BY job ORDER BY {BUSIEST_FIRST})::INT A
 FROM counts QUALIFY place <= 10
 """
 
+
+def _column_accounts(folder: str, table: str, *columns: str) -> str:
+    return " UNION ALL ".join(
+        f"""SELECT '{folder}' AS folder, {number} AS column_no, '{camel_cased(name)}' AS header_name,
+                   count(*) AS row_count, count({name}) AS filled_count,
+                   coalesce(sum(length({name}::VARCHAR)), 0)::BIGINT AS total_length FROM {table}"""
+        for number, name in enumerate(columns, start=1)
+    )
+
+
+_RANKED = AIRPORT.split(", ")
+
+# Any bound is as long as the run's own.
+CAMEL_CASE_JOB_OUTPUTS = f"""
+WITH ingested AS {DOWNLOAD},
+ranked AS (SELECT *, '2000-01-01 00:00:00' AS window_start, window_start AS window_end FROM ({DOWNLOAD_TO_RANKINGS}))
+{_column_accounts("routes", "ingested", *ROUTE_COLUMNS)}
+UNION ALL {_column_accounts("batch", "ranked WHERE job = 'batch'", *_RANKED, "count_routes")}
+UNION ALL
+{_column_accounts("stream", "ranked WHERE job = 'stream'", *_RANKED, "window_start", "window_end", "count_routes")}
+"""
+
 _BY_HEADER = ", ".join(f"nullif(f[list_position(header, '{name}')], '') AS {name}" for name in ROUTE_COLUMNS)
 
 READ_ROUTE_FILES_BY_HEADER = f"""

@@ -1,33 +1,33 @@
 """The stream jobs, run over stored tables. Window bounds are shown as UTC text.
 
-A job whose result depends on the order of arrival gets the feed replayed, one delivery per batch.
-The others stream the table's own files.
+Jobs read the table's own files, just as the command line does with ``--parquet``. Only where the form of the files
+or the time of their arrival is the point is the table first written out as such files.
 """
 
-import math
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from routetally.functions.times import HOUR, MINUTE, Windows
 from routetally.jobs.backfill import repair_counts
+from routetally.jobs.compaction import compact_archive
+from routetally.jobs.streams import follow
 from routetally.operators.ranks import top_n
 from routetally.operators.records import select_record, times_as_text
-from routetally.options import SlidingOptions
 from routetally.schemas import AIRPORT, AIRPORT_DDL, FEED
 from routetally.sinks.batch_table import BatchTable
-from routetally.sources.csv import QUOTED_LINE_BREAKS
 from routetally.sources.staging import as_route_files
-from routetally.sources.tables import read_table, stream_table
+from routetally.sources.tables import read_table, table_source
 from routetally.storage import scratch_folder
 from routetally.streaming.csv_reports import AllTimeTop, EarliestWindowsTop
 from routetally.streaming.estimates import ActiveAirports, ApproximateWindowTop
+from routetally.streaming.job import StreamJob
 from routetally.streaming.monitoring import DeliveryReport, LateRows
 from routetally.streaming.rankings import CountryRankings, LiveLeaderboard, WindowRankings
-from routetally.streaming.replay import Replay, replay
+from routetally.streaming.replay import Replay
 from routetally.streaming.resends import CountsWithoutResends
+from routetally.streaming.route_history import RouteHistory
 from routetally.streaming.route_tables import FeedArchive, NewRoutes
-from routetally.streaming.route_updates import RouteListUpdates
+from routetally.streaming.route_updates import CurrentListRanking, RouteListUpdates
 from routetally.streaming.sent_files import SentFileCounts
 from routetally.streaming.sessions import AirportSessions
 from routetally.streaming.sliding import (
@@ -41,36 +41,35 @@ from routetally.streaming.sliding import (
 
 def top_airports_stream_once_event_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first ten two-hour counts by window and size, on the records' own times."""
-    return EarliestWindowsTop(spark, _target(spark)).drain(_feed_stream(spark, data_dir))
+    return _drain(EarliestWindowsTop(spark, _target(spark)), data_dir)
 
 
 def top_airports_sliding_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log of every changed sliding window's top ten after each delivery of CSV files."""
-    return replay(SlidingLog(spark, _target(spark)), _feed(spark, data_dir), as_csv=True)
+    with Replay(_feed(spark, data_dir), as_csv=True) as feed:
+        feed.deliver(*feed.waiting())
+        return follow(SlidingLog, spark, feed.folder, _target(spark), drain=True)
 
 
 def top_airports_sliding_log_resumed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sliding log with other options, stopped after half of the deliveries and started again."""
-    options, target = SlidingOptions(top_n=2, window_seconds=25, slide_seconds=7, delay_seconds=1), _target(spark)
-    with Replay(_feed(spark, data_dir).select(*SlidingLog.columns), as_csv=True) as feed:
-        deliveries = feed.waiting()
-        feed.play(SlidingLog(spark, target, options), deliveries[: len(deliveries) // 2])
-        return feed.play(SlidingLog(spark, target, options))
+    options, target = {"top_n": 2, "window_seconds": 25, "slide_seconds": 7, "delay_seconds": 1}, _target(spark)
+    with Replay(_feed(spark, data_dir), as_csv=True) as feed:
+        feed.deliver(*feed.waiting()[: len(feed.waiting()) // 2])
+        follow(SlidingLog, spark, feed.folder, target, drain=True, **options)
+        feed.deliver(*feed.waiting())
+        return follow(SlidingLog, spark, feed.folder, target, drain=True, **options)
 
 
 def top_airports_sliding_final(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten busiest airports of every sliding window that has closed."""
-    return times_as_text(replay(ClosedWindowRankings(spark, _target(spark)), _feed(spark, data_dir)))
+    return times_as_text(_drain(ClosedWindowRankings(spark, _target(spark)), data_dir))
 
 
-def top_airports_sliding_read_clock(spark: SparkSession, data_dir: str, batches: int = 6) -> DataFrame:
-    """The sliding log of route files without a time, read in six batches and timed by the clock."""
-    routes = read_table(spark, data_dir, "routes")
-    # A batch has more files, and so more tasks, the larger the table is.
-    files_per_batch = max(1, math.ceil(routes.rdd.getNumPartitions() / batches))
-    with as_route_files(routes, file_count=batches * files_per_batch) as source:
-        job = ReadClockLog(spark, _target(spark))
-        return job.drain(job.read(source, files_per_batch, **QUOTED_LINE_BREAKS))
+def top_airports_sliding_read_clock(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sliding log of route files without a time, read in batches of bounded size and timed by the clock."""
+    with as_route_files(read_table(spark, data_dir, "routes")) as source:
+        return follow(ReadClockLog, spark, source, _target(spark), drain=True)
 
 
 def top_airports_scheduled_runs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,91 +87,109 @@ def top_airports_scheduled_runs(spark: SparkSession, data_dir: str) -> DataFrame
 
 def stream_route_files_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each airport's lines in those of the senders' files that have the standard header."""
-    return SentFileCounts(spark, _target(spark)).drain(stream_table(spark, data_dir, "route_files"))
+    return _drain(SentFileCounts(spark, _target(spark)), data_dir, "route_files")
 
 
 def stream_feed_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive the feed by hour, and list what each delivery put into each hour."""
     job = FeedArchive(spark, _target(spark))
-    job.drain(_feed_stream(spark, data_dir))
+    _drain(job, data_dir)
     return job.inventory()
 
 
+def compact_feed_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive the feed delivery by delivery, then merge each past hour's files and store a resent record once."""
+    job = FeedArchive(spark, _target(spark))
+    with Replay(_feed(spark, data_dir)) as feed:
+        feed.play(job)
+    return compact_archive(spark, job.target).select("record_id", "delivery_no", "event_hour", "copies")
+
+
+def stream_current_list_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The route list's top ten after each delivery, while the feed's records add and replace routes."""
+    return _drain(CurrentListRanking(spark, _target(spark), read_table(spark, data_dir, "routes")), data_dir)
+
+
+def stream_route_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of every route's details, with the period in which it was valid."""
+    return _drain(RouteHistory(spark, _target(spark)), data_dir)
+
+
 def merge_feed_into_routes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The route list after the feed's newest record of each route has been upserted."""
     job = RouteListUpdates(spark, _target(spark), read_table(spark, data_dir, "routes"))
-    return job.drain(_feed_stream(spark, data_dir))
+    return _drain(job, data_dir)
 
 
 def late_row_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the window counts, repair them by a full recount, and return the corrections."""
-    job, feed = CurrentWindowCounts(spark, _target(spark)), _feed(spark, data_dir)
-    replay(job, feed)
-    return times_as_text(repair_counts(job, feed))
+    job = CurrentWindowCounts(spark, _target(spark))
+    _drain(job, data_dir)
+    return times_as_text(repair_counts(job, _feed(spark, data_dir)))
 
 
 def stream_closed_window_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every airport's count in every sliding window that has closed."""
-    return times_as_text(replay(ClosedWindowCounts(spark, _target(spark)), _feed(spark, data_dir)))
+    return times_as_text(_drain(ClosedWindowCounts(spark, _target(spark)), data_dir))
 
 
 def stream_window_counts_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current sliding-window counts, with how many deliveries raised each and which did last."""
-    return times_as_text(replay(CurrentWindowCounts(spark, _target(spark)), _feed(spark, data_dir)))
+    return times_as_text(_drain(CurrentWindowCounts(spark, _target(spark)), data_dir))
 
 
 def stream_live_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """The top three of each two-hour window, from the view that the running job keeps fresh."""
-    return LiveLeaderboard(spark, _target(spark)).drain(_feed_stream(spark, data_dir))
+    return _drain(LiveLeaderboard(spark, _target(spark)), data_dir)
 
 
 def stream_late_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records that the sliding jobs drop wholly or partly, and why."""
-    quarantine = replay(LateRows(spark, _target(spark)), _feed(spark, data_dir))
+    quarantine = _drain(LateRows(spark, _target(spark)), data_dir)
     return quarantine.select("record_id", "delivery_no", "reason", "windows_missed", "behind_micros")
 
 
 def stream_delivery_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per delivery, the rows read, the rows dropped and the lateness cutoff in force."""
-    return times_as_text(replay(DeliveryReport(spark, _target(spark)), _feed(spark, data_dir)))
+    return times_as_text(_drain(DeliveryReport(spark, _target(spark)), data_dir))
 
 
 def stream_counts_without_resends(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each airport's records per two-hour window, a resent record counting once."""
-    return times_as_text(replay(CountsWithoutResends(spark, _target(spark)), _feed(spark, data_dir)))
+    return times_as_text(_drain(CountsWithoutResends(spark, _target(spark)), data_dir))
 
 
 def stream_top_countries(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten busiest countries of every ten-minute window."""
     job = CountryRankings(spark, _target(spark), read_table(spark, data_dir, "airports"))
-    return times_as_text(job.drain(_feed_stream(spark, data_dir)))
+    return times_as_text(_drain(job, data_dir))
 
 
 def stream_airport_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each airport's spells of activity, separated by more than a minute of silence."""
-    return AirportSessions(spark, _target(spark)).drain(_feed_stream(spark, data_dir))
+    return _drain(AirportSessions(spark, _target(spark)), data_dir)
 
 
 def stream_new_routes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each route of the feed that the stored list lacks, with the record that first brought it."""
-    return replay(NewRoutes(spark, _target(spark), read_table(spark, data_dir, "routes")), _feed(spark, data_dir))
+    return _drain(NewRoutes(spark, _target(spark), read_table(spark, data_dir, "routes")), data_dir)
 
 
 def stream_top_event_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same ranking on another stream: the three most frequent event types per hour, every half hour."""
     hours = Windows(width=HOUR, slide=30 * MINUTE)
     job = WindowRankings(spark, _target(spark), hours, top_n=3, keys=["event_type"], time="ts", count="count_events")
-    return times_as_text(job.drain(stream_table(spark, data_dir, "events")))
+    return times_as_text(_drain(job, data_dir, "events"))
 
 
 def stream_approx_window_top(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten busiest airports of every ten-minute window, from a sketch per window."""
-    return times_as_text(ApproximateWindowTop(spark, _target(spark)).drain(_feed_stream(spark, data_dir)))
+    return times_as_text(_drain(ApproximateWindowTop(spark, _target(spark)), data_dir))
 
 
 def stream_approx_active_airports(spark: SparkSession, data_dir: str) -> DataFrame:
     """About how many different airports are active in each sliding window."""
-    return times_as_text(ActiveAirports(spark, _target(spark)).drain(_feed_stream(spark, data_dir)))
+    return times_as_text(_drain(ActiveAirports(spark, _target(spark)), data_dir))
 
 
 def _target(spark: SparkSession) -> str:
@@ -183,5 +200,7 @@ def _feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return select_record(read_table(spark, data_dir, "route_feed"), FEED)
 
 
-def _feed_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    return stream_table(spark, data_dir, "route_feed", FEED)
+def _drain(job: StreamJob, data_dir: str, table: str = "route_feed") -> DataFrame:
+    if table != "route_feed":
+        job.source_schema = read_table(job.spark, data_dir, table).schema
+    return job.drain(job.read(table_source(job.spark, data_dir, table), parquet=True))

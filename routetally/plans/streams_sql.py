@@ -86,6 +86,41 @@ UNION ALL
 SELECT {ROUTE}, NULL FROM routes ANTI JOIN winners USING ({_ROUTE_KEY})
 """
 
+COMPACT_FEED_ARCHIVE = f"""
+WITH archive AS (SELECT *, {period_start("epoch_us(event_ts)", 3600)} AS start FROM route_feed),
+tagged AS (SELECT *, CASE WHEN start < max(start) OVER () THEN NULL ELSE record_id END AS untouched FROM archive)
+SELECT record_id, delivery_no, coalesce({utc_text("start")}, 'unknown') AS event_hour, count(*) OVER record AS copies
+FROM tagged WINDOW record AS (PARTITION BY untouched, event_ts, {ROUTE})
+QUALIFY row_number() OVER (record ORDER BY delivery_no, record_id) = 1
+"""
+
+STREAM_CURRENT_LIST_RANKING = f"""
+WITH runs AS (SELECT DISTINCT delivery_no AS run FROM route_feed),
+winners AS (
+    SELECT run, {ROUTE} FROM runs JOIN route_feed ON delivery_no <= run WHERE {_WHOLE_KEY} AND event_ts IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY run, {_ROUTE_KEY} ORDER BY event_ts DESC, record_id DESC) = 1),
+lists AS (
+    SELECT * FROM winners
+    UNION ALL
+    SELECT * FROM (SELECT run, {ROUTE} FROM runs, routes) ANTI JOIN winners USING (run, {_ROUTE_KEY})),
+counts AS (SELECT run, {AIRPORT}, count(destination_airport) AS count_routes FROM lists GROUP BY ALL)
+SELECT run AS delivery_no, row_number() OVER (PARTITION BY run ORDER BY {BUSIEST_FIRST})::INT AS place,
+       {AIRPORT}, count_routes
+FROM counts QUALIFY place <= 10
+"""
+
+STREAM_ROUTE_HISTORY = f"""
+WITH records AS (
+    SELECT *, [code_share, stops, equipment] AS details FROM route_feed WHERE {_WHOLE_KEY} AND event_ts IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY {_ROUTE_KEY}, event_ts ORDER BY record_id DESC) = 1),
+starts AS (
+    SELECT * FROM records
+    QUALIFY details IS DISTINCT FROM lag(details) OVER (PARTITION BY {_ROUTE_KEY} ORDER BY event_ts))
+SELECT {_ROUTE_KEY}, event_ts AS valid_from,
+       lead(event_ts) OVER (PARTITION BY {_ROUTE_KEY} ORDER BY event_ts) AS valid_to, code_share, stops, equipment
+FROM starts
+"""
+
 LATE_ROW_BACKFILL = f"""
 SELECT {AIRPORT}, {bounds(10)}, count(*) FILTER (NOT missed) AS streamed_count, count(*) AS full_count
 FROM {_SLIDING_ROWS} GROUP BY {AIRPORT}, start HAVING bool_or(missed)

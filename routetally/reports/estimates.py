@@ -6,13 +6,23 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from routetally.functions.sketches import distinct_estimate, distinct_summary, frequent_items, pack_key, unpack_key
+from routetally.functions.sketches import (
+    distinct_estimate,
+    distinct_summary,
+    frequency_sketch,
+    frequent_items,
+    pack_key,
+    unpack_key,
+)
 from routetally.functions.times import Windows
 from routetally.options import TWO_HOURS
 from routetally.reports.traffic import window_counts
 from routetally.schemas import AIRPORT
 from routetally.validation import OptionError
 
+# The tasks' sketches are merged in this many groups first, so that no one task reads them all.
+_MERGE_GROUPS = 512
+
 # A quantile is off by at most one position in this many.
 _QUANTILE_ACCURACY = 10_000
 
@@ -26,9 +36,12 @@ def heavy_airports(feed: DataFrame, share: float = 0.005, slack: float = 0.001)
     if not 0 < slack < share <= 1:
         raise OptionError(f"slack ({slack}) and share ({share}) must satisfy 0 < slack < share <= 1")
     candidates = math.ceil(1 / (share - slack))
-    frequent = frequent_items(pack_key(AIRPORT), candidates, tracked=max(candidates, math.ceil(6 / slack)))
+    tracked = max(candidates, math.ceil(6 / slack))
     return (
-        feed.agg(F.count("*").alias("all_rows"), frequent.alias("frequent"))
+        feed.withColumn("group", F.spark_partition_id() % _MERGE_GROUPS)
+        .groupBy("group")
+        .agg(F.count("*").alias("all_rows"), frequency_sketch(pack_key(AIRPORT), tracked).alias("sketch"))
+        .agg(F.sum("all_rows").alias("all_rows"), frequent_items("sketch", candidates, tracked).alias("frequent"))
         .select("all_rows", F.inline("frequent"))
         .where(F.col("count") >= F.col("all_rows") * (share - slack / 2))
         .select(*unpack_key(F.col("item"), AIRPORT), F.col("count").alias("count_estimate"))

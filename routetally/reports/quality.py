@@ -122,3 +122,18 @@ def identity_groups(routes: DataFrame) -> DataFrame:
         F.sum("count_routes").alias("group_routes"),
     )
     return groups.select(*AIRPORT, "group_airport", "group_keys", "group_routes")
+
+
+def column_accounts(rows: DataFrame) -> DataFrame:
+    """For each text column, by number and name: the table's rows, its values that are not null, and their length."""
+    accounts = [
+        F.struct(
+            F.lit(number).alias("column_no"),
+            F.lit(name).alias("header_name"),
+            F.count("*").alias("row_count"),
+            F.count(name).alias("filled_count"),
+            F.coalesce(F.sum(F.length(name)), F.lit(0)).alias("total_length"),
+        )
+        for number, name in enumerate(rows.columns, start=1)
+    ]
+    return rows.agg(F.array(*accounts).alias("accounts")).select(F.inline("accounts"))

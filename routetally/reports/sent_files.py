@@ -6,13 +6,12 @@ Nothing here shuffles.
 """
 
 from collections.abc import Sequence
-from functools import reduce
-from operator import and_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from routetally.functions.text import csv_fields, null_if_empty, text_lines
+from routetally.functions.routes import names_every_route_column, route_positions, route_values
+from routetally.functions.text import csv_fields, text_lines
 from routetally.schemas import ROUTE_COLUMNS
 
 IGNORED = "ignored"
@@ -40,19 +39,13 @@ def audit(files: DataFrame) -> DataFrame:
 
 def routes_by_header(files: DataFrame, accepted: Sequence[str] = (STANDARD, MAPPABLE)) -> DataFrame:
     """``file_id`` and the route columns, taken by header name, for each data line of an accepted file."""
-    positions = F.array(*(F.array_position("header", name).cast("int") for name in ROUTE_COLUMNS))
-    lines = F.when(F.col("status").isin(*accepted), F.col("lines"))
-    values = [
-        null_if_empty(F.try_element_at("fields", F.col("positions")[index])).alias(name)
-        for index, name in enumerate(ROUTE_COLUMNS)
-    ]
-    return (
-        _inspect(files)
-        .withColumn("positions", positions)
-        .select("file_id", "positions", F.explode(lines).alias("line"))
-        .withColumn("fields", csv_fields(F.col("line")))
-        .select("file_id", *values)
-    )
+    return _parsed(files, F.when(F.col("status").isin(*accepted), F.col("lines"))).select("file_id", *ROUTE_COLUMNS)
+
+
+def routes_and_refusals(files: DataFrame, accepted: Sequence[str]) -> DataFrame:
+    """In one pass, the routes of the accepted files and a row of nulls for each other ``.csv``, with their ``status``."""
+    status = F.col("status")
+    return _parsed(files, F.when(status.isin(*accepted), F.col("lines")).when(status != IGNORED, F.array(F.lit(None))))
 
 
 def refused_files(files: DataFrame, accepted: Sequence[str] = (STANDARD, MAPPABLE)) -> DataFrame:
@@ -62,15 +55,25 @@ def refused_files(files: DataFrame, accepted: Sequence[str] = (STANDARD, MAPPABL
     return _inspect(files).select("file_id", "file_name", F.explode(status_if_refused).alias("status"))
 
 
+def _parsed(files: DataFrame, lines: Column) -> DataFrame:
+    about_file = ["file_id", "file_name", "status"]
+    return (
+        _inspect(files)
+        .withColumn("positions", route_positions(F.col("header")))
+        .select(*about_file, "positions", F.explode(lines).alias("line"))
+        .withColumn("fields", csv_fields(F.col("line")))
+        .select(*about_file, *route_values("fields", "positions"))
+    )
+
+
 def _inspect(files: DataFrame) -> DataFrame:
     """Each file's ``header`` as an array of names, its data ``lines`` and its ``status``."""
     is_csv, header = F.col("file_name").endswith(".csv"), F.col("header")
-    each_once = reduce(and_, (F.size(F.array_remove(header, name)) == F.size(header) - 1 for name in ROUTE_COLUMNS))
     status = (
         F.when(~is_csv, IGNORED)
         .when(header.isNull(), EMPTY)
         .when(header == F.lit(list(ROUTE_COLUMNS)), STANDARD)
-        .when(each_once, MAPPABLE)
+        .when(names_every_route_column(header), MAPPABLE)
         .otherwise(REFUSED)
     )
     after_header = F.slice("lines", 2, F.size("lines"))

@@ -1,5 +1,7 @@
 """Layouts of the records that the jobs read and write."""
 
+import re
+
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType, TimestampType
 
 # The fields of a route, in the order in which route files list them.
@@ -29,10 +31,16 @@ WINDOW = ("window_start", "window_end")
 # The same columns as parts of a stored table's layout.
 ROUTE_DDL = ", ".join(f"{name} string" for name in ROUTE_COLUMNS)
 FEED_DDL = f"record_id long, delivery_no int, event_ts timestamp, {ROUTE_DDL}"
+ROUTE_KEY_DDL = "airline string, source_airport string, destination_airport string"
 AIRPORT_DDL = "source_airport string, source_airport_id string"
 WINDOW_DDL = "window_start timestamp, window_end timestamp"
 
 
+def camel_cased(name: str) -> str:
+    """A column's name as some readers and senders spell it: ``sourceAirportId`` for ``source_airport_id``."""
+    return re.sub("_(.)", lambda match: match[1].upper(), name)
+
+
 def _text(*names: str) -> list[StructField]:
     return [StructField(name, StringType()) for name in names]
 

@@ -1,7 +1,10 @@
 """An append-only table for stream output."""
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from routetally.session import settings
 from routetally.sources.tables import read_if_written
@@ -24,17 +27,16 @@ class BatchTable:
         self._format = file_format
         self._options = options
 
-    def append(self, rows: DataFrame, batch_id: int, split_by: tuple[str, ...] = ()) -> None:
+    def append(self, rows: DataFrame, batch_id: int, split_by: str | None = None) -> None:
         """Store the rows of one batch, in a further subfolder for each value of ``split_by``."""
         folder = Location(self.spark, f"{self.path}/batch_id={batch_id}")
         if folder.exists():
             compute_and_discard(rows)
             return
         with OwnFolder(self.spark, self.path, "_draft").removed_on_failure() as draft:
-            writer = rows.write.format(self._format).options(**self._options).partitionBy(*split_by)
             # A stateful stream switches this off, and would then write a few rows as many tiny files.
             with settings(rows.sparkSession, {_ADAPTIVE: self.spark.conf.get(_ADAPTIVE)}):
-                writer.mode("append").save(draft.path)
+                rows.write.save(draft.path, self._format, "append", split_by, **self._options)
             draft.move_to(folder)
 
     def read_with_batch_id(self) -> DataFrame:
@@ -43,6 +45,15 @@ class BatchTable:
     def read(self) -> DataFrame:
         return self.read_with_batch_id().drop("batch_id")
 
-    def read_before(self, batch_id: int) -> DataFrame:
-        """The rows of earlier batches, also when this one has been stored before."""
-        return self.read_with_batch_id().where(F.col("batch_id") < batch_id).drop("batch_id")
+    def read_batch(self, batch_id: int) -> DataFrame:
+        path = f"{self.path}/batch_id={batch_id}"
+        return read_if_written(self.spark, path, self._schema, self._format, **self._options).drop("batch_id")
+
+    def read_latest(self, split_by: str) -> DataFrame:
+        """For each whole number in the column ``split_by``, the rows of the last batch that wrote any."""
+        rows = self.read_with_batch_id()
+        folders = {re.search(rf"batch_id=(\d+)/{split_by}=(-?\d+)/[^/]+$", path).groups() for path in rows.inputFiles()}
+        last = {value: batch for batch, value in sorted(folders, key=lambda folder: int(folder[0]))}
+        outdated = [f"{batch}/{value}" for batch, value in folders if batch != last[value]]
+        current = rows.where(~F.concat_ws("/", "batch_id", split_by).isin(outdated))
+        return current.select(*StructType.fromDDL(self._schema).names).drop("batch_id")

@@ -1,9 +1,11 @@
 """Headered CSV output."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
 
-from routetally.sources.csv import DIALECT
-from routetally.storage import cached, compute_and_discard
+from routetally.schemas import camel_cased
+from routetally.sources.csv import DIALECT, LINE_BREAK_NOTES
+from routetally.storage import Location, OwnFile, cached, compute_and_discard
 from routetally.validation import OptionError, whole_number
 
 SAVE_MODES = ("overwrite", "append", "ignore", "error")
@@ -17,25 +19,40 @@ _UNCHANGED_VALUES = {
 
 
 def write_csv(
-    rows: DataFrame, folder: str, mode: str = "overwrite", file_count: int | None = None, split_by: str | None = None
+    rows: DataFrame,
+    folder: str,
+    mode: str = "overwrite",
+    file_count: int | None = None,
+    split_by: str | None = None,
+    camel_case: bool = False,
 ) -> None:
-    """Write rows as headered CSV files, values unchanged.
+    """Write rows as headered CSV files, values unchanged. The library's readers read back whatever this writes.
 
     ``mode`` says whether existing output is replaced, added to, kept or an error. ``file_count``
     deals the rows evenly over that many files; without it each task writes its own file and nothing
-    is shuffled. ``split_by`` makes a subfolder for each value of that column.
+    is shuffled. ``split_by`` makes a subfolder for each value of that column. ``camel_case`` spells
+    the headers that way.
     """
     if mode not in SAVE_MODES:
         raise OptionError(f"mode must be one of {', '.join(SAVE_MODES)}, not {mode!r}")
+    target = Location(rows.sparkSession, folder)
+    if mode == "ignore" and target.exists():
+        return
     if file_count is not None:
         rows = rows.repartition(whole_number("file_count", file_count))
-    writer = rows.write.mode(mode).options(header=True, **DIALECT, **_UNCHANGED_VALUES)
-    (writer.partitionBy(split_by) if split_by else writer).csv(folder)
+    all_text = F.concat_ws("", *(name for name, data_type in rows.dtypes if data_type == "string"))
+    breaks = (F.bool_or(all_text.contains(character)).alias(note) for character, note in LINE_BREAK_NOTES.items())
+    seen = Observation()
+    rows = rows.observe(seen, *breaks).toDF(*(camel_cased(name) if camel_case else name for name in rows.columns))
+    rows.write.save(folder, "csv", mode, split_by, header=True, **DIALECT, **_UNCHANGED_VALUES)
+    for note, needed in seen.get.items():
+        if needed and not (target / note).exists():
+            OwnFile(target, note, "")
 
 
-def write_ranking(ranking: DataFrame, folder: str) -> None:
+def write_ranking(ranking: DataFrame, folder: str, camel_case: bool = False) -> None:
     """Replace a top-N report: one file, whose order of lines stands for the column ``place``."""
     with cached(ranking):
         # Spark clears the folder before it writes, so the old report would be lost if the ranking failed.
         compute_and_discard(ranking)
-        write_csv(ranking.coalesce(1).sortWithinPartitions("place").drop("place"), folder)
+        write_csv(ranking.coalesce(1).sortWithinPartitions("place").drop("place"), folder, camel_case=camel_case)

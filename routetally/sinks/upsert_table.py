@@ -1,7 +1,9 @@
-"""A Parquet table that takes upserts, for clusters without a transactional table format."""
+"""Parquet tables that take upserts, for clusters without a transactional table format."""
 
 import json
-from collections.abc import Callable, Iterable, Sequence
+import re
+from collections import defaultdict
+from collections.abc import Callable, Collection, Iterable, Sequence
 from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,26 +13,44 @@ from pyspark.sql.types import StructType
 from routetally.operators.counts import sum_by
 from routetally.operators.joins import join_on
 from routetally.sources.tables import no_rows
-from routetally.storage import Location, OwnFile, OwnFolder, OwnLocation, cached, compute_and_discard
+from routetally.storage import Location, OwnFile, OwnFolder, OwnLocation, cached, compute_and_discard, materialize
+from routetally.validation import whole_number
+
+BUCKETS = 16
+
+# A bucket with more parts than this has its newest ones folded together.
+_MAX_PARTS = 8
+
+# For each table, what this run has written to it and the last version that used it.
+_MADE: defaultdict[str, dict[OwnLocation, int]] = defaultdict(dict)
+
+# For each slice, some folders that hold its rows, oldest first.
+Parts = dict[str, list[str]]
 
 
 @dataclass(frozen=True)
 class _Version:
-    """A state of the table: the last batch applied, and which folder holds each slice."""
+    """A state of the table: the last batch applied, and the folders of each slice, relative to the table."""
 
     number: int = 0
     batch_id: int = -1
-    folders: dict[str, str] = field(default_factory=dict)
+    parts: Parts = field(default_factory=dict)
+
+    def has_seen(self, batch_id: int | None) -> bool:
+        return batch_id is not None and batch_id <= self.batch_id
+
+    def folders(self) -> set[str]:
+        return {folder for parts in self.parts.values() for part in parts for folder in (part, part.split("/")[0])}
 
 
 class UpsertTable:
     """A table cut into slices, of which a change rewrites only those it touches.
 
-    ``slice_by`` gives a row's slice as a whole number, such as its hour; without it the table is one
-    slice. New slices are written beside the old ones and take effect together when a small version
-    file appears. Readers thus see complete versions only, and a job that stops half way leaves the
-    table as it was. The newest ``versions_kept`` stay, so that queries that are reading them can
-    finish. The table takes one writer at a time. ``schema`` is in DDL form.
+    ``slice_by`` gives a row's slice as a whole number or a plain word, such as its hour; without it
+    the table is one slice. New folders are written beside the old ones and take effect together when
+    a small version file appears. Readers thus see complete versions only, and a job that stops half
+    way leaves the table as it was. The newest ``versions_kept`` stay, so that queries that are reading
+    them can finish. The table takes one writer at a time. ``schema`` is in DDL form.
     """
 
     def __init__(
@@ -40,36 +60,40 @@ class UpsertTable:
         self.path = path.rstrip("/")
         self._schema = StructType.fromDDL(schema)
         self._is_sliced = slice_by is not None
-        self._slice_by = slice_by if self._is_sliced else F.lit(0)
-        self._versions = Location(spark, f"{path}/_versions")
+        self.slice_by = (slice_by if self._is_sliced else F.lit(0)).cast("string")
+        self._versions = Location(spark, f"{self.path}/_versions")
         self._versions_kept = versions_kept
-        self._last_used: dict[OwnLocation, int] = {}
 
     def exists(self) -> bool:
         return self._current().number > 0
 
-    def size(self) -> int:
-        """The bytes that the newest version takes."""
-        version = self._current()
-        return sum(Location(self.spark, path).size() for path in self._paths(version, version.folders))
+    def parts(self, slices: Collection[str] | None = None) -> Parts:
+        """The folders of the newest version, or of some of its slices."""
+        return {name: parts for name, parts in self._current().parts.items() if slices is None or name in slices}
 
-    def read(self) -> DataFrame:
-        """The rows of the newest version."""
-        version = self._current()
-        return self._read(version, version.folders)
+    def read(self, slices: Collection[str] | None = None) -> DataFrame:
+        """The rows of the newest version, or of some of its slices."""
+        return self.read_parts(self.parts(slices))
 
-    def read_slices_of(self, rows: DataFrame) -> DataFrame:
-        """The stored rows in those slices to which ``rows`` belong."""
-        return self._read(self._current(), _slice_names(rows, self._slice_by))
+    def read_parts(self, parts: Parts) -> DataFrame:
+        """The rows in some of the table's folders."""
+        paths = [f"{self.path}/{part}" for of_slice in parts.values() for part in of_slice]
+        return self.spark.read.schema(self._schema).parquet(*paths) if paths else no_rows(self.spark, self._schema)
 
-    def replace(self, rows: DataFrame) -> None:
-        """Make ``rows`` the table's whole content."""
-        version = self._current()
-        self._commit(version, rows, set(version.folders))
+    def slices_of(self, rows: DataFrame) -> set[str]:
+        """The slices to which ``rows`` belong."""
+        return {name for (name,) in rows.select(self.slice_by).distinct().collect()}
+
+    def append(self, rows: DataFrame, batch_id: int | None = None) -> None:
+        """Add rows and rewrite nothing. A ``batch_id`` that was applied before changes nothing."""
+        if not self._current().has_seen(batch_id):
+            self._commit(rows, {}, batch_id)
 
-    def clear(self) -> None:
-        """Make the table empty. It still knows which batches it has seen."""
-        self.replace(no_rows(self.spark, self._schema))
+    def rewrite(
+        self, old: Parts, rows: DataFrame, label: str = "", verify: Callable[[DataFrame], None] | None = None
+    ) -> None:
+        """Put ``rows`` in place of the ``old`` folders, unless ``verify`` raises on reading them back."""
+        self._commit(rows, old, label=label, verify=verify)
 
     def upsert(self, rows: DataFrame, keys: Sequence[str], batch_id: int | None = None) -> None:
         """Add ``rows`` in place of the stored rows that have the same ``keys``. The keys must settle the slice."""
@@ -88,69 +112,125 @@ class UpsertTable:
         changes: DataFrame,
         combine: Callable[[DataFrame, DataFrame], DataFrame],
         batch_id: int | None = None,
-        slices_from: Column | None = None,
+        reach: Callable[[DataFrame], set[str]] | None = None,
     ) -> None:
         """Replace the slices that ``changes`` touch by ``combine(their stored rows, changes)``.
 
-        A ``batch_id`` that was applied before changes nothing. Changes that move rows between
-        slices name the earliest slice within their reach in ``slices_from``; all from there on take part.
+        A ``batch_id`` that was applied before changes nothing. Where changes touch more slices than
+        their own, ``reach`` finds them all.
         """
         version = self._current()
-
-        def rewrite(slices: set[str]) -> None:
-            self._commit(version, combine(self._read(version, slices), changes), slices, batch_id)
-
-        if batch_id is not None and batch_id <= version.batch_id:
+        if version.has_seen(batch_id):
             compute_and_discard(changes)
-        elif self._is_sliced and version.folders:
+        elif self._is_sliced and version.parts:
             with cached(changes):
-                if touched := self._touched(version, changes, slices_from):
-                    rewrite(touched)
+                if touched := (reach or self.slices_of)(changes):
+                    old = self.parts(touched)
+                    self._commit(combine(self.read_parts(old), changes), old, batch_id)
         else:
-            rewrite(set(version.folders))
-
-    def _touched(self, version: _Version, changes: DataFrame, slices_from: Column | None) -> set[str]:
-        if slices_from is None:
-            return _slice_names(changes, self._slice_by)
-        (earliest,) = changes.agg(F.min(slices_from)).first()
-        if earliest is None:
-            return set()
-        return {str(earliest), *(name for name in version.folders if int(name) > earliest)}
+            self._commit(combine(self.read_parts(version.parts), changes), version.parts, batch_id)
 
     def _current(self) -> _Version:
-        names = [name for name in self._versions.names() if name.endswith(".json")]
-        return _Version(**json.loads((self._versions / max(names)).read_text())) if names else _Version()
-
-    def _paths(self, version: _Version, slices: Iterable[str]) -> list[str]:
-        return [f"{self.path}/{version.folders[name]}/slice={name}" for name in slices if name in version.folders]
-
-    def _read(self, version: _Version, slices: Iterable[str]) -> DataFrame:
-        paths = self._paths(version, slices)
-        return self.spark.read.schema(self._schema).parquet(*paths) if paths else no_rows(self.spark, self._schema)
+        return next(_newest_versions(self._versions, 1), _Version())
 
-    def _commit(self, old: _Version, rows: DataFrame, replaced: set[str], batch_id: int | None = None) -> None:
-        kept = {name: holder for name, holder in old.folders.items() if name not in replaced}
-        with OwnFolder(self.spark, self.path, f"v{old.number + 1}").removed_on_failure() as folder:
-            sliced = rows.to(self._schema).withColumn("slice", self._slice_by)
+    def _commit(self, rows: DataFrame, replaced: Parts, batch_id: int | None = None, label="", verify=None) -> None:
+        old = self._current()
+        with OwnFolder(self.spark, self.path, f"v{old.number + 1}{label}").removed_on_failure() as folder:
+            sliced = rows.to(self._schema).withColumn("slice", self.slice_by)
             sliced.write.mode("append").partitionBy("slice").parquet(folder.path)
-            written = {name.removeprefix("slice="): folder.name for name in folder.names() if name.startswith("slice=")}
-            if kept.keys() & written.keys():
-                raise ValueError("a merge moved rows into slices that it had not read")
-        new = _Version(old.number + 1, old.batch_id if batch_id is None else batch_id, kept | written)
+            names = [name for name in folder.names() if name.startswith("slice=")]
+            written = {name.removeprefix("slice="): [f"{folder.name}/{name}"] for name in names}
+            if verify:
+                verify(self.read_parts(written))
+        kept = {name: [part for part in parts if part not in replaced.get(name, ())] for name, parts in old.parts.items()}
+        filled = {name: parts for name in kept | written if (parts := kept.get(name, []) + written.get(name, []))}
+        new = _Version(old.number + 1, old.batch_id if batch_id is None else batch_id, filled)
         version_file = OwnFile(self._versions, f"{new.number:012d}.json", json.dumps(asdict(new)))
-        self._last_used |= {version_file: new.number, folder: new.number}
-        self._remove_superseded(new)
-
-    def _remove_superseded(self, version: _Version) -> None:
-        """Remove what this writer has made and no recent version uses."""
-        in_use = {f"{self.path}/{name}" for name in version.folders.values()}
-        for made, last_used in list(self._last_used.items()):
+        self._remove_superseded(new, [version_file, folder, *map(folder.own, names)])
+
+    def _remove_superseded(self, version: _Version, just_made: Iterable[OwnLocation]) -> None:
+        """Remove what this run has made and no recent version uses."""
+        last_used = _MADE[self.path]
+        last_used |= dict.fromkeys(just_made, version.number)
+        in_use = {f"{self.path}/{folder}" for folder in version.folders()}
+        for made, number in list(last_used.items()):
             if made.path in in_use:
-                self._last_used[made] = version.number
-            elif version.number - last_used >= self._versions_kept:
+                last_used[made] = version.number
+            elif version.number - number >= self._versions_kept:
                 made.remove()
-                del self._last_used[made]
+                del last_used[made]
+
 
+class KeyedTable(UpsertTable):
+    """A table for changes that are scattered over all its keys. They are appended, and settled on reading.
+
+    ``fold`` reduces any rows to those that count, such as each key's newest. The slices are ``buckets``
+    by the hash of ``keys``. A bucket's newest parts are folded into one with older parts of like size,
+    so a batch writes little more than itself, and a row is rewritten only a few times in its life.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        keys: Sequence[str],
+        fold: Callable[[DataFrame], DataFrame],
+        buckets: int = BUCKETS,
+    ):
+        super().__init__(spark, path, schema, F.pmod(F.xxhash64(*keys), whole_number("buckets", buckets)))
+        self._keys, self._fold = list(keys), fold
 
-def _slice_names(rows: DataFrame, slice_no: Column) -> set[str]:
-    return {str(number) for (number,) in rows.select(slice_no).distinct().collect()}
+    def read(self, slices: Collection[str] | None = None) -> DataFrame:
+        parts = self.parts(slices)
+        rows = self.read_parts(parts)
+        return self._fold(rows) if any(len(of_bucket) > 1 for of_bucket in parts.values()) else rows
+
+    def with_keys_of(self, rows: DataFrame) -> DataFrame:
+        """The rows that have the keys of ``rows``. Only their buckets are read, and few keys need no shuffle."""
+        if not self.parts():
+            return self.read()
+        wanted = materialize(rows.select(*self._keys).distinct(), "keys")
+        return self._fold(super().read(self.slices_of(wanted)).join(wanted, self._keys, "left_semi"))
+
+    def append(self, rows: DataFrame, batch_id: int | None = None) -> None:
+        """Add rows that are already folded among themselves."""
+        super().append(self._by_bucket(rows), batch_id)
+        crowded = {name: self._of_like_size(parts) for name, parts in self.parts().items() if len(parts) > _MAX_PARTS}
+        if due := {name: parts for name, parts in crowded.items() if len(parts) > 1}:
+            self.rewrite(due, self._by_bucket(self._fold(self.read_parts(due))))
+
+    def _by_bucket(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn("slice", self.slice_by).hint("rebalance", "slice")
+
+    def _of_like_size(self, parts: list[str]) -> list[str]:
+        """The parts from the oldest on that is no larger than all later ones together."""
+        sizes = [Location(self.spark, f"{self.path}/{part}").size() for part in parts]
+        return next((parts[at:] for at, size in enumerate(sizes) if size <= sum(sizes[at + 1 :])), [])
+
+
+def superseded(spark: SparkSession, table: str, versions_kept: int = 2) -> list[str]:
+    """The paths in a table's folder that none of its newest versions needs, and that may thus be deleted.
+
+    A run removes only what it made itself, so these are what earlier runs and crashes have left behind.
+    """
+    root = Location(spark, table.rstrip("/"))
+    kept = list(_newest_versions(root / "_versions", whole_number("versions_kept", versions_kept)))
+    if not kept:
+        return []
+    in_use, unused = set().union(*(version.folders() for version in kept)), []
+    for name in root.names():
+        # A folder with a later number may be one that a running job is writing.
+        if (numbered := re.match(r"v(\d+)\b", name)) and int(numbered[1]) <= kept[0].number:
+            slices = [f"{name}/{entry}" for entry in (root / name).names() if entry.startswith("slice=")]
+            unused += set(slices) - in_use if name in in_use else [name]
+    old_notes = [f"_versions/{name}" for name in _version_names(root / "_versions")[versions_kept:]]
+    return sorted(f"{root.path}/{name}" for name in unused + old_notes)
+
+
+def _version_names(folder: Location) -> list[str]:
+    return sorted((name for name in folder.names() if name.endswith(".json")), reverse=True)
+
+
+def _newest_versions(folder: Location, count: int) -> Iterable[_Version]:
+    return (_Version(**json.loads((folder / name).read_text())) for name in _version_names(folder)[:count])

@@ -1,24 +1,24 @@
 """CSV files read with a declared schema. Types are never inferred."""
 
-import re
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from routetally.functions.text import trimmed_or_null
+from routetally.schemas import camel_cased
 from routetally.sources.tables import arrival_options
+from routetally.storage import Location
 
 # Quotes are escaped by doubling, which leaves the backslash of \N an ordinary character.
 DIALECT = {"escape": '"', "timeZone": "UTC"}
 
-# Reader options for files written by this library, from the cheapest to the most faithful.
-# Only LF ends a line, so a carriage return inside a value stays there.
-LF_LINES = {"lineSep": "\n"}
-# Quoted values may span lines. Each file is then read by one task, so files should be many.
-QUOTED_LINE_BREAKS = {**LF_LINES, "multiLine": True}
+# Lines end in LF or CRLF, and many tasks can read one file. Where values hold such characters, an empty file of one
+# of these names in the folder says so. With CR in values, only LF ends a line. With LF, one task reads each file.
+LINE_BREAK_NOTES = {"\r": "_VALUES_HOLD_CR", "\n": "_VALUES_HOLD_LF"}
+_READING_PAST = {"\r": {"lineSep": "\n"}, "\n": {"lineSep": "\n", "multiLine": True}}
+
 # A quoted empty value stays empty text, since only a pair of noncharacters is taken for null.
-VERBATIM = {**QUOTED_LINE_BREAKS, "nullValue": "\uffff\ufffe"}
+VERBATIM = {"nullValue": "\uffff\ufffe"}
 
 # Every file's whole header is compared with the schema, also where a query uses few columns.
 _HEADERED = {**DIALECT, "header": True, "enforceSchema": False, "columnPruning": False, "pathGlobFilter": "*.csv"}
@@ -29,20 +29,18 @@ def read_csv(spark: SparkSession, folder: str, schema: StructType, camel_case: b
 
     With ``camel_case``, headers spell the schema's ``source_airport_id`` as ``sourceAirportId``.
     """
-    reader = spark.read.schema(_as_in_header(schema, camel_case)).options(**{**_HEADERED, **options})
-    return reader.csv(folder).toDF(*schema.names)
+    options = _HEADERED | _line_options(spark, folder) | options
+    return spark.read.schema(_as_in_header(schema, camel_case)).options(**options).csv(folder).toDF(*schema.names)
+
 
+def read_text_columns(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``*.csv`` files of a folder as text columns, named by the header that they must all share."""
+    return spark.read.options(**_HEADERED, **_line_options(spark, folder)).csv(folder)
 
-def stream_csv(
-    spark: SparkSession,
-    folder: str,
-    schema: StructType,
-    files_per_batch: int | None = 1,
-    camel_case: bool = False,
-    **options,
-) -> DataFrame:
+
+def stream_csv(spark: SparkSession, folder: str, schema: StructType, camel_case: bool = False, **options) -> DataFrame:
     """Follow the ``*.csv`` files that arrive in a folder or below it, checked as in :func:`read_csv`."""
-    options = {**_HEADERED, **arrival_options(files_per_batch), **options}
+    options = _HEADERED | arrival_options() | _line_options(spark, folder) | options
     reader = spark.readStream.schema(_as_in_header(schema, camel_case)).options(**options)
     return reader.csv(folder).toDF(*schema.names)
 
@@ -54,13 +52,17 @@ def read_headerless_csv(spark: SparkSession, path: str, schema: StructType) -> D
     dropped. Lines end in LF or CRLF.
     """
     trimming = {"ignoreLeadingWhiteSpace": True, "ignoreTrailingWhiteSpace": True}
-    rows = spark.read.schema(schema).options(**DIALECT, **LF_LINES, **trimming).csv(path)
+    rows = spark.read.schema(schema).options(**DIALECT, lineSep="\n", **trimming).csv(path)
     # The reader trims outside quotes only.
     return rows.select(*(trimmed_or_null(F.col(name)).alias(name) for name in schema.names))
 
 
+def _line_options(spark: SparkSession, folder: str) -> dict:
+    noted = (character for character, note in LINE_BREAK_NOTES.items() if (Location(spark, folder) / note).exists())
+    return {option: value for character in noted for option, value in _READING_PAST[character].items()}
+
+
 def _as_in_header(schema: StructType, camel_case: bool) -> StructType:
     if not camel_case:
         return schema
-    names = (re.sub("_(.)", lambda match: match[1].upper(), name) for name in schema.names)
-    return StructType([StructField(name, field.dataType) for name, field in zip(names, schema, strict=True)])
+    return StructType([StructField(camel_cased(field.name), field.dataType) for field in schema])

@@ -20,8 +20,8 @@ def as_download(lines: DataFrame) -> Iterator[str]:
 
 
 @contextmanager
-def as_route_files(routes: DataFrame, file_count: int | None = None) -> Iterator[str]:
+def as_route_files(routes: DataFrame) -> Iterator[str]:
     """The path of a folder of headered CSV files that hold the routes, for the length of a ``with`` block."""
     with ScratchFolder(routes.sparkSession, "route-files") as folder:
-        write_csv(select_record(routes, ROUTE), folder.path, "append", file_count)
+        write_csv(select_record(routes, ROUTE), folder.path, "append")
         yield folder.path

@@ -4,12 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from routetally.session import shuffle_partitions
 from routetally.storage import Location
-from routetally.validation import whole_number
-
-# A stored table is streamed in batches of this size per shuffle partition, so that a stop loses little work.
-_BATCH_BYTES_PER_PARTITION = 256 * 1024 * 1024
+from routetally.validation import OptionError, whole_number
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -17,27 +13,26 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str, schema: StructType | None = None) -> DataFrame:
-    """A stored table as a stream of its own files, with a declared schema or else the one it has now."""
-    schema = schema or read_table(spark, data_dir, name).schema
+def table_source(spark: SparkSession, data_dir: str, name: str) -> str:
+    """The path under which a stream reads a stored table. That takes a folder or a pattern, but no single file."""
     path = f"{data_dir}/{name}.parquet"
-    if Location(spark, path).is_file():
-        # A stream reads a folder or a pattern, so a single file is named by a pattern.
-        path = f"{data_dir}/{{{name}.parquet}}"
-    batch_bytes = _BATCH_BYTES_PER_PARTITION * shuffle_partitions(spark)
-    return spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes).parquet(path)
+    return f"{data_dir}/{{{name}.parquet}}" if Location(spark, path).is_file() else path
 
 
-def stream_parquet(spark: SparkSession, folder: str, schema: StructType, files_per_batch: int | None = 1) -> DataFrame:
+def stream_parquet(spark: SparkSession, folder: str, schema: StructType, **options) -> DataFrame:
     """Follow the Parquet files that arrive in a folder or below it."""
-    return spark.readStream.schema(schema).options(**arrival_options(files_per_batch)).parquet(folder)
+    return spark.readStream.schema(schema).options(**(arrival_options() | options)).parquet(folder)
 
 
-def arrival_options(files_per_batch: int | None) -> dict[str, int | bool]:
-    """Options of a file stream that takes the oldest ``files_per_batch`` new files, or all for ``None``."""
+def arrival_options(files_per_batch: int | None = None, batch_bytes: int | None = None) -> dict[str, int | bool]:
+    """Options of a file stream that takes its new files oldest first: so many, so many bytes of them, or else all."""
+    if files_per_batch is not None and batch_bytes is not None:
+        raise OptionError("a batch is limited either by its files or by its bytes")
     options = {"recursiveFileLookup": True}
     if files_per_batch is not None:
         options["maxFilesPerTrigger"] = whole_number("files_per_batch", files_per_batch)
+    if batch_bytes is not None:
+        options["maxBytesPerTrigger"] = whole_number("batch_bytes", batch_bytes)
     return options
 
 

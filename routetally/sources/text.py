@@ -20,9 +20,9 @@ def read_small_files(spark: SparkSession, folder: str) -> DataFrame:
     return _as_files(spark.read.text(folder, wholetext=True, recursiveFileLookup=True))
 
 
-def stream_small_files(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
+def stream_small_files(spark: SparkSession, folder: str, **options) -> DataFrame:
     """Follow the files that arrive in a folder, in the form of :func:`read_small_files`."""
-    return _as_files(spark.readStream.options(**arrival_options(files_per_batch)).text(folder, wholetext=True))
+    return _as_files(spark.readStream.options(**(arrival_options() | options)).text(folder, wholetext=True))
 
 
 def _as_files(texts: DataFrame) -> DataFrame:

@@ -19,11 +19,11 @@ from routetally.sinks.csv import write_ranking
 from routetally.sources.csv import VERBATIM, read_csv
 from routetally.sources.tables import no_rows
 from routetally.storage import Location
-from routetally.streaming.job import BatchWritingJob
+from routetally.streaming.job import StreamJob
 from routetally.validation import whole_number
 
 
-class CsvReportJob(BatchWritingJob):
+class CsvReportJob(StreamJob):
     """Writes the first ``top_n`` of all counts so far as a report laid out as ``report_schema``."""
 
     output_mode = "complete"

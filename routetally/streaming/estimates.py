@@ -1,67 +1,70 @@
-"""Stream jobs whose state per window has a fixed size, however many airports there are.
+"""Stream jobs whose state per window has a fixed size, however many airports there are."""
 
-No record is too late for them, unless ``delay_seconds`` is given to close and forget old windows.
-"""
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from routetally.functions.sketches import distinct_summary, frequent_items, key_hash, pack_key, unpack_key
-from routetally.functions.times import Windows
-from routetally.operators.counts import windowed_aggregate
+from routetally.functions.sketches import distinct_summary, key_hash
+from routetally.functions.times import Windows, period_no
+from routetally.operators.counts import in_windows, windowed_aggregate
+from routetally.operators.ranks import largest_first, top_n_per_group
 from routetally.options import SLIDING, TEN_MINUTES, TOP_N
-from routetally.schemas import AIRPORT, WINDOW
-from routetally.streaming.job import BatchWritingJob
-from routetally.streaming.rankings import WindowRankings, window_table
+from routetally.schemas import AIRPORT, AIRPORT_DDL
+from routetally.sinks.upsert_table import UpsertTable
+from routetally.streaming.job import StreamJob
+from routetally.streaming.rankings import window_table
+from routetally.validation import whole_number
 
-# A window's airports are split by hash among this many sketches, each with room for so many of them.
-_SKETCHES_PER_WINDOW = 16
-_AIRPORTS_PER_SKETCH = 750
+# A window's summary holds this many airports, so an estimate is off by at most one record in this many.
+_SUMMARY_SIZE = 1000
 
 # Beyond 128 sketches in a task, Spark would sort the task's records. These sketches are small enough for more.
-_MANY_SKETCHES = {"spark.sql.objectHashAggregate.sortBased.fallbackThreshold": 2500}
+_MANY_SKETCHES = {"spark.sql.objectHashAggregate.sortBased.fallbackThreshold": 16_384}
 
 
-class ApproximateWindowTop(WindowRankings):
-    """Keeps each window's busiest airports, with estimated counts, in the table ``rankings``.
+class ApproximateWindowTop(StreamJob):
+    """Keeps each window's busiest airports, with estimated counts, in the table ``summaries``.
 
-    An estimate is off by well under 0.1% of its window's records.
+    Every batch is merged into a Misra-Gries summary of fixed size per window. An estimate is the number
+    of records that an airport has had since it last entered the summary, so it is never too high, and
+    too low by at most 0.1% of the window's records. No record is too late.
     """
 
-    query_settings = _MANY_SKETCHES
+    columns = ("event_ts", *AIRPORT)
+    fixed = ("windows", "summary_size")
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        target: str,
-        windows: Windows = TEN_MINUTES,
-        top_n: int = TOP_N,
-        delay_seconds: int | None = None,
-    ):
-        super().__init__(spark, target, windows, top_n, count="count_estimate", delay_seconds=delay_seconds)
+    def __init__(self, spark: SparkSession, target: str, windows: Windows = TEN_MINUTES, top_n: int = TOP_N):
+        super().__init__(spark, target)
+        self.windows = windows
+        self.top_n = whole_number("top_n", top_n)
+        self.summary_size = max(_SUMMARY_SIZE, top_n)
+        layout = f"window_start timestamp, {AIRPORT_DDL}, count_estimate long, lead long"
+        slice_no = period_no(F.col("window_start"), windows.width)
+        self.summaries = UpsertTable(spark, f"{target}/summaries", layout, slice_no)
 
-    def transform(self, records: DataFrame) -> DataFrame:
-        sketch_no = F.pmod(key_hash(AIRPORT), max(_SKETCHES_PER_WINDOW, self.top_n))
-        dealt = records.withColumns({"airport": pack_key(AIRPORT), "sketch_no": sketch_no})
-        measures = [
-            # A sketch hands over all it holds, so that ties at the cut are settled by airport.
-            frequent_items(F.col("airport"), _AIRPORTS_PER_SKETCH, _AIRPORTS_PER_SKETCH).alias("frequent"),
-            F.min("airport").alias("any_airport"),
-        ]
-        sketches = windowed_aggregate(dealt, ["sketch_no"], self.time, self.windows, measures, self.delay_seconds)
-        # Where no airport stands out, a sketch names none. Any is then as good as the rest and fills a place.
-        stand_in = F.array(F.struct(F.col("any_airport").alias("item"), F.lit(1).cast("long").alias("count")))
-        candidates = F.when(F.size("frequent") > 0, F.col("frequent")).otherwise(stand_in)
-        return sketches.select(*WINDOW, F.inline(candidates)).select(
-            *unpack_key(F.col("item"), AIRPORT), *WINDOW, F.col("count").alias(self.count)
-        )
+    def write_batch(self, batch: DataFrame, batch_id: int) -> None:
+        placed = in_windows(batch, AIRPORT, "event_ts", self.windows).groupBy("window_start", *AIRPORT)
+        counts = placed.agg(F.count("*").alias("count_estimate"), F.count("*").alias("lead"))
+        self.summaries.merge(counts, self._merge_summaries, batch_id)
 
     def result(self) -> DataFrame:
-        return super().result().drop("window_end")
+        order = largest_first("count_estimate", AIRPORT)
+        best = top_n_per_group(self.summaries.read(), self.top_n, ["window_start"], order)
+        return best.select("window_start", "place", *AIRPORT, "count_estimate")
 
+    def _merge_summaries(self, stored: DataFrame, counts: DataFrame) -> DataFrame:
+        """Keep the airports with the greatest ``lead``, and lower all leads by that of the last place."""
+        sums = (F.sum(name).alias(name) for name in ("count_estimate", "lead"))
+        added = stored.unionByName(counts).groupBy("window_start", *AIRPORT).agg(*sums)
+        kept = top_n_per_group(added, self.summary_size, ["window_start"], largest_first("lead", AIRPORT))
+        last = F.max(F.when(F.col("place") == self.summary_size, F.col("lead")).otherwise(0))
+        return kept.withColumn("lead", F.col("lead") - last.over(Window.partitionBy("window_start")))
 
-class ActiveAirports(BatchWritingJob):
-    """Keeps each window's number of records and about how many airports they name in the table ``activity``."""
+
+class ActiveAirports(StreamJob):
+    """Keeps each window's number of records and about how many airports they name in the table ``activity``.
+
+    No record is too late, unless ``delay_seconds`` is given to close and forget old windows.
+    """
 
     columns = ("event_ts", *AIRPORT)
     output_mode = "update"

@@ -8,14 +8,15 @@ from abc import ABC, abstractmethod
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from routetally.options import INTERVAL_SECONDS
 from routetally.schemas import FEED
-from routetally.session import settings
+from routetally.session import settings, shuffle_partitions
 from routetally.sources.csv import stream_csv
-from routetally.storage import Location, OwnFile
+from routetally.sources.tables import arrival_options, stream_parquet
+from routetally.storage import Location, OwnFile, passing_scratch, shared_folder
 from routetally.streaming.state import state_defaults
 from routetally.validation import OptionError, whole_number
 
@@ -34,8 +35,8 @@ class StreamJob(ABC):
     started again on the same target goes on where it stopped, provided that it is the same job and that
     the attributes named in ``fixed``, which shape its state and tables, have the same values.
 
-    A source is the path of a folder of headered CSV files laid out as ``source_schema``, read one
-    file per batch, or any streaming DataFrame with the job's ``columns``.
+    A source is the path of a folder of headered CSV files laid out as ``source_schema``, or any
+    streaming DataFrame with the job's ``columns``, such as :meth:`read` returns.
     """
 
     source_schema: StructType = FEED
@@ -44,14 +45,27 @@ class StreamJob(ABC):
     query_settings: Mapping[str, str | int | bool] = {}
     fixed: tuple[str, ...] = ()
 
+    # A backlog is worked off in batches of this size per shuffle partition, so that a stop loses little work.
+    batch_bytes_per_partition: int | None = 256 * 1024 * 1024
+
     def __init__(self, spark: SparkSession, target: str):
         self.spark = spark
         self.target = target
         self.checkpoint = f"{target}/_checkpoint"
 
-    def read(self, folder: str, files_per_batch: int | None = 1, **csv_options) -> DataFrame:
-        """The stream of a folder's files, oldest first; ``None`` puts all new files into one batch."""
-        return stream_csv(self.spark, folder, self.source_schema, files_per_batch, **csv_options)
+    def read(
+        self, folder: str, files_per_batch: int | None = None, batch_bytes: int | None = None, **options
+    ) -> DataFrame:
+        """The stream of a folder's files, oldest first, in batches of the job's usual size or of the given one.
+
+        The ``options`` are ``parquet`` for Parquet files, ``camel_case`` for such headers, and those of Spark's reader.
+        """
+        if files_per_batch is None and batch_bytes is None and self.batch_bytes_per_partition:
+            batch_bytes = self.batch_bytes_per_partition * shuffle_partitions(self.spark)
+        return self.open_files(folder, **arrival_options(files_per_batch, batch_bytes), **options)
+
+    def open_files(self, folder: str, parquet: bool = False, **options) -> DataFrame:
+        return (stream_parquet if parquet else stream_csv)(self.spark, folder, self.source_schema, **options)
 
     def claim_target(self) -> None:
         """Note in the target which job fills it, or refuse a target that was filled in another way."""
@@ -70,8 +84,8 @@ class StreamJob(ABC):
         return records
 
     @abstractmethod
-    def sink(self, writer: DataStreamWriter) -> DataStreamWriter:
-        """Say where the transformed stream goes."""
+    def write_batch(self, batch: DataFrame, batch_id: int) -> None:
+        """Finish and store one micro-batch as a table. Spark may hand over a batch twice, which must change nothing."""
 
     @abstractmethod
     def result(self) -> DataFrame:
@@ -99,33 +113,24 @@ class StreamJob(ABC):
         records = self.read(source) if isinstance(source, str) else source
         writer = self.transform(records.select(*self.columns)).writeStream
         writer = writer.outputMode(self.output_mode).trigger(**trigger).option("checkpointLocation", self.checkpoint)
+        # A batch may need scratch space, whose lack should show now rather than hours into the run.
+        shared_folder(self.spark)
         self.claim_target()
         self.prepare()
         # A query keeps the settings with which it was started.
         query_settings = {
-            **state_defaults(records.sparkSession, self.checkpoint),
+            **state_defaults(records.sparkSession),
             # To allow chains of stateful operators, Spark judges lateness by a watermark that is one
             # batch behind. These jobs have one such operator, and all earlier batches must count.
             "spark.sql.streaming.statefulOperator.allowMultiple": False,
-            # A batch without input is only of use where it publishes windows that have just closed.
-            "spark.sql.streaming.noDataMicroBatches.enabled": self.output_mode == "append",
+            "spark.sql.streaming.noDataMicroBatches.enabled": False,
             **self.query_settings,
         }
         with _STARTING, settings(records.sparkSession, query_settings):
-            return self.sink(writer).start()
-
-
-class BatchWritingJob(StreamJob):
-    """A job that finishes each micro-batch as a table, since streams can neither rank nor upsert."""
-
-    def sink(self, writer: DataStreamWriter) -> DataStreamWriter:
-        return writer.foreachBatch(self._write_and_log)
-
-    @abstractmethod
-    def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        """Store one micro-batch. Spark may hand over a batch twice, which must change nothing."""
+            return writer.foreachBatch(self._write_and_log).start()
 
     def _write_and_log(self, batch: DataFrame, batch_id: int) -> None:
         started = time.monotonic()
-        self.write_batch(batch, batch_id)
+        with passing_scratch():
+            self.write_batch(batch, batch_id)
         _LOG.info("stored batch %d below %s in %.1f s", batch_id, self.target, time.monotonic() - started)

@@ -1,89 +1,71 @@
-"""Jobs that run beside a sliding job, on the same batches, and show what it drops.
+"""Jobs that run beside a sliding job, on the same feed, and show what it drops."""
 
-Spark does not hand out the rows that a watermark rejects. These jobs follow the same clock, the
-newest ``event_ts`` of all earlier batches, and apply the same rule to each row.
-"""
+from functools import cached_property
 
-import json
-from collections.abc import Iterator
-from contextlib import contextmanager
-
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from routetally.functions.times import shifted
+from routetally.functions.times import Windows, shifted
+from routetally.operators.counts import sum_by
 from routetally.options import SlidingOptions
 from routetally.schemas import FEED_DDL
 from routetally.sinks.batch_table import BatchTable
-from routetally.storage import Location, OwnFile
-from routetally.streaming.job import BatchWritingJob
-
-
-class EventClock:
-    """The newest ``event_ts`` up to each batch, saved so that a batch that is run again is judged as before."""
-
-    def __init__(self, spark: SparkSession, path: str):
-        self._folder = Location(spark, path)
+from routetally.sinks.upsert_table import UpsertTable
+from routetally.streaming.deliveries import Deliveries
+from routetally.streaming.sliding import LatenessJob
 
-    def before(self, batch_id: int) -> Column:
-        """The newest time of all earlier batches; null if they held none."""
-        micros = json.loads((self._folder / str(batch_id - 1)).read_text()) if batch_id else None
-        return F.timestamp_micros(F.lit(micros).cast("long"))
+# Rows that agree in these columns fare alike.
+_ALIKE = ("delivery_no", "cutoff_time", "first_window", "last_window")
 
-    @contextmanager
-    def watching(self, rows: DataFrame, batch_id: int) -> Iterator[DataFrame]:
-        """Advance by the times of the rows while a ``with`` block writes them, which spares a second scan."""
-        seen = Observation()
-        yield rows.observe(seen, F.unix_micros(F.greatest(F.max("event_ts"), self.before(batch_id))).alias("newest"))
-        if not (self._folder / str(batch_id)).exists():
-            OwnFile(self._folder, str(batch_id), json.dumps(seen.get["newest"]))
 
-
-class LateRows(BatchWritingJob):
+class LateRows(LatenessJob):
     """Keeps the records that miss a window, or have no time, in the table ``quarantine``."""
 
-    def __init__(self, spark: SparkSession, target: str, options: SlidingOptions = SlidingOptions()):
-        super().__init__(spark, target)
-        self.options = options
-        self.clock = EventClock(spark, f"{target}/_clock")
+    @cached_property
+    def quarantine(self) -> BatchTable:
         layout = f"{FEED_DDL}, reason string, windows_missed int, behind_micros long"
-        self.quarantine = BatchTable(spark, f"{target}/quarantine", layout)
+        return BatchTable(self.spark, f"{self.target}/quarantine", layout)
 
-    def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        with self.clock.watching(batch, batch_id) as records:
-            self.quarantine.append(dropped_records(records, self.clock.before(batch_id), self.options), batch_id)
+    def write_deliveries(self, records: DataFrame, deliveries: Deliveries, batch_id: int) -> None:
+        dropped = dropped_records(records, self.options)
+        self.quarantine.append(dropped.drop("delivery", "turn", "newest_before"), batch_id)
 
     def result(self) -> DataFrame:
         return self.quarantine.read()
 
 
-class DeliveryReport(BatchWritingJob):
+class DeliveryReport(LatenessJob):
     """Adds a row to the table ``deliveries`` for each delivery: its rows, its cutoff and what that drops."""
 
     columns = ("delivery_no", "event_ts")
 
-    def __init__(self, spark: SparkSession, target: str, options: SlidingOptions = SlidingOptions()):
-        super().__init__(spark, target)
-        self.options = options
-        self.clock = EventClock(spark, f"{target}/_clock")
-        layout = (
-            "delivery_no int, count_rows long, untimed_rows long, "
-            "cutoff_time timestamp, late_rows long, changed_windows long"
-        )
-        self.deliveries = BatchTable(spark, f"{target}/deliveries", layout)
-
-    def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        figures = delivery_figures(batch, self.clock.before(batch_id), self.options)
-        with self.clock.watching(figures, batch_id) as report:
-            self.deliveries.append(report.drop("event_ts"), batch_id)
+    @cached_property
+    def deliveries(self) -> BatchTable:
+        figures = "count_rows long, untimed_rows long, cutoff_time timestamp, late_rows long, changed_windows long"
+        return BatchTable(self.spark, f"{self.target}/deliveries", f"delivery_no int, {figures}")
+
+    @cached_property
+    def open(self) -> UpsertTable:
+        layout = "delivery_no int, cutoff_time timestamp, first_window long, last_window long, count_rows long"
+        return UpsertTable(self.spark, f"{self.target}/open", layout, versions_kept=1)
+
+    def write_deliveries(self, records: DataFrame, deliveries: Deliveries, batch_id: int) -> None:
+        def carry_on(stored: DataFrame, arrivals: DataFrame) -> DataFrame:
+            under_way = stored.where(F.col("delivery_no") == deliveries.numbers[0])
+            return sum_by(under_way.unionByName(arrivals), _ALIKE, "count_rows")
+
+        time, cutoff = F.col("event_ts"), shifted(F.col("newest_before"), -self.delay_seconds)
+        placed = records.select("delivery", cutoff, self.windows.first_holding(time), self.windows.last_holding(time))
+        self.open.merge(placed.toDF(*_ALIKE).withColumn("count_rows", F.lit(1)), carry_on, batch_id)
+        self.deliveries.append(delivery_figures(self.open.read(), self.windows), batch_id, split_by="delivery_no")
 
     def result(self) -> DataFrame:
-        return self.deliveries.read()
+        return self.deliveries.read_latest("delivery_no")
 
 
-def dropped_records(records: DataFrame, newest_before: Column, options: SlidingOptions) -> DataFrame:
-    """The records that a sliding job leaves out of some window once it has seen the time ``newest_before``."""
-    windows, time = options.windows, F.col("event_ts")
+def dropped_records(records: DataFrame, options: SlidingOptions) -> DataFrame:
+    """The records that a sliding job leaves out of some window once it has seen their time ``newest_before``."""
+    windows, time, newest_before = options.windows, F.col("event_ts"), F.col("newest_before")
     missed = windows.count_closed(time, shifted(newest_before, -options.delay_seconds))
     judged = records.withColumns(
         {
@@ -95,17 +77,9 @@ def dropped_records(records: DataFrame, newest_before: Column, options: SlidingO
     return judged.where(F.col("windows_missed") > 0)
 
 
-def delivery_figures(records: DataFrame, newest_before: Column, options: SlidingOptions) -> DataFrame:
-    """What each delivery does to a sliding job that has seen ``newest_before``, and its own newest ``event_ts``."""
-    windows, time = options.windows, F.col("event_ts")
-    cutoff = shifted(newest_before, -options.delay_seconds)
-    first, last, first_open = F.col("first_window"), F.col("last_window"), windows.first_holding(cutoff)
-    # Rows that share their windows are counted together, then listed once for each open window.
-    alike = records.groupBy(
-        "delivery_no",
-        windows.first_holding(time).alias("first_window"),
-        windows.last_holding(time).alias("last_window"),
-    ).agg(F.count("*").alias("count_rows"), F.max(time).alias("event_ts"))
+def delivery_figures(alike: DataFrame, windows: Windows) -> DataFrame:
+    """What each delivery does to a sliding job, from the ``count_rows`` of its records that fare alike."""
+    first, last, first_open = F.col("first_window"), F.col("last_window"), windows.first_holding(F.col("cutoff_time"))
     first_changed = F.greatest(first, first_open)
     changed = F.when(first_changed <= last, F.sequence(first_changed, last))
     listed = alike.select("*", F.posexplode_outer(changed).alias("listing", "window_no"))
@@ -113,11 +87,9 @@ def delivery_figures(records: DataFrame, newest_before: Column, options: Sliding
     def rows_where(condition):
         return F.sum(F.when(condition & (F.coalesce("listing", F.lit(0)) == 0), F.col("count_rows")).otherwise(0))
 
-    return listed.groupBy("delivery_no").agg(
+    return listed.groupBy("delivery_no", "cutoff_time").agg(
         rows_where(F.lit(True)).alias("count_rows"),
         rows_where(first.isNull()).alias("untimed_rows"),
-        cutoff.alias("cutoff_time"),
         rows_where(first < first_open).alias("late_rows"),
         F.count_distinct("window_no").alias("changed_windows"),
-        F.max(time).alias("event_ts"),
     )

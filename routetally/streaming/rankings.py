@@ -16,11 +16,11 @@ from routetally.options import TEN_MINUTES, TOP_N, TWO_HOURS
 from routetally.schemas import AIRPORT, WINDOW, WINDOW_DDL
 from routetally.sinks.upsert_table import UpsertTable
 from routetally.storage import cached
-from routetally.streaming.job import BatchWritingJob
+from routetally.streaming.job import StreamJob
 from routetally.validation import whole_number
 
 # These tables have few rows per window, so a slice can hold many windows.
-_WINDOWS_PER_SLICE = 10_000
+_WINDOWS_PER_SLICE = 360
 
 
 def window_table(spark: SparkSession, path: str, layout: str, windows: Windows) -> UpsertTable:
@@ -29,7 +29,7 @@ def window_table(spark: SparkSession, path: str, layout: str, windows: Windows)
     return UpsertTable(spark, path, f"{WINDOW_DDL}, {layout}", slice_no)
 
 
-class WindowRankings(BatchWritingJob):
+class WindowRankings(StreamJob):
     """The ``top_n`` most frequent values of the text columns ``keys`` in each window of any stream.
 
     Every count stays in the stream's state. A job that runs for months should give ``delay_seconds``,
@@ -125,4 +125,5 @@ class CountryRankings(WindowRankings):
         arrivals = sum_by(by_id.join(self.countries, "source_airport_id", "left"), keys, "count_routes")
         with cached(arrivals):
             self.counts.add(arrivals, keys, "count_routes", batch_id)
-            super().write_batch(self.counts.read_slices_of(arrivals), batch_id)
+            totals = self.counts.read(self.counts.slices_of(arrivals))
+            super().write_batch(totals.join(arrivals, "window_start", "left_semi"), batch_id)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from routetally.sinks.csv import write_csv
-from routetally.sources.csv import QUOTED_LINE_BREAKS, stream_csv
+from routetally.sources.csv import LINE_BREAK_NOTES, stream_csv
 from routetally.sources.tables import stream_parquet
 from routetally.storage import ScratchFolder
 from routetally.streaming.job import StreamJob
@@ -17,7 +17,7 @@ class Replay(AbstractContextManager):
     """A stream on which the deliveries of a stored feed arrive again, in the order of ``delivery_no``.
 
     One pass without a shuffle writes every delivery to a scratch folder of its own, in as many files
-    as it takes. A delivery arrives when its folder is renamed into the one that ``stream`` follows.
+    as it takes. A delivery arrives when its folder is renamed into ``folder``, which ``stream`` follows.
     Shared storage must therefore rename folders atomically, as stream checkpoints also need. A
     ``with`` block frees the copy at its end.
     """
@@ -27,13 +27,16 @@ class Replay(AbstractContextManager):
         self._copy = ScratchFolder(spark, "replay")
         self._waiting, self._arrived = self._copy / "waiting", self._copy / "arrived"
         self._arrived.make_folder()
+        self.folder = self._arrived.path
         by_delivery = feed.withColumn("delivery", F.col("delivery_no"))
         if as_csv:
             write_csv(by_delivery, self._waiting.path, split_by="delivery")
-            self.stream = stream_csv(spark, self._arrived.path, feed.schema, files_per_batch=None, **QUOTED_LINE_BREAKS)
+            for note in set(LINE_BREAK_NOTES.values()).intersection(self._waiting.names()):
+                (self._waiting / note).move_to(self._arrived / note)
+            self.stream = stream_csv(spark, self.folder, feed.schema)
         else:
             by_delivery.write.partitionBy("delivery").parquet(self._waiting.path)
-            self.stream = stream_parquet(spark, self._arrived.path, feed.schema, files_per_batch=None)
+            self.stream = stream_parquet(spark, self.folder, feed.schema)
 
     def __exit__(self, *failure) -> None:
         self._copy.remove()
@@ -43,16 +46,15 @@ class Replay(AbstractContextManager):
         names = self._waiting.names()
         return sorted(int(name.removeprefix("delivery=")) for name in names if name.startswith("delivery="))
 
-    def deliver(self, delivery_no: int) -> None:
-        """Let one delivery arrive."""
-        name = f"delivery={delivery_no}"
-        (self._waiting / name).move_to(self._arrived / name)
+    def deliver(self, *deliveries: int) -> None:
+        """Let the deliveries with these numbers arrive."""
+        for name in (f"delivery={number}" for number in deliveries):
+            (self._waiting / name).move_to(self._arrived / name)
 
     def play(self, job: StreamJob, deliveries: Sequence[int] | None = None) -> DataFrame:
         """Start a job, give it one batch for each of ``deliveries`` or of all that wait, and stop it."""
         query = job.start(self.stream, interval_seconds=0)
         try:
-            # What arrived before an earlier stop must not share a batch with the next delivery.
             query.processAllAvailable()
             for delivery_no in self.waiting() if deliveries is None else deliveries:
                 self.deliver(delivery_no)

@@ -1,28 +1,29 @@
 """Window counts in which a record that is sent twice counts once."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from routetally.functions.times import MINUTE, Windows, period_no
+from routetally.functions.times import MINUTE, Windows, period_no, shifted
 from routetally.options import TWO_HOURS
 from routetally.reports.traffic import window_counts
-from routetally.schemas import AIRPORT, AIRPORT_DDL, ROUTE_COLUMNS, WINDOW, WINDOW_DDL
+from routetally.schemas import AIRPORT, AIRPORT_DDL, ROUTE_COLUMNS, ROUTE_DDL, WINDOW, WINDOW_DDL
 from routetally.sinks.upsert_table import UpsertTable
-from routetally.streaming.job import BatchWritingJob
+from routetally.streaming.deliveries import Deliveries, DeliveryJob
 from routetally.validation import whole_number
 
+_RECORD = ("event_ts", *ROUTE_COLUMNS)
 
-class CountsWithoutResends(BatchWritingJob):
+
+class CountsWithoutResends(DeliveryJob):
     """Keeps each airport's different records per window in the table ``counts``.
 
-    Rows are one record if they agree in ``event_ts`` and all route columns. A record is remembered
-    until it lies ``delay_seconds`` behind the newest time of earlier batches. Rows that old are
-    dropped, since they could no longer be told from a resend.
+    Rows are one record if they agree in ``event_ts`` and all route columns. A record is remembered, in
+    the table ``open``, until it lies ``delay_seconds`` behind the newest time of earlier deliveries. Rows
+    that old are dropped, since they could no longer be told from a resend.
     """
 
-    columns = ("event_ts", *ROUTE_COLUMNS)
-    output_mode = "update"
-    fixed = ("windows",)
+    columns = ("delivery_no", *_RECORD)
+    fixed = ("windows", "delay_seconds")
 
     def __init__(
         self, spark: SparkSession, target: str, windows: Windows = TWO_HOURS, delay_seconds: int = 10 * MINUTE
@@ -32,22 +33,23 @@ class CountsWithoutResends(BatchWritingJob):
         self.delay_seconds = whole_number("delay", delay_seconds, minimum=0)
         layout = f"{AIRPORT_DDL}, {WINDOW_DDL}, count_routes long"
         self.counts = UpsertTable(spark, f"{target}/counts", layout, period_no(F.col("window_start"), windows.width))
+        remembered = f"event_ts timestamp, {ROUTE_DDL}, is_new boolean"
+        self.open = UpsertTable(spark, f"{target}/open", remembered, versions_kept=1)
+
+    def write_deliveries(self, records: DataFrame, deliveries: Deliveries, batch_id: int) -> None:
+        def remember(stored: DataFrame, arrivals: DataFrame) -> DataFrame:
+            known = stored.where(self._is_recent(deliveries.newest_before(0))).withColumn("is_new", F.lit(False))
+            return known.unionByName(arrivals).groupBy(*_RECORD).agg(F.bool_and("is_new").alias("is_new"))
 
-    def transform(self, records: DataFrame) -> DataFrame:
-        # dropDuplicates would shuffle every copy of a record to one task; an aggregate folds them first.
-        # It emits a record whenever a copy comes, and the record is new if no other batch had one.
-        return (
-            records.where(F.col("event_ts").isNotNull())
-            .withWatermark("event_ts", f"{self.delay_seconds} seconds")
-            .withColumn("batch_time", F.current_timestamp())
-            .groupBy(*self.columns)
-            .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
-            .where("is_new")
-            .select("event_ts", *AIRPORT)
-        )
-
-    def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        self.counts.add(window_counts(batch, self.windows), [*AIRPORT, *WINDOW], "count_routes", batch_id)
+        accepted = records.where(F.isnotnull("event_ts") & self._is_recent(F.col("newest_before")))
+        self.open.merge(accepted.select(*_RECORD, F.lit(True).alias("is_new")), remember, batch_id)
+        arrivals = window_counts(self.open.read().where("is_new"), self.windows)
+        self.counts.add(arrivals, [*AIRPORT, *WINDOW], "count_routes", batch_id)
 
     def result(self) -> DataFrame:
         return self.counts.read()
+
+    def _is_recent(self, newest: Column) -> Column:
+        """The newest time counts in whole milliseconds, as a watermark does."""
+        cutoff = shifted(F.timestamp_millis(F.unix_millis(newest)), -self.delay_seconds)
+        return newest.isNull() | (F.col("event_ts") > cutoff)

@@ -2,28 +2,36 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from routetally.functions.times import HOUR, period_no, utc_text
 from routetally.operators.ranks import top_n_per_group
-from routetally.schemas import FEED_DDL, ROUTE_KEY
-from routetally.sinks.batch_table import BatchTable
-from routetally.sources.tables import read_if_written
-from routetally.streaming.job import BatchWritingJob, StreamJob
+from routetally.schemas import FEED_DDL, ROUTE_KEY, ROUTE_KEY_DDL
+from routetally.sinks.upsert_table import BUCKETS, KeyedTable, UpsertTable
+from routetally.storage import cached
+from routetally.streaming.job import StreamJob
+
+UNKNOWN_HOUR = "unknown"
 
 
 class FeedArchive(StreamJob):
-    """Stores every record exactly once in the table ``archive``, partitioned by its UTC ``event_hour``."""
+    """Stores every record exactly once in the table ``archive``, divided by its UTC ``event_hour``.
+
+    Each stored row stands for one arrival, which its ``copies`` say, until the archive is compacted.
+    """
 
-    def transform(self, records: DataFrame) -> DataFrame:
-        hour = F.timestamp_seconds(period_no(F.col("event_ts"), HOUR) * HOUR)
-        return records.withColumn("event_hour", F.coalesce(utc_text(hour), F.lit("unknown")))
+    def __init__(self, spark: SparkSession, target: str):
+        super().__init__(spark, target)
+        self._hour_no = period_no(F.col("event_ts"), HOUR)
+        hour = F.coalesce(self._hour_no.cast("string"), F.lit(UNKNOWN_HOUR))
+        layout = f"{FEED_DDL}, event_hour string, copies long"
+        self.archive = UpsertTable(spark, f"{target}/archive", layout, hour, versions_kept=1)
 
-    def sink(self, writer: DataStreamWriter) -> DataStreamWriter:
-        return writer.format("parquet").partitionBy("event_hour").option("path", f"{self.target}/archive")
+    def write_batch(self, batch: DataFrame, batch_id: int) -> None:
+        hour = F.coalesce(utc_text(F.timestamp_seconds(self._hour_no * HOUR)), F.lit(UNKNOWN_HOUR))
+        self.archive.append(batch.withColumns({"event_hour": hour, "copies": F.lit(1)}), batch_id)
 
     def result(self) -> DataFrame:
-        return read_if_written(self.spark, f"{self.target}/archive", f"{FEED_DDL}, event_hour string")
+        return self.archive.read()
 
     def inventory(self) -> DataFrame:
         """How many records, and which range of them, each delivery has put into each hour."""
@@ -38,34 +46,40 @@ class FeedArchive(StreamJob):
         )
 
 
-class NewRoutes(BatchWritingJob):
-    """Adds each route that ``routes`` lacks to the table ``new_routes``, once, when it first arrives.
+class NewRoutes(StreamJob):
+    """Adds each route that ``routes`` lacks to the table ``new_routes``, once, with the first record that names it.
 
-    The table is its own memory of what was reported, so the stream's state does not grow for ever.
-    The keys of ``routes`` are partitioned and sorted once per run, and no batch shuffles them again.
+    That is the least ``record_id`` of the least delivery, also if its file is not the first to be read.
+    The keys of ``routes`` are stored once, in ``listed``. A batch looks its keys up in the buckets of both
+    tables, so the stream has no state that grows for ever.
     """
 
     columns = ("record_id", "delivery_no", *ROUTE_KEY)
+    fixed = ("buckets",)
 
-    def __init__(self, spark: SparkSession, target: str, routes: DataFrame):
+    def __init__(self, spark: SparkSession, target: str, routes: DataFrame, buckets: int = BUCKETS):
         super().__init__(spark, target)
-        self._known = routes.select(*ROUTE_KEY).dropna().distinct().sortWithinPartitions(*ROUTE_KEY)
-        layout = "airline string, source_airport string, destination_airport string, delivery_no int, record_id long"
-        self.new_routes = BatchTable(spark, f"{target}/new_routes", layout)
+        self.buckets = buckets
+        self._routes = routes
+        layout = f"{ROUTE_KEY_DDL}, delivery_no int, record_id long"
+        self.listed = KeyedTable(spark, f"{target}/listed", ROUTE_KEY_DDL, ROUTE_KEY, DataFrame.distinct, buckets)
+        self.new_routes = KeyedTable(spark, f"{target}/new_routes", layout, ROUTE_KEY, _first_arrivals, buckets)
 
     def prepare(self) -> None:
-        self._known.persist()
+        if not self.listed.exists():
+            self.listed.append(self._routes.select(*ROUTE_KEY).dropna().distinct())
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        key = list(ROUTE_KEY)
-        arrivals = top_n_per_group(batch.dropna(subset=key), 1, key, [F.asc("delivery_no"), F.asc("record_id")])
-        unlisted = arrivals.join(self._known, key, "left_anti")
-        unreported = unlisted.join(self.new_routes.read_before(batch_id), key, "left_anti")
-        self.new_routes.append(unreported.select(*key, "delivery_no", "record_id"), batch_id)
-
-    def stop(self, query: StreamingQuery) -> None:
-        super().stop(query)
-        self._known.unpersist()
+        key, arrival = list(ROUTE_KEY), F.struct("delivery_no", "record_id")
+        with cached(_first_arrivals(batch.dropna(subset=key))) as arrivals:
+            unlisted = arrivals.join(self.listed.with_keys_of(arrivals), key, "left_anti")
+            reported = self.new_routes.with_keys_of(arrivals).select(*key, arrival.alias("reported"))
+            news = unlisted.join(reported, key, "left").where(F.isnull("reported") | (arrival < F.col("reported")))
+            self.new_routes.append(news, batch_id)
 
     def result(self) -> DataFrame:
         return self.new_routes.read()
+
+
+def _first_arrivals(records: DataFrame) -> DataFrame:
+    return top_n_per_group(records, 1, ROUTE_KEY, [F.asc("delivery_no"), F.asc("record_id")]).drop("place")

@@ -1,66 +1,152 @@
-"""A route list that arriving records keep current."""
+"""A route list that arriving records keep current, and its ranking.
 
-from pyspark.sql import DataFrame, SparkSession
+Each route's newest record replaces all that the list said of it. The newest record is the one with the greatest
+``event_ts``, then ``record_id``, whenever it arrives. Records that lack the time or a part of the key take no part.
+"""
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from routetally.operators.counts import count_by
 from routetally.operators.joins import measure_spread
+from routetally.operators.ranks import top_n_per_group
 from routetally.operators.records import latest_per_key, select_record
-from routetally.schemas import FEED_DDL, ROUTE, ROUTE_COLUMNS, ROUTE_DDL, ROUTE_KEY
+from routetally.options import TOP_N
+from routetally.reports.popularity import busiest_first
+from routetally.schemas import AIRPORT, AIRPORT_DDL, FEED_DDL, ROUTE, ROUTE_COLUMNS, ROUTE_DDL, ROUTE_KEY, ROUTE_KEY_DDL
 from routetally.sinks.batch_table import BatchTable
-from routetally.sinks.upsert_table import UpsertTable
-from routetally.streaming.job import BatchWritingJob
+from routetally.sinks.csv import write_ranking
+from routetally.sinks.upsert_table import BUCKETS, KeyedTable
+from routetally.storage import materialize
+from routetally.streaming.deliveries import Deliveries, DeliveryJob
+from routetally.streaming.job import StreamJob
+from routetally.validation import whole_number
+
+_AGE = ("event_ts", "record_id")
+_AGE_DDL = "event_ts timestamp, record_id long"
+_COUNTS = ("count_rows", "count_routes")
+
+
+def is_incomplete() -> Column:
+    """Whether a record lacks its time or a part of its route's key."""
+    return F.greatest(*(F.isnull(name) for name in ("event_ts", *ROUTE_KEY)))
 
 
-class RouteListUpdates(BatchWritingJob):
+class RouteListUpdates(StreamJob):
     """Keeps the table ``routes`` current: each route's newest record replaces what the list said of it.
 
-    The table starts as a copy of the given ``routes``. The newest record is the one with the greatest
-    ``event_ts``, then ``record_id``, whenever it arrives. Records that lack the time or a part of the
+    The table starts as a copy of the given ``routes``. Records that lack the time or a part of the
     route's key go to the table ``quarantine``.
-
-    Even a small batch touches routes all over the list. So records are first upserted into the table
-    ``recent``, which the result lays over the list, and the list is rewritten only when that table
-    has grown to ``fold_share`` of its size.
     """
 
-    def __init__(self, spark: SparkSession, target: str, routes: DataFrame, fold_share: float = 0.02):
+    fixed = ("buckets",)
+
+    def __init__(self, spark: SparkSession, target: str, routes: DataFrame, buckets: int = BUCKETS):
         super().__init__(spark, target)
-        self.fold_share = fold_share
-        layout = f"{ROUTE_DDL}, record_id long, event_ts timestamp"
-        self.routes = UpsertTable(spark, f"{target}/routes", layout, versions_kept=2)
-        self.recent = UpsertTable(spark, f"{target}/recent", layout)
+        self.buckets = buckets
+        self.routes = KeyedTable(spark, f"{target}/routes", f"{ROUTE_DDL}, {_AGE_DDL}", ROUTE_KEY, _current, buckets)
         self.quarantine = BatchTable(spark, f"{target}/quarantine", FEED_DDL)
         self._starting_list = select_record(routes, ROUTE)
 
     def prepare(self) -> None:
         if not self.routes.exists():
-            self.routes.replace(self._starting_list.withColumns({"record_id": F.lit(None), "event_ts": F.lit(None)}))
+            self.routes.append(_ageless(self._starting_list))
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        incomplete = F.greatest(*(F.isnull(name) for name in ("event_ts", *ROUTE_KEY)))
-        self.quarantine.append(batch.where(incomplete), batch_id)
-        self.recent.merge(batch.where(~incomplete).drop("delivery_no"), _newest, batch_id)
-        if self.recent.size() > self.fold_share * self.routes.size():
-            # A stop between these two steps does no harm, as applying records twice changes nothing.
-            self.routes.replace(self._current_list())
-            self.recent.clear()
+        self.quarantine.append(batch.where(is_incomplete()), batch_id)
+        self.routes.append(latest_per_key(batch.where(~is_incomplete()), ROUTE_KEY, _AGE), batch_id)
 
     def result(self) -> DataFrame:
-        return self._current_list().select(*ROUTE_COLUMNS, "record_id")
+        return self.routes.read().select(*ROUTE_COLUMNS, "record_id")
 
-    def _current_list(self) -> DataFrame:
-        # Read in this order, records are not missed even while the running job folds them in.
-        records = self.recent.read()
-        return _apply_records(self.routes.read(), records) if records.inputFiles() else self.routes.read()
 
+class CurrentListRanking(DeliveryJob):
+    """Keeps the top airports of the changing route list in the CSV ``report``, and each delivery's in ``rankings``.
 
-def _newest(stored: DataFrame, records: DataFrame) -> DataFrame:
-    return latest_per_key(stored.unionByName(records), ROUTE_KEY, by=["event_ts", "record_id"])
+    A record may move a route to another airport id, so counts also fall. The list is never counted
+    again: a batch looks up only the routes that it names, in ``routes``, and adds its changes to ``counts``.
+    """
+
+    columns = ("delivery_no", *_AGE, *ROUTE_KEY, "source_airport_id")
+    fixed = ("buckets",)
+
+    def __init__(self, spark: SparkSession, target: str, routes: DataFrame, top_n: int = TOP_N, buckets: int = BUCKETS):
+        super().__init__(spark, target)
+        self.top_n, self.buckets = whole_number("top_n", top_n), buckets
+        self.report = f"{target}/report"
+        self._starting_list = routes
+        listed = f"{ROUTE_KEY_DDL}, source_airport_id string, {_AGE_DDL}, copies long"
+        counted = f"{AIRPORT_DDL}, count_rows long, count_routes long"
+        ranked = f"delivery_no int, place int, {AIRPORT_DDL}, count_routes long"
+        self.routes = KeyedTable(spark, f"{target}/routes", listed, ROUTE_KEY, _current, buckets)
+        self.counts = KeyedTable(spark, f"{target}/counts", counted, AIRPORT, _added_up, buckets)
+        self.rankings = BatchTable(spark, f"{target}/rankings", ranked)
+
+    def prepare(self) -> None:
+        if not self.counts.exists():
+            rows, routes = F.count("*").alias("count_rows"), F.count("destination_airport").alias("count_routes")
+            self.counts.append(self._starting_list.groupBy(*AIRPORT).agg(rows, routes))
+        if not self.routes.exists():
+            replaceable = self._starting_list.dropna(subset=list(ROUTE_KEY))
+            self.routes.append(_ageless(count_by(replaceable, [*ROUTE_KEY, "source_airport_id"], "copies")))
 
+    def write_deliveries(self, records: DataFrame, deliveries: Deliveries, batch_id: int) -> None:
+        complete = records.where(~is_incomplete()).select("turn", *ROUTE_KEY, "source_airport_id", *_AGE)
+        newest = latest_per_key(complete, ["turn", *ROUTE_KEY], _AGE)
+        newest = materialize(newest.withColumn("copies", F.lit(1)), "newest")
+        changes = materialize(_count_changes(self.routes.with_keys_of(newest), newest), "changes")
 
-def _apply_records(stored: DataFrame, records: DataFrame) -> DataFrame:
-    listed, recorded = stored.where(F.col("record_id").isNull()), stored.where(F.col("record_id").isNotNull())
+        # Each table is written before those that it is made from, so a batch that is run again finds them unchanged.
+        at_first = self.counts.read().withColumn("turn", F.lit(0))
+        tops = _top_of_each_turn(at_first.unionByName(changes), len(deliveries.numbers), self.top_n)
+        tops = tops.select(deliveries.number_at(F.col("turn")).alias("delivery_no"), "place", *AIRPORT, "count_routes")
+        self.rankings.append(tops, batch_id, split_by="delivery_no")
+        self.counts.append(_added_up(changes), batch_id)
+        self.routes.append(latest_per_key(newest, ROUTE_KEY, _AGE), batch_id)
+        last = self.rankings.read_batch(batch_id).where(F.col("delivery_no") == deliveries.numbers[-1])
+        write_ranking(last.drop("delivery_no"), self.report)
+
+    def result(self) -> DataFrame:
+        return self.rankings.read_latest("delivery_no")
+
+
+def _ageless(listed: DataFrame) -> DataFrame:
+    return listed.withColumns({name: F.lit(None) for name in _AGE})
+
+
+def _current(rows: DataFrame) -> DataFrame:
+    """Each route's newest record, and the rows of the starting list for routes that have none."""
+    listed, records = rows.where(F.isnull("event_ts")), latest_per_key(rows.dropna(subset="event_ts"), ROUTE_KEY, _AGE)
     # The starting list may repeat a row any number of times. Their positions in the files let the join part them.
     numbered = listed.withColumn("position", F.monotonically_increasing_id())
     untouched = measure_spread(listed, ROUTE_KEY).join(numbered, records.select(*ROUTE_KEY), ROUTE_KEY, "left_anti")
-    return untouched.drop("position").unionByName(_newest(recorded, records))
+    return untouched.drop("position").unionByName(records)
+
+
+def _added_up(counts: DataFrame, *more_keys: str) -> DataFrame:
+    return counts.groupBy(*more_keys, *AIRPORT).agg(*(F.sum(name).alias(name) for name in _COUNTS))
+
+
+def _count_changes(stored: DataFrame, newest: DataFrame) -> DataFrame:
+    """What each ``turn`` adds to or takes from the airports' counts, given each turn's newest record of each route."""
+    age, turn = F.struct(*_AGE), F.col("turn")
+    in_turn = Window.partitionBy(*ROUTE_KEY).orderBy("turn")
+    rows = stored.withColumn("turn", F.lit(-1)).unionByName(newest)
+    taking_effect = rows.withColumn("newest_yet", F.max(age).over(in_turn)).where(age == F.col("newest_yet"))
+    later = Window.partitionBy(*ROUTE_KEY).orderBy(turn.desc()).rangeBetween(Window.unboundedPreceding, -1)
+    spells = taking_effect.withColumn("until", F.min(turn).over(later))
+    comes = F.struct(turn, F.col("copies").alias("change"))
+    goes = F.struct(F.col("until").alias("turn"), (-F.col("copies")).alias("change"))
+    moves = spells.select(*AIRPORT, F.inline(F.array(comes, goes))).where(turn >= 0)
+    return _added_up(moves.withColumns({name: F.col("change") for name in _COUNTS}), "turn")
+
+
+def _top_of_each_turn(changes: DataFrame, turns: int, n: int) -> DataFrame:
+    """The ``n`` busiest airports that have rows after each turn, from the changes that lead up to their counts."""
+    in_turn = Window.partitionBy(*AIRPORT).orderBy("turn")
+    running = {name: F.sum(name).over(in_turn) for name in _COUNTS}
+    runs = _added_up(changes, "turn").withColumns({**running, "last": F.lead("turn", default=turns).over(in_turn) - 1})
+    # Among counts that hold for the very same turns only the best n can place, so only those are unfolded.
+    contenders = top_n_per_group(runs.where("count_rows > 0"), n, ["turn", "last"], busiest_first())
+    each_turn = contenders.select(F.explode(F.sequence("turn", "last")).alias("turn"), *AIRPORT, "count_routes")
+    return top_n_per_group(each_turn, n, ["turn"], busiest_first())

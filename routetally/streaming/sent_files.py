@@ -1,20 +1,23 @@
 """Counts over a stream of senders' files, some of which have the wrong header."""
 
-from functools import cached_property
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from routetally.operators.counts import count_by
-from routetally.reports.sent_files import STANDARD, refused_files, routes_by_header
+from routetally.operators.counts import count_by, sum_by
+from routetally.reports.sent_files import STANDARD, routes_and_refusals
 from routetally.schemas import AIRPORT, AIRPORT_DDL
 from routetally.sinks.batch_table import BatchTable
-from routetally.sinks.upsert_table import UpsertTable
+from routetally.sinks.upsert_table import BUCKETS, KeyedTable
 from routetally.sources.text import stream_small_files
-from routetally.streaming.job import BatchWritingJob
+from routetally.storage import cached
+from routetally.streaming.job import StreamJob
 
+_added_up = partial(sum_by, keys=AIRPORT, name="count_routes")
 
-class SentFileCounts(BatchWritingJob):
+
+class SentFileCounts(StreamJob):
     """Keeps each airport's lines in the table ``counts``, over the files with the standard header.
 
     Any other header would put values into the wrong columns. Spark's CSV source could only stop on
@@ -22,23 +25,27 @@ class SentFileCounts(BatchWritingJob):
     """
 
     columns = ("file_id", "file_name", "file_text")
+    fixed = ("buckets",)
 
-    @cached_property
-    def counts(self) -> UpsertTable:
-        return UpsertTable(self.spark, f"{self.target}/counts", f"{AIRPORT_DDL}, count_routes long")
-
-    @cached_property
-    def refused(self) -> BatchTable:
-        return BatchTable(self.spark, f"{self.target}/refused", "file_id string, file_name string, status string")
+    def __init__(self, spark: SparkSession, target: str, buckets: int = BUCKETS):
+        super().__init__(spark, target)
+        self.buckets = buckets
+        layout = f"{AIRPORT_DDL}, count_routes long"
+        self.counts = KeyedTable(spark, f"{target}/counts", layout, AIRPORT, _added_up, buckets)
+        self.refused = BatchTable(spark, f"{target}/refused", "file_id string, file_name string, status string")
 
-    def read(self, folder: str, files_per_batch: int | None = None) -> DataFrame:
-        return stream_small_files(self.spark, folder, files_per_batch)
+    def open_files(self, folder: str, parquet: bool = False, **options) -> DataFrame:
+        if parquet:
+            return super().open_files(folder, parquet, **options)
+        return stream_small_files(self.spark, folder, **options)
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        refused = refused_files(batch, [STANDARD])
-        self.refused.append(refused.withColumn("file_id", F.col("file_id").cast("string")), batch_id)
-        arrivals = count_by(routes_by_header(batch, [STANDARD]), AIRPORT, "count_routes")
-        self.counts.add(arrivals, AIRPORT, "count_routes", batch_id)
+        about_file = F.struct(F.col("file_id").cast("string").alias("file_id"), "file_name", "status")
+        lines = routes_and_refusals(batch, [STANDARD])
+        lines = lines.withColumn("refusal", F.when(F.col("status") != STANDARD, about_file))
+        with cached(count_by(lines, ["refusal", *AIRPORT], "count_routes")) as tally:
+            self.refused.append(tally.where(F.isnotnull("refusal")).select("refusal.*"), batch_id)
+            self.counts.append(tally.where(F.isnull("refusal")), batch_id)
 
     def result(self) -> DataFrame:
         return self.counts.read()

@@ -1,22 +1,26 @@
 """Spells of activity per airport, separated by silence."""
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from routetally.functions.times import HOUR, MINUTE, period_no, shifted
+from routetally.operators.joins import join_on
 from routetally.operators.spans import merge_spans, short_spans
 from routetally.schemas import AIRPORT, AIRPORT_DDL
 from routetally.sinks.upsert_table import UpsertTable
-from routetally.streaming.job import BatchWritingJob
+from routetally.storage import materialize
+from routetally.streaming.job import StreamJob
 from routetally.validation import whole_number
 
 
-class AirportSessions(BatchWritingJob):
+class AirportSessions(StreamJob):
     """Keeps each airport's sessions in the table ``sessions``. A gap of more than ``gap_seconds`` ends one.
 
     However late a record is, it may join two stored sessions into one. Spark's own session windows
     would then have to hold and emit all sessions in every batch, so they are kept in the table, by
-    the hour in which they end, and a batch reads only the hours that it can reach.
+    the hour in which they end, and a batch rewrites only the hours of the sessions that it comes near.
     """
 
     columns = ("event_ts", *AIRPORT)
@@ -30,11 +34,21 @@ class AirportSessions(BatchWritingJob):
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         spans = short_spans(batch, AIRPORT, "event_ts", self.gap_seconds, "count_routes")
-        earliest_in_reach = period_no(shifted(F.col("first_ts"), -self.gap_seconds), HOUR)
-        self.sessions.merge(spans, self._join_sessions, batch_id, slices_from=earliest_in_reach)
+        self.sessions.merge(spans, self._join_sessions, batch_id, reach=self._hours_touched)
 
     def result(self) -> DataFrame:
         return self.sessions.read()
 
+    def _hours_touched(self, spans: DataFrame) -> set[str]:
+        """The hours in which the spans end, and those of the sessions that reach into an hour of their airport's."""
+        ends = F.array(*(period_no(F.col(name), HOUR) for name in ("first_ts", "last_ts")))
+        busy = materialize(spans.select(*AIRPORT, F.explode(ends).alias("hour")).distinct(), "hours")
+        own = self.sessions.slices_of(spans)
+        earliest = min(map(int, own), default=math.inf) - math.ceil(2 * self.gap_seconds / HOUR)
+        later = self.sessions.read({hour for hour in self.sessions.parts() if int(hour) >= earliest} - own)
+        padded = (shifted(F.col("first_ts"), -self.gap_seconds), shifted(F.col("last_ts"), self.gap_seconds))
+        reaching = later.withColumn("hour", F.explode(F.sequence(*(period_no(time, HOUR) for time in padded))))
+        return own | self.sessions.slices_of(join_on(reaching, busy, [*AIRPORT, "hour"], "left_semi"))
+
     def _join_sessions(self, stored: DataFrame, spans: DataFrame) -> DataFrame:
         return merge_spans(stored.unionByName(spans), AIRPORT, self.gap_seconds, "count_routes")

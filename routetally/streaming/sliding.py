@@ -1,19 +1,19 @@
 """Counts and rankings per sliding window, with a limit on how late a record may be.
 
-A window closes once a record of an earlier batch lies ``delay_seconds`` or more past its end.
-Spark then forgets the window and leaves later arrivals out of it, so the state holds only the last
-few windows. Which records are late thus depends on the batches: give these jobs one delivery each.
+A window closes once a record of an earlier delivery lies ``delay_seconds`` or more past its end. The
+job then forgets the window and leaves later arrivals out of it, so it holds only the last few windows.
 """
 
+from abc import abstractmethod
+from collections.abc import Sequence
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from routetally.functions.text import comma_line
-from routetally.functions.times import period_no, utc_text
-from routetally.operators.counts import windowed_aggregate
+from routetally.functions.times import period_no, shifted, utc_text
+from routetally.operators.counts import in_windows, windowed_count
 from routetally.operators.ranks import top_n_per_group
 from routetally.options import SlidingOptions
 from routetally.reports.popularity import busiest_first
@@ -21,139 +21,185 @@ from routetally.reports.traffic import top_per_window
 from routetally.schemas import AIRPORT, AIRPORT_DDL, ROUTE, WINDOW, WINDOW_DDL
 from routetally.sinks.batch_table import BatchTable
 from routetally.sinks.upsert_table import UpsertTable
-from routetally.sources.tables import read_if_written
-from routetally.streaming.job import BatchWritingJob, StreamJob
+from routetally.streaming.deliveries import Deliveries, DeliveryJob
+from routetally.streaming.job import StreamJob
 
 _COUNT_DDL = f"{AIRPORT_DDL}, {WINDOW_DDL}, count_routes long"
+_KEY = (*AIRPORT, *WINDOW)
 
 # A batch rewrites the slices in which it changes a count, so a slice should not span many batches.
 _WINDOWS_PER_SLICE = 120
 
 
-class SlidingJob(StreamJob):
-    """Counts each airport's records per sliding window on ``event_ts``.
+class ReadClockLog(StreamJob):
+    """After each batch of route files, logs the top airports of every changed window as text lines in ``log``.
 
-    Each count also carries the greatest value that its records have in the columns ``labels``.
+    Route files have no time, so a row takes the time at which its batch is read, and batches are small
+    enough to be read in about a second. Spark saves that time with the batch. A task that is run again
+    thus puts its rows into the same windows, which a clock read for each row would not.
     """
 
-    columns = ("event_ts", *AIRPORT)
-    labels: tuple[str, ...] = ()
+    source_schema = ROUTE
+    columns = AIRPORT
+    output_mode = "update"
     fixed = ("windows",)
+    batch_bytes_per_partition = 16 * 1024 * 1024
 
     def __init__(self, spark: SparkSession, target: str, options: SlidingOptions = SlidingOptions()):
         super().__init__(spark, target)
         self.options = options
         self.windows = options.windows
+        self.log = BatchTable(spark, f"{target}/log", "log_line string", "text", lineSep="\n")
 
     def transform(self, records: DataFrame) -> DataFrame:
-        measures = [F.count("*").alias("count_routes"), *(F.max(name).alias(name) for name in self.labels)]
-        return windowed_aggregate(records, AIRPORT, "event_ts", self.windows, measures, self.options.delay_seconds)
+        stamped = records.withColumn("event_ts", F.current_timestamp())
+        return windowed_count(stamped, AIRPORT, "event_ts", self.windows, "count_routes", self.options.delay_seconds)
 
+    def write_batch(self, batch: DataFrame, batch_id: int) -> None:
+        self.log.append(_log_lines(batch, self.options.top_n), batch_id)
 
-class SlidingLog(SlidingJob, BatchWritingJob):
-    """After each delivery, logs the top airports of every changed window as text lines in ``log``.
+    def result(self) -> DataFrame:
+        return self.log.read_with_batch_id().select("batch_id", "log_line")
+
+
+class LatenessJob(DeliveryJob):
+    """A job that judges the feed's records by sliding windows and a delay."""
+
+    fixed = ("windows", "delay_seconds")
+
+    def __init__(self, spark: SparkSession, target: str, options: SlidingOptions = SlidingOptions()):
+        super().__init__(spark, target)
+        self.options = options
+        self.windows = options.windows
+        self.delay_seconds = options.delay_seconds
 
-    Only the counts that the delivery raised compete, so the log shows where traffic is moving and a
-    window may appear again later. :class:`ClosedWindowRankings` gives final answers instead.
-    """
+
+class SlidingJob(LatenessJob):
+    """Counts each airport's records per sliding window on ``event_ts``. The table ``open`` carries the counts on."""
 
     columns = ("delivery_no", "event_ts", *AIRPORT)
-    labels = ("delivery_no",)
-    output_mode = "update"
 
     @cached_property
-    def log(self) -> BatchTable:
-        layout = ", ".join([*(f"{name} int" for name in self.labels), "log_line string"])
-        return BatchTable(self.spark, f"{self.target}/log", layout, "text", lineSep="\n")
+    def open(self) -> UpsertTable:
+        layout = f"{_COUNT_DDL}, count_updates int, delivery_no int, is_latest boolean"
+        return UpsertTable(self.spark, f"{self.target}/open", layout, versions_kept=1)
 
-    def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        bounds = (utc_text(F.col(name)) for name in WINDOW)
-        line = comma_line(*bounds, F.col("source_airport_id"), F.col("source_airport"), F.col("count_routes"))
-        # Different airports can print alike. Grouping by window too removes such lines without a shuffle.
-        lines = (
-            top_n_per_group(batch, self.options.top_n, ["window_start"], busiest_first())
-            .groupBy(*self.labels, "window_start", line.alias("log_line"))
-            .agg(F.min("place").alias("place"))
-            .sortWithinPartitions(*self.labels, "window_start", "place")
-        )
-        self.log.append(lines.select(*self.labels, "log_line"), batch_id, split_by=self.labels)
+    @abstractmethod
+    def publish(self, counts: DataFrame, deliveries: Deliveries, batch_id: int) -> None:
+        """Write the output, given each count that was open in this batch as of every delivery that raised it."""
 
-    def result(self) -> DataFrame:
-        return self.log.read().select("delivery_no", "log_line")
+    def write_deliveries(self, records: DataFrame, deliveries: Deliveries, batch_id: int) -> None:
+        def carry_on(stored: DataFrame, arrivals: DataFrame) -> DataFrame:
+            carried = stored.where(F.col("is_latest") & self.is_open(deliveries.newest_before(0)))
+            return _running_counts(carried.drop("is_latest").unionByName(arrivals))
 
+        placed = in_windows(records, ["delivery", "newest_before", *AIRPORT], "event_ts", self.windows)
+        in_time = placed.where(self.is_open(F.col("newest_before"))).select(*_KEY, F.col("delivery").alias("delivery_no"))
+        self.open.merge(in_time.withColumns({"count_routes": F.lit(1), "count_updates": F.lit(1)}), carry_on, batch_id)
+        self.publish(self.open.read(), deliveries, batch_id)
 
-class ReadClockLog(SlidingLog):
-    """The sliding log for route files without a time: a row takes the time at which its batch is read.
+    def is_open(self, newest: Column) -> Column:
+        """Whether a row's window still takes records once the time ``newest`` has been seen."""
+        return newest.isNull() | (F.col("window_end") > shifted(newest, -self.delay_seconds))
 
-    Spark saves that time with the batch. A task that is run again thus puts its rows into the same
-    windows, which a clock read for each row would not.
+
+class SlidingLog(SlidingJob):
+    """After each delivery, logs the top airports of every changed window as text lines in ``log``.
+
+    Only the counts that the delivery raised compete, so the log shows where traffic is moving and a
+    window may appear again later. :class:`ClosedWindowRankings` gives final answers instead.
     """
 
-    source_schema = ROUTE
-    columns = AIRPORT
-    labels = ()
+    @cached_property
+    def log(self) -> BatchTable:
+        return BatchTable(self.spark, f"{self.target}/log", "delivery_no int, log_line string", "text", lineSep="\n")
 
-    def transform(self, records: DataFrame) -> DataFrame:
-        return super().transform(records.withColumn("event_ts", F.current_timestamp()))
+    def publish(self, counts: DataFrame, deliveries: Deliveries, batch_id: int) -> None:
+        raised = counts.where(F.col("delivery_no") >= deliveries.numbers[0])
+        self.log.append(_log_lines(raised, self.options.top_n, ["delivery_no"]), batch_id, split_by="delivery_no")
 
     def result(self) -> DataFrame:
-        return self.log.read_with_batch_id().select("batch_id", "log_line")
+        return self.log.read_latest("delivery_no")
 
 
-class ClosedWindowRankings(SlidingJob, BatchWritingJob):
-    """Adds each window's top airports to the table ``rankings`` once, when the window closes."""
+class ClosedWindowCounts(SlidingJob):
+    """Adds every airport's count to the table ``counts`` once, when its window closes."""
 
     @cached_property
-    def rankings(self) -> BatchTable:
-        layout = f"{WINDOW_DDL}, place int, {AIRPORT_DDL}, count_routes long"
-        return BatchTable(self.spark, f"{self.target}/rankings", layout)
+    def closed(self) -> BatchTable:
+        return BatchTable(self.spark, f"{self.target}/counts", f"{_COUNT_DDL}, closed_from int")
 
-    def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        self.rankings.append(top_per_window(batch, self.options.top_n), batch_id)
+    def shown(self, counts: DataFrame) -> DataFrame:
+        """What is kept of the final counts."""
+        return counts.select(*_KEY, "count_routes")
+
+    def publish(self, counts: DataFrame, deliveries: Deliveries, batch_id: int) -> None:
+        turns = len(deliveries.numbers)
+        at_first, before_last, at_end = (self.is_open(deliveries.newest_before(turn)) for turn in (0, turns - 1, turns))
+        closed = self.shown(counts.where(F.col("is_latest") & at_first & ~at_end))
+        # What the last delivery closed is kept apart, to be made anew if more of that delivery comes.
+        closed_from = F.when(before_last, deliveries.numbers[-1]).otherwise(deliveries.numbers[0])
+        self.closed.append(closed.withColumn("closed_from", closed_from), batch_id, split_by="closed_from")
 
     def result(self) -> DataFrame:
-        return self.rankings.read()
+        return self.closed.read_latest("closed_from").drop("closed_from")
 
 
-class ClosedWindowCounts(SlidingJob):
-    """Adds every airport's count to the table ``counts`` once, when its window closes."""
+class ClosedWindowRankings(ClosedWindowCounts):
+    """Adds each window's top airports to the table ``rankings`` once, when the window closes."""
 
-    def sink(self, writer: DataStreamWriter) -> DataStreamWriter:
-        return writer.format("parquet").option("path", f"{self.target}/counts")
+    @cached_property
+    def closed(self) -> BatchTable:
+        layout = f"{WINDOW_DDL}, place int, {AIRPORT_DDL}, count_routes long, closed_from int"
+        return BatchTable(self.spark, f"{self.target}/rankings", layout)
 
-    def result(self) -> DataFrame:
-        return read_if_written(self.spark, f"{self.target}/counts", _COUNT_DDL)
+    def shown(self, counts: DataFrame) -> DataFrame:
+        return top_per_window(counts, self.options.top_n)
 
 
-class CurrentWindowCounts(SlidingJob, BatchWritingJob):
+class CurrentWindowCounts(SlidingJob):
     """Keeps the table ``counts`` current, open windows included, by upserting the counts that change."""
 
-    columns = ("delivery_no", "event_ts", *AIRPORT)
-    labels = ("delivery_no",)
-    output_mode = "update"
-
     @cached_property
     def counts(self) -> UpsertTable:
         layout = f"{_COUNT_DDL}, count_updates int, last_delivery_no int"
         slice_no = period_no(F.col("window_start"), _WINDOWS_PER_SLICE * self.windows.slide)
         return UpsertTable(self.spark, f"{self.target}/counts", layout, slice_no)
 
-    def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        changes = batch.withColumn("count_updates", F.lit(1)).withColumnRenamed("delivery_no", "last_delivery_no")
-        self.counts.merge(changes, raise_counts, batch_id)
+    def publish(self, counts: DataFrame, deliveries: Deliveries, batch_id: int) -> None:
+        raised = counts.where(F.col("is_latest") & (F.col("delivery_no") >= deliveries.numbers[0])).drop("is_latest")
+        self.counts.merge(raised.withColumnRenamed("delivery_no", "last_delivery_no"), _raise_counts, batch_id)
 
     def result(self) -> DataFrame:
         return self.counts.read()
 
 
-def raise_counts(stored: DataFrame, changes: DataFrame) -> DataFrame:
-    """Upsert window counts. Counts only grow, so the greater of two is the newer."""
+def _running_counts(additions: DataFrame) -> DataFrame:
+    """Each count, and how many deliveries have raised it, as of every delivery that adds to it."""
+    by_delivery = additions.groupBy(*_KEY, "delivery_no").agg(
+        F.sum("count_routes").alias("count_routes"), F.max("count_updates").alias("count_updates")
+    )
+    in_order = Window.partitionBy(*_KEY).orderBy("delivery_no")
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)
+    running = {name: F.sum(name).over(so_far) for name in ("count_routes", "count_updates")}
+    return by_delivery.withColumns({**running, "is_latest": F.lead("delivery_no").over(in_order).isNull()})
+
+
+def _log_lines(counts: DataFrame, top_n: int, labels: Sequence[str] = ()) -> DataFrame:
+    """The top of each window as text, separately for each value of the columns ``labels``."""
+    bounds = (utc_text(F.col(name)) for name in WINDOW)
+    line = comma_line(*bounds, F.col("source_airport_id"), F.col("source_airport"), F.col("count_routes"))
+    # Different airports can print alike. Grouping by window too removes such lines without a shuffle.
     return (
-        stored.unionByName(changes, allowMissingColumns=True)
-        .groupBy(*AIRPORT, *WINDOW)
-        .agg(
-            F.max("count_routes").alias("count_routes"),
-            F.coalesce(F.sum("count_updates"), F.lit(0)).alias("count_updates"),
-            F.max("last_delivery_no").alias("last_delivery_no"),
-        )
+        top_n_per_group(counts, top_n, [*labels, "window_start"], busiest_first())
+        .groupBy(*labels, "window_start", line.alias("log_line"))
+        .agg(F.min("place").alias("place"))
+        .sortWithinPartitions(*labels, "window_start", "place")
+        .select(*labels, "log_line")
     )
+
+
+def _raise_counts(stored: DataFrame, changes: DataFrame) -> DataFrame:
+    """Upsert window counts. All their figures only grow, so the greater of two is the newer."""
+    newest = (F.max(name).alias(name) for name in ("count_routes", "count_updates", "last_delivery_no"))
+    return stored.unionByName(changes).groupBy(*_KEY).agg(*newest)

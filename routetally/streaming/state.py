@@ -1,37 +1,26 @@
-"""Where streams keep their state and how they save it, unless the session says otherwise."""
+"""Where streams keep their state, unless the session says otherwise."""
 
 from pyspark.sql import SparkSession
 
 from routetally.session import is_single_machine
-from routetally.storage import Location
 
-_STREAMING = "org.apache.spark.sql.execution.streaming"
-
-# On a cluster, state may outgrow the executors' heaps. Each batch still saves only its changes.
+# State may outgrow the executors' heaps. Each batch still saves only its changes.
 STATE_ON_DISK = {
-    "spark.sql.streaming.stateStore.providerClass": f"{_STREAMING}.state.RocksDBStateStoreProvider",
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
-
-# On a local disk, Spark's usual way to rename starts several processes for every checkpoint file. The plain
-# way keeps a file that an earlier attempt wrote, which a checksum file of a later attempt would not match.
-# So Spark's checksum files go too; the local file system writes and checks its own.
-PLAIN_RENAMES = {
-    "spark.sql.streaming.checkpointFileManagerClass": (
-        f"{_STREAMING}.checkpointing.FileSystemBasedCheckpointFileManager"
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
-    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 
-def state_defaults(spark: SparkSession, checkpoint: str) -> dict[str, str]:
-    """The settings that suit a stream with this checkpoint folder."""
+def state_defaults(spark: SparkSession) -> dict[str, str]:
+    """The settings for a stream's state that the session leaves open."""
+    defaults = _unless_contradicted(spark, STATE_ON_DISK)
     if not is_single_machine(spark):
-        return _unless_contradicted(spark, STATE_ON_DISK)
+        return defaults
     # Every partition saves its state in every batch, and one machine gains nothing from more than its cores.
     one_per_core = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
-    renames = PLAIN_RENAMES if Location(spark, checkpoint).is_local() else {}
-    return _unless_contradicted(spark, one_per_core) | _unless_contradicted(spark, renames)
+    return defaults | _unless_contradicted(spark, one_per_core)
 
 
 def _unless_contradicted(spark: SparkSession, together: dict[str, str]) -> dict[str, str]:

@@ -24,40 +24,50 @@ def run(command, inputs, target):
     main([job, source, str(target), *options])
 
 
-@pytest.mark.parametrize(
-    ("command", "output"),
-    [
-        ("top-airports-once {routes}", "."),
-        ("ingest-and-rank {download} --file-count 2", "stream"),
-        ("ingest-validated {download}", "routes"),
-        ("compact {routes}", "routes"),
-        ("store-typed {routes}", "."),
-        ("ingest {download} --file-count 0", "."),
-        ("summarize-destinations {feed}", "delivery_no=1"),
-        ("sliding-log {columnar} --parquet --drain", "log"),
-        ("export {tables}/route_feed.parquet --mode error", "."),
-        ("query {tables} --name top_airport_pairs", "."),
-        ("sliding-log-read-clock {routes} --drain", "log"),
-        ("sliding-final {feed} --drain", "rankings"),
-        ("closed-counts {feed} --drain", "counts"),
-        ("late-rows {feed} --drain", "quarantine"),
-        ("delivery-report {feed} --drain", "deliveries"),
-        ("all-time-top {feed} --drain --files-per-batch 0", "report"),
-        ("earliest-windows-top {feed} --drain", "report"),
-        ("approximate-top {feed} --drain", "rankings"),
-        ("archive {feed} --drain", "archive"),
-        ("counts-without-resends {feed} --drain", "counts"),
-        ("sessions {feed} --gap 30 --drain", "sessions"),
-        ("active-airports {feed} --forget-after 3600 --drain", "activity"),
-        ("sent-file-counts {routes} --drain", "counts"),
-        ("update-routes {feed} --routes {routes} --drain", "routes"),
-        ("new-routes {feed} --routes {routes} --drain", "new_routes"),
-        ("top-countries {feed} --airports {tables}/airports.parquet --drain", "rankings"),
-    ],
-)
-def test_job_writes_its_output(inputs, tmp_path, command, output):
+ROUTES = "source_airport, destination_airport", "A B, A C, B A"
+COUNTS = "source_airport, count_routes"
+
+# Each command with its output folder, some of that folder's columns, and their values.
+OUTPUTS = [
+    ("top-airports-once {routes}", ".", COUNTS, "A 2, B 1"),
+    ("top-airports {routes} --by-header --camel-case-output", ".", "sourceAirport, countRoutes", "A 2, B 1"),
+    ("ingest-and-rank {download} --file-count 2", "stream", COUNTS, "A 2, B 1"),
+    ("ingest-validated {download}", "routes", *ROUTES),
+    ("compact {routes}", "routes", *ROUTES),
+    ("store-typed {routes}", ".", "source_airport, stop_count + 1", "A 1, A 1, B 1"),
+    ("ingest {download} --file-count 0", ".", *ROUTES),
+    ("ingest {download} --camel-case-output", ".", "destinationAirportId", "7, 8, 9"),
+    ("summarize-destinations {feed}", "delivery_no=1", "source_airport, hll_sketch_estimate(summary)", "A 1, B 1"),
+    ("sliding-log {columnar} --parquet --drain", "log", "right(value, 3)", "A,2, A,2, B,1, B,1, B,1, B,1"),
+    ("export {columnar} --mode error", ".", "source_airport", "A, A, B, B, B"),
+    ("query {tables} --name top_airport_pairs", ".", "place - 1", "0, 1, 2, 3, 4, 5, 6, 7, 8, 9"),
+    ("sliding-log-read-clock {routes} --drain", "log", "right(value, 3)", "A,2, A,2, B,1, B,1"),
+    ("sliding-final {feed} --drain", "rankings", f"place, {COUNTS}", "1 A 2, 1 A 2, 2 B 1, 2 B 1"),
+    ("closed-counts {feed} --drain", "counts", COUNTS, "A 2, A 2, B 1, B 1"),
+    ("late-rows {feed} --drain", "quarantine", "record_id, reason", "4 no_time"),
+    ("delivery-report {feed} --drain", "deliveries", "count_rows, untimed_rows, changed_windows", "5 1 4"),
+    ("all-time-top {feed} --drain --batch-bytes 1", "report", COUNTS, "A 2, B 3"),
+    ("earliest-windows-top {feed} --drain", "report", COUNTS, "A 2, B 2"),
+    ("approximate-top {feed} --drain", "summaries", "source_airport, count_estimate", "A 2, B 2"),
+    ("archive {feed} --drain", "archive", "record_id, left(event_hour, 4)", "0 2025, 1 2025, 2 2025, 3 2025, 4 unkn"),
+    ("counts-without-resends {feed} --drain", "counts", COUNTS, "A 1, B 2"),
+    ("sessions {feed} --gap 30 --drain", "sessions", COUNTS, "A 2, B 1, B 1"),
+    ("active-airports {feed} --forget-after 3600 --drain", "activity", "airports_estimate", "1, 1, 2, 2"),
+    ("sent-file-counts {routes} --drain", "counts", COUNTS, "A 2, B 1"),
+    ("update-routes {feed} --routes {routes} --drain", "routes", "source_airport, record_id", "A, A, A 1, B, B 3"),
+    ("new-routes {feed} --routes {routes} --drain", "new_routes", "source_airport, record_id", "A 0, B 2"),
+    ("current-top {feed} --routes {routes} --top-n 2 --drain", "report", "source_airport_id, count_routes", "1 1, 7 2"),
+    ("route-history {feed} --buckets 1 --drain", "versions", "source_airport, second(valid_from)", "A 1, B 2"),
+    ("top-countries {feed} --airports {tables}/airports.parquet --drain", "rankings", "place, count_routes", "1 4"),
+]
+
+
+@pytest.mark.parametrize(("command", "output", "columns", "values"), OUTPUTS, ids=[case[0] for case in OUTPUTS])
+def test_job_writes_its_output(spark, inputs, tmp_path, command, output, columns, values):
     run(command, inputs, tmp_path / "out")
-    assert list((tmp_path / "out" / output).rglob("part-*"))
+    files = [path for path in (tmp_path / "out" / output).rglob("part-*") if path.parent.name != "_refused"]
+    rows = spark.read.load(list(map(str, files)), files[0].suffix[1:].replace("txt", "text"), header=True)
+    assert ", ".join(sorted(line for (line,) in rows.selectExpr(f"concat_ws(' ', {columns})").collect())) == values
 
 
 def test_top_n_reaches_the_batch_job(inputs, tmp_path):
@@ -86,7 +96,10 @@ def test_counts_without_late_records_need_no_repair(inputs, tmp_path):
     assert len(list((tmp_path / "counts").glob("v*"))) == 1
 
 
-@pytest.mark.parametrize("options", ["--colour red", "--top 3", "--top-n 2.5", "--top-n 0", "--delay -1", "--slide 11"])
+@pytest.mark.parametrize(
+    "options",
+    ["--colour red", "--top 3", "--top-n 2.5", "--top-n 0", "--delay -1", "--slide 11", "--files-per-batch 0"],
+)
 def test_bad_options_end_with_a_usage_error(inputs, tmp_path, options):
     with pytest.raises(SystemExit) as stop:
         run(f"sliding-log {{feed}} --drain {options}", inputs, tmp_path / "out")

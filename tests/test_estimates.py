@@ -7,9 +7,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from routetally.jobs.exports import store_destination_summaries
+from routetally.operators.records import times_as_text
 from routetally.plans import network, streams, traffic
 from routetally.plans.shared_sql import AIRPORT, LINKS, in_windows, utc_text, window_counts
 from routetally.reports.estimates import destinations_from_summaries, heavy_airports
+from routetally.sources.tables import read_table
+from routetally.streaming.estimates import ApproximateWindowTop
+from routetally.streaming.replay import replay
 from tests.support import bag, feed_rows, run_sql, tuples, write_tables
 
 
@@ -100,9 +104,17 @@ def test_window_top_is_full_when_no_airport_stands_out(spark, tmp_path):
     assert_window_top_within_bounds(spark, write_tables(tmp_path, route_feed=feed_rows(records)))
 
 
-def assert_window_top_within_bounds(spark, data_dir):
+def test_window_top_counts_real_records_when_every_batch_overflows_the_summary(spark, tmp_path):
+    deliveries = [[(1, f"{batch}-{n}") for n in range(1500)] * 3 + [(1, "steady")] * 2 for batch in range(4)]
+    data_dir = write_tables(tmp_path, route_feed=feed_rows(*deliveries, [(1, "steady")] * 50))
+    tops = replay(ApproximateWindowTop(spark, str(tmp_path / "out")), read_table(spark, data_dir, "route_feed"))
+    assert bag(tops.select("count_estimate")) == {(50,): 1, (3,): 9}
+    assert_window_top_within_bounds(spark, data_dir, times_as_text(tops))
+
+
+def assert_window_top_within_bounds(spark, data_dir, tops=None):
     listed = defaultdict(list)
-    for start, *row in sorted(tuples(streams.stream_approx_window_top(spark, data_dir)), key=lambda row: row[:2]):
+    for start, *row in sorted(tuples(tops or streams.stream_approx_window_top(spark, data_dir)), key=lambda row: row[:2]):
         listed[start].append(row)
     exact = counts_by_window(data_dir, 600)
     assert listed.keys() == exact.keys()

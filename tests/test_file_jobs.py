@@ -5,10 +5,13 @@ from datetime import UTC, datetime, timedelta
 
 import pytest
 
+from routetally.cli import main
 from routetally.jobs import exports, ingest, rankings
 from routetally.reports.downloads import parse_lines
 from routetally.reports.quality import routes_between
 from routetally.schemas import ROUTE, ROUTE_COLUMNS
+from routetally.session import settings
+from routetally.sinks.csv import write_csv
 from routetally.sources.csv import read_csv
 from routetally.sources.text import read_lines, read_small_files
 from routetally.validation import ReconciliationError
@@ -66,6 +69,43 @@ def test_a_job_never_replaces_its_own_source(spark, download, job):
     assert download.exists()
 
 
+def test_commands_in_turn_rank_awkward_values_as_the_whole_job_does(tmp_path):
+    codes = ["A", "A\rB", '"A,B"', '"A ""B"""']
+    (tmp_path / "in").write_bytes("".join(f"XA,1,{code},7,C,8,,0,738\r\n" for code in codes).encode())
+    main(["ingest-and-rank", str(tmp_path / "in"), str(tmp_path / "whole")])
+    main(["ingest", str(tmp_path / "in"), str(tmp_path / "routes")])
+    for job in ("top-airports", "top-airports-once"):
+        main([job, str(tmp_path / "routes"), str(tmp_path / job)])
+    for folder in ("whole/batch", "whole/stream", "top-airports", "top-airports-once"):
+        (report,) = (tmp_path / folder).glob("*.csv")
+        lines = report.read_bytes().decode().split("\n")[1:-1]
+        assert [line.split(",7,")[0].strip('"') for line in lines] == ["A", "A\rB", 'A ""B', "A,B"]
+        assert all(line.endswith(",1") for line in lines)
+
+
+@pytest.mark.parametrize(("value", "split"), [('"a", b ', True), ("a\rb\r", True), ("a\r\nb\n", False)])
+def test_written_files_read_back_unchanged_and_in_many_tasks_where_they_can(spark, tmp_path, value, split):
+    routes = routes_of(spark, [(value,) * 9] * 200)
+    write_csv(routes, str(tmp_path), file_count=1)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": 2000}):
+        stored = read_csv(spark, str(tmp_path), ROUTE)
+        assert bag(stored) == bag(routes) and (stored.rdd.getNumPartitions() > 1) == split
+
+
+def test_a_file_of_many_blocks_is_ranked_by_its_own_header(spark, route_folder, tmp_path):
+    header = ",".join(["remark", *reversed(ROUTE_COLUMNS)])
+    lines = [*[" " * 50] * 30, header, *['"a,b",738,0,,8,B,7,"Q,Q"'] * 300, header, "short"]
+    (route_folder / "large.csv").write_bytes("\r\n".join(lines).encode())
+    for name, text in {"headless.csv": f"{LINE}\n{HEADER}", "twice.csv": f"{HEADER},stops", "blank.csv": " \n"}.items():
+        (route_folder / name).write_text(text)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": 1000}):
+        report = rankings.rank_batch(spark, str(route_folder), str(tmp_path / "report"), by_header=True)
+    counts = {code: count for code, _, count in tuples(report)}
+    assert counts == {"Q,Q": 300, "SIN": 15, "AAE": 6, "source_airport": 1, None: 0} | {f"AA{x}": 1 for x in "ABCD"}
+    refused = "".join(path.read_text() for path in (tmp_path / "report" / "_refused").glob("part-*")).split()
+    assert sorted(path.rpartition("/")[2] for path in refused) == ["blank.csv", "headless.csv", "twice.csv"]
+
+
 def test_fields_keep_their_names(spark, route_folder):
     assert tuples(routes_between(read_csv(spark, str(route_folder), ROUTE), "3316", "3196")) == [ROW]
 

@@ -59,7 +59,8 @@ def test_groups_are_cut_before_they_are_gathered(spark, small_tables, query):
         (routes.top_airport_pairs, 1),
         (routes.routes_without_return, 1),
         (traffic.sliding_window_counts, 1),
-        (traffic.approx_heavy_airports, 1),
+        (traffic.approx_heavy_airports, 2),
+        (traffic.feed_resends_per_delivery, 2),
         (routes.route_column_profile, 2),
         (routes.airport_airline_concentration, 2),
         (traffic.airport_peak_window, 2),
@@ -77,3 +78,14 @@ def test_one_scan_and_no_join(spark, small_tables, query, most_shuffles):
 def test_numbering_sorted_ranges_needs_no_further_shuffle(spark, small_tables):
     ranked = rank_all(airport_counts(read_table(spark, small_tables, "routes")), busiest_first())
     assert shuffles(physical_plan(ranked)) == 0
+
+
+def test_sketches_are_merged_in_groups_before_they_meet(spark, small_tables):
+    plan = physical_plan(traffic.approx_heavy_airports(spark, small_tables))
+    assert re.findall(r"Exchange (\w+)", plan) == ["SinglePartition", "hashpartitioning"]
+
+
+def test_the_trailing_top_scans_the_feed_once(spark, small_tables):
+    result = traffic.trailing_hour_top_airports(spark, small_tables)
+    result.collect()
+    assert len(columns_read(physical_plan(result).partition("Initial Plan")[0])) == 1

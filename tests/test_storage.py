@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from routetally.operators.counts import sum_by
 from routetally.session import settings
+from routetally.sinks import upsert_table
 from routetally.sinks.batch_table import BatchTable
-from routetally.sinks.upsert_table import UpsertTable
-from routetally.storage import Location, ScratchFolder, materialize, shared_folder
+from routetally.sinks.upsert_table import KeyedTable, UpsertTable, superseded
+from routetally.storage import Location, ScratchFolder, materialize, passing_scratch, release, shared_folder
 from routetally.streaming import state
 from tests.support import bag, tuples
 
@@ -57,14 +58,34 @@ def test_a_stop_in_mid_merge_leaves_the_last_version(open_table, monkeypatch):
     assert dict(tuples(open_table().read())) == {1: 2, 25: 1}
 
 
-def test_a_writer_removes_only_its_own_superseded_folders(open_table, tmp_path):
+def test_a_run_removes_its_own_superseded_folders_and_lists_those_of_earlier_runs(spark, open_table, tmp_path):
     add(open_table(), [1])
+    upsert_table._MADE.clear()
     table = open_table(versions_kept=2)
     for keys in ([50], [1], [1], [1]):
         add(table, keys)
     assert sorted(path.name.split("-")[0] for path in tmp_path.glob("v*")) == ["v1", "v2", "v4", "v5"]
     assert sorted(int(path.stem) for path in tmp_path.glob("_versions/*.json")) == [1, 4, 5]
     assert dict(tuples(table.read())) == {1: 4, 50: 1}
+    left_behind = [tmp_path / "_versions" / f"{1:012d}.json", *tmp_path.glob("v1-*")]
+    assert superseded(spark, str(tmp_path)) == list(map(str, left_behind))
+
+
+def test_ten_writers_in_turn_leave_only_the_versions_to_be_kept(open_table, tmp_path):
+    for batch_id in range(10):
+        add(open_table(versions_kept=2), [1], batch_id)
+    assert len(list(tmp_path.glob("v*"))) == len(list(tmp_path.glob("_versions/*.json"))) == 2
+
+
+def test_small_changes_are_folded_among_themselves_and_spare_a_large_part(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), LAYOUT, ["key"], lambda rows: sum_by(rows, ["key"], "n"), buckets=2)
+    table.append(spark.range(20_000).selectExpr("id AS key", "1 AS n"))
+    large, one_more = set(table.read().inputFiles()), spark.range(1).selectExpr("7L AS key", "1 AS n")
+    for batch_id in [*range(10), 9]:
+        table.append(one_more, batch_id)
+    assert large < set(table.read().inputFiles()) and sorted(map(len, table.parts().values())) == [1, 4]
+    assert tuples(table.with_keys_of(one_more)) == tuples(table.read().where("n > 1")) == [(7, 11)]
+    assert len(large & set(table.with_keys_of(one_more).inputFiles())) == len(large) // 2
 
 
 def test_an_upsert_replaces_rows_by_key_and_null_is_a_key(spark, tmp_path):
@@ -98,6 +119,14 @@ def test_a_scratch_folder_ends_with_its_block(spark):
     assert not folder.exists()
 
 
+def test_scratch_tables_can_be_freed_early(spark):
+    released, lasting = (materialize(spark.range(3), "test") for _ in range(2))
+    with passing_scratch():
+        passing = materialize(spark.range(3), "test")
+    release(released)
+    assert [Location(spark, rows.inputFiles()[0]).exists() for rows in (released, passing, lasting)] == [0, 0, 1]
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     named = SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": "hdfs:///scratch"})
@@ -106,25 +135,18 @@ def test_a_cluster_must_name_its_shared_folder():
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
 
 
-def test_a_cluster_keeps_stream_state_on_disk_unless_the_session_has_chosen(spark, tmp_path, monkeypatch):
+def test_stream_state_is_kept_on_disk_unless_the_session_has_chosen(spark):
     provider = "spark.sql.streaming.stateStore.providerClass"
-    monkeypatch.setattr(state, "is_single_machine", lambda spark: False)
-    assert state.state_defaults(spark, str(tmp_path)) == state.STATE_ON_DISK
+    assert state.state_defaults(spark) == state.STATE_ON_DISK
     with settings(spark, {provider: spark.conf.get(provider)}):
-        assert state.state_defaults(spark, str(tmp_path)) == {}
-
-
-def test_plain_renames_never_go_with_checksum_files(spark, tmp_path):
-    assert state.state_defaults(spark, str(tmp_path)) == state.PLAIN_RENAMES
-    with settings(spark, {"spark.sql.streaming.checkpoint.fileChecksum.enabled": True}):
-        assert state.state_defaults(spark, str(tmp_path)) == {}
+        assert state.state_defaults(spark) == {}
 
 
-def test_one_machine_keeps_a_state_partition_per_core_unless_the_session_has_chosen(spark, tmp_path):
+def test_one_machine_keeps_a_state_partition_per_core_unless_the_session_has_chosen(spark):
     partitions, untuned = "spark.sql.shuffle.partitions", spark.newSession()
     untuned.conf.unset(partitions)
-    assert state.state_defaults(untuned, str(tmp_path))[partitions] == "4"
-    assert partitions not in state.state_defaults(spark, str(tmp_path))
+    assert state.state_defaults(untuned)[partitions] == "4"
+    assert partitions not in state.state_defaults(spark)
 
 
 def test_settings_are_given_back(spark):

@@ -7,7 +7,6 @@ from pyspark.errors import StreamingQueryException
 
 from routetally.operators.records import times_as_text
 from routetally.plans import streams, streams_sql
-from routetally.session import settings
 from routetally.sources.tables import read_table
 from routetally.streaming.csv_reports import EarliestWindowsTop
 from routetally.streaming.estimates import ActiveAirports, ApproximateWindowTop
@@ -15,12 +14,12 @@ from routetally.streaming.monitoring import DeliveryReport, LateRows
 from routetally.streaming.rankings import CountryRankings, LiveLeaderboard
 from routetally.streaming.replay import Replay
 from routetally.streaming.resends import CountsWithoutResends
+from routetally.streaming.route_history import RouteHistory
 from routetally.streaming.route_tables import FeedArchive, NewRoutes
-from routetally.streaming.route_updates import RouteListUpdates
+from routetally.streaming.route_updates import CurrentListRanking, RouteListUpdates
 from routetally.streaming.sent_files import SentFileCounts
 from routetally.streaming.sessions import AirportSessions
 from routetally.streaming.sliding import ClosedWindowCounts, ClosedWindowRankings, CurrentWindowCounts, SlidingLog
-from routetally.streaming.state import STATE_ON_DISK
 from tests.support import HEADER, assert_matches_sql, bag, run_sql, tuples
 
 # Each job with the table that it looks things up in, if any, and its expected result.
@@ -37,6 +36,8 @@ JOBS = [
     (CountryRankings, "airports", streams_sql.STREAM_TOP_COUNTRIES),
     (NewRoutes, "routes", streams_sql.STREAM_NEW_ROUTES),
     (RouteListUpdates, "routes", streams_sql.MERGE_FEED_INTO_ROUTES),
+    (CurrentListRanking, "routes", streams_sql.STREAM_CURRENT_LIST_RANKING),
+    (RouteHistory, None, streams_sql.STREAM_ROUTE_HISTORY),
 ]
 
 
@@ -70,7 +71,7 @@ def test_a_batch_stored_twice_changes_nothing(spark, odd_tables, tmp_path, job_c
     feed = Replay(read_table(spark, odd_tables, "route_feed"), as_csv=job_class is SlidingLog)
     tables = [read_table(spark, odd_tables, lookup)] if lookup else []
     result = play_with_failure(feed, lambda: job_class(spark, str(tmp_path), *tables))
-    shown = result if job_class is AirportSessions else times_as_text(result)
+    shown = result if job_class in (AirportSessions, RouteHistory) else times_as_text(result)
     expected = run_sql(odd_tables, sql)
     assert len(expected) > 0
     assert bag(shown.select(*expected.column_names)) == bag(expected)
@@ -85,31 +86,15 @@ def test_sketches_survive_a_restart(spark, odd_tables, feed, tmp_path, job_class
     assert bag(times_as_text(result)) == bag(single_run(spark, odd_tables))
 
 
-@pytest.mark.parametrize(
-    ("job_class", "sql"),
-    [
-        (ClosedWindowRankings, streams_sql.TOP_AIRPORTS_SLIDING_FINAL),
-        (CountsWithoutResends, streams_sql.STREAM_COUNTS_WITHOUT_RESENDS),
-        (EarliestWindowsTop, streams_sql.TOP_AIRPORTS_STREAM_ONCE_EVENT_TIME),
-    ],
-    ids=["append", "update", "complete"],
-)
-def test_state_on_disk_survives_a_restart(spark, odd_tables, feed, tmp_path, job_class, sql):
-    with settings(spark, STATE_ON_DISK):
-        result = play_with_failure(feed, lambda: job_class(spark, str(tmp_path)))
-    assert list(tmp_path.rglob("*.changelog"))
-    assert_matches_sql(times_as_text(result), odd_tables, sql)
-
-
 def test_a_damaged_state_file_stops_the_job(spark, feed, tmp_path):
     feed.play(EarliestWindowsTop(spark, str(tmp_path / "first")), feed.waiting()[:2])
     shutil.copytree(tmp_path / "first", tmp_path / "copy")
     # The flipped bit is made up for the test.
-    state_file = max((tmp_path / "copy").rglob("*.delta"), key=lambda path: path.stat().st_size)
+    state_file = max((tmp_path / "copy").rglob("*.changelog"), key=lambda path: path.stat().st_size)
     content = bytearray(state_file.read_bytes())
     content[len(content) // 2] ^= 1
     state_file.write_bytes(content)
-    with pytest.raises(StreamingQueryException, match="ChecksumException"):
+    with pytest.raises(StreamingQueryException, match="(?i)checksum"):
         feed.play(EarliestWindowsTop(spark, str(tmp_path / "copy")))
 
 
@@ -121,10 +106,9 @@ def test_closed_counts_survive_a_restart(spark, odd_tables, feed, tmp_path):
 
 
 def test_archive_holds_every_record_once(spark, odd_tables, feed, tmp_path):
-    feed.play(FeedArchive(spark, str(tmp_path)), feed.waiting()[:2])
-    archive = feed.play(FeedArchive(spark, str(tmp_path)))
-    assert bag(archive.drop("event_hour")) == bag(read_table(spark, odd_tables, "route_feed"))
-    assert (tmp_path / "archive" / "event_hour=unknown").is_dir()
+    archive = play_with_failure(feed, lambda: FeedArchive(spark, str(tmp_path)))
+    assert bag(archive.drop("event_hour", "copies")) == bag(read_table(spark, odd_tables, "route_feed"))
+    assert list(tmp_path.glob("archive/*/slice=unknown"))
 
 
 def test_refused_files_do_not_stop_the_counting(spark, tmp_path):

@@ -9,11 +9,13 @@ from pyspark.sql import functions as F
 
 from routetally.jobs.backfill import repair_counts
 from routetally.options import SlidingOptions
+from routetally.plans import streams
 from routetally.reports.traffic import window_counts
+from routetally.sinks import upsert_table
 from routetally.sinks.csv import write_csv
-from routetally.sources import tables
+from routetally.storage import Location, shared_folder
 from routetally.streaming.csv_reports import AllTimeTop
-from routetally.streaming.estimates import ActiveAirports, ApproximateWindowTop
+from routetally.streaming.estimates import ActiveAirports
 from routetally.streaming.monitoring import DeliveryReport, LateRows
 from routetally.streaming.rankings import LiveLeaderboard
 from routetally.streaming.replay import Replay, replay
@@ -22,7 +24,7 @@ from routetally.streaming.route_updates import RouteListUpdates
 from routetally.streaming.sessions import AirportSessions
 from routetally.streaming.sliding import ClosedWindowRankings, CurrentWindowCounts, ReadClockLog, SlidingLog
 from routetally.validation import ReconciliationError
-from tests.support import at, bag, csv_lines, feed_of, route, routes_of, tuples
+from tests.support import at, bag, csv_lines, feed_of, route, routes_of, tuples, write_tables
 
 
 def state_rows_after_each_delivery(job, feed):
@@ -71,17 +73,17 @@ def test_log_ranks_only_raised_counts_and_drops_rows_late_against_the_last_deliv
 
     SlidingLog(spark, str(tmp_path / "out"), SlidingOptions(top_n=1)).drain(str(tmp_path / "inbox"))
 
-    def logged(batch_id):
-        files = (tmp_path / "out" / "log" / f"batch_id={batch_id}").rglob("*.txt")
+    def logged(delivery_no):
+        files = tmp_path.glob(f"out/log/*/delivery_no={delivery_no}/*.txt")
         return sorted(line for path in files for line in path.read_text().splitlines())
 
-    assert logged(0) == [
+    assert logged(1) == [
         "2025-03-09 00:00:00,2025-03-09 00:00:10,1,A,3",
         "2025-03-09 00:00:05,2025-03-09 00:00:15,1,A,3",
         "2025-03-09 00:00:20,2025-03-09 00:00:30,1,B,1",
         "2025-03-09 00:00:25,2025-03-09 00:00:35,1,B,1",
     ]
-    assert logged(1) == ["2025-03-09 00:00:05,2025-03-09 00:00:15,1,null,2"]
+    assert logged(2) == ["2025-03-09 00:00:05,2025-03-09 00:00:15,1,null,2"]
 
 
 def test_a_small_batch_of_many_windows_is_logged_as_one_file_in_order(spark, tmp_path):
@@ -106,11 +108,28 @@ def test_read_clock_log_follows_a_folder_until_it_is_stopped(spark, tmp_path):
         assert query.isActive
     finally:
         query.stop()
-    lines = [line.split(",") for _, line in tuples(job.result())]
+    assert_logged_by_the_clock(job.result(), started)
+
+
+def test_read_clock_query_logs_a_stored_table(spark, tmp_path):
+    data_dir, started = write_tables(tmp_path, routes=[route("A"), route("A", None), route("")]), time.time()
+    assert_logged_by_the_clock(streams.top_airports_sliding_read_clock(spark, data_dir), started)
+
+
+def assert_logged_by_the_clock(log, started):
+    lines = [line.split(",") for _, line in tuples(log)]
     assert sorted(fields[2:] for fields in lines) == [["1", "A", "2"]] * 2 + [["1", "null", "1"]] * 2
     for fields in lines:
         start, end = (datetime.fromisoformat(bound).replace(tzinfo=UTC).timestamp() for bound in fields[:2])
-        assert end - start == 10 and start <= time.time() and started < end
+        assert end - start == 10 and start % 5 == 0 and start <= time.time() and started < end
+
+
+@pytest.mark.parametrize(("files", "batches"), [(2, 1), (6, 3)])
+def test_the_clock_is_read_more_often_for_more_bytes(spark, tmp_path, monkeypatch, files, batches):
+    monkeypatch.setattr(ReadClockLog, "batch_bytes_per_partition", 120)
+    write_csv(routes_of(spark, [route("A")] * files).coalesce(1), str(tmp_path / "inbox"), file_count=files)
+    log = ReadClockLog(spark, str(tmp_path / "out")).drain(str(tmp_path / "inbox"))
+    assert len(bag(log.select("batch_id"))) == batches
 
 
 def test_a_window_is_published_exactly_when_the_delay_has_passed(spark, tmp_path):
@@ -123,21 +142,31 @@ def test_a_window_is_published_exactly_when_the_delay_has_passed(spark, tmp_path
 @pytest.mark.parametrize(("job_class", "rows_per_record"), [(SlidingLog, 2), (CountsWithoutResends, 1)])
 def test_state_does_not_grow_with_time(spark, tmp_path, job_class, rows_per_record):
     feed = feed_of(spark, *([(hour * 3600, "A")] for hour in range(4)))
-    assert max(state_rows_after_each_delivery(job_class(spark, str(tmp_path)), feed)) == 2 * rows_per_record
+    job = job_class(spark, str(tmp_path))
+    replay(job, feed)
+    assert job.open.read().count() == 2 * rows_per_record
+    assert len(list(tmp_path.glob("open/v*"))) == 1
 
 
-@pytest.mark.parametrize(("job_class", "rows_per_record"), [(ActiveAirports, 2), (ApproximateWindowTop, 1)])
-def test_open_ended_jobs_forget_old_windows_on_request(spark, tmp_path, job_class, rows_per_record):
+def test_long_rankings_leave_no_scratch_tables(spark, tmp_path):
+    feed, scratch = Replay(feed_of(spark, [(1, "A")], [(2, "B")])), Location(spark, shared_folder(spark))
+    before = set(scratch.names())
+    assert feed.play(SlidingLog(spark, str(tmp_path), SlidingOptions(top_n=1001))).count() == 4
+    assert set(scratch.names()) == before
+
+
+def test_an_open_ended_job_forgets_old_windows_on_request(spark, tmp_path):
     feed = feed_of(spark, *([(hour * 3600, "A")] for hour in range(3)))
-    job = job_class(spark, str(tmp_path), delay_seconds=60)
-    assert max(state_rows_after_each_delivery(job, feed)) == 2 * rows_per_record
-    assert job.result().count() == 3 * rows_per_record
+    job = ActiveAirports(spark, str(tmp_path), delay_seconds=60)
+    assert max(state_rows_after_each_delivery(job, feed)) == 4
+    assert job.result().count() == 6
 
 
 def test_a_large_table_is_streamed_in_several_batches(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(tables, "_BATCH_BYTES_PER_PARTITION", 1)
+    monkeypatch.setattr(AllTimeTop, "batch_bytes_per_partition", 1)
     feed_of(spark, [(0, "A")] * 6).coalesce(1).write.option("maxRecordsPerFile", 2).parquet(f"{tmp_path}/feed.parquet")
-    report = AllTimeTop(spark, str(tmp_path / "out")).drain(tables.stream_table(spark, str(tmp_path), "feed"))
+    job = AllTimeTop(spark, str(tmp_path / "out"))
+    report = job.drain(job.read(f"{tmp_path}/feed.parquet", parquet=True))
     assert tuples(report) == [("A", "1", 6)]
     assert (tmp_path / "out" / "_checkpoint" / "commits" / "2").exists()
 
@@ -161,7 +190,8 @@ def test_a_delivery_without_rows_leaves_the_clock_as_it_was(spark, tmp_path, job
     feed = feed_of(spark, [(100, "A")], [], [(1, "A")])
     for number in (1, 2, 3):
         write_csv(feed.where(f"delivery_no = {number}"), str(tmp_path / "inbox"), mode="append", file_count=1)
-    result = job_class(spark, str(tmp_path / "out")).drain(str(tmp_path / "inbox"))
+    job = job_class(spark, str(tmp_path / "out"))
+    result = job.drain(job.read(str(tmp_path / "inbox"), files_per_batch=1))
     assert (tmp_path / "out" / "_checkpoint" / "commits" / "2").exists()
     assert tuples(result.where(f"{column} > 0").select("delivery_no")) == [(3,)]
 
@@ -196,24 +226,25 @@ def test_a_late_record_joins_sessions_across_an_hour(spark, tmp_path):
     assert bag(sessions) == bag([("A", "1", at(100), at(100), 1), ("A", "1", at(3590), at(3710), 3)])
 
 
-@pytest.mark.parametrize(("fold_share", "versions"), [(0, ["v2", "v3"]), (100, ["v1"])], ids=["folded", "overlaid"])
-def test_newest_record_wins_and_incomplete_ones_are_set_aside(spark, tmp_path, fold_share, versions):
+def test_newest_record_wins_and_incomplete_ones_are_set_aside(spark, tmp_path):
     stored = routes_of(spark, [route("A"), route("A"), route("B"), route("B"), route(None)])
-    job = RouteListUpdates(spark, str(tmp_path), stored, fold_share)
+    job = RouteListUpdates(spark, str(tmp_path), stored)
     routes = replay(job, feed_of(spark, [(5, "A"), (5, "A"), (None, "B")], [(4, "A"), (4, None), (4, "C")]))
     expected = [("A", 1), ("B", None), ("B", None), (None, None), ("C", 5)]
     assert bag(routes.select("source_airport", "record_id")) == bag(expected)
     assert sorted(tuples(job.quarantine.read().select("record_id"))) == [(2,), (4,)]
-    assert sorted(path.name.split("-")[0] for path in tmp_path.glob("routes/v*")) == versions
+    assert bag(job.routes.read().select("source_airport", "record_id")) == bag(expected)
 
 
 def test_a_stop_in_the_middle_of_a_fold_loses_and_doubles_nothing(spark, tmp_path, monkeypatch):
-    def power_cut():
+    def power_cut(*_):
         raise RuntimeError("power cut")
 
+    monkeypatch.setattr(upsert_table, "_MAX_PARTS", 1)
     stored, feed = routes_of(spark, [route("A"), route("B")]), Replay(feed_of(spark, [(5, "A")], [(4, "A"), (4, "C")]))
     job = RouteListUpdates(spark, str(tmp_path), stored)
-    monkeypatch.setattr(job.recent, "clear", power_cut)
+    monkeypatch.setattr(job.routes, "_of_like_size", list)
+    monkeypatch.setattr(job.routes, "rewrite", power_cut)
     with pytest.raises(StreamingQueryException, match="power cut"):
         feed.play(job)
     assert bag(job.result().select("source_airport", "record_id")) == bag([("A", 0), ("B", None)])
@@ -246,8 +277,8 @@ def test_repair_restores_the_full_counts_once(spark, tmp_path):
 def test_a_repair_that_misplaces_a_count_is_noticed(spark, tmp_path, monkeypatch):
     feed, job = feed_of(spark, [(1, None)]), CurrentWindowCounts(spark, str(tmp_path))
     swapped = {"source_airport": F.col("source_airport_id"), "source_airport_id": F.col("source_airport")}
-    upsert = job.counts.upsert
-    monkeypatch.setattr(job.counts, "upsert", lambda rows, keys: upsert(rows.withColumns(swapped), keys))
+    rewrite = job.counts.rewrite
+    monkeypatch.setattr(job.counts, "rewrite", lambda old, rows: rewrite(old, rows.withColumns(swapped)))
     with pytest.raises(ReconciliationError, match="still differs"):
         repair_counts(job, feed)
 
@@ -256,10 +287,18 @@ def test_a_target_is_continued_only_by_the_same_job_with_the_same_windows(spark,
     records, target = feed_of(spark, [(1, "A")]), str(tmp_path)
     feed = Replay(records)
     counts = bag(feed.play(CurrentWindowCounts(spark, target)))
-    assert bag(feed.play(CurrentWindowCounts(spark, target, SlidingOptions(delay_seconds=60)))) == counts
+    assert bag(feed.play(CurrentWindowCounts(spark, target, SlidingOptions(top_n=3)))) == counts
     other_windows = CurrentWindowCounts(spark, target, SlidingOptions(window_seconds=20))
     for job in (other_windows, SlidingLog(spark, target)):
         with pytest.raises(ValueError, match="cannot be continued"):
             feed.play(job)
     with pytest.raises(ValueError, match="cannot be continued"):
         repair_counts(other_windows, records)
+
+
+@pytest.mark.parametrize("job_class", [LateRows, DeliveryReport, SlidingLog])
+@pytest.mark.parametrize("change", [{"window_seconds": 20}, {"delay_seconds": 60}], ids=str)
+def test_one_target_holds_one_rule_of_lateness(spark, tmp_path, job_class, change):
+    job_class(spark, str(tmp_path)).claim_target()
+    with pytest.raises(ValueError, match="cannot be continued"):
+        job_class(spark, str(tmp_path), SlidingOptions(**change)).claim_target()
