@@ -27,6 +27,7 @@ from routetally.llm.linking import (
     to_every_copy,
 )
 from routetally.llm.tables import MAX_BROADCAST_IDS, stored
+from routetally.storage import passing_scratch
 from routetally.validation import OptionError, whole_number
 
 # The length of a step, as a multiple of the greatest distance that is to be found.
@@ -97,14 +98,10 @@ def near_duplicate_vectors(
     digest = F.when(usable, F.unhex(F.concat(*halves)))
     rows = vectors.select(F.col("vec_id").alias("id"), digest.alias("digest"), "embedding")
 
-    nodes = numbered(fold_copies(rows.where(F.isnotnull("digest")), F.first("embedding").alias("embedding")))
-    hashes = StableHashes.planned(nodes.count(), threshold, recall, seed)
-    compare = partial(_compare, hashes, threshold)
-    found = stored(_tiles(nodes, hashes, chunk_rows).mapInArrow(compare, "src long, dst long, links long"), "found")
-
-    classes = class_ids(nodes, stored(found.where("src != dst").select("src", "dst").distinct(), "links"))
-    degrees = found.groupBy(F.col("src").alias("node")).agg(F.sum("links").alias("links"))
-    facts = nodes.drop("embedding").join(degrees, "node", "left").join(classes, "digest", "left")
+    with passing_scratch() as keep:
+        nodes = numbered(fold_copies(rows.where(F.isnotnull("digest")), F.first("embedding").alias("embedding")))
+        hashes = StableHashes.planned(nodes.count(), threshold, recall, seed)
+        facts = keep(stored(_with_links(nodes, hashes, threshold, chunk_rows), "classes"))
     component = F.coalesce("class_id", "least_id", "id")
     return to_every_copy(stored(rows.drop("embedding"), "vectors"), facts).select(
         F.col("id").alias("vec_id"),
@@ -114,6 +111,15 @@ def near_duplicate_vectors(
     )
 
 
+def _with_links(nodes: DataFrame, hashes: StableHashes, threshold: float, chunk_rows: int) -> DataFrame:
+    """The different vectors, each with its number of ``links`` to rows with other vectors and its ``class_id``."""
+    compare = partial(_compare, hashes, threshold)
+    found = stored(_tiles(nodes, hashes, chunk_rows).mapInArrow(compare, "src long, dst long, links long"), "found")
+    classes = class_ids(nodes, stored(found.where("src != dst").select("src", "dst").distinct(), "links"))
+    degrees = found.groupBy(F.col("src").alias("node")).agg(F.sum("links").alias("links"))
+    return nodes.drop("embedding").join(degrees, "node", "left").join(classes, "digest", "left")
+
+
 def _tiles(nodes: DataFrame, hashes: StableHashes, chunk_rows: int) -> DataFrame:
     """Every vector in the tiles of its buckets. Buckets are measured without the vectors, which then move once."""
 

@@ -24,6 +24,7 @@ from routetally.llm.linking import class_ids, each_tile, fold_copies, numbered,
 from routetally.llm.parity_sketch import Pigeonholes, Sets
 from routetally.llm.tables import spread_join, stored, texts_of
 from routetally.llm.texts import string_hashes, text_blocks
+from routetally.storage import passing_scratch
 from routetally.validation import proportion, whole_number
 
 # A chunk of a crowded group holds about this many shingles at most, which bounds a task's memory.
@@ -57,13 +58,11 @@ def similar_documents(
     hashed = texts.withColumn("text_hash", F.xxhash64("text"))
     rows = stored(hashed.mapInArrow(partial(_describe, shingle_words, holes), _DOCUMENT), "documents")
 
-    open_sets = stored(_with_possible_partners(texts, rows, shingle_words, holes), "open")
-    fetched = texts_of(texts, open_sets).mapInArrow(partial(_shingle, shingle_words), _SET)
-    nodes = numbered(fetched.dropDuplicates(["digest"]))
-    meetings = stored(_meet_pivots(nodes, holes), "meetings")
-    anchored = stored(_verify_anchors(meetings, nodes, holes), "anchored")
-    others = _tiles(meetings, anchored, nodes, chunk_rows).mapInArrow(partial(_compare, holes), "src long, dst long")
-    classes = class_ids(nodes, anchored.unionByName(stored(others, "links")))
+    with passing_scratch() as keep:
+        open_sets = stored(_with_possible_partners(texts, rows, shingle_words, holes), "open")
+        sets = texts_of(texts, open_sets).mapInArrow(partial(_shingle, shingle_words), _SET)
+        nodes = numbered(sets.dropDuplicates(["digest"]))
+        classes = keep(stored(class_ids(nodes, _links(nodes, holes, chunk_rows)), "classes"))
 
     copied = fold_copies(rows.where("n_shingles > 0")).where("copies > 1")
     component = F.coalesce("class_id", "least_id", "id").alias("component_id")
@@ -97,6 +96,14 @@ def _with_possible_partners(texts: DataFrame, rows: DataFrame, shingle_words: in
     return possible.select("digest", "doc_id").distinct()
 
 
+def _links(nodes: DataFrame, holes: Pigeonholes, chunk_rows: int) -> DataFrame:
+    """Enough verified pairs ``(src, dst)`` to connect all nodes that similar pairs connect."""
+    meetings = stored(_meet_pivots(nodes, holes), "meetings")
+    anchored = stored(_verify_anchors(meetings, nodes, holes), "anchored")
+    others = _tiles(meetings, anchored, nodes, chunk_rows).mapInArrow(partial(_compare, holes), "src long, dst long")
+    return anchored.unionByName(stored(others, "links"))
+
+
 def _meet_pivots(nodes: DataFrame, holes: Pigeonholes) -> DataFrame:
     """For each ``node`` and ``pivot``: how many of its ``words`` have that pivot, and whether one of them is ``rare``."""
     schema = "node long, band long, distance long, keys array<long>"
