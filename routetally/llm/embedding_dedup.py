@@ -172,6 +172,6 @@ def _on_grid(values: np.ndarray) -> np.ndarray:
 
 
 def _agreement(step_distances: float) -> float:
-    """The chance that one quantised projection agrees for two points, given the step as a multiple of their distance."""
+    """The chance that a quantised projection agrees for two points, given the step as a multiple of their distance."""
     tail = (1 - math.exp(-(step_distances**2) / 2)) * math.sqrt(2 / math.pi) / step_distances
     return math.erf(step_distances / math.sqrt(2)) - tail

@@ -5,7 +5,7 @@ one of their ``d + 1`` rarest words, so an equality join on those words loses no
 
 1. A set with more than ``d`` words that no other set has is out. That settles most of a corpus in one aggregation.
 2. The others are grouped by their rarest words. Words with the same first holder, the pivot, form one group.
-3. Each set is verified against the pivot of most of its words. That is linear work, and links a tight crowd of any size.
+3. Each set is verified against the pivot of most of its words, which links a tight crowd of any size in linear time.
 4. What is still apart within a group is compared in tiles: first by Hamming distance, then exactly.
 """
 
@@ -33,7 +33,9 @@ _CHUNK_SHINGLES = 1 << 19
 # Bits of a sifting sketch per shingle in which similar sets may differ. Few differences cancel among so many.
 _SIFTING_BITS = 16
 
-_DOCUMENT = "id long, text_hash long, digest binary, n_shingles long, sketches array<struct<sketch long, distance long>>"
+_DOCUMENT = (
+    "id long, text_hash long, digest binary, n_shingles long, sketches array<struct<sketch long, distance long>>"
+)
 _SET = "digest binary, least_id long, n_shingles long, shingles array<long>"
 
 
@@ -105,7 +107,7 @@ def _links(nodes: DataFrame, holes: Pigeonholes, chunk_rows: int) -> DataFrame:
 
 
 def _meet_pivots(nodes: DataFrame, holes: Pigeonholes) -> DataFrame:
-    """For each ``node`` and ``pivot``: how many of its ``words`` have that pivot, and whether one of them is ``rare``."""
+    """For each ``node`` and ``pivot``: how many of its ``words`` have that pivot, and whether one is ``rare``."""
     schema = "node long, band long, distance long, keys array<long>"
     sketches = nodes.select("node", "shingles").mapInArrow(partial(_sketch_sets, holes), schema)
     words = stored(sketches.select("node", "band", "distance", F.explode("keys").alias("key")), "words")
@@ -200,7 +202,8 @@ def _sketch_sets(holes: Pigeonholes, batches: Iterable[pa.RecordBatch]) -> Itera
 
 def _compare(holes: Pigeonholes, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for tile, wanted in each_tile(batches):
-        links = list(_spanning_links(holes, Sets.from_arrow(tile["shingles"]), wanted, tile["anchor"].to_numpy().copy()))
+        sets, parties = Sets.from_arrow(tile["shingles"]), tile["anchor"].to_numpy().copy()
+        links = list(_spanning_links(holes, sets, wanted, parties))
         if links:
             first, second = tile["node"].to_numpy()[np.array(links).T]
             yield pa.record_batch({"src": first, "dst": second})

@@ -50,7 +50,7 @@ class LanguageIdentifier:
     reliability: np.ndarray
 
     def identify(self, docs: DataFrame, min_lead: float = 0.1) -> DataFrame:
-        """Add ``lang_pred``, its probability ``score``, and whether it is ``ambiguous``: leads by less than ``min_lead``.
+        """Add ``lang_pred``, its probability ``score``, and ``ambiguous``: whether it leads by under ``min_lead``.
 
         Only the text counts, all of it. A null text, one without letters, and any text if no language was learned, is
         ``und`` with score 0 and ambiguous. A tie goes to the first language by name and is ambiguous. Every row keeps
@@ -157,7 +157,8 @@ def _count_features(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 
 def _profiles(labelled: DataFrame) -> tuple[list[str], np.ndarray, np.ndarray]:
     """The languages; each feature's log frequency in each, against the average; and its mean in each one's texts."""
-    partial_counts = labelled.select("text", "lang").mapInArrow(_count_features, "lang string, feature long, count long")
+    schema = "lang string, feature long, count long"
+    partial_counts = labelled.select("text", "lang").mapInArrow(_count_features, schema)
     totals = stored(partial_counts.groupBy("lang", "feature").agg(F.sum("count").alias("count")), "grams")
     languages = sorted(row.lang for row in totals.select("lang").distinct().limit(MAX_LANGUAGES + 1).collect())
     if len(languages) > MAX_LANGUAGES:

@@ -1,4 +1,4 @@
-"""What the near-duplicate operators share: folding exact copies, tiling crowded buckets, and joining links to classes."""
+"""What the duplicate searches share: folding exact copies, tiling crowded buckets, and joining links to classes."""
 
 from collections.abc import Iterable, Iterator, Sequence
 

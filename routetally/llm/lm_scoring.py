@@ -99,7 +99,7 @@ class MarkovLanguageModel:
 
         ``score`` is the model's log10 probability of the whole text, and ``base_score`` that under the training
         counts alone, each raised by one. A null or empty text is its end token alone. Repeated rows and null ids each
-        get a result. Other columns are ignored. No rows give no rows, and a model without training texts knows no token.
+        get a result. Other columns are ignored. No rows give no rows. A model of no texts knows no token.
         """
         scorer = partial(_score, self.frequent, self.symbol_shares, self.states)
         schema = "doc_id long, n_tokens long, frequent_log double, symbols_log double, rare array<string>"
@@ -125,7 +125,8 @@ class MarkovLanguageModel:
 def _tokens(texts: pa.Array) -> Words:
     words = Words.between_spaces(pc.ascii_lower(texts))
     numbers = np.insert(words.numbers, words.offsets[1:], len(words.vocabulary))
-    return Words(pa.concat_arrays([words.vocabulary, pa.array([END])]), numbers, words.offsets + np.arange(len(texts) + 1))
+    vocabulary = pa.concat_arrays([words.vocabulary, pa.array([END])])
+    return Words(vocabulary, numbers, words.offsets + np.arange(len(texts) + 1))
 
 
 def _shapes(tokens: pa.Array) -> np.ndarray:
@@ -137,7 +138,8 @@ def _shapes(tokens: pa.Array) -> np.ndarray:
 def _count_tokens(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for block in text_blocks(batches, _BLOCK_BYTES):
         tokens = _tokens(block["text"])
-        yield pa.record_batch({"token": tokens.vocabulary, "shape": _shapes(tokens.vocabulary), "count": tokens.counts()})
+        columns = {"token": tokens.vocabulary, "shape": _shapes(tokens.vocabulary), "count": tokens.counts()}
+        yield pa.record_batch(columns)
 
 
 def _encode(frequent: _FrequentTokens, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -51,7 +51,7 @@ def texts_of(docs: DataFrame, wanted: DataFrame) -> DataFrame:
 
 
 def with_text_columns(docs: DataFrame, describe: Callable[[pa.Array], dict], fields: dict[str, str]) -> DataFrame:
-    """Add the ``fields`` among the columns that ``describe`` makes of a block of texts. They replace their namesakes."""
+    """Add the ``fields`` among the columns that ``describe`` makes of a block of texts, in place of any namesakes."""
     schema = StructType.fromDDL(", ".join(f"{name} {data_type}" for name, data_type in fields.items()))
     layout = to_arrow_schema(schema)
 

@@ -57,7 +57,9 @@ class ToxicityModel:
         return with_text_columns(docs, _Scorer(self).score, fields)
 
 
-def fit_toxicity(docs: DataFrame, labels: DataFrame, max_examples: int = 30_000, max_terms: int = 8_192) -> ToxicityModel:
+def fit_toxicity(
+    docs: DataFrame, labels: DataFrame, max_examples: int = 30_000, max_terms: int = 8_192
+) -> ToxicityModel:
     """Count characters over all ``docs``, and learn terms from a sample of the ``labels`` (``doc_id``, ``toxic``).
 
     At most ``max_examples`` labelled documents are drawn, and the ``max_terms`` terms that are most clearly tied to

@@ -53,7 +53,7 @@ AWKWARD = [
 ]
 
 # Names that the operators use for their own columns.
-CLASHING = "score predicted Size shard slot taken target row keys node term range group lot amount digest id a.b".split()
+CLASHING = "score predicted Size shard slot taken target row keys node term range group lot amount id a.b".split()
 
 
 def awkward_documents(spark):

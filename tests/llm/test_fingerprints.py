@@ -13,7 +13,8 @@ from tests.support import physical_plan, tuples
 
 def test_texts_share_a_fingerprint_exactly_when_they_share_their_terms_in_the_band(spark):
     texts = [f"{prose(n, 12)} every" for n in range(40)]
-    texts += [", ".join(reversed(texts[0].upper().split())), f"{texts[1]} {texts[1]} typo", texts[2][:-6], "rare", "odd"]
+    texts += [", ".join(reversed(texts[0].upper().split())), f"{texts[1]} {texts[1]} typo", texts[2][:-6]]
+    texts += ["rare", "odd"]
     terms = [set(regex.findall(r"[\p{L}\p{N}]+", text.lower())) for text in texts]
     frequency = Counter(term for own in terms for term in own)
     in_band = {term for term, count in frequency.items() if 0.5 <= math.log(len(texts) / count) <= 3.5}

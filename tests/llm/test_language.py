@@ -42,7 +42,8 @@ def test_many_languages_are_learned_from_a_small_sample(spark):
 
 def test_a_tie_is_ambiguous(spark):
     docs = documents(spark, [(0, prose(0, 50), "b", "web"), (1, prose(0, 50), "a", "web")])
-    assert bag(fit_languages(docs).identify(docs).select("lang_pred", "score", "ambiguous")) == bag([("a", 0.5, True)] * 2)
+    found = fit_languages(docs).identify(docs).select("lang_pred", "score", "ambiguous")
+    assert bag(found) == bag([("a", 0.5, True)] * 2)
 
 
 def test_awkward_rows(spark):

@@ -135,7 +135,7 @@ def test_links_between_vectors_equal_comparing_all_pairs(spark):
 
 def test_awkward_vectors(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0]] * 2
-    usable = [(20, [1e300, 1e300]), (21, [1e-300, 1e-300]), (21, [1e-300, 1e-300]), (None, [2.0, 2.0]), (5**20, [1.0] * 3)]
+    usable = [(20, [1e300, 1e300]), *[(21, [1e-300, 1e-300])] * 2, (None, [2.0, 2.0]), (5**20, [1.0] * 3)]
     vectors = spark.createDataFrame([*enumerate(unusable), *usable], VECTORS).withColumn("digest", F.lit("mine"))
     linked = [(20, 3, 20, True), (21, 3, 20, False), (21, 3, 20, False), (None, 3, 20, False), (5**20, 0, 5**20, True)]
     assert bag(near_duplicate_vectors(vectors)) == bag([*((n, 0, n, True) for n in range(len(unusable))), *linked])

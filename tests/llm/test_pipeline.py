@@ -18,7 +18,7 @@ NEAR_COPY = (301, f"{CLEAN[2][1]} ther", "en", "s1")
 
 def write_corpus(folder, rows):
     table = document_table(rows)
-    pq.write_table(table.append_column("score", pa.array(["mine"] * len(table), pa.string())), folder / "documents.parquet")
+    pq.write_table(table.append_column("score", pa.repeat("mine", len(table))), folder / "documents.parquet")
     labels = {"doc_id": [row[0] for row in CLEAN + TOXIC], "toxic": [0] * len(CLEAN) + [1] * len(TOXIC)}
     pq.write_table(pa.table(labels), folder / "labels.parquet")
     return str(folder)

@@ -109,7 +109,7 @@ def test_every_id_of_awkward_rows_lies_in_one_piece(spark):
 
 
 def test_neighbours_share_a_window_but_copies_do_not(spark):
-    topics = ["cat dog horse cow sheep goat pig", "red green blue pink gray black white", "one two six ten four five nine"]
+    topics = ["cat dog hen cow sheep goat pig", "red green blue pink gray black tan", "one two six ten four five nine"]
     texts = [" ".join(random.Random(n).sample(topics[n % 3].split(), 5)) for n in range(36)]
     sequences = sequences_of(pack(documents(spark, texts), DEFINITION, 1, window=24).collect(), 24)
     assert [len({piece.doc_id % 3 for piece in pieces}) for pieces in sequences] == [1] * 9
