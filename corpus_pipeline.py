@@ -32,12 +32,12 @@ def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def remove_unidentified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents whose language is ambiguous, and those without a letter. A null ``lang`` is no reason to go."""
+    """Drop the documents without a letter or a clear language. A null ``lang`` is no reason to go."""
     return keep_identified(docs.select(COLUMNS), fit_languages(docs))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the least id of each group that is linked by sharing 80% of its five-word shingles, and a repeated row once."""
+    """Keep the least id of each group linked by 80% of their five-word shingles, and a repeated row once."""
     return drop_near_duplicates(docs.select(COLUMNS), shingle_words=5, threshold=0.8)
 
 
