@@ -64,10 +64,11 @@ def resends(feed: DataFrame) -> DataFrame:
     record = ["event_ts", *ROUTE_COLUMNS]
     # One scan yields a row for each record, with its first delivery, and one for each delivery.
     groups = feed.withColumn("delivery", F.col("delivery_no")).groupingSets([record, ["delivery"]], *record, "delivery")
+    is_record = F.grouping("delivery").alias("is_record")
     return (
-        groups.agg(F.min("delivery_no").alias("delivery_no"), F.count("*").alias("n"), F.grouping("delivery").alias("new"))
+        groups.agg(F.min("delivery_no").alias("delivery_no"), F.count("*").alias("rows"), is_record)
         .groupBy("delivery_no")
-        .agg(F.sum(F.col("n") * (1 - F.col("new"))).alias("count_rows"), F.sum("new").alias("new_records"))
+        .agg(F.sum(F.expr("rows * (1 - is_record)")).alias("count_rows"), F.sum("is_record").alias("new_records"))
         .withColumn("resent_rows", F.col("count_rows") - F.col("new_records"))
     )
 

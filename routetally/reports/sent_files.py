@@ -43,7 +43,7 @@ def routes_by_header(files: DataFrame, accepted: Sequence[str] = (STANDARD, MAPP
 
 
 def routes_and_refusals(files: DataFrame, accepted: Sequence[str]) -> DataFrame:
-    """In one pass, the routes of the accepted files and a row of nulls for each other ``.csv``, with their ``status``."""
+    """In one pass, the accepted files' routes and a row of nulls for each other ``.csv``, with their ``status``."""
     status = F.col("status")
     return _parsed(files, F.when(status.isin(*accepted), F.col("lines")).when(status != IGNORED, F.array(F.lit(None))))
 

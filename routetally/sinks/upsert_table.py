@@ -142,7 +142,8 @@ class UpsertTable:
             written = {name.removeprefix("slice="): [f"{folder.name}/{name}"] for name in names}
             if verify:
                 verify(self.read_parts(written))
-        kept = {name: [part for part in parts if part not in replaced.get(name, ())] for name, parts in old.parts.items()}
+        gone = set().union(*replaced.values())
+        kept = {name: [part for part in parts if part not in gone] for name, parts in old.parts.items()}
         filled = {name: parts for name in kept | written if (parts := kept.get(name, []) + written.get(name, []))}
         new = _Version(old.number + 1, old.batch_id if batch_id is None else batch_id, filled)
         version_file = OwnFile(self._versions, f"{new.number:012d}.json", json.dumps(asdict(new)))

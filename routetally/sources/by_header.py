@@ -14,7 +14,7 @@ from routetally.storage import materialize
 
 
 class FilesByHeader:
-    """The ``*.csv`` files of a folder. A file counts if its first line that is not blank names each route column once."""
+    """The ``*.csv`` files of a folder. One counts if its first line that is not blank names each route column once."""
 
     def __init__(self, spark: SparkSession, folder: str, camel_case: bool = False):
         names = [camel_cased(name) if camel_case else name for name in ROUTE_COLUMNS]
@@ -26,7 +26,8 @@ class FilesByHeader:
         )
         header = csv_fields(F.col("header"))
         positions = F.when(names_every_route_column(header, names), route_positions(header, names))
-        self._blocks = materialize(_headers(self._lines, max(names, key=len)).withColumn("positions", positions), "headers")
+        blocks = _headers(self._lines, telltale=max(names, key=len))
+        self._blocks = materialize(blocks.withColumn("positions", positions), "headers")
 
     def routes(self) -> DataFrame:
         """The route columns of all data lines of the files that count. Empty and missing fields are null."""
@@ -44,7 +45,7 @@ class FilesByHeader:
 
 
 def _headers(lines: DataFrame, telltale: str) -> DataFrame:
-    """For each block of each file: the file's ``header``, if it holds ``telltale``, and its ``repeats`` in the block."""
+    """For each block of each file: the file's ``header``, if it holds ``telltale``, and its ``repeats`` there."""
     line = F.col("line")
     numbered = lines.withColumn("row", F.monotonically_increasing_id())
     kinds = numbered.groupBy("file", "block", F.when(line.contains(telltale), line).alias("text")).agg(

@@ -63,7 +63,7 @@ class DeliveryJob(StreamJob):
 
     @abstractmethod
     def write_deliveries(self, records: DataFrame, deliveries: Deliveries, batch_id: int) -> None:
-        """Store a batch's records, which also have their ``delivery``, its ``turn`` and the time ``newest_before`` it."""
+        """Store a batch's records, which also have their ``delivery``, its ``turn`` and its ``newest_before``."""
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         deliveries = Deliveries(**json.loads((self._notes / str(batch_id - 1)).read_text() if batch_id else "{}"))

@@ -32,7 +32,8 @@ class RouteHistory(StreamJob):
         super().__init__(spark, target)
         self.buckets = buckets
         record = f"{ROUTE_KEY_DDL}, event_ts timestamp, record_id long, {_DETAILS_DDL}"
-        version = f"{ROUTE_KEY_DDL}, valid_from timestamp, valid_to timestamp, {_DETAILS_DDL}, batch long, holds boolean"
+        period = "valid_from timestamp, valid_to timestamp"
+        version = f"{ROUTE_KEY_DDL}, {period}, {_DETAILS_DDL}, batch long, holds boolean"
         self.records = KeyedTable(spark, f"{target}/records", record, ROUTE_KEY, _one_per_time, buckets)
         self.versions = KeyedTable(spark, f"{target}/versions", version, ROUTE_KEY, _last_word, buckets)
 

@@ -94,7 +94,7 @@ class SlidingJob(LatenessJob):
             return _running_counts(carried.drop("is_latest").unionByName(arrivals))
 
         placed = in_windows(records, ["delivery", "newest_before", *AIRPORT], "event_ts", self.windows)
-        in_time = placed.where(self.is_open(F.col("newest_before"))).select(*_KEY, F.col("delivery").alias("delivery_no"))
+        in_time = placed.where(self.is_open(F.col("newest_before"))).selectExpr(*_KEY, "delivery AS delivery_no")
         self.open.merge(in_time.withColumns({"count_routes": F.lit(1), "count_updates": F.lit(1)}), carry_on, batch_id)
         self.publish(self.open.read(), deliveries, batch_id)
 

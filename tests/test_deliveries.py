@@ -59,7 +59,8 @@ def test_a_restart_in_mid_delivery_with_a_backlog(spark, odd_tables, sent, tmp_p
     tables = ", ".join(f"{table} AS {empty_as_null(f'main.{table}')}" for table in ("routes", "route_feed"))
     expected = run_sql(odd_tables, f"WITH {tables} SELECT * FROM ({sql})")
     lookups = [read_table(spark, odd_tables, "routes")] if "--routes" in options else []
-    assert bag(times_as_text(job_class(spark, target, *lookups).result()).select(*expected.column_names)) == bag(expected)
+    result = times_as_text(job_class(spark, target, *lookups).result())
+    assert bag(result.select(*expected.column_names)) == bag(expected)
 
 
 def test_one_file_per_batch_loses_nothing_and_a_straggler_joins_the_delivery_under_way(spark, tmp_path):

@@ -114,7 +114,8 @@ def test_window_top_counts_real_records_when_every_batch_overflows_the_summary(s
 
 def assert_window_top_within_bounds(spark, data_dir, tops=None):
     listed = defaultdict(list)
-    for start, *row in sorted(tuples(tops or streams.stream_approx_window_top(spark, data_dir)), key=lambda row: row[:2]):
+    tops = tops or streams.stream_approx_window_top(spark, data_dir)
+    for start, *row in sorted(tuples(tops), key=lambda row: row[:2]):
         listed[start].append(row)
     exact = counts_by_window(data_dir, 600)
     assert listed.keys() == exact.keys()

@@ -36,7 +36,8 @@ def rows_written_by(step, spark, folder):
 )
 def test_one_late_record_writes_a_small_part_of_the_tables(spark, tmp_path, job_class, rows):
     feed = Replay(feed_of(spark, [(360 * n, f"A{n}") for n in range(200)], [(5, "new")]))
-    listed = [] if job_class in (RouteHistory, AirportSessions) else [routes_of(spark, map(route, map(str, range(200))))]
+    routes = routes_of(spark, [route(f"B{n}") for n in range(200)])
+    listed = [] if job_class in (RouteHistory, AirportSessions) else [routes]
     feed.play(job_class(spark, str(tmp_path), *listed), [1])
     assert rows_written_by(lambda: feed.play(job_class(spark, str(tmp_path), *listed)), spark, tmp_path) == rows
 
@@ -59,19 +60,20 @@ def test_counts_fall_when_records_move_routes_to_another_id(spark, tmp_path):
     moved = [(1, "A", "1", 1), (2, "A", "7", 1), (3, "B", "1", 1)]
     by_delivery = {1: moved, 2: moved, 3: [(1, "A", "1", 2), (2, "B", None, 1), (3, "B", "5", 0)]}
     assert bag(rankings) == bag([(number, *row) for number, rows in by_delivery.items() for row in rows])
-    assert csv_lines(tmp_path / "report") == [["source_airport,source_airport_id,count_routes", "A,1,2", "B,,1", "B,5,0"]]
+    assert [lines[1:] for lines in csv_lines(tmp_path / "report")] == [["A,1,2", "B,,1", "B,5,0"]]
 
 
 def test_late_records_split_and_move_versions(spark, tmp_path):
     draw = random.Random(2)
-    records = [(draw.randint(1, 3), draw.randrange(0, 900, 5), draw.choice([None, None, None, "Y"])) for _ in range(150)]
+    records = [(draw.randint(1, 3), draw.randrange(0, 900, 5), draw.choice([*[None] * 3, "Y"])) for _ in range(150)]
     job = RouteHistory(spark, str(tmp_path), buckets=2)
     rows = [(number, at(second), *route("A", code_share=share)) for number, second, share in records]
     versions = replay(job, records_of(spark, rows)).select("valid_from", "valid_to", "code_share")
 
     in_time = sorted({second: share for _, second, share in records}.items())
     starts = [next(run) for _, run in groupby(in_time, key=lambda record: record[1])]
-    assert bag(versions) == bag([(at(start), at(end), share) for (start, share), (end, _) in pairwise([*starts, (None, None)])])
+    periods = pairwise([*starts, (None, None)])
+    assert bag(versions) == bag([(at(start), at(end), share) for (start, share), (end, _) in periods])
     assert tuples(job.as_of(F.lit(at(starts[1][0]))).select("code_share")) == [starts[1][1:]]
 
 

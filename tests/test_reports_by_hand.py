@@ -29,7 +29,10 @@ OF_ROUTES = {
     partial(popularity.top_by_destinations, n=3): [(1, *B, 3), (2, *A, 2), (3, *NOWHERE, 1)],
     popularity.top_by_own_nonstop: [(1, *A, 2, 3), (2, *B, 2, 3)],
     partial(popularity.top_per_airline, n=1): [(*X, 1, *A, 2, 0.4), (*Y, 1, *A, 1, 0.5)],
-    popularity.airline_concentration: [(*A, 3, *X, 2 / 3, 5 / 9), (*B, 3, *X, 2 / 3, 5 / 9), (*NOWHERE, 1, *X, 1.0, 1.0)],
+    popularity.airline_concentration: [
+        *((*airport, 3, *X, 2 / 3, 5 / 9) for airport in (A, B)),
+        (*NOWHERE, 1, *X, 1.0, 1.0),
+    ],
     partial(popularity.top_per_equipment, n=1): [("320", 1, *NOWHERE, 1), ("738", 1, *A, 3)],
     partial(popularity.top_destinations, n=1): [
         (*A, "B", 2, 1),
@@ -69,7 +72,10 @@ WITH_AIRPORTS = {
 }
 
 TENS = Windows.tumbling(10)
-TRAFFIC = [[(0, "A"), (9.999999, "A"), (1, "B"), (1, "B"), (2, None), *[(10, None)] * 3, (19, "B"), (30, None), (None, "A")]]
+TRAFFIC = [
+    [(0, "A"), (9.999999, "A"), (1, "B"), (1, "B"), (2, None)],
+    [(10, None), (10, None), (10, None), (19, "B"), (30, None), (None, "A")],
+]
 LATE = [[(100, "A")], [(94, "A"), (89.9, "A"), (84, "A"), (79.9, "A"), (None, "A")]]
 
 OF_FEEDS = [
@@ -164,4 +170,5 @@ def test_what_a_download_changes(spark):
     lines = ["X,1,A,1,B,2,,0,738", "X,1,a ,1,,,,0,320", " ", "X,1,B,2,A"]
     lists = routes_of(spark, ROUTES[:3]), spark.createDataFrame(arrow_table("route_lines", enumerate(lines)))
     assert bag(downloads.route_changes(*lists)) == bag([(*ROUTES[0], 2, 1), (*X, *B, "A", *[None] * 4, 0, 1)])
-    assert bag(downloads.ranking_moves(*lists)) == bag([(*A, 2, 1, 1, 1), ("a", "1", 0, 0, 2, 3), (*B, None, 1, None, 2)])
+    moves = [(*A, 2, 1, 1, 1), ("a", "1", 0, 0, 2, 3), (*B, None, 1, None, 2)]
+    assert bag(downloads.ranking_moves(*lists)) == bag(moves)
