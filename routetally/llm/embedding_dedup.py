@@ -8,7 +8,7 @@ checked by its exact cosine.
 import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -34,7 +34,10 @@ from routetally.validation import OptionError, whole_number
 _STEP_RADII = 4.0
 
 # Unrelated vectors that may share a bucket. Checking this many costs about as much as shuffling one vector.
-_BUCKET_SIZE = 128
+_BUCKET_SIZE = 256
+
+# Every table shuffles every vector. This many are worked off at a time, which bounds the disk however many there are.
+_TABLES_PER_PASS = 10
 
 _BLOCK_VALUES = 1 << 20
 
@@ -59,12 +62,13 @@ class StableHashes:
         tables = math.log(1 - recall) / math.log1p(-(_agreement(_STEP_RADII) ** projections))
         return cls(math.ceil(tables), projections, step, seed)
 
-    def buckets(self, units: np.ndarray) -> np.ndarray:
-        """One row of bucket keys, a key per table, for each unit vector."""
-        directions, shifts, factors = self._draw(units.shape[1])
+    def buckets(self, units: np.ndarray, tables: range) -> np.ndarray:
+        """One row of bucket keys for each unit vector, with a key for each of the ``tables``."""
+        own = slice(tables.start * self.projections, tables.stop * self.projections)
+        directions, shifts, factors = (drawn[..., own] for drawn in self._draw(units.shape[1]))
         steps = np.floor((_on_grid(units) @ directions + shifts) / self.step).astype(np.int64)
-        keys = (steps * factors).reshape(len(units), self.tables, self.projections).sum(axis=2)
-        return scramble(keys + (np.arange(self.tables) << 32) + units.shape[1]).view(np.int64)
+        keys = (steps * factors).reshape(len(units), len(tables), self.projections).sum(axis=2)
+        return scramble(keys + (np.array(tables, np.int64) << 32) + units.shape[1]).view(np.int64)
 
     def _draw(self, dimensions: int) -> tuple[np.ndarray, ...]:
         if dimensions not in self._drawn:
@@ -113,27 +117,31 @@ def near_duplicate_vectors(
 
 def _with_links(nodes: DataFrame, hashes: StableHashes, threshold: float, chunk_rows: int) -> DataFrame:
     """The different vectors, each with its number of ``links`` to rows with other vectors and its ``class_id``."""
-    compare = partial(_compare, hashes, threshold)
-    found = stored(_tiles(nodes, hashes, chunk_rows).mapInArrow(compare, "src long, dst long, links long"), "found")
+    compare, passes = partial(_compare, hashes, threshold), []
+    for first in range(0, hashes.tables, _TABLES_PER_PASS):
+        members = _tiles(nodes, hashes, range(hashes.tables)[first : first + _TABLES_PER_PASS], chunk_rows)
+        passes.append(stored(members.mapInArrow(compare, "src long, dst long, links long"), "found"))
+    found = reduce(DataFrame.unionByName, passes)
     classes = class_ids(nodes, stored(found.where("src != dst").select("src", "dst").distinct(), "links"))
     degrees = found.groupBy(F.col("src").alias("node")).agg(F.sum("links").alias("links"))
     return nodes.drop("embedding").join(degrees, "node", "left").join(classes, "digest", "left")
 
 
-def _tiles(nodes: DataFrame, hashes: StableHashes, chunk_rows: int) -> DataFrame:
+def _tiles(nodes: DataFrame, hashes: StableHashes, tables: range, chunk_rows: int) -> DataFrame:
     """Every vector in the tiles of its buckets. Buckets are measured without the vectors, which then move once."""
 
     def buckets(embeddings: pa.Array) -> pa.Array:
         lengths = pc.list_value_length(embeddings).to_numpy()
-        keys = np.empty((len(lengths), hashes.tables), np.int64)
+        keys = np.empty((len(lengths), len(tables)), np.int64)
         for length in np.unique(lengths):
             alike = np.flatnonzero(lengths == length)
-            for block in slices(lengths[alike] + hashes.tables * hashes.projections, _BLOCK_VALUES):
-                keys[alike[block]] = hashes.buckets(_unit_vectors(embeddings.take(alike[block])))
-        return list_array(keys.ravel(), np.arange(len(keys) + 1) * hashes.tables)
+            for block in slices(lengths[alike] + len(tables) * hashes.projections, _BLOCK_VALUES):
+                keys[alike[block]] = hashes.buckets(_unit_vectors(embeddings.take(alike[block])), tables)
+        return list_array(keys.ravel(), np.arange(len(keys) + 1) * len(tables))
 
     keys = F.posexplode_outer(F.arrow_udf(buckets, "array<long>")("embedding"))
     members = nodes.select("node", "copies", "embedding", keys.alias("table", "bucket"))
+    members = members.withColumn("table", F.col("table") + tables.start)
     sizes = members.groupBy("bucket").agg(F.ceil(F.count("*") / chunk_rows).alias("chunks"))
     crowded = stored(sizes.where("chunks > 1"), "crowded")
     members = members.join(F.broadcast(crowded) if crowded.count() <= MAX_BROADCAST_IDS else crowded, "bucket", "left")
@@ -145,14 +153,16 @@ def _compare(hashes: StableHashes, threshold: float, batches: Iterable[pa.Record
     """For each linked vector of a tile: a link to the first of its group there, and how many rows it is linked with."""
     for tile, wanted in each_tile(batches):
         units = _unit_vectors(tile["embedding"])
-        first, second = np.nonzero(wanted & (units @ units.T >= threshold))
-        if not len(first):
+        close = wanted & (units @ units.T >= threshold)
+        if not close.any():
             continue
+        linked = np.flatnonzero(close.any(axis=0) | close.any(axis=1))
+        first, second = np.nonzero(close[np.ix_(linked, linked)])
         # A pair counts only in the first table in which it shares a bucket.
-        for keys in hashes.buckets(units).T[: tile["table"][0].as_py()]:
+        for keys in hashes.buckets(units[linked], range(tile["table"][0].as_py())).T:
             apart = keys[first] != keys[second]
             first, second = first[apart], second[apart]
-        size, nodes, copies = len(units), tile["node"].to_numpy(), tile["copies"].to_numpy()
+        size, nodes, copies = len(linked), tile["node"].to_numpy()[linked], tile["copies"].to_numpy()[linked]
         links = (np.bincount(first, copies[second], size) + np.bincount(second, copies[first], size)).astype(np.int64)
         leaders = nodes[least_connected(size, first, second)]
         if links.any():

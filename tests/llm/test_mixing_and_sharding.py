@@ -3,7 +3,6 @@
 import random
 from collections import Counter, defaultdict
 
-import pytest
 from pyspark.sql import functions as F
 
 from routetally.llm import queries

@@ -10,7 +10,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from routetally.llm import jaccard_join, linking, queries, queries_sql
+from routetally.llm import embedding_dedup, jaccard_join, linking, queries, queries_sql
 from routetally.llm.embedding_dedup import StableHashes, near_duplicate_vectors
 from routetally.llm.jaccard_join import drop_near_duplicates, similar_documents
 from routetally.llm.parity_sketch import Pigeonholes, Sets
@@ -113,10 +113,12 @@ def unit_vectors(lots, count):
 def test_planned_tables_find_pairs_right_at_the_threshold(corpus_size):
     lots, hashes = np.random.default_rng(0), StableHashes.planned(corpus_size, 0.9, recall=0.98)
     vectors = unit_vectors(lots, 500)
-    assert (hashes.buckets(vectors) == hashes.buckets(at_cosine(lots, vectors, 0.9))).any(axis=1).mean() >= 0.95
+    own, partners = (hashes.buckets(units, range(hashes.tables)) for units in (vectors, at_cosine(lots, vectors, 0.9)))
+    assert (own == partners).any(axis=1).mean() >= 0.95
 
 
-def test_links_between_vectors_equal_comparing_all_pairs(spark):
+def test_links_between_vectors_equal_comparing_all_pairs(spark, monkeypatch):
+    monkeypatch.setattr(embedding_dedup, "_TABLES_PER_PASS", 2)
     lots = np.random.default_rng(1)
     base = unit_vectors(lots, 300)
     crowd = at_cosine(lots, base[[0] * 150], 0.995)
