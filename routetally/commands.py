@@ -27,7 +27,6 @@ from routetally.streaming.route_history import RouteHistory
 from routetally.streaming.route_updates import CurrentListRanking, RouteListUpdates
 from routetally.streaming.sent_files import SentFileCounts
 from routetally.streaming.sessions import AirportSessions
-from routetally.validation import OptionError
 
 _WINDOWING = ("window", "slide", "delay")
 

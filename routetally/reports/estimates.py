@@ -41,6 +41,8 @@ def heavy_airports(feed: DataFrame, share: float = 0.005, slack: float = 0.001)
         feed.withColumn("group", F.spark_partition_id() % _MERGE_GROUPS)
         .groupBy("group")
         .agg(F.count("*").alias("all_rows"), frequency_sketch(pack_key(AIRPORT), tracked).alias("sketch"))
+        # Spark cannot merge no sketches at all. With a key, an empty feed has no group to merge.
+        .groupBy(F.lit("all"))
         .agg(F.sum("all_rows").alias("all_rows"), frequent_items("sketch", candidates, tracked).alias("frequent"))
         .select("all_rows", F.inline("frequent"))
         .where(F.col("count") >= F.col("all_rows") * (share - slack / 2))

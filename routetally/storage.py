@@ -35,9 +35,6 @@ class Location:
     def is_file(self) -> bool:
         return self._fs.isFile(self._path)
 
-    def is_local(self) -> bool:
-        return self._fs.getUri().getScheme() == "file"
-
     def names(self) -> list[str]:
         """The names of a folder's entries; none if the folder is not there."""
         if not self.exists():

@@ -82,7 +82,7 @@ def test_numbering_sorted_ranges_needs_no_further_shuffle(spark, small_tables):
 
 def test_sketches_are_merged_in_groups_before_they_meet(spark, small_tables):
     plan = physical_plan(traffic.approx_heavy_airports(spark, small_tables))
-    assert re.findall(r"Exchange (\w+)", plan) == ["SinglePartition", "hashpartitioning"]
+    assert re.findall(r"Exchange hashpartitioning\((\w+)", plan)[1:] == ["group"]
 
 
 def test_the_trailing_top_scans_the_feed_once(spark, small_tables):

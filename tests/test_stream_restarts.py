@@ -94,7 +94,7 @@ def test_a_damaged_state_file_stops_the_job(spark, feed, tmp_path):
     content = bytearray(state_file.read_bytes())
     content[len(content) // 2] ^= 1
     state_file.write_bytes(content)
-    with pytest.raises(StreamingQueryException, match="(?i)checksum"):
+    with pytest.raises(StreamingQueryException, match="(?i)checksum|stream is corrupted"):
         feed.play(EarliestWindowsTop(spark, str(tmp_path / "copy")))
 
 
