@@ -1,4 +1,4 @@
-"""The command line: ``routetally <job> <source> <target> [options]``."""
+"""The command line: ``routetally <job> [<source>] <target> [options]``."""
 
 import argparse
 import logging

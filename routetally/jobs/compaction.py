@@ -28,9 +28,11 @@ def compact_archive(spark: SparkSession, target: str, file_bytes: int = FILE_BYT
     An hour is past once a later one has a record. In it, rows that agree in time and all route columns become the
     first of them to have arrived, with their number in ``copies``. New files take the place of the old ones at one
     stroke, and only if their copies add up. Hours that are tidy are left alone. Returns the archive.
+
+    Old files are removed if this run wrote them. The job list-superseded names those of earlier runs.
     """
     whole_number("file_bytes", file_bytes)
-    archive = FeedArchive(spark, target).archive
+    archive = FeedArchive(spark, target, versions_kept=1).archive
     # Merged files are smaller than their sources, so a second look may find that still fewer will do.
     while untidy := list(_files_wanted(archive, file_bytes).items()):
         for first in range(0, len(untidy), _HOURS_AT_ONCE):

@@ -19,12 +19,12 @@ class FeedArchive(StreamJob):
     Each stored row stands for one arrival, which its ``copies`` say, until the archive is compacted.
     """
 
-    def __init__(self, spark: SparkSession, target: str):
+    def __init__(self, spark: SparkSession, target: str, versions_kept: int = 10):
         super().__init__(spark, target)
         self._hour_no = period_no(F.col("event_ts"), HOUR)
         hour = F.coalesce(self._hour_no.cast("string"), F.lit(UNKNOWN_HOUR))
         layout = f"{FEED_DDL}, event_hour string, copies long"
-        self.archive = UpsertTable(spark, f"{target}/archive", layout, hour, versions_kept=1)
+        self.archive = UpsertTable(spark, f"{target}/archive", layout, hour, versions_kept)
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         hour = F.coalesce(utc_text(F.timestamp_seconds(self._hour_no * HOUR)), F.lit(UNKNOWN_HOUR))
