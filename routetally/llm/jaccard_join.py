@@ -130,7 +130,8 @@ def _verify_anchors(meetings: DataFrame, nodes: DataFrame, holes: Pigeonholes) -
 
 def _tiles(meetings: DataFrame, anchored: DataFrame, nodes: DataFrame, chunk_rows: int) -> DataFrame:
     """The groups that are not yet linked throughout. Members with the group's main anchor need not meet each other."""
-    loads = nodes.select("node", F.greatest("n_shingles", F.lit(_CHUNK_SHINGLES // chunk_rows)).alias("load"))
+    load = F.least(F.greatest("n_shingles", F.lit(-(-_CHUNK_SHINGLES // chunk_rows))), F.lit(_CHUNK_SHINGLES))
+    loads = nodes.select("node", load.alias("load"))
     members = meetings.where("rare").join(loads, "node").join(anchored.toDF("node", "anchor"), "node", "left")
     members = stored(members.select("pivot", "node", "load", F.coalesce("anchor", "node").alias("anchor")), "members")
     parties = members.groupBy("pivot", "anchor").agg(F.sum("load").alias("load"))
