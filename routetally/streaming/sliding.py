@@ -34,8 +34,8 @@ _WINDOWS_PER_SLICE = 120
 class ReadClockLog(StreamJob):
     """After each batch of route files, logs the top airports of every changed window as text lines in ``log``.
 
-    Route files have no time, so a row takes the time at which its batch is read, and batches are small
-    enough to be read in about a second. Spark saves that time with the batch. A task that is run again
+    Route files have no time, so a row takes the time at which its batch is read, and batches are kept
+    small, so that the clock is read often. Spark saves that time with the batch. A task that is run again
     thus puts its rows into the same windows, which a clock read for each row would not.
     """
 
