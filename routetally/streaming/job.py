@@ -92,21 +92,17 @@ class StreamJob(ABC):
         """What the job has stored so far."""
 
     def start(self, source: str | DataFrame, interval_seconds: int = INTERVAL_SECONDS) -> StreamingQuery:
-        """Look for new input at every interval until the returned query is given to :meth:`stop`."""
+        """Look for new input at every interval until the returned query is stopped."""
         whole_number("interval", interval_seconds, minimum=0)
         return self._start(source, processingTime=f"{interval_seconds} seconds")
 
-    def stop(self, query: StreamingQuery) -> None:
-        """End the job's query and free what the job holds on the executors."""
-        query.stop()
-
     def drain(self, source: str | DataFrame) -> DataFrame:
         """Work off the input that is there now, stop, and return the result."""
         query = self._start(source, availableNow=True)
         try:
             query.awaitTermination()
         finally:
-            self.stop(query)
+            query.stop()
         return self.result()
 
     def _start(self, source: str | DataFrame, **trigger) -> StreamingQuery:
@@ -123,6 +119,7 @@ class StreamJob(ABC):
             # To allow chains of stateful operators, Spark judges lateness by a watermark that is one
             # batch behind. These jobs have one such operator, and all earlier batches must count.
             "spark.sql.streaming.statefulOperator.allowMultiple": False,
+            # No job has anything to publish after a batch without input.
             "spark.sql.streaming.noDataMicroBatches.enabled": False,
             **self.query_settings,
         }

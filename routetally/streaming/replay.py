@@ -60,7 +60,7 @@ class Replay(AbstractContextManager):
                 self.deliver(delivery_no)
                 query.processAllAvailable()
         finally:
-            job.stop(query)
+            query.stop()
         return job.result()
 
 
