@@ -17,7 +17,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from routetally.llm.arrays import reduce_lists
-from routetally.llm.tables import sample_by_id, stored, texts_of, with_text_columns
+from routetally.llm.tables import sample_by_id, stored, texts_of
+from routetally.llm.text_columns import with_text_columns
 from routetally.llm.texts import Characters, Words, as_strings, lower_cased, text_blocks
 from routetally.storage import passing_scratch
 from routetally.validation import OptionError

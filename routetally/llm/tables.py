@@ -1,14 +1,10 @@
-"""What the operators share on the side of the plan: scratch tables, samples, joins and per-text columns."""
+"""What the operators share on the side of the plan: scratch tables, samples and joins."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
-from routetally.llm.texts import text_slices
 from routetally.operators.joins import join_on, measure_spread
 from routetally.session import settings
 from routetally.storage import materialize
@@ -48,16 +44,3 @@ def texts_of(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     """
     texts = docs.select("doc_id", "text")
     return join_on(texts, F.broadcast(wanted) if wanted.count() <= MAX_BROADCAST_IDS else wanted, ["doc_id"])
-
-
-def with_text_columns(docs: DataFrame, describe: Callable[[pa.Array], dict], fields: dict[str, str]) -> DataFrame:
-    """Add the ``fields`` among the columns that ``describe`` makes of a block of texts, in place of any namesakes."""
-    schema = StructType.fromDDL(", ".join(f"{name} {data_type}" for name, data_type in fields.items()))
-    layout = to_arrow_schema(schema)
-
-    def describe_all(texts: pa.Array) -> pa.Array:
-        blocks = [pa.record_batch(describe(texts[rows]), schema=layout) for rows in text_slices(texts) or [slice(0)]]
-        return pa.concat_batches(blocks).to_struct_array()
-
-    # As a generator's input, the function runs once per text, however many later filters use its columns.
-    return docs.drop(*fields).select("*", F.inline(F.array(F.arrow_udf(describe_all, schema)("text"))))

@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 
 from routetally.llm.arrays import list_array, offsets_of, owners
 from routetally.llm.deobfuscation import CharacterCounts, Restorer, count_characters
-from routetally.llm.tables import sample_by_id, stored, texts_of, with_text_columns
+from routetally.llm.tables import sample_by_id, stored, texts_of
+from routetally.llm.text_columns import with_text_columns
 from routetally.llm.texts import Words, as_strings, text_blocks
 from routetally.storage import passing_scratch
 from routetally.validation import whole_number
