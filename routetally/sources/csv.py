@@ -29,18 +29,18 @@ def read_csv(spark: SparkSession, folder: str, schema: StructType, camel_case: b
 
     With ``camel_case``, headers spell the schema's ``source_airport_id`` as ``sourceAirportId``.
     """
-    options = _HEADERED | _line_options(spark, folder) | options
+    options = _HEADERED | line_options(spark, folder, nested="recursiveFileLookup" in options) | options
     return spark.read.schema(_as_in_header(schema, camel_case)).options(**options).csv(folder).toDF(*schema.names)
 
 
 def read_text_columns(spark: SparkSession, folder: str) -> DataFrame:
     """The ``*.csv`` files of a folder as text columns, named by the header that they must all share."""
-    return spark.read.options(**_HEADERED, **_line_options(spark, folder)).csv(folder)
+    return spark.read.options(**_HEADERED, **line_options(spark, folder)).csv(folder)
 
 
 def stream_csv(spark: SparkSession, folder: str, schema: StructType, camel_case: bool = False, **options) -> DataFrame:
     """Follow the ``*.csv`` files that arrive in a folder or below it, checked as in :func:`read_csv`."""
-    options = _HEADERED | arrival_options() | _line_options(spark, folder) | options
+    options = _HEADERED | arrival_options() | line_options(spark, folder, nested=True) | options
     reader = spark.readStream.schema(_as_in_header(schema, camel_case)).options(**options)
     return reader.csv(folder).toDF(*schema.names)
 
@@ -57,8 +57,10 @@ def read_headerless_csv(spark: SparkSession, path: str, schema: StructType) -> D
     return rows.select(*(trimmed_or_null(F.col(name)).alias(name) for name in schema.names))
 
 
-def _line_options(spark: SparkSession, folder: str) -> dict:
-    noted = (character for character, note in LINE_BREAK_NOTES.items() if (Location(spark, folder) / note).exists())
+def line_options(spark: SparkSession, folder: str, nested: bool = False) -> dict:
+    """How lines must be read according to the notes in a folder or, if files are ``nested``, up to two levels down."""
+    place, levels = Location(spark, folder), ("", "*/", "*/*/") if nested else ("",)
+    noted = (character for character, note in LINE_BREAK_NOTES.items() if any(place.has(at + note) for at in levels))
     return {option: value for character in noted for option, value in _READING_PAST[character].items()}
 
 

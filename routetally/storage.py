@@ -41,6 +41,10 @@ class Location:
             return []
         return [status.getPath().getName() for status in self._fs.listStatus(self._path)]
 
+    def has(self, pattern: str) -> bool:
+        """Whether anything below this folder matches a glob pattern."""
+        return bool(self._fs.globStatus((self / pattern)._path))
+
     def size(self) -> int:
         """The bytes in a file, or in all files below a folder."""
         return self._fs.getContentSummary(self._path).getLength()

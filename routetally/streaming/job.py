@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 from routetally.options import INTERVAL_SECONDS
 from routetally.schemas import FEED
 from routetally.session import settings, shuffle_partitions
-from routetally.sources.csv import stream_csv
+from routetally.sources.csv import line_options, stream_csv
 from routetally.sources.tables import arrival_options, stream_parquet
 from routetally.storage import Location, OwnFile, passing_scratch, shared_folder
 from routetally.streaming.state import state_defaults
@@ -52,6 +52,7 @@ class StreamJob(ABC):
         self.spark = spark
         self.target = target
         self.checkpoint = f"{target}/_checkpoint"
+        self._csv_folders: dict[str, dict] = {}
 
     def read(
         self, folder: str, files_per_batch: int | None = None, batch_bytes: int | None = None, **options
@@ -65,7 +66,10 @@ class StreamJob(ABC):
         return self.open_files(folder, **arrival_options(files_per_batch, batch_bytes), **options)
 
     def open_files(self, folder: str, parquet: bool = False, **options) -> DataFrame:
-        return (stream_parquet if parquet else stream_csv)(self.spark, folder, self.source_schema, **options)
+        if parquet:
+            return stream_parquet(self.spark, folder, self.source_schema, **options)
+        self._csv_folders[folder] = line_options(self.spark, folder, nested=True)
+        return stream_csv(self.spark, folder, self.source_schema, **options)
 
     def claim_target(self) -> None:
         """Note in the target which job fills it, or refuse a target that was filled in another way."""
@@ -128,6 +132,9 @@ class StreamJob(ABC):
 
     def _write_and_log(self, batch: DataFrame, batch_id: int) -> None:
         started = time.monotonic()
+        for folder, at_start in self._csv_folders.items():
+            if line_options(self.spark, folder, nested=True).keys() - at_start.keys():
+                raise OptionError(f"values in {folder} now hold line breaks; start the job again to read them whole")
         with passing_scratch():
             self.write_batch(batch, batch_id)
         _LOG.info("stored batch %d below %s in %.1f s", batch_id, self.target, time.monotonic() - started)

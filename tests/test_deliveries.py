@@ -3,6 +3,7 @@
 from datetime import UTC, datetime
 
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from routetally.cli import main
@@ -73,6 +74,16 @@ def test_one_file_per_batch_loses_nothing_and_a_straggler_joins_the_delivery_und
     assert sorted(tuples(report.select("delivery_no", "count_rows", "late_rows"))) == [(1, 2, 0), (2, 2, 1)]
 
 
+def test_line_breaks_that_first_appear_in_mid_run_stop_the_job_rather_than_split_a_record(spark, tmp_path):
+    inbox, job = tmp_path / "inbox", CurrentWindowCounts(spark, str(tmp_path / "out"))
+    inbox.mkdir()
+    opened_before = job.read(str(inbox))
+    write_csv(feed_of(spark, [(1, "A\nB")]), str(inbox / "first"))
+    with pytest.raises(StreamingQueryException, match="start the job again"):
+        job.drain(opened_before)
+    assert bag(job.drain(str(inbox)).select("source_airport")) == {("A\nB",): 2}
+
+
 def test_times_at_and_before_the_epoch_count(spark, tmp_path):
     epoch = (datetime(1970, 1, 1, tzinfo=UTC) - MIDNIGHT).total_seconds()
     feed = feed_of(spark, [(epoch - 9e6, "A"), (epoch - 900.5, "A")], [(epoch - 915, "A"), (epoch, "B"), (0, "B")])
