@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from routetally.operators.counts import sum_by
-from routetally.operators.joins import join_on
+from routetally.operators.joins import join_on, measure_spread
 from routetally.sources.tables import no_rows
 from routetally.storage import Location, OwnFile, OwnFolder, OwnLocation, cached, compute_and_discard, materialize
 from routetally.validation import whole_number
@@ -192,7 +192,8 @@ class KeyedTable(UpsertTable):
         if not self.parts():
             return self.read()
         wanted = materialize(rows.select(*self._keys).distinct(), "keys")
-        return self._fold(super().read(self.slices_of(wanted)).join(wanted, self._keys, "left_semi"))
+        stored = super().read(self.slices_of(wanted))
+        return self._fold(measure_spread(stored, self._keys).join(stored, wanted, self._keys, "left_semi"))
 
     def append(self, rows: DataFrame, batch_id: int | None = None) -> None:
         """Add rows that are already folded among themselves."""
