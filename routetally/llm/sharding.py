@@ -142,14 +142,13 @@ def _grow(points: DataFrame, dimensions: int, shards: int, slack: float) -> list
 def _narrow(routed: DataFrame, level: list[_Split], searches: dict[int, tuple], slack: float) -> dict[int, tuple]:
     """One pass of the searches ``(low key, high key, bytes wanted from there)``. Returns those that must go on."""
     search = constant([searches.get(node) for node in range(len(level))], "array<array<long>>")[F.col("node")]
-    low, high, wanted = search[0], search[1], search[2]
-    key = _split_key(level)
+    dimension = constant([split.dimension for split in level], "array<int>")[F.col("node")]
+    key, low, high, wanted = F.col("keys")[dimension], search[0], search[1], search[2]
     step = F.call_function("div", high - low, F.lit(_BINS)) + 1
-    bins = (
-        routed.where(key.between(low, high))
-        .groupBy("node", F.call_function("div", key - low, step).alias("bin"))
-        .agg(F.min(key).alias("low"), F.max(key).alias("high"), F.sum("size").alias("size"))
-    )
+    # Rows outside the search fall into a bin without size. A filter would make Spark route each row several times.
+    binned = routed.withColumn("bin", F.when(key.between(low, high), F.call_function("div", key - low, step)))
+    size = F.sum(F.when(F.isnotnull("bin"), F.col("size")))
+    bins = binned.groupBy("node", "bin").agg(F.min(key).alias("low"), F.max(key).alias("high"), size.alias("size"))
     before = F.sum("size").over(Window.partitionBy("node").orderBy("bin")) - F.col("size")
     medians = bins.withColumn("wanted", wanted - before).where("0 <= wanted AND wanted < size").drop("bin")
 
@@ -162,14 +161,11 @@ def _narrow(routed: DataFrame, level: list[_Split], searches: dict[int, tuple],
     return unfinished
 
 
-def _split_key(level: list[_Split]) -> Column:
-    return F.col("keys")[constant([split.dimension for split in level], "array<int>")[F.col("node")]]
-
-
 def _route(points: DataFrame, levels: list[list[_Split]]) -> DataFrame:
     """Add the ``node`` that each row reaches below the given levels."""
-    points = points.withColumn("node", F.lit(0))
-    for level in levels:
-        cut = constant([split.cut for split in level], "array<long>")[F.col("node")]
-        points = points.withColumn("node", 2 * F.col("node") + (_split_key(level) > cut).cast("int"))
-    return points
+
+    def descend(node: Column, level: Column) -> Column:
+        return 2 * node + (F.col("keys")[level[node][0].cast("int")] > level[node][1]).cast("int")
+
+    tree = [[(split.dimension, split.cut) for split in level] for level in levels]
+    return points.withColumn("node", F.aggregate(constant(tree, "array<array<array<long>>>"), F.lit(0), descend))

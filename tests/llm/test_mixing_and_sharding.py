@@ -78,6 +78,11 @@ def test_leaves_reach_the_target_bytes_and_do_not_overlap(spark, tmp_path):
             assert any(high <= low + 0.001 for (_, high), (low, _) in zip(box, later, strict=True))
 
 
+def test_a_deep_tree_has_even_leaves(spark):
+    docs = spark.range(3000).selectExpr("id AS doc_id", "'text' AS text")
+    assert bag(assign_shards(docs, ["doc_id"], shards=1000).selectExpr("shard = doc_id div 3")) == {(True,): 3000}
+
+
 def test_sharding_awkward_rows(spark):
     odd_number = F.when(F.col("doc_id") > 5, F.lit(float("nan"))).otherwise(F.col("n_chars"))
     rows = assign_shards(awkward_documents(spark), ["source", odd_number, "keys"], shards=4).collect()
