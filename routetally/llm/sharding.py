@@ -4,7 +4,7 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
@@ -20,8 +20,8 @@ _POSITION_BITS, _TEXT_BITS, _ID_BITS = 16, 24, 22
 _LAST_POSITION = (1 << _POSITION_BITS) - 1
 _LAST_KEY = (1 << _POSITION_BITS + _TEXT_BITS + _ID_BITS) - 1
 
-# Each pass narrows the search for a median to one of this many bins.
-_BINS = 4096
+# Each pass narrows the search for a median to one bin of a histogram. The nodes of a level share so many bins.
+_BINS, _LEAST_BINS_PER_NODE = 1 << 16, 16
 
 # The tree is a constant of the plan, with one entry per shard and level.
 MAX_SHARDS = 1 << 17
@@ -143,21 +143,20 @@ def _narrow(routed: DataFrame, level: list[_Split], searches: dict[int, tuple],
     """One pass of the searches ``(low key, high key, bytes wanted from there)``. Returns those that must go on."""
     search = constant([searches.get(node) for node in range(len(level))], "array<array<long>>")[F.col("node")]
     dimension = constant([split.dimension for split in level], "array<int>")[F.col("node")]
-    key, low, high, wanted = F.col("keys")[dimension], search[0], search[1], search[2]
-    step = F.call_function("div", high - low, F.lit(_BINS)) + 1
-    # Rows outside the search fall into a bin without size. A filter would make Spark route each row several times.
+    key, low, high = F.col("keys")[dimension], search[0], search[1]
+    step = F.call_function("div", high - low, F.lit(max(_BINS // len(searches), _LEAST_BINS_PER_NODE))) + 1
+    # Rows outside the search fall into a null bin. A filter would make Spark route each row several times.
     binned = routed.withColumn("bin", F.when(key.between(low, high), F.call_function("div", key - low, step)))
-    size = F.sum(F.when(F.isnotnull("bin"), F.col("size")))
-    bins = binned.groupBy("node", "bin").agg(F.min(key).alias("low"), F.max(key).alias("high"), size.alias("size"))
-    before = F.sum("size").over(Window.partitionBy("node").orderBy("bin")) - F.col("size")
-    medians = bins.withColumn("wanted", wanted - before).where("0 <= wanted AND wanted < size").drop("bin")
-
-    unfinished = {}
-    for median in medians.collect():
-        if median.low == median.high or median.size <= slack:
-            level[median.node].cut = median.high if 2 * median.wanted >= median.size else median.low - 1
-        else:
-            unfinished[median.node] = (median.low, median.high, median.wanted)
+    bins = binned.groupBy("node", "bin").agg(F.min(key), F.max(key), F.sum("size")).collect()
+
+    wanted, unfinished = {node: search[2] for node, search in searches.items()}, {}
+    for node, _, least, greatest, size in sorted(row for row in bins if row.bin is not None):
+        if 0 <= wanted[node] < size:
+            if least == greatest or size <= slack:
+                level[node].cut = greatest if 2 * wanted[node] >= size else least - 1
+            else:
+                unfinished[node] = (least, greatest, wanted[node])
+        wanted[node] -= size
     return unfinished
 
 
