@@ -62,10 +62,12 @@ def near_copy_classes(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sixteen shards of near equal bytes, each with documents of like source, language and length."""
     dimensions = ["source", "lang", F.log1p(F.octet_length("text"))]
-    return assign_shards(read_table(spark, data_dir, "documents"), dimensions, shards=16).select(
+    # With its checksum taken first, no text goes through the shuffle that numbers the slots.
+    docs = read_table(spark, data_dir, "documents").withColumn("text_crc32", F.crc32(F.coalesce("text", F.lit(""))))
+    return assign_shards(docs, dimensions, shards=16).select(
         "doc_id",
         "size",
-        F.crc32(F.coalesce("text", F.lit(""))).alias("text_crc32"),
+        "text_crc32",
         F.lit("bytes").alias("law"),
         "shard",
         "slot",
