@@ -40,7 +40,7 @@ _SET = "digest binary, least_id long, n_shingles long, shingles array<long>"
 
 
 def similar_documents(
-    docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8, chunk_rows: int = 256
+    docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8, chunk_rows: int = 128
 ) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id``, the least id that it reaches by links, for every row.
 
