@@ -78,11 +78,16 @@ def test_components_equal_comparing_all_pairs(spark, monkeypatch, width, percent
 
 
 def test_a_tight_crowd_is_linked_without_comparing_its_pairs(spark, monkeypatch):
-    tiled, tiles = [], jaccard_join._tiles
-    monkeypatch.setattr(jaccard_join, "_tiles", lambda *given: tiled.append(tiles(*given)) or tiled[0])
+    rows_in_tiles = []
+
+    def counted_tiles(*given):
+        rows_in_tiles.append(linking.tiles(*given).count())
+        return linking.tiles(*given)
+
+    monkeypatch.setattr(jaccard_join, "tiles", counted_tiles)
     found = similar_documents(documents(spark, [f"{prose(1, 200)} page{n}" for n in range(1500)]), chunk_rows=8)
     assert bag(found.select("component_id")) == {(0,): 1500}
-    assert tiled[0].count() == 0
+    assert rows_in_tiles == [0]
 
 
 def test_awkward_documents(spark):
