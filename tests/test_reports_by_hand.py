@@ -5,9 +5,10 @@ from functools import partial
 import pytest
 
 from routetally.functions.times import Windows
+from routetally.plans import file_jobs, routes, streams
 from routetally.reports import downloads, feed_health, network, popularity, quality, traffic
 from routetally.schemas import UNKNOWN
-from tests.support import arrow_table, at, bag, feed_of, routes_of
+from tests.support import HEADER, arrow_table, at, bag, feed_of, routes_of, write_tables
 
 A, B, LOWER_A, NOWHERE = ("A", "1"), ("B", "2"), (" a", "1"), (None, None)
 X, Y = ("X", "1"), ("Y", "2")
@@ -172,3 +173,26 @@ def test_what_a_download_changes(spark):
     assert bag(downloads.route_changes(*lists)) == bag([(*ROUTES[0], 2, 1), (*X, *B, "A", *[None] * 4, 0, 1)])
     moves = [(*A, 2, 1, 1, 1), ("a", "1", 0, 0, 2, 3), (*B, None, 1, None, 2)]
     assert bag(downloads.ranking_moves(*lists)) == bag(moves)
+
+
+def test_file_audit(spark, tmp_path):
+    texts = [f" \r\n{HEADER}\r\n1,2,3,4,5,6,7,8,\"9,9\"\r\nshort", f"remark,{HEADER}", f"{HEADER},stops\n1", ""]
+    files = [*((number, "a.csv", text) for number, text in enumerate(texts)), (4, "a.CSV", texts[0])]
+    expected = [(0, "standard", 2, 1), (1, "mappable", 0, 0), (2, "refused", 1, 1), (3, "empty", 0, 0)]
+    audit = file_jobs.route_file_audit(spark, write_tables(tmp_path, route_files=files))
+    assert bag(audit) == bag([*expected, (4, "ignored", 0, 0)])
+
+
+def test_top_suppliers(spark, tmp_path):
+    lines, suppliers = [(1, 1, 7), (1, 1, 8), (1, None, 8), (1, 1, 9), (2, 1, 9)], [(7, "b"), (8, None), (9, "c")]
+    best = routes.top_suppliers_by_lines(spark, write_tables(tmp_path, lineitem=lines, supplier=suppliers))
+    assert bag(best) == bag([(1, "c", 9, 2), (2, None, 8, 1), (3, "b", 7, 1)])
+
+
+def test_top_event_types(spark, tmp_path):
+    timed = [(0, "b"), (0, "c"), (0, "a"), (1799, None), (1800, "c")]
+    events = [(1, None, "a"), *((1, at(second).replace(tzinfo=None), kind) for second, kind in timed)]
+    best = streams.stream_top_event_types(spark, write_tables(tmp_path, events=events))
+    by_end = {"00:30": [(None, 1), ("a", 1), ("b", 1)], "01:00": [("c", 2), (None, 1), ("a", 1)], "01:30": [("c", 1)]}
+    expected = [(f"2025-03-09 {end}:00", n, *row) for end, rows in by_end.items() for n, row in enumerate(rows, 1)]
+    assert bag(best.drop("window_start")) == bag(expected)

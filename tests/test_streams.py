@@ -7,13 +7,13 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from routetally import storage
 from routetally.jobs.backfill import repair_counts
 from routetally.options import SlidingOptions
 from routetally.plans import streams
 from routetally.reports.traffic import window_counts
 from routetally.sinks import upsert_table
 from routetally.sinks.csv import write_csv
-from routetally.storage import Location, shared_folder
 from routetally.streaming.csv_reports import AllTimeTop
 from routetally.streaming.estimates import ActiveAirports
 from routetally.streaming.monitoring import DeliveryReport, LateRows
@@ -148,11 +148,11 @@ def test_state_does_not_grow_with_time(spark, tmp_path, job_class, rows_per_reco
     assert len(list(tmp_path.glob("open/v*"))) == 1
 
 
-def test_long_rankings_leave_no_scratch_tables(spark, tmp_path):
-    feed, scratch = Replay(feed_of(spark, [(1, "A")], [(2, "B")])), Location(spark, shared_folder(spark))
-    before = set(scratch.names())
-    assert feed.play(SlidingLog(spark, str(tmp_path), SlidingOptions(top_n=1001))).count() == 4
-    assert set(scratch.names()) == before
+def test_long_rankings_leave_no_scratch_tables(spark, tmp_path, monkeypatch):
+    feed, scratch = Replay(feed_of(spark, [(1, "A")], [(2, "B")])), tmp_path / "scratch"
+    monkeypatch.setattr(storage, "shared_folder", lambda spark: str(scratch))
+    assert feed.play(SlidingLog(spark, str(tmp_path / "out"), SlidingOptions(top_n=1001))).count() == 4
+    assert list(scratch.iterdir()) == []
 
 
 def test_an_open_ended_job_forgets_old_windows_on_request(spark, tmp_path):
