@@ -5,6 +5,7 @@ one of their ``d + 1`` rarest words, so an equality join on those words loses no
 
 1. A set with more than ``d`` words that no other set has is out. That settles most of a corpus in one aggregation.
 2. The others are grouped by their rarest words. Words with the same first holder, the pivot, form one group.
+   Sets with the fewest words of their own come first, so a crowd's pivot lies at its centre.
 3. Each set is verified against the pivot of most of its words, which links a tight crowd of any size in linear time.
 4. What is still apart within a group is compared in tiles: first by Hamming distance, then exactly.
 """
@@ -36,7 +37,7 @@ _SIFTING_BITS = 16
 _DOCUMENT = (
     "id long, text_hash long, digest binary, n_shingles long, sketches array<struct<sketch long, distance long>>"
 )
-_SET = "digest binary, least_id long, n_shingles long, shingles array<long>"
+_SET = "digest binary, least_id long, unshared long, n_shingles long, shingles array<long>"
 
 
 def similar_documents(
@@ -63,7 +64,7 @@ def similar_documents(
     with passing_scratch() as keep:
         open_sets = stored(_with_possible_partners(texts, rows, shingle_words, holes), "open")
         sets = texts_of(texts, open_sets).mapInArrow(partial(_shingle, shingle_words), _SET)
-        nodes = numbered(sets.dropDuplicates(["digest"]))
+        nodes = numbered(sets.dropDuplicates(["digest"]), precedence="unshared")
         classes = keep(stored(class_ids(nodes, _links(nodes, holes, chunk_rows)), "classes"))
 
     copied = fold_copies(rows.where("n_shingles > 0")).where("copies > 1")
@@ -87,15 +88,15 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, threshold: flo
 
 
 def _with_possible_partners(texts: DataFrame, rows: DataFrame, shingle_words: int, holes: Pigeonholes) -> DataFrame:
-    """``digest`` and least ``doc_id`` of the sets that share enough words of a sketch to be similar to another set."""
+    """``digest``, least ``doc_id`` and ``unshared`` words of the sets that share enough to be similar to another."""
     sketches = texts.mapInArrow(partial(_sketch_texts, shingle_words, holes), "sketch long, keys array<long>")
     words = sketches.select("sketch", F.explode("keys").alias("key"))
     holders = words.groupBy("key").agg(F.min("sketch").alias("sketch"), F.max("sketch").alias("last_sketch"))
     unshared = holders.where("sketch = last_sketch").groupBy("sketch").agg(F.count("*").alias("unshared"))
     copies = rows.select("id", "digest", F.inline("sketches"))
     allowed = copies.groupBy("digest", "sketch", "distance").agg(F.min("id").alias("doc_id"))
-    possible = allowed.join(unshared, "sketch", "left").where("coalesce(unshared, 0) <= distance")
-    return possible.select("digest", "doc_id").distinct()
+    possible = allowed.join(unshared, "sketch", "left").fillna({"unshared": 0}).where("unshared <= distance")
+    return possible.groupBy("digest", "doc_id").agg(F.max("unshared").alias("unshared"))
 
 
 def _links(nodes: DataFrame, holes: Pigeonholes, chunk_rows: int) -> DataFrame:
@@ -184,8 +185,9 @@ def _shingle(width: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Recor
     """The wanted sets. The digest tells them from other texts with the same id."""
     for block in text_blocks(batches):
         sets = Sets.of_shingles(block["text"], width)
-        columns = {"least_id": block["doc_id"], "n_shingles": sets.sizes, "shingles": sets.to_arrow()}
-        yield pa.record_batch({"digest": block["digest"], **columns}).filter(pc.equal(sets.digests(), block["digest"]))
+        known = {"digest": block["digest"], "least_id": block["doc_id"], "unshared": block["unshared"]}
+        found = pa.record_batch({**known, "n_shingles": sets.sizes, "shingles": sets.to_arrow()})
+        yield found.filter(pc.equal(sets.digests(), block["digest"]))
 
 
 def _sketch_sets(holes: Pigeonholes, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -61,9 +61,11 @@ def fold_copies(rows: DataFrame, *more: Column) -> DataFrame:
     return rows.groupBy("digest").agg(F.min("id").alias("least_id"), F.count("*").alias("copies"), *more)
 
 
-def numbered(nodes: DataFrame) -> DataFrame:
-    """Store the rows, each with a unique number in ``node``."""
-    return stored(nodes.withColumn("node", F.monotonically_increasing_id()), "nodes")
+def numbered(nodes: DataFrame, precedence: str | None = None) -> DataFrame:
+    """Store the rows, each with a unique number in ``node``. Those with a ``precedence`` near 0 get the least."""
+    leading_byte = F.least(F.col(precedence), F.lit(255)) if precedence else F.lit(0)
+    node = F.shiftleft(leading_byte.cast("long"), 55) + F.monotonically_increasing_id()
+    return stored(nodes.withColumn("node", node), "nodes")
 
 
 def class_ids(nodes: DataFrame, links: DataFrame) -> DataFrame:
