@@ -1,5 +1,6 @@
 """Connected components by randomized contraction (Bögeholz, Brand and Todor, ICDE 2020)."""
 
+from collections.abc import Callable
 from itertools import count
 
 from pyspark.sql import DataFrame
@@ -9,12 +10,17 @@ from routetally.operators.joins import KeySpread, materialize_with_spread
 from routetally.storage import release
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(
+    edges: DataFrame, finish: Callable[[DataFrame], DataFrame] | None = None, few_edges: int = 0
+) -> DataFrame:
     """``node`` and ``component`` for both ends of all edges ``(src, dst)``, ignoring direction.
 
     A component is named after one of its nodes. In each pass every node follows a leader among
     itself and its neighbours, and the graph shrinks to the leaders. As leaders are drawn by lot, the
     number of passes grows with the logarithm of the nodes, however long the chains are.
+
+    The last passes shrink a graph that is already small. ``finish``, which returns what this function
+    does, takes their place once a pass has left ``few_edges`` or fewer.
     """
     graph, spread = materialize_with_spread(_both_ways(edges), ["src"], "edges")
     passes = []
@@ -25,9 +31,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
         release(graph)
         graph = contracted
         if spread.row_count == 0:
+            components = passes.pop()[0].withColumnRenamed("leader", "component")
+            break
+        if finish and spread.row_count <= 2 * few_edges:
+            components = finish(graph.where("src < dst"))
             break
 
-    components = passes.pop()[0].withColumnRenamed("leader", "component")
     for leaders, followers in reversed(passes):
         traced = followers.join(leaders, components.withColumnRenamed("node", "leader"), ["leader"], "left")
         components = traced.select("node", F.coalesce("component", "leader").alias("component"))

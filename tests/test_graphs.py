@@ -120,3 +120,18 @@ def test_airport_popularity(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
     expected = exact_pagerank(tuples(run_sql(data_dir, LINKS)))
     assert dict(tuples(airport_network_popularity(spark, data_dir))) == pytest.approx(expected, rel=0.001, abs=0)
+
+
+@pytest.mark.parametrize("few_edges", [20, 10**6])
+def test_only_a_contracted_remainder_is_handed_on_to_be_finished(spark, few_edges):
+    edges, remainders = chain("a", 150) + chain("b", 3), []
+
+    def finish(remainder):
+        remainders.append(tuples(remainder))
+        named = [(node, min(group)) for group in groups_by_hand(remainders[-1]) for node in group]
+        return spark.createDataFrame(named, "node string, component string")
+
+    found = tuples(connected_components(edges_of(spark, edges), finish, few_edges))
+    assert {frozenset(node for node, own in found if own == name) for _, name in found} == groups_by_hand(edges)
+    (remainder,) = remainders
+    assert len(remainder) <= min(few_edges, 0.75 * len(edges))
