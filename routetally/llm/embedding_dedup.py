@@ -122,7 +122,7 @@ def _with_links(nodes: DataFrame, hashes: StableHashes, threshold: float, chunk_
         members = _tiles(nodes, hashes, range(hashes.tables)[first : first + _TABLES_PER_PASS], chunk_rows)
         passes.append(stored(members.mapInArrow(compare, "src long, dst long, links long"), "found"))
     found = reduce(DataFrame.unionByName, passes)
-    classes = class_ids(nodes, stored(found.where("src != dst").select("src", "dst").distinct(), "links"))
+    classes = class_ids(nodes, found.where("src != dst"))
     degrees = found.groupBy(F.col("src").alias("node")).agg(F.sum("links").alias("links"))
     return nodes.drop("embedding").join(degrees, "node", "left").join(classes, "digest", "left")
 

@@ -13,7 +13,7 @@ from routetally.operators.components import connected_components
 from routetally.operators.joins import with_group_totals
 from routetally.session import shuffle_partitions
 
-# Up to this many links are joined up in one task, in about 100 MB. More go through distributed contraction.
+# Distributed contraction goes on until at most this many links are left, which one task joins up in about 100 MB.
 MAX_LINKS_IN_A_TASK = 1_000_000
 
 
@@ -69,12 +69,8 @@ def numbered(nodes: DataFrame, precedence: str | None = None) -> DataFrame:
 
 
 def class_ids(nodes: DataFrame, links: DataFrame) -> DataFrame:
-    """``digest`` and ``class_id``, the least ``least_id`` that it reaches, for every node of the stored ``links``."""
-    ends = links.select("src", "dst")
-    if ends.count() <= MAX_LINKS_IN_A_TASK:
-        components = ends.coalesce(1).mapInArrow(_join_up, "node long, component long")
-    else:
-        components = connected_components(ends)
+    """``digest`` and ``class_id``, the least ``least_id`` that it reaches, for every node of the ``links``."""
+    components = connected_components(links, _join_up_remainder, MAX_LINKS_IN_A_TASK)
     members = components.join(nodes.select("node", "digest", "least_id"), "node")
     return with_group_totals(members, ["component"], F.min("least_id").alias("class_id")).select("digest", "class_id")
 
@@ -96,6 +92,10 @@ def _runs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield from open_run
 
 
+def _join_up_remainder(links: DataFrame) -> DataFrame:
+    return stored(links.coalesce(1).mapInArrow(_join_up, "node long, component long"), "remainder")
+
+
 def _join_up(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     ends = [np.stack([batch["src"].to_numpy(), batch["dst"].to_numpy()]) for batch in batches]
     if ends:
