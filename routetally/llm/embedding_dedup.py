@@ -146,7 +146,7 @@ def _tiles(nodes: DataFrame, hashes: StableHashes, tables: range, chunk_rows: in
     crowded = stored(sizes.where("chunks > 1"), "crowded")
     members = members.join(F.broadcast(crowded) if crowded.count() <= MAX_BROADCAST_IDS else crowded, "bucket", "left")
     chunks = F.coalesce("chunks", F.lit(1))
-    return tiles(members, ["bucket"], F.pmod(F.xxhash64("node"), chunks), chunks).drop("bucket", "chunks")
+    return tiles(members, ["bucket"], F.pmod(F.xxhash64("node"), chunks), chunks, chunks).drop("bucket", "chunks")
 
 
 def _compare(hashes: StableHashes, threshold: float, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -146,7 +146,7 @@ def _tiles(meetings: DataFrame, anchored: DataFrame, nodes: DataFrame, chunk_row
     chunks, loose, lot = F.col("chunks"), F.col("loose_chunks"), F.xxhash64("node")
     settled = (F.col("anchor") == F.col("main_anchor")) & (chunks > loose)
     chunk = F.when(settled, loose + F.pmod(lot, chunks - loose)).otherwise(F.pmod(lot, loose))
-    placed = tiles(members, ["pivot"], chunk, F.when(settled, loose).otherwise(chunks))
+    placed = tiles(members, ["pivot"], chunk, chunks, F.when(settled, loose).otherwise(chunks))
     return placed.select("tile", "side", "node", "anchor", "shingles")
 
 

@@ -17,21 +17,25 @@ from routetally.session import shuffle_partitions
 MAX_LINKS_IN_A_TASK = 1_000_000
 
 
-def tiles(members: DataFrame, bucket: Sequence[str], chunk: Column, chunks_met: Column) -> DataFrame:
+def tiles(members: DataFrame, bucket: Sequence[str], chunk: Column, chunks: Column, chunks_met: Column) -> DataFrame:
     """Copy each member of a bucket to one ``tile`` for every chunk that its own chunk must meet.
 
-    Those are the bucket's first ``chunks_met`` chunks. A tile holds two chunks, on ``side`` 0 and 1, or a single one
-    that meets itself, on side -1. So a bucket of any size is compared in bounded pieces, and no pair twice. The tiles
-    are spread over the tasks and sorted, ready for :func:`each_tile`.
+    Those are the first ``chunks_met`` of the bucket's ``chunks``. A tile holds two chunks, on ``side`` 0 and 1, or a
+    single one that meets itself, on side -1. So a bucket of any size is compared in bounded pieces, and no pair twice.
+    A bucket's tiles are dealt to the tasks in turn, from a random one on, and sorted, ready for :func:`each_tile`.
     """
     own, other = F.col("own_chunk"), F.col("other_chunk")
     copies = members.where(chunks_met > 0).select(
         "*", chunk.cast("long").alias("own_chunk"), F.explode(F.sequence(F.lit(0), chunks_met - 1)).alias("other_chunk")
     )
-    tile = F.xxhash64(*bucket, F.least(own, other), F.greatest(own, other))
+    low, high = F.least(own, other), F.greatest(own, other)
+    turn = low * chunks - F.shiftright(low * (low + 1), 1) + high
+    tasks = shuffle_partitions(members.sparkSession)
+    task = F.pmod(F.hash(*bucket) + turn, F.lit(tasks)).cast("int")
     side = F.when(own == other, -1).otherwise((own > other).cast("int"))
-    placed = copies.withColumns({"tile": tile, "side": side}).drop("own_chunk", "other_chunk")
-    return placed.repartition(shuffle_partitions(members.sparkSession), "tile").sortWithinPartitions("tile", "side")
+    placed = copies.withColumns({"tile": F.xxhash64(*bucket, turn), "side": side, "task": task})
+    dealt = placed.repartitionById(tasks, "task").drop("own_chunk", "other_chunk", "task")
+    return dealt.sortWithinPartitions("tile", "side")
 
 
 def each_tile(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:

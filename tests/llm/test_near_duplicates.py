@@ -14,6 +14,7 @@ from routetally.llm import embedding_dedup, jaccard_join, linking, queries, quer
 from routetally.llm.embedding_dedup import StableHashes, near_duplicate_vectors
 from routetally.llm.jaccard_join import drop_near_duplicates, similar_documents
 from routetally.llm.parity_sketch import Pigeonholes, Sets
+from routetally.session import settings
 from tests.llm.corpus import awkward_documents, documents, least_reachable, prose, words
 from tests.support import assert_matches_sql, bag, tuples
 
@@ -90,6 +91,17 @@ def test_a_tight_crowd_is_linked_without_comparing_its_pairs(spark, monkeypatch)
     assert rows_in_tiles == [0]
 
 
+@pytest.mark.parametrize(("chunks", "loose_chunks", "tiles_per_task"), [(7, 7, 4), (11, 2, 3)])
+def test_the_tiles_of_a_crowd_are_dealt_evenly(spark, chunks, loose_chunks, tiles_per_task):
+    members, chunk = spark.range(5 * chunks).withColumn("bucket", F.lit(9)), F.col("id") % chunks
+    met = F.when(chunk < loose_chunks, chunks).otherwise(loose_chunks)
+    with settings(spark, {"spark.sql.shuffle.partitions": 7}):
+        placed = linking.tiles(members, ["bucket"], chunk, F.lit(chunks), met)
+        tiles = set(tuples(placed.select("tile", F.spark_partition_id())))
+    assert len({tile for tile, _ in tiles}) == len(tiles)
+    assert sorted(task for _, task in tiles) == sorted([*range(7)] * tiles_per_task)
+
+
 def test_awkward_documents(spark):
     docs = awkward_documents(spark)
     kept = drop_near_duplicates(docs)
