@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column
+from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
 
 # 2**13 HyperLogLog registers: a standard error of about 1.1% in at most 8 KB. A summary of few
@@ -30,9 +30,10 @@ def distinct_summary(value: Column) -> Column:
     return F.hll_sketch_agg(F.when(value.isNotNull(), F.xxhash64(value)), _DISTINCT_PRECISION)
 
 
-def distinct_estimate(summaries: str) -> Column:
-    """Aggregate summaries to the estimated number of different values in all of them."""
-    return F.hll_sketch_estimate(F.hll_union_agg(summaries))
+def distinct_estimate(summaries: str, over: WindowSpec | None = None) -> Column:
+    """Aggregate the summaries of a group, or of a window, to the estimated number of different values in them."""
+    merged = F.hll_union_agg(summaries)
+    return F.hll_sketch_estimate(merged if over is None else merged.over(over))
 
 
 def key_hash(keys: Sequence[str]) -> Column:

@@ -3,7 +3,7 @@
 A link is a one-way connection between two different known codes, however many routes list it.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from routetally.functions.sketches import distinct_estimate, distinct_summary
@@ -17,6 +17,12 @@ from routetally.options import TOP_N
 from routetally.reports.popularity import between_known_airports, pair_counts
 from routetally.storage import materialize
 
+# A hub is an airport whose summary exceeds this size, as that of about a hundred destinations does.
+_HUB_SUMMARY_BYTES = 1_000
+
+# The most summaries that are ever broadcast, which take 66 MB if all are full.
+_MAX_BROADCAST_HUBS = 8_000
+
 
 def links(routes: DataFrame) -> DataFrame:
     """The network's links, as ``src`` and ``dst``."""
@@ -77,18 +83,42 @@ def top_transfers(routes: DataFrame, n: int = TOP_N) -> DataFrame:
 def two_leg_reach(routes: DataFrame) -> DataFrame:
     """For each airport with an outgoing link, about how many others lie at most one change away.
 
-    Each link carries one small summary of its far end's destinations, so the work grows with the
-    links and not with the far more numerous paths through hubs.
+    An airport merges one summary of each neighbour's destinations, so the work grows with the links
+    and not with the far more numerous paths through hubs. Small summaries travel with the links. The
+    hubs' large ones, which most airports need, are broadcast and join in only after the last sort.
     """
     # A link from each airport to itself makes paths of one leg a case of paths of two.
     stays = [F.struct(F.col(end).alias("src"), F.col(end).alias("dst")) for end in ("src", "dst")]
     moves = links(routes).select(F.inline(F.array(F.struct("src", "dst"), *stays))).distinct()
     moves, spread = materialize_with_spread(moves, ["dst"], "links")
     onward = moves.groupBy("src").agg(distinct_summary(F.col("dst")).alias("summary")).withColumnRenamed("src", "dst")
+    onward = materialize(onward, "summaries")
+    hubs = materialize(_hub_summaries(moves, onward), "hubs")
+    hub_codes = F.broadcast(hubs.select("dst"))
+    past_others = (
+        spread.join(moves.join(hub_codes, "dst", "left_anti"), onward, ["dst"])
+        .groupBy("src")
+        .agg(F.hll_union_agg("summary").alias("merged"), F.count("*").alias("moves"))
+    )
+    to_hubs = moves.join(hub_codes, "dst", "left_semi").withColumn("moves", F.lit(1))
+
+    # An airport has one row per hub and one for the rest. Numbering sorts them while they are narrow,
+    # and the broadcast join keeps that order for the merge.
+    airport = Window.partitionBy("src")
     return (
-        spread.join(moves, onward, ["dst"])
-        .groupBy(F.col("src").alias("airport"))
-        .agg((distinct_estimate("summary") - 1).alias("reach_estimate"), F.count("*").alias("moves"))
-        .where(F.col("moves") > 1)
-        .drop("moves")
+        past_others.unionByName(to_hubs, allowMissingColumns=True)
+        .withColumn("part", F.row_number().over(airport.orderBy("dst")))
+        .join(F.broadcast(hubs), "dst", "left")
+        .withColumn("summary", F.coalesce("summary", "merged"))
+        .withColumns({"reach": distinct_estimate("summary", airport), "moves": F.sum("moves").over(airport)})
+        .where((F.col("part") == 1) & (F.col("moves") > 1))
+        .select(F.col("src").alias("airport"), (F.col("reach") - 1).alias("reach_estimate"))
     )
+
+
+def _hub_summaries(moves: DataFrame, onward: DataFrame) -> DataFrame:
+    """The large summaries or, if there are too many, those of which the links would carry the most bytes."""
+    size = F.length("summary")
+    large = onward.where(size > _HUB_SUMMARY_BYTES).join(count_by(moves, ["dst"], "links_in"), "dst")
+    ranked = large.orderBy((size * F.col("links_in")).desc(), "dst")
+    return onward.join(F.broadcast(ranked.select("dst").limit(_MAX_BROADCAST_HUBS)), "dst")

@@ -1,6 +1,8 @@
 """Helpers to build small tables and to compare results."""
 
+import json
 from collections import Counter
+from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
@@ -108,5 +110,25 @@ def csv_lines(folder):
     return [path.read_text().splitlines() for path in sorted(folder.glob("*.csv"))]
 
 
+@contextmanager
+def task_metrics(spark, folder):
+    """A list that holds, after the ``with`` block, the metrics of its tasks, from an event log kept in ``folder``."""
+    context, jvm, tasks = spark.sparkContext._jsc.sc(), spark._jvm, []
+    plain = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
+    log = jvm.org.apache.spark.scheduler.EventLoggingListener(
+        "events", jvm.scala.Option.empty(), jvm.java.net.URI(folder.as_uri()), plain, context.hadoopConfiguration()
+    )
+    log.start()
+    context.addSparkListener(log)
+    try:
+        yield tasks
+    finally:
+        context.listenerBus().waitUntilEmpty(120_000)
+        context.removeSparkListener(log)
+        log.stop()
+    events = map(json.loads, (folder / "events").read_bytes().splitlines())
+    tasks += [event["Task Metrics"] for event in events if "Task Metrics" in event]
+
+
 def physical_plan(rows):
     return rows._jdf.queryExecution().executedPlan().toString()

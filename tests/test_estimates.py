@@ -11,10 +11,11 @@ from routetally.operators.records import times_as_text
 from routetally.plans import network, streams, traffic
 from routetally.plans.shared_sql import AIRPORT, LINKS, in_windows, utc_text, window_counts
 from routetally.reports.estimates import destinations_from_summaries, heavy_airports
+from routetally.reports.network import two_leg_reach
 from routetally.sources.tables import read_table
 from routetally.streaming.estimates import ApproximateWindowTop
 from routetally.streaming.replay import replay
-from tests.support import bag, feed_rows, run_sql, tuples, write_tables
+from tests.support import bag, feed_rows, route, routes_of, run_sql, task_metrics, tuples, write_tables
 
 
 @pytest.fixture(params=["odd_tables", "large_tables"])
@@ -54,6 +55,22 @@ def test_two_leg_reach(spark, data_dir):
     assert_close(by_key(network.approx_two_leg_reach(spark, data_dir)), by_key(run_sql(data_dir, sql)), 2, 5)
 
 
+def test_a_hubs_summary_is_not_shuffled_with_each_of_its_links(spark, tmp_path):
+    spokes = [f"s{number}" for number in range(3000)]
+    routes = [route(*pair) for spoke in spokes for pair in [("hub", spoke), (spoke, "hub")]]
+    with task_metrics(spark, tmp_path) as tasks:
+        reach = by_key(two_leg_reach(routes_of(spark, routes)))
+    assert_close(reach, {(code,): 3000 for code in ["hub", *spokes]}, 2, 5)
+    assert sum(task["Shuffle Write Metrics"]["Shuffle Bytes Written"] for task in tasks) < 200 * len(routes)
+
+
+def test_hubs_that_are_not_broadcast_count_like_the_others(spark, monkeypatch):
+    monkeypatch.setattr("routetally.reports.network._MAX_BROADCAST_HUBS", 2)
+    pairs = [(hub, f"{hub}{number}") for hub in "ABC" for number in range(150)] + [("start", hub) for hub in "ABC"]
+    reach = by_key(two_leg_reach(routes_of(spark, [route(*pair) for pair in pairs])))
+    assert reach == {("A",): 150, ("B",): 150, ("C",): 150, ("start",): 453}
+
+
 def test_destinations_per_airport(spark, data_dir):
     sql = f"SELECT {AIRPORT}, count(DISTINCT destination_airport) FROM route_feed GROUP BY ALL"
     exact = by_key(run_sql(data_dir, sql))
