@@ -5,24 +5,28 @@ routes that go on to the destination, times the square root of the destination's
 a neighbour of a close neighbour beats one of a hub's thousands, unless it is popular itself.
 
 Connections are not all listed. An airport with ``d`` links can rule out at most ``d + 1`` of a
-neighbour's destinations, so only the neighbour's best ``n + d + 1`` can be among its ``n`` best. The
-result is exactly that of trying all.
+neighbour's destinations, so only the neighbour's best ``n + d + 1`` can be among its ``n`` best. And
+a first look at every neighbour's best few sets a ``bar``, the ``n``-th best score so far, below which
+further connections are dropped before any shuffle. The result is exactly that of trying all.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from routetally.operators.counts import count_by
-from routetally.operators.joins import KeySpread, materialize_with_spread, with_group_totals
+from routetally.operators.joins import KeySpread, materialize_with_spread, measure_spread, with_group_totals
 from routetally.operators.ranks import largest_first, rank_all, top_n_per_group
 from routetally.options import TOP_N
 from routetally.reports.popularity import between_known_airports
+from routetally.storage import materialize
 from routetally.validation import whole_number
 
 # An airport's onward links are looked up in pages of this many, best first.
-_PAGE_SIZE = 16
+_PAGE_SIZE = 8
 _PAGE = ("via", "page")
 
+_CONNECTION = ("src", "dst", "via", "score")
+
 
 def suggest_routes(routes: DataFrame, n: int = TOP_N) -> DataFrame:
     """The ``n`` best unserved destinations of each airport code that has an outgoing link.
@@ -36,18 +40,16 @@ def suggest_routes(routes: DataFrame, n: int = TOP_N) -> DataFrame:
     links = count_by(ends, ["src", "dst"], "routes")
     links = with_group_totals(links, ["src"], F.count("*").alias("links_out"), F.sum("routes").alias("routes_out"))
     links, destinations = materialize_with_spread(links, ["dst"], "links")
+    onward = materialize(_onward_pages(links, destinations), "pages")
 
-    wanted, pages = materialize_with_spread(_pages_wanted(links, destinations, n), _PAGE, "pages-wanted")
-    rest_of_depth = F.least(F.col("depth") - (F.col("page") - 1) * _PAGE_SIZE, F.lit(_PAGE_SIZE)).cast("int")
-    connections = (
-        pages.join(wanted, _onward_pages(links, destinations), _PAGE)
-        .select("src", "via", "routes", F.inline(F.slice("onward", 1, rest_of_depth)))
-        .select("src", "dst", "via", (F.col("routes") * F.col("appeal")).alias("score"))
-        .where(F.col("src") != F.col("dst"))
-    )
-    best = top_n_per_group(connections, 1, ["src", "dst"], largest_first("score", ["via"])).drop("place")
-    unserved = best.join(links, ["src", "dst"], "left_anti")
-    return top_n_per_group(unserved, n, ["src"], largest_first("score", ["dst"])).select(
+    first_pages = onward.where(F.col("page") == 1).drop("page")
+    first_look = _connections(destinations.join(links.withColumnRenamed("dst", "via"), first_pages, ["via"]))
+    leaders = materialize(_best_unserved(first_look, links, n), "leaders")
+
+    wanted = _pages_wanted(links, destinations, onward, leaders, n)
+    wanted, pages = materialize_with_spread(wanted, _PAGE, "pages-wanted")
+    rivals = _connections(pages.join(wanted, onward, _PAGE)).where(_reaches_bar("score"))
+    return _best_unserved(leaders.select(*_CONNECTION).union(rivals.select(*_CONNECTION)), links, n).select(
         F.col("src").alias("source_airport"),
         "place",
         F.col("dst").alias("destination_airport"),
@@ -56,6 +58,24 @@ def suggest_routes(routes: DataFrame, n: int = TOP_N) -> DataFrame:
     )
 
 
+def _connections(pages: DataFrame) -> DataFrame:
+    """The scored connections from each ``src`` to the destinations on a page of its ``via``."""
+    entries = pages.select("*", F.inline("onward")).where(F.col("src") != F.col("dst"))
+    return entries.withColumn("score", F.col("routes") * F.col("appeal"))
+
+
+def _best_unserved(connections: DataFrame, links: DataFrame, n: int) -> DataFrame:
+    """Each airport's ``n`` best destinations to which it has no link, each by its best connection."""
+    best = top_n_per_group(connections.select(*_CONNECTION), 1, ["src", "dst"], largest_first("score", ["via"]))
+    unserved = best.drop("place").join(links, ["src", "dst"], "left_anti")
+    return top_n_per_group(unserved, n, ["src"], largest_first("score", ["dst"]))
+
+
+def _reaches_bar(score: str) -> Column:
+    """A tie may still win by its codes. There is no bar while an airport has places left."""
+    return F.isnull("bar") | (F.col(score) >= F.col("bar"))
+
+
 def _onward_pages(links: DataFrame, destinations: KeySpread) -> DataFrame:
     """The destinations beyond each ``via`` by ``appeal``, in pages. Beyond a null ``via`` lie all of them."""
     links_in = count_by(links, ["dst"], "links_in")
@@ -68,13 +88,25 @@ def _onward_pages(links: DataFrame, destinations: KeySpread) -> DataFrame:
     return pages.agg(F.collect_list(F.struct("dst", "appeal")).alias("onward"))
 
 
-def _pages_wanted(links: DataFrame, destinations: KeySpread, n: int) -> DataFrame:
-    """The pages that each ``src`` must look at to see a ``via``'s best ``depth``, and its ``routes`` there."""
-    enough = F.col("links_out") + n + 1
-    links_onward = count_by(links, ["src"], "links_onward").withColumnRenamed("src", "dst")
-    neighbours = destinations.join(links, links_onward, ["dst"]).select(
-        "src", F.col("dst").alias("via"), "routes", F.least(enough, "links_onward").alias("depth")
+def _pages_wanted(
+    links: DataFrame, destinations: KeySpread, onward: DataFrame, leaders: DataFrame, n: int
+) -> DataFrame:
+    """The pages that each ``src`` has yet to look at, with its ``routes`` to their ``via`` and its ``bar``."""
+    enough = F.ceil((F.col("links_out") + n + 1) / _PAGE_SIZE)
+    unseen = onward.where(F.col("page") > 1).groupBy(F.col("via").alias("dst"))
+    unseen = unseen.agg(F.max("page").alias("pages"), F.max(F.array_max("onward.appeal")).alias("appeal"))
+    neighbours = destinations.join(links, unseen, ["dst"]).select(
+        "src",
+        F.col("dst").alias("via"),
+        "routes",
+        (F.col("routes") * F.col("appeal")).alias("at_best"),
+        F.least(enough, "pages").alias("last_page"),
+    )
+    anywhere = count_by(links, ["src"], "links_out").select(
+        "src", F.lit(1).alias("routes"), F.lit(0.0).alias("at_best"), enough.alias("last_page")
     )
-    anywhere = count_by(links, ["src"], "links_out").select("src", F.lit(1).alias("routes"), enough.alias("depth"))
-    page = F.explode(F.sequence(F.lit(1), F.ceil(F.col("depth") / _PAGE_SIZE))).alias("page")
-    return neighbours.unionByName(anywhere, allowMissingColumns=True).select("*", page)
+    lists = neighbours.unionByName(anywhere, allowMissingColumns=True)
+    bars = leaders.where(F.col("place") == n).select("src", F.col("score").alias("bar"))
+    hopeful = measure_spread(links, ["src"]).join(lists, bars, ["src"], "left").where(_reaches_bar("at_best"))
+    first_page = F.when(F.isnull("via"), 1).otherwise(2)
+    return hopeful.select("src", "via", "routes", "bar", F.explode(F.sequence(first_page, "last_page")).alias("page"))

@@ -17,7 +17,7 @@ from routetally.plans import models
 from routetally.plans.shared_sql import AIRPORT, window_counts
 from routetally.schemas import ROUTE_KEY, UNKNOWN
 from routetally.sources.tables import read_table
-from tests.support import bag, feed_of, route, routes_of, run_sql, tuples
+from tests.support import bag, feed_of, route, routes_of, run_sql, task_metrics, tuples
 
 
 @pytest.fixture(params=["small_tables", "medium_tables"])
@@ -143,6 +143,16 @@ def test_suggestions_equal_trying_every_connection(spark):
     assert bag(suggest_routes(routes_of(spark, routes), 5)) == bag(list(suggestions_by_hand(routes, 5)))
 
 
+def test_connections_that_cannot_win_are_not_shuffled(spark, tmp_path):
+    pairs = [(f"s{source}", f"v{via}") for source in range(60) for via in range(60)]
+    pairs += [(f"v{via}", f"d{via}-{number}") for via in range(60) for number in [0, *range(70)]]
+    routes, connections = [route(*pair) for pair in pairs], 60 * 60 * 70
+    with task_metrics(spark, tmp_path) as tasks:
+        suggested = bag(suggest_routes(routes_of(spark, routes)))
+    assert suggested == bag(list(suggestions_by_hand(routes, 10)))
+    assert sum(task["Shuffle Write Metrics"]["Shuffle Records Written"] for task in tasks) < connections / 2
+
+
 def test_suggestions_find_held_out_links_better_than_popularity(spark, medium_tables):
     def is_held_out(row):
         return zlib.crc32("|".join(sorted([row[2] or "", row[4] or ""])).encode()) % 10 == 0
