@@ -2,15 +2,16 @@
 
 import math
 from functools import partial
-from itertools import accumulate
+from itertools import accumulate, chain
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from routetally.functions.literals import constant
 from routetally.schemas import ROUTE_COLUMNS
-from routetally.sinks.upsert_table import UpsertTable
-from routetally.storage import Location
+from routetally.session import settings, shuffle_partitions
+from routetally.sinks.upsert_table import Parts, UpsertTable
+from routetally.storage import UNSORTED_WRITE, Location
 from routetally.streaming.route_tables import UNKNOWN_HOUR, FeedArchive
 from routetally.validation import ReconciliationError, whole_number
 
@@ -21,6 +22,9 @@ _COMPACTED = "-compacted"
 # Hours are replaced this many at a time, so a stop loses little work.
 _HOURS_AT_ONCE = 48
 
+# A task folds about this many bytes of stored rows, which take over ten times as much in its memory.
+_TASK_BYTES = 16 * 1024 * 1024
+
 
 def compact_archive(spark: SparkSession, target: str, file_bytes: int = FILE_BYTES) -> DataFrame:
     """Merge each past hour of the archive in ``target`` into as few files of about ``file_bytes`` as hold it.
@@ -67,7 +71,15 @@ def _replace_hours(archive: UpsertTable, files: dict[str, int]) -> None:
     own = constant(spans, "map<string, array<int>>")[archive.slice_by]
     file_no = (own[0] + F.pmod(F.xxhash64("record_id"), own[1])).cast("int")
     merged = fold_resends(rows).repartitionById(total, file_no)
-    archive.rewrite(old, merged, _COMPACTED, verify=partial(_check_copies, rows))
+    with settings(archive.spark, UNSORTED_WRITE | _bounded_tasks(archive, old)):
+        archive.rewrite(old, merged, _COMPACTED, verify=partial(_check_copies, rows))
+
+
+def _bounded_tasks(archive: UpsertTable, parts: Parts) -> dict[str, int]:
+    """Settings under which larger hours are folded by more tasks rather than by larger ones."""
+    size = sum(Location(archive.spark, f"{archive.path}/{part}").size() for part in chain(*parts.values()))
+    tasks = max(shuffle_partitions(archive.spark), math.ceil(size / _TASK_BYTES))
+    return {"spark.sql.files.maxPartitionBytes": _TASK_BYTES, "spark.sql.shuffle.partitions": tasks}
 
 
 def _check_copies(old: DataFrame, new: DataFrame) -> None:

@@ -16,6 +16,10 @@ from routetally.validation import OptionError
 _TABLE_FOLDERS: WeakKeyDictionary[DataFrame, "ScratchFolder"] = WeakKeyDictionary()
 _PASSING: ContextVar[list["ScratchFolder"]] = ContextVar("passing")
 
+# With these settings, a task that writes into a few folders keeps a file open in each instead of sorting its rows.
+# Row groups are small, as a reader cannot cut a file more finely than into those.
+UNSORTED_WRITE = {"spark.sql.maxConcurrentOutputFileWriters": 8, "parquet.block.size": 16 * 1024 * 1024}
+
 
 class Location:
     """A file or folder, handled through the Hadoop file system that Spark itself uses for it."""

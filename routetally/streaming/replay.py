@@ -6,10 +6,11 @@ from contextlib import AbstractContextManager
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from routetally.session import settings
 from routetally.sinks.csv import write_csv
 from routetally.sources.csv import LINE_BREAK_NOTES, stream_csv
 from routetally.sources.tables import stream_parquet
-from routetally.storage import ScratchFolder
+from routetally.storage import UNSORTED_WRITE, ScratchFolder
 from routetally.streaming.job import StreamJob
 
 
@@ -30,12 +31,14 @@ class Replay(AbstractContextManager):
         self.folder = self._arrived.path
         by_delivery = feed.withColumn("delivery", F.col("delivery_no"))
         if as_csv:
-            write_csv(by_delivery, self._waiting.path, split_by="delivery")
+            with settings(spark, UNSORTED_WRITE):
+                write_csv(by_delivery, self._waiting.path, split_by="delivery")
             for note in set(LINE_BREAK_NOTES.values()).intersection(self._waiting.names()):
                 (self._waiting / note).move_to(self._arrived / note)
             self.stream = stream_csv(spark, self.folder, feed.schema)
         else:
-            by_delivery.write.partitionBy("delivery").parquet(self._waiting.path)
+            with settings(spark, UNSORTED_WRITE):
+                by_delivery.write.partitionBy("delivery").parquet(self._waiting.path)
             self.stream = stream_parquet(spark, self.folder, feed.schema)
 
     def __exit__(self, *failure) -> None:

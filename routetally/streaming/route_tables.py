@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from routetally.functions.times import HOUR, period_no, utc_text
 from routetally.operators.ranks import top_n_per_group
 from routetally.schemas import FEED_DDL, ROUTE_KEY, ROUTE_KEY_DDL
+from routetally.session import settings
 from routetally.sinks.upsert_table import BUCKETS, KeyedTable, UpsertTable
-from routetally.storage import cached
+from routetally.storage import UNSORTED_WRITE, cached
 from routetally.streaming.job import StreamJob
 
 UNKNOWN_HOUR = "unknown"
@@ -28,7 +29,8 @@ class FeedArchive(StreamJob):
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         hour = F.coalesce(utc_text(F.timestamp_seconds(self._hour_no * HOUR)), F.lit(UNKNOWN_HOUR))
-        self.archive.append(batch.withColumns({"event_hour": hour, "copies": F.lit(1)}), batch_id)
+        with settings(batch.sparkSession, UNSORTED_WRITE):
+            self.archive.append(batch.withColumns({"event_hour": hour, "copies": F.lit(1)}), batch_id)
 
     def result(self) -> DataFrame:
         return self.archive.read()

@@ -17,7 +17,7 @@ from routetally.streaming.route_updates import CurrentListRanking, RouteListUpda
 from routetally.streaming.sent_files import SentFileCounts
 from routetally.streaming.sessions import AirportSessions
 from routetally.validation import ReconciliationError
-from tests.support import HEADER, arrow_table, at, bag, csv_lines, feed_of, route, routes_of, tuples
+from tests.support import HEADER, arrow_table, at, bag, csv_lines, feed_of, route, routes_of, task_metrics, tuples
 
 
 def records_of(spark, rows):
@@ -103,6 +103,15 @@ def test_compaction_folds_past_hours_once_and_again_after_late_rows(spark, tmp_p
     assert max(sizes) <= limit and len(sizes) == 2
 
 
+def test_no_task_holds_the_rows_of_the_archive_file_that_it_writes(spark, tmp_path):
+    past, job = [(second, "A") for second in range(600)], FeedArchive(spark, str(tmp_path / "feed"))
+    with task_metrics(spark, tmp_path) as tasks:
+        replay(job, feed_of(spark, past, [*past, (3600, "B")]))
+        archive = compact_archive(spark, job.target)
+    assert bag(archive.select("copies")) == {(2,): 600, (1,): 1}
+    assert {task["Peak Execution Memory"] for task in tasks if task["Output Metrics"]["Records Written"]} == {0}
+
+
 def test_files_whose_copies_do_not_add_up_replace_nothing(spark, tmp_path, archived, monkeypatch):
     archive = FeedArchive(spark, str(tmp_path))
     rows, files = bag(archive.result()), set(tmp_path.rglob("*.parquet"))
