@@ -24,6 +24,14 @@ def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.arange(offsets[-1]) + np.repeat(starts - offsets[:-1], lengths)
 
 
+def lists_at(values: np.ndarray, offsets: np.ndarray, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The values and offsets of the lists with these numbers. Arrow copies each list whole, not value by value."""
+    buffers = [None, pa.py_buffer(offsets * values.itemsize), pa.py_buffer(values)]
+    _, bounds, taken = pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers).take(numbers).buffers()
+    offsets = np.frombuffer(bounds, np.int64, len(numbers) + 1) // values.itemsize
+    return np.frombuffer(taken, values.dtype, offsets[-1]), offsets
+
+
 def reduce_lists(values: np.ndarray, offsets: np.ndarray, how: np.ufunc = np.add) -> np.ndarray:
     """Each list reduced to one value, or to one row if the values are rows. An empty list gives zero."""
     filled = np.diff(offsets) > 0

@@ -15,6 +15,10 @@ from routetally.llm.texts import text_slices
 # Terms are hashed to this many values, which bounds the statistics of any corpus at 4 MB.
 TERM_BITS = 20
 
+# Tasks hand on their counts in this many bands of terms, each one row, rather than in a row per term.
+_BANDS = 64
+_BAND = "band long, texts binary"
+
 # The usual saturation of term frequency and weight of text length.
 _K1, _B = 1.2, 0.75
 
@@ -27,12 +31,15 @@ class Analyzer:
 
     def terms(self, ids: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The hashed words of texts that each have at least one id, and each text's offset among them."""
+        ids = ids.astype(np.intp)
         last = self.word_ends.take(ids, mode="clip")
         last[offsets[1:] - 1] = True
         ends = np.flatnonzero(last)
-        sums = np.cumsum(scramble(np.arange(len(self.word_ends))).take(ids, mode="clip"))
-        words = np.diff(sums.take(ends), prepend=np.uint64(0))
-        return (words >> np.uint64(64 - TERM_BITS)).view(np.int64), np.searchsorted(ends, offsets)
+        hashes = scramble(np.arange(len(self.word_ends))).take(ids, mode="clip")
+        words = np.cumsum(hashes, out=hashes).take(ends)
+        words[1:] -= words[:-1]
+        words >>= np.uint64(64 - TERM_BITS)
+        return words.view(np.int64), np.searchsorted(ends, offsets)
 
     def postings(self, ids: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Text number, term and term frequency, ordered by text and term."""
@@ -53,10 +60,8 @@ class Statistics:
     def of(cls, texts: DataFrame, analyzer: Analyzer) -> "Statistics":
         """Count over a stored table with the ``ids`` and ``length`` of every text."""
         count, mean_length = texts.agg(F.count("*"), F.avg("length")).first()
-        partial_counts = texts.select("ids").mapInArrow(partial(_count_terms, analyzer), "term int, texts long")
-        counted = partial_counts.groupBy("term").agg(F.sum("texts").alias("texts")).toArrow()
-        holders = np.zeros(1 << TERM_BITS)
-        holders[counted["term"].to_numpy()] = counted["texts"].to_numpy()
+        partial_counts = texts.select("ids").mapInArrow(partial(_count_terms, analyzer), _BAND)
+        holders = _total(partial_counts.repartition("band").mapInArrow(_add_bands, _BAND).toArrow().to_batches())
         return cls(analyzer, np.log1p((count - holders + 0.5) / (holders + 0.5)).astype(np.float32), mean_length or 1.0)
 
 
@@ -93,5 +98,24 @@ def _count_terms(analyzer: Analyzer, batches: Iterable[pa.RecordBatch]) -> Itera
         for rows in text_slices(batch["ids"]):
             _, terms, _ = analyzer.postings(*from_binary(batch["ids"][rows], "<u4"))
             np.add.at(holders, terms, 1)
-    terms = np.flatnonzero(holders)
-    yield pa.record_batch({"term": terms.astype(np.int32), "texts": holders[terms]})
+    yield _bands(holders)
+
+
+def _add_bands(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    yield _bands(_total(batches))
+
+
+def _bands(holders: np.ndarray) -> pa.RecordBatch:
+    """The bands in which any term was counted."""
+    bands = holders.astype("<i8", copy=False).reshape(_BANDS, -1)
+    filled = np.flatnonzero(bands.any(axis=1))
+    return pa.record_batch({"band": filled, "texts": pa.array([bands[band].tobytes() for band in filled], pa.binary())})
+
+
+def _total(batches: Iterable[pa.RecordBatch]) -> np.ndarray:
+    """Each term's count in all the bands together."""
+    bands = np.zeros(1 << TERM_BITS, np.int64).reshape(_BANDS, -1)
+    for batch in batches:
+        for band, texts in zip(batch["band"].to_pylist(), batch["texts"], strict=True):
+            bands[band] += np.frombuffer(texts.as_buffer(), "<i8")
+    return bands.ravel()

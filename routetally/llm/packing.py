@@ -15,10 +15,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from routetally.llm import bm25
-from routetally.llm.arrays import binary_array, from_binary, offsets_of, owners, ranges, reduce_lists
+from routetally.llm.arrays import binary_array, from_binary, lists_at, offsets_of, owners, reduce_lists
 from routetally.llm.tables import stored
 from routetally.llm.texts import BLOCK_BYTES, string_hashes, text_blocks
-from routetally.llm.tokenizing import Encoder, word_ends
+from routetally.llm.tokenizing import word_ends, worker_encoder
 from routetally.session import shuffle_partitions
 from routetally.validation import whole_number
 
@@ -75,7 +75,7 @@ def _cut(
     tokenizer: str, analyzer: bm25.Analyzer, end_id: int, window: int, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """Each document's ids in chunks of one window; the last may be shorter."""
-    encode = Encoder(tokenizer)
+    encode = worker_encoder(tokenizer)
     for block in text_blocks(batches, 2 * BLOCK_BYTES):
         ids, doc_offsets = encode(block["text"], end_id)
         doc_tokens = np.diff(doc_offsets)
@@ -103,13 +103,14 @@ def _pack_shard(rests: pa.Table, statistics: bm25.Statistics, window: int, query
     contents = string_hashes(rests["ids"].combine_chunks())
     pieces = _fill_windows(partial(index.scores, query_terms=query_terms), np.diff(offsets).tolist(), contents, window)
     rest, skipped, length, seed, offset = np.array(list(pieces)).T
+    cuts, numbers = np.unique(offsets[rest] + skipped, return_inverse=True)
     return pa.table(
         {
             "doc_id": rests["doc_id"].take(rest),
             "start": rests["start"].to_numpy()[rest] + skipped,
             "length": length,
             "doc_tokens": rests["doc_tokens"].take(rest),
-            "ids": binary_array(ids.take(ranges(offsets[rest] + skipped, length)), offsets_of(length)),
+            "ids": binary_array(*lists_at(ids, np.append(cuts, len(ids)), numbers)),
             "sequence_id": rests["chunk"].take(seed),
             "offset": offset,
         }

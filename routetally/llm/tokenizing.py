@@ -2,19 +2,21 @@
 
 import json
 import os
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable
+from functools import lru_cache
 from pathlib import Path
+from string import ascii_lowercase
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from routetally.llm.arrays import offsets_of, ranges
+from routetally.llm.arrays import lists_at, offsets_of
 from routetally.llm.texts import Words, as_strings
 
-# An encoder remembers the ids of this many pieces of words, in about 10 MB.
-_REMEMBERED_PIECES = 250_000
+# An encoder remembers the ids of this many pieces of words, in about 40 MB.
+_REMEMBERED_PIECES = 1_000_000
 
 # Most words are some of these letters followed by some of these signs.
 _LETTERS = "".join(filter(str.isalpha, map(chr, [*range(0x80), *range(0xC0, 0x100)])))
@@ -46,7 +48,7 @@ class Encoder:
         self._tokenizer.no_padding()
         self._tokenizer.encode_special_tokens = specials_as_text
         self._pieces = pa.array([], pa.string())
-        self._ids, self._lengths = np.zeros(0, "<u4"), np.zeros(0, np.int64)
+        self._ids, self._starts = np.zeros(0, "<u4"), np.zeros(1, np.int64)
         self._by_word = self._passes_probe()
 
     def __call__(self, texts: pa.Array, end_id: int | None = None) -> tuple[np.ndarray, np.ndarray]:
@@ -69,34 +71,54 @@ class Encoder:
 
     def _by_words(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
         piece_ids, piece_offsets = self._of_pieces(_pieces(words.vocabulary))
-        word_offsets = piece_offsets[::2]
-        counts = np.diff(word_offsets).take(words.numbers)
-        return piece_ids.take(ranges(word_offsets.take(words.numbers), counts)), offsets_of(counts)[words.offsets]
+        ids, offsets = lists_at(piece_ids, piece_offsets[::2], words.numbers)
+        return ids, offsets[words.offsets]
 
     def _of_pieces(self, pieces: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        known = len(self._pieces)
-        merged = pa.concat_arrays([self._pieces, pieces]).dictionary_encode()
-        new_ids, new_lengths = _flattened(self._encode_pieces(as_strings(merged.dictionary[known:])))
-        ids, lengths = np.concatenate([self._ids, new_ids]), np.concatenate([self._lengths, new_lengths])
-        starts = offsets_of(lengths)
-        self._pieces, self._lengths = merged.dictionary[:_REMEMBERED_PIECES], lengths[:_REMEMBERED_PIECES]
-        self._ids = ids[: starts[len(self._pieces)]]
-        entries = merged.indices.to_numpy()[known:]
-        counts = lengths.take(entries)
-        return ids.take(ranges(starts.take(entries), counts)), offsets_of(counts)
-
-    def _encode_pieces(self, pieces: list[str]) -> Iterator[list[int]]:
-        tokenize, is_plain = self._tokenizer.model.tokenize, set(_LETTERS.lower()).issuperset
+        wanted = pieces.dictionary_encode()
+        # The remembered pieces are looked up among the wanted ones, which make the far smaller hash table.
+        numbers = pc.index_in(self._pieces, wanted.dictionary)
+        entries = np.full(len(wanted.dictionary), -1)
+        entries[numbers.drop_null().to_numpy()] = np.flatnonzero(numbers.is_valid())
+
+        new = np.flatnonzero(entries < 0)
+        entries[new] = len(self._pieces) + np.arange(len(new))
+        new_pieces = wanted.dictionary.take(new)
+        new_ids, new_offsets = self._encode_pieces(new_pieces)
+        ids = np.concatenate([self._ids, new_ids])
+        starts = np.concatenate([self._starts, len(self._ids) + new_offsets[1:]])
+        self._pieces = pa.concat_arrays([self._pieces, new_pieces])[:_REMEMBERED_PIECES]
+        self._ids, self._starts = ids[: starts[len(self._pieces)]], starts[: len(self._pieces) + 1]
+        return lists_at(ids, starts, entries.take(wanted.indices.to_numpy()))
+
+    def _encode_pieces(self, pieces: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        is_plain = pc.binary_length(pc.utf8_ltrim(pieces, _LETTERS.lower())).to_numpy() == 0
+        plain, others = np.flatnonzero(is_plain), np.flatnonzero(~is_plain)
+        by_model = self._encode_letters(pieces.take(plain).to_numpy(zero_copy_only=False))
+        in_full = _flattened(map(self._encode, as_strings(pieces.take(others))))
+        ids, lengths = map(np.concatenate, zip(by_model, in_full, strict=True))
+        return lists_at(ids, offsets_of(lengths), np.argsort(np.concatenate([plain, others])))
+
+    def _encode_letters(self, pieces: Iterable[str]) -> tuple[np.ndarray, np.ndarray]:
+        tokenize, spelling = self._tokenizer.model.tokenize, self._model_letters
+        keeps_ascii = ascii_lowercase.translate(spelling) == ascii_lowercase
+        ids, ends = [], [0]
         for piece in pieces:
-            if is_plain(piece):
-                yield [token.id for token in tokenize(piece.translate(self._model_letters))]
-            else:
-                yield self._encode(piece)
+            for token in tokenize(piece if keeps_ascii and piece.isascii() else piece.translate(spelling)):
+                ids.append(token.id)
+            ends.append(len(ids))
+        return np.array(ids, "<u4"), np.diff(ends)
 
     def _encode(self, text: str) -> list[int]:
         return self._tokenizer.encode(text, add_special_tokens=False).ids
 
 
+@lru_cache(maxsize=1)
+def worker_encoder(definition: str) -> Encoder:
+    """An encoder that the tasks of one Python worker use in turn, so that each profits from what it remembers."""
+    return Encoder(definition)
+
+
 def word_ends(definition: str) -> np.ndarray:
     """For each id, whether a word ends with it. If the vocabulary marks no word ends, every token counts as a word."""
     suffix = json.loads(definition)["model"].get("end_of_word_suffix") or ""

@@ -11,7 +11,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from routetally.llm import bm25, queries, token_files, tokenizing
+from routetally.llm import bm25, packing, queries, token_files, tokenizing
 from routetally.llm.arrays import offsets_of
 from routetally.llm.packing import pack
 from routetally.llm.token_files import count_tokens, write_token_files
@@ -45,6 +45,15 @@ def test_any_tokenizer_and_any_memory_give_the_same_ids(name, monkeypatch):
         assert encode(pa.array([text]))[0].tolist() == ids_of(text, plain)
 
 
+def test_a_worker_tokenises_a_word_once_for_all_its_tasks(monkeypatch):
+    batch = pa.record_batch({"doc_id": [1], "text": [prose(5, 200, "fr")]})
+    task = (DEFINITION, bm25.Analyzer(tokenizing.word_ends(DEFINITION)), 1, 64, [batch])
+    first, tokenised, encode = list(packing._cut(*task)), [], Encoder._encode_pieces
+    monkeypatch.setattr(Encoder, "_encode_pieces", lambda self, new: tokenised.extend(new) or encode(self, new))
+    assert list(packing._cut(*task)) == first
+    assert tokenised == []
+
+
 @pytest.mark.parametrize(("id_type", "block_tokens"), [("<u2", 3), (">u4", 1000)])
 def test_documents_are_stitched_across_blocks(spark, tmp_path, monkeypatch, id_type, block_tokens):
     monkeypatch.setattr(token_files, "_STRETCH_BLOCKS", 4)
@@ -85,6 +94,16 @@ def test_index_scores_equal_the_formula():
     assert shard.scores(0, query_terms=30)[1:] == pytest.approx(expected)
 
 
+def test_term_statistics_add_up_over_tasks(spark):
+    texts = [random.Random(seed).choices(range(300), k=40) for seed in range(20)]
+    rows = spark.createDataFrame([(np.array(text, "<u4").tobytes(), 40) for text in texts], "ids binary, length long")
+    analyzer = bm25.Analyzer(np.ones(300, bool))
+    terms, _ = analyzer.terms(np.arange(300), np.array([0, 300]))
+    holders = np.bincount([term for text in texts for term in set(terms[text])], minlength=1 << bm25.TERM_BITS)
+    idf = bm25.Statistics.of(rows.repartition(3), analyzer).idf
+    assert np.allclose(idf, np.log(1 + (20 - holders + 0.5) / (holders + 0.5)))
+
+
 def sequences_of(pieces, window):
     """The pieces by sequence, checked to lie without gaps and within the window."""
     sequences = defaultdict(list)
