stream_route_history: build versions from the batch in hand

Symptom: Each batch stored its records, read them back three times and joined them to their own keys before it worked out any version.
Evidence: On 2.6 M feed rows the job read 12,636,207 rows in 21 stages; 7.5 M were the records just written and 1.6 M their keys, and the new versions were shuffled to compare them with an empty table.
Fix: Look up only what earlier batches stored and add the batch's cached records to that; versions are compared only when some are stored.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1436 -> 1404 s, shuffle 8.78 -> 5.31 GB, spill 0.00 -> 0.00 GB, read 3.97 -> 2.75 GB, longest task 21 -> 20 s, peak JVM execution memory of a task 621 -> 503 MB; at 6 GB of input CPU 5974 -> 5681 s, shuffle 53.27 -> 31.89 GB, spill 0.00 -> 0.00 GB, read 23.87 -> 16.19 GB, longest task 26 -> 39 s, peak JVM execution memory of a task 570 -> 570 MB; with hot keys, at 1 GB of input CPU 2032 -> 874 s, shuffle 8.78 -> 5.31 GB, spill 0.00 -> 0.00 GB, read 3.97 -> 2.75 GB, longest task 27 -> 17 s, peak JVM execution memory of a task 621 -> 503 MB.

@@ -187,13 +187,18 @@ class KeyedTable(UpsertTable):
         rows = self.read_parts(parts)
         return self._fold(rows) if any(len(of_bucket) > 1 for of_bucket in parts.values()) else rows
 
-    def with_keys_of(self, rows: DataFrame) -> DataFrame:
-        """The rows that have the keys of ``rows``. Only their buckets are read, and few keys need no shuffle."""
+    def with_keys_of(self, rows: DataFrame, as_if_appended: bool = False) -> DataFrame:
+        """The rows that have the keys of ``rows``. Only their buckets are read, and few keys need no shuffle.
+
+        ``as_if_appended`` gives what would be found after ``append(rows)``, without reading ``rows`` back.
+        """
+        added = rows.to(self._schema) if as_if_appended else no_rows(self.spark, self._schema)
         if not self.parts():
-            return self.read()
+            return self.read().unionByName(added)
         wanted = materialize(rows.select(*self._keys).distinct(), "keys")
         stored = super().read(self.slices_of(wanted))
-        return self._fold(measure_spread(stored, self._keys).join(stored, wanted, self._keys, "left_semi"))
+        found = measure_spread(stored, self._keys).join(stored, wanted, self._keys, "left_semi")
+        return self._fold(found.unionByName(added))
 
     def append(self, rows: DataFrame, batch_id: int | None = None) -> None:
         """Add rows that are already folded among themselves."""

@@ -39,12 +39,12 @@ class RouteHistory(StreamJob):
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         with cached(_one_per_time(batch.where(~is_incomplete()))) as arrivals:
-            self.records.append(arrivals, batch_id)
             before = self.versions.with_keys_of(arrivals).where("holds").select(*_VERSION, F.lit(False).alias("holds"))
-            after = versions_of(self.records.with_keys_of(arrivals)).withColumn("holds", F.lit(True))
-        both = before.unionByName(after).groupBy(*_VERSION).agg(F.count("*").alias("sides"), F.max("holds"))
-        changed = both.where("sides = 1").drop("sides").toDF(*_VERSION, "holds").withColumn("batch", F.lit(batch_id))
-        self.versions.append(changed, batch_id)
+            records = self.records.with_keys_of(arrivals, as_if_appended=True)
+            after = versions_of(records).withColumn("holds", F.lit(True))
+            changed = _on_one_side(before, after) if self.versions.parts() else after
+            self.versions.append(changed.withColumn("batch", F.lit(batch_id)), batch_id)
+            self.records.append(arrivals, batch_id)
 
     def result(self) -> DataFrame:
         return self.versions.read().where("holds").select(*_VERSION)
@@ -80,6 +80,12 @@ def versions_of(records: DataFrame) -> DataFrame:
     )
 
 
+def _on_one_side(before: DataFrame, after: DataFrame) -> DataFrame:
+    """The versions that only one of the two tables has, each with that table's ``holds``."""
+    both = before.unionByName(after).groupBy(*_VERSION).agg(F.count("*").alias("sides"), F.max("holds"))
+    return both.where("sides = 1").drop("sides").toDF(*_VERSION, "holds")
+
+
 def _one_per_time(records: DataFrame) -> DataFrame:
     return latest_per_key(records, [*ROUTE_KEY, "event_ts"], by=["record_id"])
 

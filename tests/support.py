@@ -130,5 +130,10 @@ def task_metrics(spark, folder):
     tasks += [event["Task Metrics"] for event in events if "Task Metrics" in event]
 
 
+def rows_read(tasks):
+    """How many rows the tasks of :func:`task_metrics` have read from files. A cached block of rows counts as one."""
+    return sum(task["Input Metrics"]["Records Read"] for task in tasks)
+
+
 def physical_plan(rows):
     return rows._jdf.queryExecution().executedPlan().toString()

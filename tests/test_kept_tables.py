@@ -4,6 +4,7 @@ import random
 from itertools import groupby, pairwise
 
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from routetally.cli import main
@@ -17,7 +18,19 @@ from routetally.streaming.route_updates import CurrentListRanking, RouteListUpda
 from routetally.streaming.sent_files import SentFileCounts
 from routetally.streaming.sessions import AirportSessions
 from routetally.validation import ReconciliationError
-from tests.support import HEADER, arrow_table, at, bag, csv_lines, feed_of, route, routes_of, task_metrics, tuples
+from tests.support import (
+    HEADER,
+    arrow_table,
+    at,
+    bag,
+    csv_lines,
+    feed_of,
+    route,
+    routes_of,
+    rows_read,
+    task_metrics,
+    tuples,
+)
 
 
 def records_of(spark, rows):
@@ -77,6 +90,35 @@ def test_late_records_split_and_move_versions(spark, tmp_path):
     assert tuples(job.as_of(F.lit(at(starts[1][0]))).select("code_share")) == [starts[1][1:]]
 
 
+@pytest.mark.parametrize("earlier", [[], [1]], ids=["first batch", "later batch"])
+def test_the_history_does_not_read_a_batch_back(spark, tmp_path, earlier):
+    feed = Replay(feed_of(spark, [(5, "A")], [(second, "A") for second in range(2000)]))
+    job = RouteHistory(spark, str(tmp_path / "history"))
+    feed.play(job, earlier)
+    with task_metrics(spark, tmp_path) as tasks:
+        versions = feed.play(job, [2])
+    assert bag(versions.select("valid_from", "valid_to")) == bag([(at(0), None)])
+    assert 2000 <= rows_read(tasks) < 2 * 2000
+
+
+@pytest.mark.parametrize("table", ["records", "versions"])
+def test_a_history_of_repeats_and_nulls_survives_a_stop_between_its_tables(spark, tmp_path, table):
+    def power_cut(*_):
+        raise RuntimeError("power cut")
+
+    first = [(1, 1, at(10), *route("A")), (2, 1, at(70), *route("A")), (3, 1, None, *route("A", code_share="Y"))]
+    second = [(1, 2, at(10), *route("A")), (4, 2, at(70), *route("A", code_share="")), (5, 2, at(5), *route(None))]
+    feed = Replay(spark.createDataFrame(arrow_table("route_feed", 2 * [*first, *second]), FEED))
+    for _ in feed.waiting():
+        failing = RouteHistory(spark, str(tmp_path))
+        getattr(failing, table).append = power_cut
+        with pytest.raises(StreamingQueryException, match="power cut"):
+            feed.play(failing)
+        versions = feed.play(RouteHistory(spark, str(tmp_path)), [])
+    periods = versions.select("valid_from", "valid_to", "code_share")
+    assert bag(periods) == bag([(at(10), at(70), None), (at(70), None, "")])
+
+
 @pytest.fixture
 def archived(spark, tmp_path):
     """An archive of two deliveries, and a third that is still to come."""
