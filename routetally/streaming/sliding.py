late_row_backfill: store the closed windows of a backlog only once

Symptom: Every window count of the starting backlog was written to the table of open counts, read back, shuffled and written again to the table of counts.
Evidence: On 2.6 M feed rows, 3,424,339 counts took that detour although only 585,630 were still open, and 80 MB were shuffled to merge them with an empty table.
Fix: The first batch goes straight into the table of counts, without a merge where nothing is stored, and only the slices with open windows are read to carry those on; the recount and its comparison stay whole.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1448 -> 1294 s, shuffle 4.40 -> 3.35 GB, spill 0.00 -> 0.00 GB, read 4.68 -> 4.54 GB, longest task 15 -> 18 s, peak JVM execution memory of a task 604 -> 570 MB; at 6 GB of input CPU 6195 -> 4795 s, shuffle 26.74 -> 20.39 GB, spill 5.97 -> 0.00 GB, read 29.21 -> 27.29 GB, longest task 34 -> 19 s, peak JVM execution memory of a task 1107 -> 839 MB; with hot keys, at 1 GB of input CPU 1498 -> 1332 s, shuffle 4.57 -> 3.47 GB, spill 0.00 -> 0.00 GB, read 4.78 -> 4.60 GB, longest task 14 -> 22 s, peak JVM execution memory of a task 671 -> 570 MB.

@@ -6,13 +6,13 @@ job then forgets the window and leaves later arrivals out of it, so it holds onl
 
 from abc import abstractmethod
 from collections.abc import Sequence
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from routetally.functions.text import comma_line
-from routetally.functions.times import period_no, shifted, utc_text
+from routetally.functions.times import MICROS, period_no, shifted, utc_text
 from routetally.operators.counts import in_windows, windowed_count
 from routetally.operators.ranks import top_n_per_group
 from routetally.options import SlidingOptions
@@ -89,14 +89,18 @@ class SlidingJob(LatenessJob):
         """Write the output, given each count that was open in this batch as of every delivery that raised it."""
 
     def write_deliveries(self, records: DataFrame, deliveries: Deliveries, batch_id: int) -> None:
-        def carry_on(stored: DataFrame, arrivals: DataFrame) -> DataFrame:
-            carried = stored.where(F.col("is_latest") & self.is_open(deliveries.newest_before(0)))
-            return _running_counts(carried.drop("is_latest").unionByName(arrivals))
+        self.open.merge(self._arrivals(records), partial(self._carry_on, deliveries), batch_id)
+        self.publish(self.open.read(), deliveries, batch_id)
 
+    def _arrivals(self, records: DataFrame) -> DataFrame:
+        """A count of one for each record and each of its windows that still takes it."""
         placed = in_windows(records, ["delivery", "newest_before", *AIRPORT], "event_ts", self.windows)
         in_time = placed.where(self.is_open(F.col("newest_before"))).selectExpr(*_KEY, "delivery AS delivery_no")
-        self.open.merge(in_time.withColumns({"count_routes": F.lit(1), "count_updates": F.lit(1)}), carry_on, batch_id)
-        self.publish(self.open.read(), deliveries, batch_id)
+        return in_time.withColumns({"count_routes": F.lit(1), "count_updates": F.lit(1)})
+
+    def _carry_on(self, deliveries: Deliveries, stored: DataFrame, arrivals: DataFrame) -> DataFrame:
+        carried = stored.where(F.col("is_latest") & self.is_open(deliveries.newest_before(0)))
+        return _running_counts(carried.drop("is_latest").unionByName(arrivals))
 
     def is_open(self, newest: Column) -> Column:
         """Whether a row's window still takes records once the time ``newest`` has been seen."""
@@ -158,7 +162,11 @@ class ClosedWindowRankings(ClosedWindowCounts):
 
 
 class CurrentWindowCounts(SlidingJob):
-    """Keeps the table ``counts`` current, open windows included, by upserting the counts that change."""
+    """Keeps the table ``counts`` current, open windows included, by upserting the counts that change.
+
+    The backlog with which a job starts goes straight into ``counts``, and only its open windows are copied to ``open``.
+    Later batches go through ``open``, since a repair may by then have added records to ``counts`` that are yet to come.
+    """
 
     @cached_property
     def counts(self) -> UpsertTable:
@@ -166,6 +174,13 @@ class CurrentWindowCounts(SlidingJob):
         slice_no = period_no(F.col("window_start"), _WINDOWS_PER_SLICE * self.windows.slide)
         return UpsertTable(self.spark, f"{self.target}/counts", layout, slice_no)
 
+    def write_deliveries(self, records: DataFrame, deliveries: Deliveries, batch_id: int) -> None:
+        if self.counts.parts() or self.open.parts():
+            super().write_deliveries(records, deliveries, batch_id)
+        else:
+            self.publish(self._carry_on(deliveries, self.open.read(), self._arrivals(records)), deliveries, batch_id)
+            self.open.append(self._still_open(deliveries), batch_id)
+
     def publish(self, counts: DataFrame, deliveries: Deliveries, batch_id: int) -> None:
         raised = counts.where(F.col("is_latest") & (F.col("delivery_no") >= deliveries.numbers[0])).drop("is_latest")
         self.counts.merge(raised.withColumnRenamed("delivery_no", "last_delivery_no"), _raise_counts, batch_id)
@@ -173,6 +188,16 @@ class CurrentWindowCounts(SlidingJob):
     def result(self) -> DataFrame:
         return self.counts.read()
 
+    def _still_open(self, deliveries: Deliveries) -> DataFrame:
+        """The stored counts that more of the last delivery, or a later one, can raise. Only their slices are read."""
+        last_turn, slices = len(deliveries.numbers) - 1, list(self.counts.parts())
+        if (newest := deliveries.newest[last_turn]) is not None:
+            earliest_start = newest // MICROS - self.delay_seconds - self.windows.width
+            first_slice = earliest_start // (_WINDOWS_PER_SLICE * self.windows.slide)
+            slices = [name for name in slices if int(name) >= first_slice]
+        counts = self.counts.read(slices).where(self.is_open(deliveries.newest_before(last_turn)))
+        return counts.withColumnRenamed("last_delivery_no", "delivery_no").withColumn("is_latest", F.lit(True))
+
 
 def _running_counts(additions: DataFrame) -> DataFrame:
     """Each count, and how many deliveries have raised it, as of every delivery that adds to it."""
@@ -201,5 +226,7 @@ def _log_lines(counts: DataFrame, top_n: int, labels: Sequence[str] = ()) -> Dat
 
 def _raise_counts(stored: DataFrame, changes: DataFrame) -> DataFrame:
     """Upsert window counts. All their figures only grow, so the greater of two is the newer."""
+    if stored.isEmpty():
+        return changes
     newest = (F.max(name).alias(name) for name in ("count_routes", "count_updates", "last_delivery_no"))
     return stored.unionByName(changes).groupBy(*_KEY).agg(*newest)

@@ -24,7 +24,7 @@ from routetally.streaming.route_updates import RouteListUpdates
 from routetally.streaming.sessions import AirportSessions
 from routetally.streaming.sliding import ClosedWindowRankings, CurrentWindowCounts, ReadClockLog, SlidingLog
 from routetally.validation import ReconciliationError
-from tests.support import at, bag, csv_lines, feed_of, route, routes_of, tuples, write_tables
+from tests.support import at, bag, csv_lines, feed_of, route, routes_of, rows_read, task_metrics, tuples, write_tables
 
 
 def state_rows_after_each_delivery(job, feed):
@@ -274,6 +274,45 @@ def test_repair_restores_the_full_counts_once(spark, tmp_path):
     assert bag(job.result()) == repaired
 
 
+def test_the_closed_windows_of_a_backlog_are_written_once(spark, tmp_path):
+    feed = Replay(feed_of(spark, [(1, f"A{n}") for n in range(500)] + [(9000, "B")], [(9001, "B")]))
+    feed.deliver(1, 2)
+    with task_metrics(spark, tmp_path) as tasks:
+        counts = CurrentWindowCounts(spark, str(tmp_path / "job")).drain(feed.stream)
+    assert counts.count() == 1000 + 2
+    assert sum(task["Output Metrics"]["Records Written"] for task in tasks) == 1000 + 2 * 2
+    assert rows_read(tasks) == 2 * 502 + 2
+
+
+@pytest.mark.parametrize("start", [0, -60 * 365 * 86400], ids=["after 1970", "before 1970"])
+@pytest.mark.parametrize("meanwhile", ["nothing", "failure", "repair"])
+def test_the_last_delivery_of_a_backlog_can_go_on(spark, tmp_path, start, meanwhile):
+    def power_cut(*_):
+        raise RuntimeError("power cut")
+
+    def send(*deliveries):
+        feed_of(spark, *deliveries).write.mode("append").parquet(inbox)
+
+    inbox, job = str(tmp_path / "inbox"), CurrentWindowCounts(spark, str(tmp_path / "job"))
+    # Of the two windows that hold second 597, only the last of its slice is open for the second delivery.
+    early = (start + 597, None)
+    send([early, early, (None, "A"), (start + 619, "B")], [early, (start + 9000, "B")])
+    if meanwhile == "failure":
+        failing = CurrentWindowCounts(spark, job.target)
+        failing.open._commit = power_cut
+        with pytest.raises(StreamingQueryException, match="power cut"):
+            failing.drain(failing.read(inbox, parquet=True))
+    job.drain(job.read(inbox, parquet=True))
+    send([], [early], [early])
+    if meanwhile == "repair":
+        repair_counts(job, spark.read.parquet(inbox))
+    counts = job.drain(job.read(inbox, parquet=True)).where("source_airport IS NULL")
+    closed, still_open = (5, 5) if meanwhile == "repair" else (2, 4)
+    assert bag(counts.select("window_start", "count_routes", "count_updates", "last_delivery_no")) == bag(
+        [(at(start + 590), closed, 1, 1), (at(start + 595), still_open, 2, 2)]
+    )
+
+
 def test_a_repair_that_misplaces_a_count_is_noticed(spark, tmp_path, monkeypatch):
     feed, job = feed_of(spark, [(1, None)]), CurrentWindowCounts(spark, str(tmp_path))
     swapped = {"source_airport": F.col("source_airport_id"), "source_airport_id": F.col("source_airport")}
