@@ -168,6 +168,7 @@ class KeyedTable(UpsertTable):
     ``fold`` reduces any rows to those that count, such as each key's newest. The slices are ``buckets``
     by the hash of ``keys``. A bucket's newest parts are folded into one with older parts of like size,
     so a batch writes little more than itself, and a row is rewritten only a few times in its life.
+    ``fold_rereads`` says that the fold makes several passes. A lookup then hands it a scratch table, not a join.
     """
 
     def __init__(
@@ -178,14 +179,15 @@ class KeyedTable(UpsertTable):
         keys: Sequence[str],
         fold: Callable[[DataFrame], DataFrame],
         buckets: int = BUCKETS,
+        fold_rereads: bool = False,
     ):
         super().__init__(spark, path, schema, F.pmod(F.xxhash64(*keys), whole_number("buckets", buckets)))
-        self._keys, self._fold = list(keys), fold
+        self._keys, self._fold, self._fold_rereads = list(keys), fold, fold_rereads
 
     def read(self, slices: Collection[str] | None = None) -> DataFrame:
         parts = self.parts(slices)
         rows = self.read_parts(parts)
-        return self._fold(rows) if any(len(of_bucket) > 1 for of_bucket in parts.values()) else rows
+        return rows if _are_folded(parts) else self._fold(rows)
 
     def with_keys_of(self, rows: DataFrame, as_if_appended: bool = False) -> DataFrame:
         """The rows that have the keys of ``rows``. Only their buckets are read, and few keys need no shuffle.
@@ -196,9 +198,12 @@ class KeyedTable(UpsertTable):
         if not self.parts():
             return self.read().unionByName(added)
         wanted = materialize(rows.select(*self._keys).distinct(), "keys")
-        stored = super().read(self.slices_of(wanted))
-        found = measure_spread(stored, self._keys).join(stored, wanted, self._keys, "left_semi")
-        return self._fold(found.unionByName(added))
+        parts = self.parts(self.slices_of(wanted))
+        stored = self.read_parts(parts)
+        found = measure_spread(stored, self._keys).join(stored, wanted, self._keys, "left_semi").unionByName(added)
+        if _are_folded(parts) and not as_if_appended:
+            return found
+        return self._fold(materialize(found, "found") if self._fold_rereads else found)
 
     def append(self, rows: DataFrame, batch_id: int | None = None) -> None:
         """Add rows that are already folded among themselves."""
@@ -235,6 +240,11 @@ def superseded(spark: SparkSession, table: str, versions_kept: int = 2) -> list[
     return sorted(f"{root.path}/{name}" for name in unused + old_notes)
 
 
+def _are_folded(parts: Parts) -> bool:
+    """Each part of a keyed table is folded in itself, so only a bucket with several has anything left to settle."""
+    return all(len(of_bucket) == 1 for of_bucket in parts.values())
+
+
 def _version_names(folder: Location) -> list[str]:
     return sorted((name for name in folder.names() if name.endswith(".json")), reverse=True)
 

@@ -78,7 +78,7 @@ class CurrentListRanking(DeliveryJob):
         listed = f"{ROUTE_KEY_DDL}, source_airport_id string, {_AGE_DDL}, copies long"
         counted = f"{AIRPORT_DDL}, count_rows long, count_routes long"
         ranked = f"delivery_no int, place int, {AIRPORT_DDL}, count_routes long"
-        self.routes = KeyedTable(spark, f"{target}/routes", listed, ROUTE_KEY, _current, buckets)
+        self.routes = KeyedTable(spark, f"{target}/routes", listed, ROUTE_KEY, _current, buckets, fold_rereads=True)
         self.counts = KeyedTable(spark, f"{target}/counts", counted, AIRPORT, _added_up, buckets)
         self.rankings = BatchTable(spark, f"{target}/rankings", ranked)
 

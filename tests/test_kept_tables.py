@@ -76,6 +76,30 @@ def test_counts_fall_when_records_move_routes_to_another_id(spark, tmp_path):
     assert [lines[1:] for lines in csv_lines(tmp_path / "report")] == [["A,1,2", "B,,1", "B,5,0"]]
 
 
+@pytest.mark.parametrize("earlier", [[], [1]], ids=["first batch", "later batch"])
+def test_the_ranking_looks_its_routes_up_once(spark, tmp_path, earlier):
+    feed = Replay(records_of(spark, [(1, at(1), *route("A", "0")), (2, at(2), *route("A", "0", "7"))]))
+    listed = routes_of(spark, [route("A", str(n)) for n in range(2000)])
+    job = CurrentListRanking(spark, str(tmp_path / "ranking"), listed, buckets=1)
+    feed.play(job, earlier)
+    with task_metrics(spark, tmp_path) as tasks:
+        rankings = feed.play(job, [2])
+    assert bag(rankings.where("delivery_no = 2")) == bag([(2, 1, "A", "1", 1999), (2, 2, "A", "7", 1)])
+    # The list is counted, sampled for hot keys and joined.
+    assert 2000 <= rows_read(tasks) < 4 * 2000
+
+
+def test_a_record_that_came_twice_is_replaced_once_and_null_keys_stay(spark, tmp_path):
+    listed = routes_of(spark, 2 * [route("A"), route("A", airline=None), route(None)])
+    resent = [(1, number, at(5), *route("A", source_id="7")) for number in (1, 1, 2)]
+    records = [*resent, (2, 3, at(6), *route("A")), (3, 3, at(7), *route("A", source_id="7", airline=None))]
+    feed = spark.createDataFrame(arrow_table("route_feed", records), FEED)
+    rankings = replay(CurrentListRanking(spark, str(tmp_path), listed), feed)
+    moved = [(1, None, "1", 2), (2, "A", "1", 2), (3, "A", "7", 1)]
+    by_delivery = {1: moved, 2: moved, 3: [(1, "A", "1", 3), (2, None, "1", 2)]}
+    assert bag(rankings) == bag([(number, *row) for number, rows in by_delivery.items() for row in rows])
+
+
 def test_late_records_split_and_move_versions(spark, tmp_path):
     draw = random.Random(2)
     records = [(draw.randint(1, 3), draw.randrange(0, 900, 5), draw.choice([*[None] * 3, "Y"])) for _ in range(150)]
