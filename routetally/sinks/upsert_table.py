@@ -189,15 +189,17 @@ class KeyedTable(UpsertTable):
         rows = self.read_parts(parts)
         return rows if _are_folded(parts) else self._fold(rows)
 
-    def with_keys_of(self, rows: DataFrame, as_if_appended: bool = False) -> DataFrame:
+    def with_keys_of(self, rows: DataFrame, as_if_appended: bool = False, is_key_list: bool = False) -> DataFrame:
         """The rows that have the keys of ``rows``. Only their buckets are read, and few keys need no shuffle.
 
         ``as_if_appended`` gives what would be found after ``append(rows)``, without reading ``rows`` back.
+        ``is_key_list`` says that ``rows`` is a stored table with one row per key, so its keys need not be listed anew.
         """
         added = rows.to(self._schema) if as_if_appended else no_rows(self.spark, self._schema)
         if not self.parts():
             return self.read().unionByName(added)
-        wanted = materialize(rows.select(*self._keys).distinct(), "keys")
+        keys = rows.select(*self._keys)
+        wanted = keys if is_key_list else materialize(keys.distinct(), "keys")
         parts = self.parts(self.slices_of(wanted))
         stored = self.read_parts(parts)
         found = measure_spread(stored, self._keys).join(stored, wanted, self._keys, "left_semi").unionByName(added)

@@ -94,7 +94,8 @@ class CurrentListRanking(DeliveryJob):
         complete = records.where(~is_incomplete()).select("turn", *ROUTE_KEY, "source_airport_id", *_AGE)
         newest = latest_per_key(complete, ["turn", *ROUTE_KEY], _AGE)
         newest = materialize(newest.withColumn("copies", F.lit(1)), "newest")
-        changes = materialize(_count_changes(self.routes.with_keys_of(newest), newest), "changes")
+        per_route = materialize(latest_per_key(newest.drop("turn"), ROUTE_KEY, _AGE), "per-route")
+        changes = materialize(_count_changes(self.routes.with_keys_of(per_route, is_key_list=True), newest), "changes")
 
         # Each table is written before those that it is made from, so a batch that is run again finds them unchanged.
         at_first = self.counts.read().withColumn("turn", F.lit(0))
@@ -102,7 +103,7 @@ class CurrentListRanking(DeliveryJob):
         tops = tops.select(deliveries.number_at(F.col("turn")).alias("delivery_no"), "place", *AIRPORT, "count_routes")
         self.rankings.append(tops, batch_id, split_by="delivery_no")
         self.counts.append(_added_up(changes), batch_id)
-        self.routes.append(latest_per_key(newest, ROUTE_KEY, _AGE), batch_id)
+        self.routes.append(per_route, batch_id)
         last = self.rankings.read_batch(batch_id).where(F.col("delivery_no") == deliveries.numbers[-1])
         write_ranking(last.drop("delivery_no"), self.report)
 

@@ -89,6 +89,18 @@ def test_the_ranking_looks_its_routes_up_once(spark, tmp_path, earlier):
     assert 2000 <= rows_read(tasks) < 4 * 2000
 
 
+def test_the_ranking_reduces_a_backlog_to_its_routes_once(spark, tmp_path):
+    records = [(number, at(number), *route("A", str(n))) for number in range(40) for n in range(50)]
+    feed = Replay(records_of(spark, records))
+    feed.deliver(*feed.waiting())
+    job = CurrentListRanking(spark, str(tmp_path / "ranking"), routes_of(spark, [route("A")]), buckets=1)
+    with task_metrics(spark, tmp_path) as tasks:
+        rankings = job.drain(feed.stream)
+    assert bag(rankings) == bag([(number, 1, "A", "1", 51) for number in range(40)])
+    # The batch is read twice, and so is the table of each delivery's newest records.
+    assert 2000 <= rows_read(tasks) < 5 * 2000
+
+
 def test_a_record_that_came_twice_is_replaced_once_and_null_keys_stay(spark, tmp_path):
     listed = routes_of(spark, 2 * [route("A"), route("A", airline=None), route(None)])
     resent = [(1, number, at(5), *route("A", source_id="7")) for number in (1, 1, 2)]
